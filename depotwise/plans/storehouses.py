@@ -1,0 +1,20 @@
+"""Stock per storehouse, a dataset that analysts maintain as a SQL file."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from importlib.resources import as_file, files
+
+from pyspark.sql import DataFrame, SparkSession
+
+from depotwise.settings import CURRENT_PERIOD
+from depotwise.sources.sql_file import run_sql_file
+from depotwise.sources.tables import Source
+
+
+def stock_by_storehouse(
+    spark: SparkSession, source: Source, period: datetime = CURRENT_PERIOD, status: str = "defective"
+) -> DataFrame:
+    """The items, amount and quantity of one period and status per branch and storehouse."""
+    with as_file(files(__package__) / "datasets" / "stock_by_storehouse.sql") as path:
+        return run_sql_file(spark, path, source, {"period": period.isoformat(), "status": status})

@@ -1,0 +1,62 @@
+"""The statements with which databases load a staged CSV file themselves.
+
+Each is a :data:`~depotwise.sinks.database.BulkStatement`. The database must be able to reach the
+staging folder: by a shared mount or, for ClickHouse, by URL.
+"""
+
+from __future__ import annotations
+
+from urllib.parse import unquote, urlsplit
+
+
+def postgresql_copy(table: str, uri: str) -> str:
+    """PostgreSQL and Greenplum."""
+    options = "FORMAT csv, DELIMITER ';', HEADER true, ENCODING 'UTF8'"
+    return f"COPY {table} FROM {_text(_mounted_path(uri))} WITH ({options})"
+
+
+def sql_server_bulk_insert(table: str, uri: str) -> str:
+    options = (
+        "FORMAT = 'CSV', FIELDTERMINATOR = ';', ROWTERMINATOR = '0x0a', FIRSTROW = 2, "
+        "CODEPAGE = '65001', KEEPNULLS"
+    )
+    return f"BULK INSERT {table} FROM {_text(_mounted_path(uri))} WITH ({options})"
+
+
+def clickhouse_insert(table: str, uri: str) -> str:
+    parts = urlsplit(uri)
+    if parts.scheme in ("s3", "s3a"):
+        function, place = "s3", parts._replace(scheme="s3").geturl()
+    elif parts.scheme == "hdfs":
+        function, place = "hdfs", uri
+    else:
+        function, place = "file", _mounted_path(uri)
+    return (
+        f"INSERT INTO {table} SELECT * FROM {function}({_text(place)}, 'CSVWithNames') SETTINGS "
+        "format_csv_delimiter = ';', use_structure_from_insertion_table_in_table_functions = 1"
+    )
+
+
+def derby_import(table: str, uri: str) -> str:
+    schema, _, name = table.upper().rpartition(".")
+    place = f"{_text(schema) if schema else 'NULL'}, {_text(name)}, {_text(_mounted_path(uri))}"
+    return f"CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE_BULK({place}, ';', '\"', 'UTF-8', 0, 1)"
+
+
+BULK_STATEMENTS = {
+    "postgresql": postgresql_copy,
+    "sqlserver": sql_server_bulk_insert,
+    "clickhouse": clickhouse_insert,
+    "derby": derby_import,
+}
+
+
+def _mounted_path(uri: str) -> str:
+    parts = urlsplit(uri)
+    if parts.scheme != "file":
+        raise ValueError(f"the database can only load files from a mounted folder, not {uri}")
+    return unquote(parts.path)
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
