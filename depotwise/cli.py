@@ -1,0 +1,261 @@
+"""The command line: one command per job, for a scheduler to call.
+
+The exit status is 0 when the work is done, 1 when it failed, 3 when an empty extract skipped the
+load and 4 when a broken rule blocked it.
+"""
+
+from __future__ import annotations
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import UTC, datetime
+from pathlib import Path
+from pkgutil import resolve_name
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from depotwise.jobs.database import bulk_load_files
+from depotwise.jobs.dimension import refresh_branch_dimension
+from depotwise.jobs.fact import FactRefresh, recorded_answers, stage_ageing_extract
+from depotwise.jobs.loads import append_files, replace_period
+from depotwise.jobs.transfer import Transfer
+from depotwise.lookup.client import LookupClient
+from depotwise.lookup.service import HttpService
+from depotwise.operators.quality import TableRules
+from depotwise.plans import branch_dimension, defect_fact
+from depotwise.session import build_session
+from depotwise.settings import CENTRAL_DEPOT, REPORTED_DIVISIONS, FactScope, Operations
+from depotwise.sinks.csv_stage import CsvStage
+from depotwise.sinks.database import DatabaseTable
+from depotwise.sinks.publish import Status, Target
+from depotwise.sinks.table import StoredTable
+from depotwise.sources.database import Database
+from depotwise.sources.landed_csv import Layout
+from depotwise.sources.landing import LandingFolder
+from depotwise.sources.sql_file import run_sql_file
+from depotwise.sources.tables import SCHEMAS, open_tables
+from depotwise.storage import Folder, discard_scratch
+from depotwise.streaming.ingest import FileIngest
+
+EXIT_STATUS: dict[Status, int] = {"published": 0, "failed": 1, "skipped": 3, "blocked": 4}
+
+# Secrets come from the environment, since a command line is visible to other users.
+PASSWORD_VARIABLE = "DEPOTWISE_DATABASE_PASSWORD"
+TOKEN_VARIABLE = "DEPOTWISE_SERVICE_TOKEN"
+
+Command = Callable[[SparkSession, Namespace], Status | None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("depotwise").setLevel(logging.INFO)
+    spark = build_session(f"depotwise {args.command}")
+    try:
+        return EXIT_STATUS[args.run(spark, args) or "published"]
+    finally:
+        discard_scratch()
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="depotwise", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(name: str, run: Command, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in shared:
+            add_options(command)
+        return command
+
+    command = add("dim-branch", _dim_branch, _source_options, _target_options)
+    command.add_argument("--divisions", type=int, nargs="+", default=REPORTED_DIVISIONS)
+
+    add("ageing-extract", _ageing_extract, _source_options, _scope_options, _stage_options)
+
+    command = add("fact", _fact, _source_options, _scope_options, _target_options)
+    command.add_argument("--service-url", help=f"ask this service, with the token in {TOKEN_VARIABLE}")
+    command.add_argument("--timeout", type=float, default=HttpService.timeout, metavar="SECONDS")
+
+    command = add("extract", _extract, _stage_options)
+    _database_options(command, required=True)
+    command.add_argument("--query-file", type=Path, required=True)
+    command.add_argument("--slice-column", help="read side by side in slices of this column")
+    command.add_argument("--slices", type=int, default=8)
+
+    command = add("export", _export, _source_options, _stage_options)
+    command.add_argument("--query-file", type=Path, required=True)
+    command.add_argument("--parameter", type=_pair, action="append", metavar="NAME=VALUE")
+
+    command = add("transfer", _transfer, _source_options, _target_options)
+    command.add_argument("--table", choices=SCHEMAS, required=True)
+    command.add_argument("--period", type=_pair, action="append", required=True, metavar="NAME=SQL")
+
+    command = add("load", _load, _file_options, _target_options)
+    command.add_argument("--replace-where", metavar="SQL", help="the period that the files replace")
+    command.add_argument("--bulk", action="store_true", help="use the database's own bulk load")
+
+    command = add("ingest", _ingest, _file_options)
+    command.add_argument("--home", required=True, help="folder for the table and the progress")
+
+    command = add("report", _report, _source_options, _stage_options)
+    command.add_argument("name", help="a report's function, such as plans.workflow.workflow_funnel")
+    return parser
+
+
+def _dim_branch(spark: SparkSession, args: Namespace) -> Status:
+    """Refresh the branch dimension."""
+    tables = open_tables(spark, args.source)
+    schema = branch_dimension.dimension_rows(tables).schema
+    target = _target(spark, args, schema, branch_dimension.RULES)
+    work = Folder(spark, args.work)
+    return refresh_branch_dimension(tables, target, work, args.divisions).report.status
+
+
+def _ageing_extract(spark: SparkSession, args: Namespace) -> Status:
+    """Stage one branch's ageing defective stock as CSV."""
+    tables = open_tables(spark, args.source)
+    staged = stage_ageing_extract(tables, _scope(args), args.run_time, _stage(spark, args))
+    return "published" if staged else "skipped"
+
+
+def _fact(spark: SparkSession, args: Namespace) -> Status:
+    """Refresh the defective-stock fact, from the live service or else from recorded calls."""
+    tables = open_tables(spark, args.source)
+    if args.service_url:
+        service = HttpService(args.service_url, os.environ[TOKEN_VARIABLE], args.timeout)
+        suppliers = LookupClient(service).ask
+    else:
+        suppliers = recorded_answers(tables["landed_object"])
+    target = _target(spark, args, StructType.fromDDL(defect_fact.FACT_SCHEMA), defect_fact.RULES)
+    work = Folder(spark, args.work)
+    return FactRefresh(tables, _scope(args), suppliers, target, work, args.run_time).run().report.status
+
+
+def _extract(spark: SparkSession, args: Namespace) -> Status:
+    """Stage the result of a query that a source database runs."""
+    database, query = _database(spark, args), args.query_file.read_text(encoding="utf-8-sig")
+    if args.slice_column:
+        rows = database.query_in_slices(query, args.slice_column, args.slices)
+    else:
+        rows = database.query(query)
+    return "published" if _stage(spark, args).write(rows, allow_empty=False) else "skipped"
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Stage the result of a Spark SQL file over the source tables."""
+    parameters = dict(args.parameter or [])
+    _stage(spark, args).write(run_sql_file(spark, args.query_file, args.source, parameters))
+
+
+def _transfer(spark: SparkSession, args: Namespace) -> None:
+    """Copy a source table period by period through staged CSV."""
+    rows = open_tables(spark, args.source)[args.table]
+    target = _target(spark, args, rows.schema)
+    Transfer(rows, target, dict(args.period), Folder(spark, args.work)).run()
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of CSV files, appending them or replacing a period."""
+    files, layout = LandingFolder(Folder(spark, args.files)).read(), _layout(args)
+    target, work = _target(spark, args, layout.schema), Folder(spark, args.work)
+    if args.bulk:
+        if not isinstance(target, DatabaseTable):
+            raise SystemExit("--bulk needs --database")
+        bulk_load_files(files, layout, target, work, args.replace_where)
+    elif args.replace_where:
+        replace_period(files, layout, target, args.replace_where, work / "quarantine")
+    else:
+        append_files(files, layout, target, work / "quarantine")
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load the CSV files that have landed since the last start, each exactly once."""
+    landing = LandingFolder(Folder(spark, args.files))
+    FileIngest(Folder(spark, args.home), _layout(args)).drain(landing)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Stage any report, audit or model result as CSV."""
+    _stage(spark, args).write(resolve_name(f"depotwise.{args.name}")(spark, args.source))
+
+
+def _source_options(command: ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder with <table>.parquet for each table")
+
+
+def _stage_options(command: ArgumentParser) -> None:
+    command.add_argument("--stage", required=True, help="folder whose current extract to replace")
+
+
+def _stage(spark: SparkSession, args: Namespace) -> CsvStage:
+    return CsvStage(Folder(spark, args.stage))
+
+
+def _database_options(command: ArgumentParser, required: bool = False) -> None:
+    command.add_argument("--database", required=required, metavar="JDBC_URL")
+    command.add_argument(
+        "--property",
+        type=_pair,
+        action="append",
+        metavar="NAME=VALUE",
+        help=f"a connection property such as user; the password is in {PASSWORD_VARIABLE}",
+    )
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    properties = dict(args.property or [])
+    if PASSWORD_VARIABLE in os.environ:
+        properties["password"] = os.environ[PASSWORD_VARIABLE]
+    return Database(spark, args.database, properties)
+
+
+def _target_options(command: ArgumentParser) -> None:
+    command.add_argument("--target", required=True, help="a folder, or with --database a table")
+    command.add_argument("--work", required=True, help="this run's own folder; reuse it to resume")
+    _database_options(command)
+
+
+def _target(
+    spark: SparkSession, args: Namespace, schema: StructType, rules: TableRules | None = None
+) -> Target:
+    if args.database:
+        return DatabaseTable.for_schema(_database(spark, args), args.target, schema, rules)
+    return StoredTable(Folder(spark, args.target), schema)
+
+
+def _scope_options(command: ArgumentParser) -> None:
+    command.add_argument("--branch", default=CENTRAL_DEPOT.branch_id)
+    command.add_argument("--status", default=CENTRAL_DEPOT.status_id)
+    for step in fields(Operations):
+        command.add_argument(f"--{step.name}-op", default=step.default)
+    command.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC),
+        help="an ISO time with its zone; by default now",
+    )
+
+
+def _scope(args: Namespace) -> FactScope:
+    operations = Operations(*(getattr(args, f"{step.name}_op") for step in fields(Operations)))
+    return FactScope(args.branch, args.status, operations)
+
+
+def _file_options(command: ArgumentParser) -> None:
+    command.add_argument("--files", required=True, help="folder of semicolon CSV files")
+    command.add_argument("--schema", required=True, help="the columns, as in 'id int, name string'")
+    command.add_argument("--by-position", action="store_true", help="ignore the header's names")
+
+
+def _layout(args: Namespace) -> Layout:
+    return Layout(StructType.fromDDL(args.schema), args.by_position)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value

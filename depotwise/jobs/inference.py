@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
@@ -37,11 +38,35 @@ _TYPES = {
 # Column names come from the data and are collected, so their number has to be bounded.
 _MAX_COLUMNS = 10_000
 
-_REPORT = (
+_SUMMARY = (
     "feed string, column_name string, inferred_type string, loaded_rows bigint, null_values bigint"
 )
 
 
+@dataclass(frozen=True)
+class InferredTable:
+    """A feed's stored table, and the type inferred for each header name, in column order."""
+
+    feed: str
+    table: StoredTable
+    types: dict[str, str]
+
+    def summary(self) -> DataFrame:
+        """One row per column with its type and its counts, taken from the stored table."""
+        columns = zip(self.types.items(), self.table.schema.names, strict=True)
+        entries = (
+            F.struct(
+                F.lit(self.feed).alias("feed"),
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("inferred_type"),
+                F.count("*").alias("loaded_rows"),
+                F.count_if(named(stored_name).isNull()).alias("null_values"),
+            )
+            for (name, kind), stored_name in columns
+        )
+        return self.table.read().agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+
+
 def infer_types(files: DataFrame) -> dict[str, dict[str, str]]:
     """For each feed and header name, the first type that fits all of its values in sound files."""
     value = F.col("value")
@@ -50,17 +75,15 @@ def infer_types(files: DataFrame) -> dict[str, dict[str, str]]:
         "double": parse_as(value, DoubleType()).isNotNull(),
         "timestamp": parse_as(value, TimestampNTZType()).isNotNull(),
     }
-    candidates = (
-        F.when(F.bool_and(F.when(value.isNotNull(), fit)), kind) for kind, fit in fits.items()
-    )
+    fitting = (F.when(F.bool_and(F.when(value.isNotNull(), fit)), k) for k, fit in fits.items())
+    kind = F.coalesce(*fitting, F.lit("string"))
     # The header's own row adds no value, but makes a column known even if no record follows.
-    cell = F.when(F.col("record_no") > 0, F.get("fields", "position"))
     columns = (
         split_lines(files)
         .select("*", F.posexplode("header").alias("position", "name"))
-        .withColumn("value", cell)
+        .withColumn("value", F.when(F.col("record_no") > 0, F.get("fields", "position")))
         .groupBy("feed", "name")
-        .agg(F.min("position").alias("position"), F.coalesce(*candidates, F.lit("string")).alias("kind"))
+        .agg(F.min("position").alias("position"), kind.alias("kind"))
         .orderBy("position", "name")
         .take(_MAX_COLUMNS + 1)
     )
@@ -72,18 +95,17 @@ def infer_types(files: DataFrame) -> dict[str, dict[str, str]]:
     return types
 
 
-def load_inferred(files: DataFrame, warehouse: Folder) -> DataFrame:
-    """Store sound files as one table per feed under ``warehouse``, with inferred types.
-
-    Returns one row per feed and column, with its type and counts taken from the stored table.
-    """
-    reports = [
-        _load_feed(files.where(F.col("feed") == feed), types, warehouse / feed)
-        for feed, types in infer_types(files).items()
-    ]
-    if not reports:
-        return warehouse.spark.createDataFrame([], _REPORT)
-    return reduce(DataFrame.unionByName, reports)
+def load_inferred(files: DataFrame, warehouse: Folder) -> dict[str, InferredTable]:
+    """Store sound files as one table per feed under ``warehouse``, with inferred types."""
+    loaded = {}
+    for feed, types in infer_types(files).items():
+        values = (parse_as(field_named(name), _TYPES[kind]) for name, kind in types.items())
+        records = split_records(files.where(F.col("feed") == feed))
+        rows = records.select(*values).toDF(*_storable_names(types))
+        table = StoredTable(warehouse / feed, rows.schema)
+        table.replace(rows)
+        loaded[feed] = InferredTable(feed, table, types)
+    return loaded
 
 
 def load_inferred_types(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,39 +113,18 @@ def load_inferred_types(spark: SparkSession, source: Source) -> DataFrame:
     work = scratch_folder(spark, "load_inferred_types")
     files = feed_files(open_tables(spark, source)["landed_object"], *CSV_FEEDS)
     rejects = quarantine_rows(bad_records(files, fault_by_feed()), work / "quarantine")
-    return load_inferred(sound_files(files, rejects), work / "tables")
-
-
-def _load_feed(files: DataFrame, types: dict[str, str], location: Folder) -> DataFrame:
-    stored_names = _storable_names(types)
-    rows = split_records(files).select(
-        *(
-            parse_as(field_named(name), _TYPES[kind]).alias(stored_names[name])
-            for name, kind in types.items()
-        )
-    )
-    table = StoredTable(location, rows.schema)
-    table.replace(rows)
-
-    def entry(name: str) -> Column:
-        return F.struct(
-            F.lit(location.name).alias("feed"),
-            F.lit(name).alias("column_name"),
-            F.lit(types[name]).alias("inferred_type"),
-            F.count("*").alias("loaded_rows"),
-            F.count_if(named(stored_names[name]).isNull()).alias("null_values"),
-        )
-
-    return table.read().agg(F.array(*map(entry, types)).alias("columns")).select(F.inline("columns"))
+    loaded = load_inferred(sound_files(files, rejects), work / "tables")
+    if not loaded:
+        return spark.createDataFrame([], _SUMMARY)
+    return reduce(DataFrame.unionByName, (table.summary() for table in loaded.values()))
 
 
-def _storable_names(names: Iterable[str]) -> dict[str, str]:
+def _storable_names(names: Iterable[str]) -> list[str]:
     """Header names may be empty or differ only in case; a table's may not."""
-    storable, taken = {}, {""}
+    storable, taken = [], {""}
     for name in names:
-        candidate = name
-        while candidate.lower() in taken:
-            candidate += "_"
-        taken.add(candidate.lower())
-        storable[name] = candidate
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        storable.append(name)
     return storable

@@ -47,6 +47,11 @@ def open_label(close_key: Column) -> Column:
     return F.when(close_key.isNull(), OPEN).otherwise(CLOSED)
 
 
+def in_divisions(divisions: Collection[int]) -> Column:
+    """Whether a territory row belongs to one of these divisions."""
+    return F.col("id2").isin(list(divisions))
+
+
 def placed_branches(tables: Tables, divisions: Collection[int] | None = None) -> DataFrame:
     """Branches joined to their ``territory``, ``city`` and ``geo_region``, under those aliases.
 
@@ -56,7 +61,7 @@ def placed_branches(tables: Tables, divisions: Collection[int] | None = None) ->
         tables[name].alias(name) for name in ("branch", "territory", "city", "geo_region")
     )
     if divisions is not None:
-        territory = territory.where(F.col("id2").isin(list(divisions)))
+        territory = territory.where(in_divisions(divisions))
     return (
         branch.join(territory, F.col("branch.territory_id") == F.col("territory.id4"))
         .join(city, F.col("branch.city_id") == F.col("city.id"))
@@ -96,6 +101,11 @@ def dimension_columns() -> list[Column]:
     ]
 
 
+def dimension_rows(tables: Tables, divisions: Collection[int] | None = None) -> DataFrame:
+    """The dimension for ``divisions``, or for all of them."""
+    return placed_branches(tables, divisions).select(dimension_columns())
+
+
 def checked_dimension(tables: Tables, divisions: Collection[int] | None = None) -> DataFrame:
     """The dimension's rows with their ``violations``.
 

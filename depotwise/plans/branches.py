@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from depotwise.functions.dates import calendar_days, date_from_key, month_of, months_from
 from depotwise.functions.identifiers import guid_text
 from depotwise.operators.joins import lookup_join
+from depotwise.plans.branch_dimension import in_divisions
 from depotwise.plans.items import current_stock, holdings, total
 from depotwise.settings import FIRST_DAY, LAST_DAY, REPORT_DATE, REPORTED_DIVISIONS
 from depotwise.sources.tables import Source, Tables, open_tables
@@ -103,7 +104,7 @@ def dim_branch_dropped(
     territories = (
         tables["territory"]
         .groupBy(F.col("id4").alias("territory_id"))
-        .agg(F.count_if(F.col("id2").isin(list(divisions))).alias("reported_rows"))
+        .agg(F.count_if(in_divisions(divisions)).alias("reported_rows"))
     )
     regions = tables["geo_region"].select(F.col("id").alias("region_id"), F.lit(True).alias("found"))
     cities = (

@@ -18,6 +18,7 @@ from depotwise.operators.joins import having_key, lookup_join
 from depotwise.operators.quality import TableRules
 from depotwise.plans.items import (
     MONEY,
+    QUANTITY,
     at_least_once,
     current_stock,
     days_in_status,
@@ -77,7 +78,10 @@ def storehouse_balances(stock: DataFrame, tables: Tables) -> DataFrame:
     return (
         with_catalogs(stock, tables)
         .groupBy("product_id", "product", "code", "item_key", "storehouse")
-        .agg(*(F.sum(F.col(name) * copies).alias(name) for name in ("amount", "qty")))
+        .agg(
+            F.sum(F.col("amount") * copies).cast(MONEY).alias("amount"),
+            F.sum(F.col("qty") * copies).cast(QUANTITY).alias("qty"),
+        )
     )
 
 
@@ -90,11 +94,15 @@ def step_lines(tables: Tables, operations: Operations = OPERATIONS) -> DataFrame
     return with_headers(lines, headers.select("doc_id", "op", "ts", "posted"))
 
 
-def latest_step_times(lines: DataFrame, received: DataFrame) -> DataFrame:
-    """Per item and ``op``, the latest posted ``ts``, if that is strictly after its receipt."""
-    latest = lines.where(F.col("posted") == 1).groupBy("item_key", "op").agg(F.max("ts").alias("ts"))
-    since_receipt = latest.join(received, "item_key").where(F.col("ts") > F.col("received"))
-    return since_receipt.select("item_key", "op", "ts")
+def latest_lines(
+    tables: Tables, received: DataFrame, operations: Operations = OPERATIONS
+) -> DataFrame:
+    """The lines, posted or not, at their item's latest posted time of a step after its receipt."""
+    lines = step_lines(tables, operations)
+    posted = lines.where(F.col("posted") == 1)
+    latest = posted.groupBy("item_key", "op").agg(F.max("ts").alias("ts"))
+    counting = latest.join(received, "item_key").where(F.col("ts") > F.col("received"))
+    return lookup_join(lines, counting, ["item_key", "op", "ts"], "left_semi")
 
 
 def latest_documents(
@@ -104,9 +112,7 @@ def latest_documents(
 
     Copies of a header are joined in last, so that they multiply only the rows that remain.
     """
-    lines = step_lines(tables, operations)
-    times = latest_step_times(lines, received)
-    latest = lookup_join(lines, times, times.columns, "left_semi")
+    latest = latest_lines(tables, received, operations)
     headers = tables["defect_doc"].where(F.col("op").isin(operations.assess, operations.approve))
     return lookup_join(latest, headers.select("doc_id", "number"), "doc_id").select(
         "item_key", "op", "ts", "sn", document_label(F.col("number"), F.col("ts")).alias("document")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from depotwise.functions.dates import calendar_days
 from depotwise.operators.joins import lookup_join
-from depotwise.plans.items import current_stock, holdings, in_force, receipts
+from depotwise.plans.items import current_stock, holdings, in_force, latest_receipts
 from depotwise.settings import LOOKUP_BATCH_SIZE, LOOKUP_INTERVAL_SECONDS, REPORT_DATE
 from depotwise.sources.tables import Source, open_tables
 
@@ -54,7 +54,7 @@ def approx_age_percentiles(
 ) -> DataFrame:
     """Per branch, the median and the tail of the days that its holdings have been held."""
     tables = open_tables(spark, source)
-    ages = receipts(tables).groupBy("item_key").agg(calendar_days(F.max("ts"), F.lit(today)).alias("age"))
+    ages = latest_receipts(tables).withColumn("age", calendar_days(F.col("received"), F.lit(today)))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("age", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (

@@ -12,8 +12,8 @@ from depotwise.plans.items import (
     at_least_once,
     current_stock,
     holdings,
+    latest_receipts,
     receipt_summary,
-    receipts,
     total,
     with_catalogs,
 )
@@ -78,9 +78,8 @@ def tied_document_audit(
         .agg(F.max(F.struct("ts", "pair_count", "doc_count", "unposted_docs")).alias("latest"))
         .where(F.col("latest.pair_count") > 1)
     )
-    received = receipts(tables, operations).groupBy("item_key").agg(F.max("ts").alias("received"))
     return (
-        latest.join(received, "item_key")
+        latest.join(latest_receipts(tables, operations), "item_key")
         .where(F.col("latest.ts") > F.col("received"))
         .select("item_key", "op", "latest.*")
     )

@@ -68,6 +68,11 @@ def receipts(tables: Tables, operations: Operations = OPERATIONS) -> DataFrame:
     return with_headers(tables["receipt_line"], intakes.select("doc_id", "ts").dropna())
 
 
+def latest_receipts(tables: Tables, operations: Operations = OPERATIONS) -> DataFrame:
+    """Each received item's latest intake, as ``received``."""
+    return receipts(tables, operations).groupBy("item_key").agg(F.max("ts").alias("received"))
+
+
 def in_force() -> Column:
     """Whether a defect document is posted and has a time."""
     return (F.col("posted") == 1) & F.col("ts").isNotNull()
@@ -182,11 +187,15 @@ def first_approvals(events: DataFrame, operations: Operations = OPERATIONS) -> D
     return with_next_event(assessed, approvals, "approved", after="assessed")
 
 
+def typed_serials(tables: Tables) -> DataFrame:
+    """The distinct pairs of ``item_key`` and ``sn`` on defect lines, neither null."""
+    return tables["defect_line"].select("item_key", "sn").dropna().distinct()
+
+
 def lookup_keys(tables: Tables) -> DataFrame:
     """The distinct (``product_id``, ``serial``) pairs in current stock, as the service wants them."""
     products = current_stock(tables).select("item_key", "product_id").dropna().distinct()
-    serials = tables["defect_line"].select("item_key", "sn").dropna().distinct()
-    pairs = lookup_join(serials, products, "item_key")
+    pairs = lookup_join(typed_serials(tables), products, "item_key")
     return pairs.select("product_id", F.lower("sn").alias("serial")).distinct()
 
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotwise.functions.dates import within
 from depotwise.plans.items import total
 from depotwise.sources.landed_csv import (
     CSV_FEEDS,
@@ -26,8 +23,9 @@ RESTATED_YEAR = 2023
 _LINE = r"(?:[^\r\n]++|\r(?!\n|\z))++"
 
 
-def period_in_year(year: int) -> Column:
-    return within(F.col("period"), date(year, 1, 1), date(year + 1, 1, 1))
+def period_in_year(year: int) -> str:
+    """The SQL condition for the register rows of one year."""
+    return f"period >= TIMESTAMP_NTZ '{year}-01-01' AND period < TIMESTAMP_NTZ '{year + 1}-01-01'"
 
 
 def load_decisions(files: DataFrame, fault: Column, *keep: str) -> DataFrame:
