@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,16 @@ from depotwise.plans.defect_fact import (
     with_suppliers,
 )
 from depotwise.settings import CENTRAL_DEPOT, REPORT_TIME, FactScope
+from depotwise.sinks.commits import commit, latest_commit
 from depotwise.sinks.csv_stage import CsvStage, StagedCsv
-from depotwise.sinks.publish import JobResult, Target, as_target, publish_staged, skip_empty
+from depotwise.sinks.publish import (
+    JobResult,
+    LoadReport,
+    Target,
+    as_target,
+    publish_staged,
+    skip_empty,
+)
 from depotwise.sources.supplier_calls import recorded_calls
 from depotwise.sources.tables import Source, Tables, open_tables
 from depotwise.storage import Folder, scratch_folder
@@ -78,6 +86,9 @@ class FactRefresh:
     def run(self) -> JobResult:
         """Finish the run. An empty extract or a broken rule leaves the target as it was."""
         target = as_target(self.target, FACT_SCHEMA)
+        progress = latest_commit(self.work)
+        if "report" in progress.notes:
+            return JobResult(target.read(), LoadReport(**progress.notes["report"]))
         staged = self.prepare()
         if staged is None:
             return JobResult(_no_facts(self.work.spark), skip_empty(target))
@@ -85,6 +96,7 @@ class FactRefresh:
         checked = with_violations(staged.read(), RULES)
         result = publish_staged(facts, checked, target, self.work / "quarantine")
         if result.report.status == "published":
+            commit(self.work, progress, [], report=asdict(result.report))
             extracts.clear()
         return result
 

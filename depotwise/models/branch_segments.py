@@ -46,7 +46,7 @@ def branch_segments(spark: SparkSession, source: Source, segments: int = 6) -> D
 
 
 def _with_segment(points: DataFrame, segments: int) -> DataFrame:
-    if points.isEmpty():
+    if len(points.take(2)) < 2:
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*MEASURES)))
     models = (

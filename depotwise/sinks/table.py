@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotwise.functions.dates import month_of
 from depotwise.functions.identifiers import named
 from depotwise.sinks.commits import Commit, commit, draft_folder, latest_commit
 from depotwise.storage import Folder
@@ -86,11 +85,8 @@ class StoredTable:
         """
         condition = F.expr(condition) if isinstance(condition, str) else condition
         selected = F.coalesce(condition, F.lit(False))
-        outside = F.raise_error(f"a new row of {self.name} lies outside the period it replaces")
         base = self._base()
-        inserted, written = self._write(
-            self._conformed(rows).where(F.when(selected, True).otherwise(outside))
-        )
+        inserted, written = self._write(rows, period=selected)
         touched = self._folders_with(base.folders, condition)
         survivors = self._write(self._scan(touched).where(~selected))[0] if touched else []
         untouched = [folder for folder in base.folders if folder not in touched]
@@ -108,25 +104,26 @@ class StoredTable:
     def _commit(self, base: Commit, folders: list[str], **notes: Any) -> None:
         commit(self.location, base, folders, schema=self.schema.jsonValue(), **notes)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(named(c.name).cast(c.dataType).alias(c.name) for c in self.schema))
-
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.location.uri}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, period: Column | None = None) -> tuple[list[str], int]:
         """Write rows where no reader looks yet; return their folders and their number."""
-        rows = self._conformed(rows)
+        rows = rows.select(*(named(c.name).cast(c.dataType).alias(c.name) for c in self.schema))
         partitions = [_MONTH] if self.monthly_by else []
         if partitions:
             # Rebalancing gives a small month one file and a large month many.
-            rows = rows.withColumn(_MONTH, month_of(named(self.monthly_by)))
+            day = named(self.monthly_by).cast("date")
+            rows = rows.withColumn(_MONTH, F.year(day) * 100 + F.month(day))
             rows = rows.hint("rebalance", _MONTH)
         observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
+        strays = F.count_if(F.lit(False) if period is None else ~period)
+        counted = rows.observe(observation, F.count("*").alias("rows"), strays.alias("strays"))
         with draft_folder(self.location) as folder:
             counted.write.mode("append").partitionBy(*partitions).parquet(folder.uri)
+            if observation.get["strays"]:
+                raise ValueError(f"a new row of {self.name} lies outside the period it replaces")
         written = observation.get["rows"]
         if not written:
             folder.discard()
@@ -140,6 +137,6 @@ class StoredTable:
         if not folders:
             return []
         own_folder = rf"/(data-\w+(?:/{_MONTH}=[^/]+)?)/[^/]+$"
-        path = F.url_decode(F.col("_metadata.file_path"))
-        found = self._scan(folders).where(condition).select(F.regexp_extract(path, own_folder, 1))
+        matching = self._scan(folders).where(condition)
+        found = matching.select(F.regexp_extract("_metadata.file_path", own_folder, 1))
         return [row[0] for row in found.distinct().collect()]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from depotwise.functions.typed_text import is_malformed, parse_as
 from depotwise.operators.joins import lacking_key
@@ -41,9 +41,9 @@ class Layout:
     schema: StructType
     by_position: bool = False
 
-    def traced_schema(self) -> StructType:
+    def traced_schema(self, id_type: str = "bigint") -> StructType:
         """The columns after an ``object_id``, for a table that keeps where each row came from."""
-        return StructType([StructField("object_id", LongType()), *self.schema])
+        return StructType([StructField("object_id", DataType.fromDDL(id_type)), *self.schema])
 
     def values(self) -> list[Column]:
         """The typed columns of a record."""

@@ -20,7 +20,9 @@ from depotwise.streaming.job import StreamJob, append_once
 
 log = logging.getLogger(__name__)
 
-_LEDGER = "object_id bigint, record_count bigint, bad_records bigint, decision string, batch_id bigint"
+_LEDGER = (
+    "object_id string, record_count bigint, bad_records bigint, decision string, batch_id bigint"
+)
 
 
 class FileIngest(StreamJob):
@@ -35,7 +37,7 @@ class FileIngest(StreamJob):
     def __init__(self, home: Folder, layout: Layout) -> None:
         super().__init__(home)
         self._layout = layout
-        self._records = StoredTable(home / "records", layout.traced_schema())
+        self._records = StoredTable(home / "records", layout.traced_schema("string"))
         self.ledger = StoredTable(home / "ledger", _LEDGER)
 
     def changes(self, streams: Tables) -> DataFrame:
@@ -56,15 +58,11 @@ class FileIngest(StreamJob):
 
     def drain(self, landing: LandingFolder) -> None:
         """Load what has landed. If this run made the folder, only refused files then stay in it."""
-        earlier = self._records.notes.get("batch_id", -1)
         self.catch_up({"files": landing.read_stream()})
-        if self._records.notes.get("batch_id", -1) == earlier:
-            return
-        handled = self.ledger.read().where(F.col("batch_id") > earlier)
-        is_refused = F.col("decision") == "refuse"
+        handled, is_refused = self.ledger.read(), F.col("decision") == "refuse"
         landing.remove(handled.where(~is_refused))
         if refused := handled.where(is_refused).count():
-            log.warning("refused %d files in %s; see %s", refused, landing.folder.uri, self.ledger.name)
+            log.warning("%d files have been refused so far; see %s", refused, self.ledger.name)
 
 
 def ingest_staged_once(
@@ -80,4 +78,4 @@ def ingest_staged_once(
         landing.put(delivery)
         job.drain(landing)
     job.drain(landing)
-    return job.result()
+    return job.result().withColumn("object_id", F.col("object_id").cast("bigint"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from depotwise.sources.tables import SCHEMAS
@@ -22,6 +25,11 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, folder: str | Path) -> list[tuple]:
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -41,6 +49,31 @@ def assert_equals_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     assert len(actual) == len(expected)
 
 
+def is_report(member: object) -> bool:
+    """Whether this is a function from a session and a source to rows."""
+    if not inspect.isfunction(member):
+        return False
+    signature = inspect.signature(member)
+    takes_source = list(signature.parameters)[:2] == ["spark", "source"]
+    return takes_source and signature.return_annotation == "DataFrame"
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict]:
+    """For a fixture: start ``check`` with the parameters of each selected test that uses it.
+
+    On small tables a job mostly waits for Spark's planning, so several at once take little longer
+    than one. Yields the futures by test.
+    """
+    selected = (test for test in request.session.items if test.module is request.module)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        test: pool.submit(check, **test.callspec.params)
+        for test in selected
+        if request.fixturename in test.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [f"{value:.6e}" for value in row if isinstance(value, float)]
