@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import day_first_text
-from depotwise.operators.joins import lookup_join
+from depotwise.operators.joins import lookup_join, repeat_rows
 from depotwise.plans.defect_fact import (
     document_label,
     fact_serial,
-    latest_documents,
-    latest_lines,
     step_lines,
-    with_step_columns,
+    with_step_documents,
+    with_step_times,
 )
 from depotwise.plans.items import days_in_status, item_status, latest_receipts
-from depotwise.settings import REPORT_DATE
-from depotwise.sources.tables import Source, open_tables
+from depotwise.settings import OPERATIONS, REPORT_DATE
+from depotwise.sources.tables import Source, Tables, open_tables
+from depotwise.storage import materialize
 
 
 def document_times(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,22 +52,23 @@ def steps_after_receipt(spark: SparkSession, source: Source) -> DataFrame:
 
 def lines_at_latest_step(spark: SparkSession, source: Source) -> DataFrame:
     """The lines at the latest counting time of their item and step, posted or not."""
-    tables = open_tables(spark, source)
-    lines = latest_lines(tables, latest_receipts(tables))
+    lines = _latest_lines(open_tables(spark, source))
     return lines.select("item_key", "op", "ts", "doc_id", "posted", "sn")
 
 
 def latest_step_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Each item's latest documents per step, with every tie and copy that reaches the fact."""
-    tables = open_tables(spark, source)
-    return latest_documents(tables, latest_receipts(tables))
+    pairs = repeat_rows(_latest_lines(open_tables(spark, source)), "copies")
+    label = document_label(F.col("number"), F.col("ts")).alias("document")
+    return pairs.select("item_key", "op", "ts", "sn", label)
 
 
 def steps_side_by_side(spark: SparkSession, source: Source) -> DataFrame:
     """Each received item with its latest assessment and approval in one row."""
-    tables = open_tables(spark, source)
-    received = latest_receipts(tables)
-    return with_step_columns(received, latest_documents(tables, received))
+    rows = with_step_documents(*_timed_items_and_lines(open_tables(spark, source)))
+    return rows.select(
+        "item_key", "received", "doc_op", "assessed", "sn_op", "doc_sog", "approved", "sn_sog"
+    )
 
 
 def chosen_serials(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,3 +81,15 @@ def item_ages(spark: SparkSession, source: Source, today: date = REPORT_DATE) ->
     """Each received item's days in status, beside the three times they may count from."""
     statuses = item_status(open_tables(spark, source)).drop("serial")
     return statuses.withColumn("age_days", days_in_status(F.lit(today)))
+
+
+def _timed_items_and_lines(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    lines = materialize(step_lines(tables), "step_lines")
+    return materialize(with_step_times(latest_receipts(tables), lines), "timed"), lines
+
+
+def _latest_lines(tables: Tables) -> DataFrame:
+    items, lines = _timed_items_and_lines(tables)
+    by_op = items.withColumnsRenamed({"assessed": OPERATIONS.assess, "approved": OPERATIONS.approve})
+    times = by_op.unpivot("item_key", list(OPERATIONS.steps), "op", "ts")
+    return lookup_join(lines, times, times.columns, "left_semi")

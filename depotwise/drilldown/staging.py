@@ -60,7 +60,7 @@ def feed_as_inferred(spark: SparkSession, source: Source, feed: str = "stock") -
     """
     layout = feed_layout(feed)
     files = feed_files(open_tables(spark, source)["landed_object"], feed)
-    sound = sound_files(files, bad_records(files, layout.fault()))
+    sound = sound_files(files, bad_records(files, layout))
     tables = load_inferred(sound, scratch_folder(spark, "inferred"))
     rows = tables[feed].table.read() if tables else spark.range(0).drop("id")
     absent = {name: F.lit(None).cast("string") for name in layout.schema.names if name not in rows.columns}

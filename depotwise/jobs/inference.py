@@ -17,9 +17,9 @@ from depotwise.sinks.table import StoredTable
 from depotwise.sources.landed_csv import (
     CSV_FEEDS,
     bad_records,
-    fault_by_feed,
     feed_files,
     field_named,
+    for_each_feed,
     sound_files,
     split_lines,
     split_records,
@@ -112,7 +112,7 @@ def load_inferred_types(spark: SparkSession, source: Source) -> DataFrame:
     """The column types inferred for each landed feed, with row and null counts as stored."""
     work = scratch_folder(spark, "load_inferred_types")
     files = feed_files(open_tables(spark, source)["landed_object"], *CSV_FEEDS)
-    rejects = quarantine_rows(bad_records(files, fault_by_feed()), work / "quarantine")
+    rejects = quarantine_rows(for_each_feed(files, bad_records), work / "quarantine")
     loaded = load_inferred(sound_files(files, rejects), work / "tables")
     if not loaded:
         return spark.createDataFrame([], _SUMMARY)

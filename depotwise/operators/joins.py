@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
+_LONGEST_RUN = 100_000
 
 
 def lookup_join(
@@ -44,3 +45,10 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     every pair of copies.
     """
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Undo :func:`count_copies`. A huge count is unfolded in runs, never as one array."""
+    runs = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-_LONGEST_RUN)))
+    each = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(_LONGEST_RUN))))
+    return rows.withColumn(copies, runs).withColumn(copies, each).drop(copies)

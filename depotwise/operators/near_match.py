@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotwise.operators.joins import lookup_join
+from depotwise.operators.joins import having_key, lookup_join
+from depotwise.storage import materialize
 
 # A longer variant is replaced by its SHA-256 digest, which has 64 characters.
 _LONGEST_LITERAL = 63
@@ -22,7 +23,9 @@ def best_within_one_edit(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     and one insertion apart if one of them without some character equals the other. Joining on
     these variants finds exactly the matches, so a large block is never compared pair by pair.
     """
-    asked = _variants(probes.select("block", "text").distinct())
+    probes = probes.select("block", "text")
+    candidates = materialize(_sharing_a_half(candidates, probes), "candidates")
+    asked = _variants(_sharing_a_half(probes, candidates))
     offered = (
         _variants(candidates)
         .groupBy("block", "variant", F.col("gap").alias("their_gap"))
@@ -39,6 +42,22 @@ def best_within_one_edit(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_half(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that could match one of ``others``, which spares the rest their variants.
+
+    One edit leaves either the first or the last half of a text intact, and changes its length by
+    at most one.
+    """
+    length = F.length("text")
+
+    def halves(*sizes: Column) -> Column:
+        ends = (end("text", F.floor(size / 2).cast("int")) for size in sizes for end in (F.left, F.right))
+        return F.explode(F.array(*(F.xxhash64("block", text) for text in ends))).alias("_half")
+
+    wanted = others.select(halves(length - 1, length + 1))
+    return having_key(rows.select("*", halves(length)), wanted, "_half").drop("_half").distinct()
+
+
 def _variants(rows: DataFrame) -> DataFrame:
     """Each text whole (``gap`` 0) and without its character at each position ``gap``."""
     text, gap = F.col("text"), F.col("gap")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import day_first_text, local_time
-from depotwise.operators.joins import having_key, lookup_join
+from depotwise.operators.joins import count_copies, having_key, lookup_join, repeat_rows
 from depotwise.operators.quality import TableRules
 from depotwise.plans.items import (
     MONEY,
@@ -24,12 +24,14 @@ from depotwise.plans.items import (
     days_in_status,
     only_items,
     receipt_summary,
+    time_if,
+    void_steps_before_receipt,
     with_catalogs,
-    with_headers,
 )
 from depotwise.settings import OPERATIONS, FactScope, Operations
 from depotwise.sources.supplier_calls import supplier_records
 from depotwise.sources.tables import Tables
+from depotwise.storage import materialize
 
 # The published columns. The suffix ``op`` stands for the assessment, ``sog`` for the approval and
 # ``osnt`` for the receipt.
@@ -86,52 +88,55 @@ def storehouse_balances(stock: DataFrame, tables: Tables) -> DataFrame:
 
 
 def step_lines(tables: Tables, operations: Operations = OPERATIONS) -> DataFrame:
-    """The lines of dated assessments and approvals, with ``op``, ``ts`` and ``posted``."""
-    headers = tables["defect_doc"].where(
-        F.col("op").isin(operations.assess, operations.approve) & F.col("ts").isNotNull()
-    )
+    """The item lines of dated assessments and approvals, with their header and its ``copies``."""
+    steps = tables["defect_doc"].where(F.col("op").isin(*operations.steps) & F.col("ts").isNotNull())
+    headers = count_copies(steps.select("doc_id", "number", "op", "ts", "posted"), "copies")
     lines = tables["defect_line"].select("doc_id", "item_key", "sn")
-    return with_headers(lines, headers.select("doc_id", "op", "ts", "posted"))
+    return lookup_join(lines.where(F.col("item_key").isNotNull()), headers, "doc_id")
 
 
-def latest_lines(
-    tables: Tables, received: DataFrame, operations: Operations = OPERATIONS
+def with_step_times(
+    items: DataFrame, lines: DataFrame, operations: Operations = OPERATIONS
 ) -> DataFrame:
-    """The lines, posted or not, at their item's latest posted time of a step after its receipt."""
-    lines = step_lines(tables, operations)
-    posted = lines.where(F.col("posted") == 1)
-    latest = posted.groupBy("item_key", "op").agg(F.max("ts").alias("ts"))
-    counting = latest.join(received, "item_key").where(F.col("ts") > F.col("received"))
-    return lookup_join(lines, counting, ["item_key", "op", "ts"], "left_semi")
+    """Add ``assessed`` and ``approved``: each step's latest posted time after ``received``."""
+    latest = (
+        lines.where(F.col("posted") == 1)
+        .groupBy("item_key")
+        .agg(
+            F.max(time_if(operations.assess)).alias("assessed"),
+            F.max(time_if(operations.approve)).alias("approved"),
+        )
+    )
+    return void_steps_before_receipt(lookup_join(items, latest, "item_key", "left"))
 
 
-def latest_documents(
-    tables: Tables, received: DataFrame, operations: Operations = OPERATIONS
+def with_step_documents(
+    items: DataFrame, lines: DataFrame, operations: Operations = OPERATIONS
 ) -> DataFrame:
-    """Every pair of line and header at its item's latest time of a step, with its ``document``.
+    """Add ``doc_*`` and ``sn_*`` from every line at a step's time, posted or not.
 
-    Copies of a header are joined in last, so that they multiply only the rows that remain.
+    Ties multiply rows. A step that has a time has a line, so an inner join serves, which Spark can
+    split on both sides. Copies of headers are counted along and made into rows last.
     """
-    latest = latest_lines(tables, received, operations)
-    headers = tables["defect_doc"].where(F.col("op").isin(operations.assess, operations.approve))
-    return lookup_join(latest, headers.select("doc_id", "number"), "doc_id").select(
-        "item_key", "op", "ts", "sn", document_label(F.col("number"), F.col("ts")).alias("document")
-    )
-
-
-def with_step_columns(
-    items: DataFrame, documents: DataFrame, operations: Operations = OPERATIONS
-) -> DataFrame:
-    """Add ``doc_*``, ``date_doc_*`` and ``sn_*`` for each of the two steps; ties multiply rows."""
-    for suffix, op in (("op", operations.assess), ("sog", operations.approve)):
-        step = documents.where(F.col("op") == op).select(
+    items = items.withColumn("_rows", F.lit(1))
+    for suffix, time, op in (
+        ("op", "assessed", operations.assess),
+        ("sog", "approved", operations.approve),
+    ):
+        step = lines.where(F.col("op") == op).select(
             "item_key",
-            F.col("document").alias(f"doc_{suffix}"),
-            F.col("ts").alias(f"date_doc_{suffix}"),
+            F.col("ts").alias(time),
+            document_label(F.col("number"), F.col("ts")).alias(f"doc_{suffix}"),
             F.col("sn").alias(f"sn_{suffix}"),
+            "copies",
         )
-        items = lookup_join(items, step, "item_key", "left")
-    return items
+        items = (
+            lookup_join(items, step, ["item_key", time])
+            .withColumn("_rows", F.col("_rows") * F.col("copies"))
+            .drop("copies")
+            .unionByName(items.where(F.col(time).isNull()), allowMissingColumns=True)
+        )
+    return repeat_rows(items, "_rows")
 
 
 def fact_serial() -> Column:
@@ -146,22 +151,25 @@ def ageing_extract(
 
     Without ``receipt_fanout`` the rows are the same, but receipt lines do not multiply amounts.
     """
-    stock = stock_in_scope(tables, scope)
-    tables = only_items(tables, stock)
-    received = receipt_summary(tables, scope.operations)
-    on_hand = storehouse_balances(stock, tables).where(F.col("qty") > 0)
-    rows = with_step_columns(
-        lookup_join(on_hand, received, "item_key", "left"),
-        latest_documents(tables, received, scope.operations),
-        scope.operations,
-    )
+    balances = storehouse_balances(stock_in_scope(tables, scope), tables)
+    # Each of these is read more than once below. Stored, it also has a known size, so Spark can
+    # tell when it is small enough to filter the large tables without shuffling them.
+    on_hand = materialize(balances.where(F.col("qty") > 0), "on_hand")
+    tables, operations = only_items(tables, on_hand), scope.operations
+    lines = materialize(step_lines(tables, operations), "step_lines")
+    received = lookup_join(on_hand, receipt_summary(tables, operations), "item_key", "left")
+    timed = materialize(with_step_times(received, lines, operations), "timed")
+
+    rows = with_step_documents(timed, lines, operations)
     load_date = local_time(run_time)
     amount = F.col("amount") * at_least_once("factor") if receipt_fanout else F.col("amount")
     derived = {
         "load_date": load_date,
         "nomenclatureguid": F.col("product_id"),
         "serialnumber": fact_serial(),
-        "time_since_last_status": days_in_status(load_date, "date_doc_sog", "date_doc_op"),
+        "date_doc_op": F.col("assessed"),
+        "date_doc_sog": F.col("approved"),
+        "time_since_last_status": days_in_status(load_date),
         "sum_with_out_vat": amount.cast(MONEY),
         "date_osnt": F.col("received"),
     }

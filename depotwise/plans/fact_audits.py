@@ -60,7 +60,7 @@ def tied_document_audit(
     The pairs of line and header are counted by multiplying copies, never built.
     """
     tables = open_tables(spark, source)
-    steps = tables["defect_doc"].where(F.col("op").isin(operations.assess, operations.approve))
+    steps = tables["defect_doc"].where(F.col("op").isin(*operations.steps))
     headers = count_copies(steps.select("doc_id", "op", "ts", "posted"), "headers")
     lines = count_copies(tables["defect_line"].select("doc_id", "item_key").dropna(), "lines")
     moments = (

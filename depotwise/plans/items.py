@@ -106,13 +106,18 @@ def at_least_once(matches: str) -> Column:
     return F.coalesce(matches, F.lit(1))
 
 
+def time_if(op: str) -> Column:
+    """A document's time if it is of this operation."""
+    return F.when(F.col("op") == op, F.col("ts"))
+
+
 def step_events(tables: Tables, operations: Operations = OPERATIONS) -> DataFrame:
     """One row per intake, assessment and approval line, with its time in the step's own column."""
-    steps = posted_lines(tables, operations.assess, operations.approve).select(
+    steps = posted_lines(tables, *operations.steps).select(
         "item_key",
         "sn",
-        F.when(F.col("op") == operations.assess, F.col("ts")).alias("assessed"),
-        F.when(F.col("op") == operations.approve, F.col("ts")).alias("approved"),
+        time_if(operations.assess).alias("assessed"),
+        time_if(operations.approve).alias("approved"),
     )
     intakes = receipts(tables, operations).select("item_key", F.col("ts").alias("received"))
     return intakes.unionByName(steps, allowMissingColumns=True)
@@ -156,9 +161,9 @@ def item_status(tables: Tables, operations: Operations = OPERATIONS) -> DataFram
     )
 
 
-def days_in_status(until: Column, approved: str = "approved", assessed: str = "assessed") -> Column:
+def days_in_status(until: Column) -> Column:
     """Calendar days from the furthest step reached, even if an earlier step is more recent."""
-    return calendar_days(F.coalesce(approved, assessed, "received"), until)
+    return calendar_days(F.coalesce("approved", "assessed", "received"), until)
 
 
 def earliest(events: DataFrame, name: str) -> DataFrame:

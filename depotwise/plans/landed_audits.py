@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.plans.items import total
 from depotwise.sources.landed_csv import (
     CSV_FEEDS,
-    fault_by_feed,
     feed_files,
     feed_layout,
-    split_lines,
+    for_each_feed,
+    load_decisions,
     typed_records,
 )
 from depotwise.sources.tables import Source, open_tables
@@ -28,27 +28,10 @@ def period_in_year(year: int) -> str:
     return f"period >= TIMESTAMP_NTZ '{year}-01-01' AND period < TIMESTAMP_NTZ '{year + 1}-01-01'"
 
 
-def load_decisions(files: DataFrame, fault: Column, *keep: str) -> DataFrame:
-    """For each distinct file, its record counts and whether to ``load``, ``skip`` or ``refuse``."""
-    record_no = F.col("record_no")
-    bad = (record_no > 0) & fault.isNotNull()
-    decision = F.when(F.col("record_count") == 0, "skip").when(F.col("bad_records") > 0, "refuse")
-    # Neither aggregate changes with second deliveries, so the bodies need no shuffle.
-    return (
-        split_lines(files)
-        .groupBy("object_id", *keep)
-        .agg(
-            F.zeroifnull(F.max(record_no)).cast("bigint").alias("record_count"),
-            F.count_distinct(F.when(bad, record_no)).alias("bad_records"),
-        )
-        .withColumn("decision", decision.otherwise("load"))
-    )
-
-
 def guard_non_empty(spark: SparkSession, source: Source) -> DataFrame:
     """Whether to load each landed CSV file, skip it as empty or refuse it for a bad record."""
-    files = feed_files(open_tables(spark, source)["landed_object"], *CSV_FEEDS)
-    return load_decisions(files, fault_by_feed(), "feed")
+    decisions = for_each_feed(open_tables(spark, source)["landed_object"], load_decisions)
+    return decisions.select("object_id", "feed", "record_count", "bad_records", "decision")
 
 
 def staged_schema_drift(spark: SparkSession, source: Source) -> DataFrame:

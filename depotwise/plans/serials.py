@@ -29,7 +29,7 @@ def serial_mismatch_audit(
     """Items whose assessments and approvals disagree on the serial, and so on the supplier."""
     tables = open_tables(spark, source)
     steps = tables["defect_doc"].where(
-        (F.col("posted") == 1) & F.col("op").isin(operations.assess, operations.approve)
+        (F.col("posted") == 1) & F.col("op").isin(*operations.steps)
     )
     return (
         with_headers(tables["defect_line"], steps.select("doc_id"))

@@ -23,6 +23,7 @@ from depotwise.sources.supplier_calls import (
     supplier_records,
 )
 from depotwise.sources.tables import Source, Tables, open_tables
+from depotwise.storage import materialize
 
 _UNIT = ("product_id", "serial")
 
@@ -90,7 +91,7 @@ def serial_near_match(spark: SparkSession, source: Source) -> DataFrame:
         cleaned = rows.withColumns({"block": F.col("product_id"), "text": clean_serial(F.col(serial))})
         return cleaned.where(is_real_serial(F.col("text")))
 
-    keys = comparable(unresolved_keys(tables), "serial")
+    keys = materialize(comparable(unresolved_keys(tables), "serial"), "keys")
     records = comparable(named_suppliers(recorded_calls(tables["landed_object"])), "sn")
     choice = F.struct(F.col("sn").alias("matched_sn"), "supplier_id")
     matches = best_within_one_edit(keys, records.select("block", "text", choice.alias("choice")))

@@ -44,6 +44,11 @@ class Operations:
     approve: str = "approve"
     close: str = "close"
 
+    @property
+    def steps(self) -> tuple[str, str]:
+        """The two operations that change an item's status."""
+        return self.assess, self.approve
+
 
 OPERATIONS = Operations()
 

@@ -11,7 +11,9 @@ quoting in silence and does not number records. Files are split with built-in ex
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,17 +54,20 @@ class Layout:
             for column in self.schema
         ]
 
-    def fault(self) -> Column:
-        """Why a record is bad: its ``structure``, else its leftmost malformed ``value``."""
+    def with_fault(self, records: DataFrame) -> DataFrame:
+        """Add why a record is bad: its ``structure``, else its leftmost malformed ``value``."""
         width = F.lit(len(self.schema)) if self.by_position else F.array_size("header")
         fits = F.coalesce(F.array_size("fields") == width, F.lit(False))
         faults = [F.when(~fits, F.struct(F.lit(0), F.lit("structure"), F.lit(None), F.lit(None)))]
-        for column in self.schema:
-            if column.dataType != StringType():
-                name, text = column.name, self._text(column.name)
-                found = F.struct(self._position(name), F.lit("value"), F.lit(name), text)
-                faults.append(F.when(is_malformed(text, column.dataType), found))
-        return F.array_min(F.array(*(fault.cast(_FAULT) for fault in faults)))
+        typed = {f"_text_{n}": c for n, c in enumerate(self.schema) if c.dataType != StringType()}
+        for text, column in typed.items():
+            found = F.struct(self._position(column.name), F.lit("value"), F.lit(column.name), text)
+            faults.append(F.when(is_malformed(F.col(text), column.dataType), found))
+        return (
+            records.withColumns({text: self._text(column.name) for text, column in typed.items()})
+            .withColumn("fault", F.array_min(F.array(*(fault.cast(_FAULT) for fault in faults))))
+            .drop(*typed)
+        )
 
     def _position(self, name: str) -> Column:
         if self.by_position:
@@ -115,21 +120,38 @@ def split_records(files: DataFrame) -> DataFrame:
     return split_lines(files).where(F.col("record_no") > 0)
 
 
-def bad_records(files: DataFrame, fault: Column, *keep: str) -> DataFrame:
+def bad_records(files: DataFrame, layout: Layout) -> DataFrame:
     """Each bad record once, with its ``reason``, ``column_name`` and ``bad_value``.
 
     Second deliveries are dropped from the few findings, so the bodies need no shuffle.
     """
+    # A generator, unlike a filter, does not get its own copy of every check.
+    if_bad = F.inline(F.when(F.col("fault").isNotNull(), F.array("fault")))
     return (
-        split_records(files)
-        .withColumn("fault", fault)
-        .where(F.col("fault").isNotNull())
-        .select("object_id", "record_no", *keep, "fault.*")
+        layout.with_fault(split_records(files))
+        .select("object_id", "record_no", if_bad)
         .drop("position")
         .distinct()
     )
 
 
+def load_decisions(files: DataFrame, layout: Layout) -> DataFrame:
+    """For each distinct file, its record counts and whether to ``load``, ``skip`` or ``refuse``."""
+    record_no = F.col("record_no")
+    bad = (record_no > 0) & F.col("fault").isNotNull()
+    decision = F.when(F.col("record_count") == 0, "skip").when(F.col("bad_records") > 0, "refuse")
+    # Neither aggregate changes with second deliveries, so the bodies need no shuffle.
+    return (
+        layout.with_fault(split_lines(files))
+        .groupBy("object_id")
+        .agg(
+            F.zeroifnull(F.max(record_no)).cast("bigint").alias("record_count"),
+            F.count_distinct(F.when(bad, record_no)).alias("bad_records"),
+        )
+        .withColumn("decision", decision.otherwise("load"))
+    )
+
+
 def sound_files(files: DataFrame, rejects: DataFrame) -> DataFrame:
     """Each file that has no record among ``rejects``, once."""
     return lacking_key(files, rejects, "object_id").dropDuplicates(["object_id"])
@@ -141,16 +163,18 @@ def typed_records(files: DataFrame, layout: Layout, rejects: DataFrame | None =
     Pass ``rejects`` if the bad records have been worked out already.
     """
     if rejects is None:
-        rejects = bad_records(files, layout.fault())
+        rejects = bad_records(files, layout)
     kept = [name for name in files.columns if name != "body"]
     return split_records(sound_files(files, rejects)).select(*kept, "record_no", *layout.values())
 
 
-def fault_by_feed() -> Column:
-    """:meth:`Layout.fault` for records of several feeds, each under its own layout."""
-    return F.coalesce(
-        *(F.when(F.col("feed") == feed, feed_layout(feed).fault()) for feed in CSV_FEEDS)
+def for_each_feed(landed: DataFrame, check: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
+    """The findings of ``check`` on each CSV feed's files under its own layout, with ``feed``."""
+    findings = (
+        check(feed_files(landed, feed), feed_layout(feed)).withColumn("feed", F.lit(feed))
+        for feed in CSV_FEEDS
     )
+    return reduce(DataFrame.unionByName, findings)
 
 
 def _header_position(name: str) -> Column:

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from depotwise.functions.dates import wall_clock
 from depotwise.operators.joins import having_key, lacking_key
-from depotwise.plans.landed_audits import load_decisions
+from depotwise.session import session_settings
 from depotwise.sinks.table import StoredTable
-from depotwise.sources.landed_csv import Layout, feed_files, feed_layout, split_records
+from depotwise.sources.landed_csv import (
+    Layout,
+    feed_files,
+    feed_layout,
+    load_decisions,
+    split_records,
+)
 from depotwise.sources.landing import LandingFolder
 from depotwise.sources.tables import Source, Tables, open_tables
 from depotwise.storage import Folder, scratch_folder
@@ -20,6 +26,7 @@ from depotwise.streaming.job import StreamJob, append_once
 
 log = logging.getLogger(__name__)
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEDGER = (
     "object_id string, record_count bigint, bad_records bigint, decision string, batch_id bigint"
 )
@@ -45,7 +52,7 @@ class FileIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unseen = lacking_key(batch, self.ledger.read(), "object_id")
-        decisions = load_decisions(unseen, self._layout.fault())
+        decisions = load_decisions(unseen, self._layout)
         append_once(self.ledger, decisions.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
         due = (F.col("batch_id") == batch_id) & (F.col("decision") == "load")
@@ -58,7 +65,10 @@ class FileIngest(StreamJob):
 
     def drain(self, landing: LandingFolder) -> None:
         """Load what has landed. If this run made the folder, only refused files then stay in it."""
-        self.catch_up({"files": landing.read_stream()})
+        spark = self.home.spark
+        # Left to itself, Spark would start a task per file just to look each one up.
+        with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            self.catch_up({"files": landing.read_stream()})
         handled, is_refused = self.ledger.read(), F.col("decision") == "refuse"
         landing.remove(handled.where(~is_refused))
         if refused := handled.where(is_refused).count():

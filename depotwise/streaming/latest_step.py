@@ -32,7 +32,7 @@ class LatestStep(StreamJob):
 
     def __init__(self, home: Folder, operations: Operations = OPERATIONS) -> None:
         super().__init__(home)
-        self._ops = (operations.assess, operations.approve)
+        self._ops = operations.steps
         self._headers = KeyedTable(home / "headers", _HEADERS, DataFrame.distinct)
         self._steps = KeyedTable(home / "steps", _STEPS, _latest_steps)
         self.waiting_lines = StoredTable(home / "waiting_lines", _LINES)
@@ -49,9 +49,10 @@ class LatestStep(StreamJob):
         waiting = self.waiting_lines.read()
         lines = waiting.unionByName(batch.where(~has_header).select(*waiting.columns))
         with scratch_table(lines, "lines") as stored:
-            matched = lookup_join(stored, self._headers.read_for(stored, "doc_id"), "doc_id", "left")
-            self._steps.merge(matched.where("is_step").drop("is_step"))
-            self.waiting_lines.replace(matched.where(~has_header).distinct())
+            joined = lookup_join(stored, self._headers.read_for(stored, "doc_id"), "doc_id", "left")
+            with scratch_table(joined, "matched") as matched:
+                self._steps.merge(matched.where("is_step").drop("is_step"))
+                self.waiting_lines.replace(matched.where(~has_header).distinct())
 
     def result(self) -> DataFrame:
         return self._steps.read()

@@ -46,7 +46,7 @@ class OverdueApprovals(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         documents = {"defect_doc": self._headers, "defect_line": batch}
-        lines = posted_lines(documents, self._operations.assess, self._operations.approve)
+        lines = posted_lines(documents, *self._operations.steps)
         deadline = F.col("assessed") + F.make_dt_interval(F.lit(OVERDUE_DAYS))
         verdict = {
             "deadline": deadline,

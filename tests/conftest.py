@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from depotwise.session import build_session
+from depotwise.session import build_session, session_settings
 from depotwise.sources.database import Database
 from depotwise.sources.embedded import embedded_database
 from depotwise.storage import Folder
@@ -70,16 +71,5 @@ def database(spark: SparkSession) -> Iterator[Database]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))

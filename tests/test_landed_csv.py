@@ -54,7 +54,7 @@ def test_bad_records_are_numbered_and_explained(spark):
     layout = Layout(StructType.fromDDL("a int, b int"))
     body = 'b;a\n1;2\n\n"1\n";x\n1\n1;2;3\n"1"2;3\n1;x\n"open;1\n2;3\n'
     files = csv_files(spark, body)
-    assert bag(bad_records(files.union(files), layout.fault()).drop("object_id")) == bag(
+    assert bag(bad_records(files.union(files), layout).drop("object_id")) == bag(
         [
             (2, "value", "b", "1\n"),
             (3, "structure", None, None),
