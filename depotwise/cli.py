@@ -29,6 +29,7 @@ from depotwise.operators.quality import TableRules
 from depotwise.plans import branch_dimension, defect_fact
 from depotwise.session import build_session
 from depotwise.settings import CENTRAL_DEPOT, REPORTED_DIVISIONS, FactScope, Operations
+from depotwise.sinks.commits import superseded_folders
 from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.database import DatabaseTable
 from depotwise.sinks.publish import Status, Target
@@ -39,7 +40,14 @@ from depotwise.sources.landing import LandingFolder
 from depotwise.sources.sql_file import run_sql_file
 from depotwise.sources.tables import SCHEMAS, open_tables
 from depotwise.storage import Folder, discard_scratch
+from depotwise.streaming.daily_documents import DailyDocuments
 from depotwise.streaming.ingest import FileIngest
+from depotwise.streaming.job import follow_table
+from depotwise.streaming.latest_step import LatestStep
+from depotwise.streaming.lookup_health import LookupHealth
+from depotwise.streaming.overdue_approvals import OverdueApprovals
+from depotwise.streaming.stock_balance import StockBalance
+from depotwise.streaming.supplier_cache import SupplierCache
 
 EXIT_STATUS: dict[Status, int] = {"published": 0, "failed": 1, "skipped": 3, "blocked": 4}
 
@@ -47,6 +55,15 @@ EXIT_STATUS: dict[Status, int] = {"published": 0, "failed": 1, "skipped": 3, "bl
 PASSWORD_VARIABLE = "DEPOTWISE_DATABASE_PASSWORD"
 TOKEN_VARIABLE = "DEPOTWISE_SERVICE_TOKEN"
 
+_STREAM_JOBS = {
+    "daily-documents": DailyDocuments,
+    "latest-step": LatestStep,
+    "lookup-health": LookupHealth,
+    "overdue-approvals": OverdueApprovals,
+    "stock-balance": StockBalance,
+    "supplier-cache": SupplierCache,
+}
+
 Command = Callable[[SparkSession, Namespace], Status | None]
 
 
@@ -78,7 +95,9 @@ def build_parser() -> ArgumentParser:
     add("ageing-extract", _ageing_extract, _source_options, _scope_options, _stage_options)
 
     command = add("fact", _fact, _source_options, _scope_options, _target_options)
-    command.add_argument("--service-url", help=f"ask this service, with the token in {TOKEN_VARIABLE}")
+    command.add_argument(
+        "--service-url", help=f"ask this service, with the token in {TOKEN_VARIABLE}"
+    )
     command.add_argument("--timeout", type=float, default=HttpService.timeout, metavar="SECONDS")
 
     command = add("extract", _extract, _stage_options)
@@ -102,6 +121,16 @@ def build_parser() -> ArgumentParser:
     command = add("ingest", _ingest, _file_options)
     command.add_argument("--home", required=True, help="folder for the table and the progress")
 
+    command = add("stream", _stream)
+    command.add_argument("job", choices=_STREAM_JOBS)
+    command.add_argument("--inbox", required=True, help="folder with a subfolder per input table")
+    command.add_argument("--home", required=True, help="folder for the tables and the progress")
+    command.add_argument("--source", help="the fixed tables, for overdue-approvals")
+    command.add_argument("--stage", help="also stage the job's result there")
+
+    command = add("superseded", _superseded)
+    command.add_argument("location", help="a stored table or a stage")
+
     command = add("report", _report, _source_options, _stage_options)
     command.add_argument("name", help="a report's function, such as plans.workflow.workflow_funnel")
     return parser
@@ -133,7 +162,8 @@ def _fact(spark: SparkSession, args: Namespace) -> Status:
         suppliers = recorded_answers(tables["landed_object"])
     target = _target(spark, args, StructType.fromDDL(defect_fact.FACT_SCHEMA), defect_fact.RULES)
     work = Folder(spark, args.work)
-    return FactRefresh(tables, _scope(args), suppliers, target, work, args.run_time).run().report.status
+    refresh = FactRefresh(tables, _scope(args), suppliers, target, work, args.run_time)
+    return refresh.run().report.status
 
 
 def _extract(spark: SparkSession, args: Namespace) -> Status:
@@ -179,13 +209,35 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     FileIngest(Folder(spark, args.home), _layout(args)).drain(landing)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Bring a stream job up to date with the Parquet files that have arrived."""
+    kind, home, inbox = _STREAM_JOBS[args.job], Folder(spark, args.home), Folder(spark, args.inbox)
+    if kind is not OverdueApprovals:
+        job = kind(home)
+    elif args.source:
+        job = kind(home, open_tables(spark, args.source)["defect_doc"], datetime.now(UTC))
+    else:
+        raise SystemExit(f"{args.job} needs --source")
+    job.catch_up({name: follow_table(inbox / name, name) for name in job.inputs})
+    if args.stage:
+        _stage(spark, args).write(job.result())
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that a table or stage no longer uses, without removing them."""
+    for folder in superseded_folders(Folder(spark, args.location)):
+        print(folder.uri)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Stage any report, audit or model result as CSV."""
     _stage(spark, args).write(resolve_name(f"depotwise.{args.name}")(spark, args.source))
 
 
 def _source_options(command: ArgumentParser) -> None:
-    command.add_argument("--source", required=True, help="folder with <table>.parquet for each table")
+    command.add_argument(
+        "--source", required=True, help="folder with <table>.parquet for each table"
+    )
 
 
 def _stage_options(command: ArgumentParser) -> None:

@@ -48,7 +48,7 @@ def register_with_names(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def summed_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """The sums per product, item and storehouse, those that net to nothing or less included."""
+    """The sums per branch, product, item and storehouse, even if they net to nothing."""
     tables = open_tables(spark, source)
     return storehouse_balances(current_stock(tables), tables)
 
@@ -79,5 +79,9 @@ def days_since_receipt(spark: SparkSession, source: Source, today: date = REPORT
 def balances_with_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """Each holding's latest intake, if any, and how often receipt lines repeat it in the fact."""
     tables = open_tables(spark, source)
-    joined = lookup_join(holdings(current_stock(tables)), receipt_summary(tables), "item_key", "left")
-    return joined.select("branch_id", "item_key", "received", at_least_once("factor").alias("factor"))
+    joined = lookup_join(
+        holdings(current_stock(tables)), receipt_summary(tables), "item_key", "left"
+    )
+    return joined.select(
+        "branch_id", "item_key", "received", at_least_once("factor").alias("factor")
+    )

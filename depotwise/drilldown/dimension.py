@@ -75,7 +75,9 @@ def all_divisions(spark: SparkSession, source: Source) -> DataFrame:
 def dimension_with_narrow_ids(spark: SparkSession, source: Source) -> DataFrame:
     """All divisions conformed to a target with 32-bit ids, with each row's count of violations."""
     rows = all_divisions(spark, source)
-    narrow = [StructField(c.name, IntegerType()) if c.dataType == LongType() else c for c in rows.schema]
+    narrow = [
+        StructField(c.name, IntegerType()) if c.dataType == LongType() else c for c in rows.schema
+    ]
     return conform(rows, StructType(narrow), RULES).withColumn(VIOLATIONS, F.size(VIOLATIONS))
 
 

@@ -90,6 +90,8 @@ def _timed_items_and_lines(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 def _latest_lines(tables: Tables) -> DataFrame:
     items, lines = _timed_items_and_lines(tables)
-    by_op = items.withColumnsRenamed({"assessed": OPERATIONS.assess, "approved": OPERATIONS.approve})
+    by_op = items.withColumnsRenamed(
+        {"assessed": OPERATIONS.assess, "approved": OPERATIONS.approve}
+    )
     times = by_op.unpivot("item_key", list(OPERATIONS.steps), "op", "ts")
     return lookup_join(lines, times, times.columns, "left_semi")

@@ -29,7 +29,9 @@ def dimension_as_staged(spark: SparkSession, source: Source) -> DataFrame:
     return stage.write(all_divisions(spark, source)).read()
 
 
-def table_after_second_start(spark: SparkSession, source: Source, table: str = "warehouse") -> DataFrame:
+def table_after_second_start(
+    spark: SparkSession, source: Source, table: str = "warehouse"
+) -> DataFrame:
     """A stored copy of a table as a later job finds it, having tried to create it again."""
     location = scratch_folder(spark, table)
     first = StoredTable(location, SCHEMAS[table])
@@ -49,7 +51,9 @@ def landed_records(spark: SparkSession, source: Source, feed: str = "product") -
 def posted_flags_as_read(spark: SparkSession, source: Source) -> DataFrame:
     """Each landed document's ``posted`` text and the integer it loads as; null if it is refused."""
     files = feed_files(open_tables(spark, source)["landed_object"], "defect_doc")
-    texts = split_records(files).select("object_id", "record_no", field_named("posted").alias("text"))
+    texts = split_records(files).select(
+        "object_id", "record_no", field_named("posted").alias("text")
+    )
     return texts.distinct().withColumn("posted", whole_number(F.col("text")))
 
 
@@ -63,5 +67,7 @@ def feed_as_inferred(spark: SparkSession, source: Source, feed: str = "stock") -
     sound = sound_files(files, bad_records(files, layout))
     tables = load_inferred(sound, scratch_folder(spark, "inferred"))
     rows = tables[feed].table.read() if tables else spark.range(0).drop("id")
-    absent = {name: F.lit(None).cast("string") for name in layout.schema.names if name not in rows.columns}
+    absent = {
+        name: F.lit(None).cast("string") for name in layout.schema.names if name not in rows.columns
+    }
     return rows.withColumns(absent).select(layout.schema.names)

@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The shapes of a request and of its answer. The service's field names are case-sensitive.
-_REQUEST = "struct<requested_products: array<struct<nomenclatureGuid: string, serialNumber: string>>>"
+_REQUEST = (
+    "struct<requested_products: array<struct<nomenclatureGuid: string, serialNumber: string>>>"
+)
 _ANSWER = "array<struct<NomenclatureID: string, SN: string, SupplierID: string>>"
 
 # The same shapes under the names that the library uses.

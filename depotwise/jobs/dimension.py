@@ -7,11 +7,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotwise.operators.quality import VIOLATIONS, offending
+from depotwise.operators.quality import VIOLATIONS, conforming, offending
 from depotwise.plans.branch_dimension import checked_dimension
 from depotwise.settings import REPORTED_DIVISIONS
 from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.publish import JobResult, Target, as_target, publish_staged, skip_empty
+from depotwise.sinks.quarantine import quarantine_rows
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.tables import Source, Tables, open_tables
 from depotwise.storage import Folder, materialize, scratch_folder
@@ -39,11 +40,9 @@ def refresh_branch_dimension(
 def split_dimension(tables: Tables, conformed: Folder, quarantine: Folder) -> DataFrame:
     """Store the sound branches of all divisions apart from the others, and return the others."""
     checked = materialize(checked_dimension(tables), "dimension")
-    sound = checked.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
+    sound = conforming(checked)
     StoredTable(conformed, sound.schema).replace(sound)
-    refused = StoredTable(quarantine, checked.schema)
-    refused.replace(offending(checked))
-    return refused.read()
+    return quarantine_rows(offending(checked), quarantine)
 
 
 def dim_branch(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotwise.jobs.loads import accepted_records, quarantine_rows
+from depotwise.jobs.loads import accepted_records
 from depotwise.sinks.keyed import KeyedTable, last_wins
+from depotwise.sinks.quarantine import quarantine_rows
 from depotwise.sources.landed_csv import feed_files, feed_layout
 from depotwise.sources.tables import Source, open_tables
 from depotwise.storage import Folder, materialize, scratch_folder
@@ -38,7 +39,7 @@ class DocumentReplica:
 
     def merge_files(self, files: DataFrame, quarantine: Folder) -> None:
         """Merge landed files. Unsound files and records without an id are kept in quarantine."""
-        records = accepted_records(files, feed_layout("defect_doc"), quarantine / "bad_records")
+        records = accepted_records(files, feed_layout("defect_doc"), quarantine / "refused_files")
         changes = materialize(records.select(*_HEADER, *_ARRIVAL), "changes")
         quarantine_rows(changes.where(F.col("doc_id").isNull()), quarantine / "without_id")
         self._table.merge(changes.where(F.col("doc_id").isNotNull()))

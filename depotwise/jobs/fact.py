@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotwise.operators.quality import with_violations
+from depotwise.operators.quality import conforming, offending, with_violations
 from depotwise.plans.defect_fact import (
     FACT_SCHEMA,
     RULES,
@@ -18,19 +18,21 @@ from depotwise.plans.defect_fact import (
     with_suppliers,
 )
 from depotwise.settings import CENTRAL_DEPOT, REPORT_TIME, FactScope
-from depotwise.sinks.commits import commit, latest_commit
+from depotwise.sinks.commits import add_notes, read_notes
 from depotwise.sinks.csv_stage import CsvStage, StagedCsv
 from depotwise.sinks.publish import (
     JobResult,
     LoadReport,
     Target,
     as_target,
+    full_refresh,
     publish_staged,
     skip_empty,
 )
+from depotwise.sinks.quarantine import quarantine_rows
 from depotwise.sources.supplier_calls import recorded_calls
 from depotwise.sources.tables import Source, Tables, open_tables
-from depotwise.storage import Folder, scratch_folder
+from depotwise.storage import Folder, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -69,39 +71,72 @@ class FactRefresh:
     work: Folder
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    def __post_init__(self) -> None:
+        if self.scope.branch_id is None:
+            raise ValueError("the hourly fact is of one branch; see refresh_chain_fact")
+
     def prepare(self) -> StagedCsv | None:
         """Do everything before the load. Return the staged fact, or ``None`` if it is empty."""
-        extracts, facts = self._stages()
-        if staged := facts.current():
+        if staged := self._fact_stage.current():
             return staged
-        extract = extracts.current() or stage_ageing_extract(
-            self.tables, self.scope, self.run_time, extracts
-        )
+        extract = self._extract()
         if extract is None:
             return None
         rows = extract.read()
         calls = self.suppliers(keys_to_look_up(rows), self.work / "lookup")
-        return facts.write(with_suppliers(rows, calls))
+        return self._fact_stage.write(with_suppliers(rows, calls))
 
     def run(self) -> JobResult:
         """Finish the run. An empty extract or a broken rule leaves the target as it was."""
         target = as_target(self.target, FACT_SCHEMA)
-        progress = latest_commit(self.work)
-        if "report" in progress.notes:
-            return JobResult(target.read(), LoadReport(**progress.notes["report"]))
+        if finished := read_notes(self.work).get("report"):
+            return JobResult(target.read(), LoadReport(**finished))
         staged = self.prepare()
         if staged is None:
             return JobResult(_no_facts(self.work.spark), skip_empty(target))
-        extracts, facts = self._stages()
         checked = with_violations(staged.read(), RULES)
-        result = publish_staged(facts, checked, target, self.work / "quarantine")
+        result = publish_staged(self._fact_stage, checked, target, self.work / "quarantine")
         if result.report.status == "published":
-            commit(self.work, progress, [], report=asdict(result.report))
-            extracts.clear()
+            add_notes(self.work, report=asdict(result.report))
+            self._extract_stage.clear()
         return result
 
-    def _stages(self) -> tuple[CsvStage, CsvStage]:
-        return CsvStage(self.work / "extract"), CsvStage(self.work / "fact")
+    @property
+    def _extract_stage(self) -> CsvStage:
+        return CsvStage(self.work / "extract")
+
+    @property
+    def _fact_stage(self) -> CsvStage:
+        return CsvStage(self.work / "fact")
+
+    def _extract(self) -> StagedCsv | None:
+        staged = self._extract_stage.current()
+        if staged is None and not read_notes(self.work).get("was_empty"):
+            stage = self._extract_stage
+            staged = stage_ageing_extract(self.tables, self.scope, self.run_time, stage)
+            if staged is None:
+                add_notes(self.work, was_empty=True)
+        return staged
+
+
+def refresh_chain_fact(
+    tables: Tables,
+    suppliers: SupplierAnswers,
+    target: Target | Folder,
+    work: Folder,
+    run_time: datetime,
+) -> JobResult:
+    """Replace ``target`` with the fact of every branch, worked out in one pass.
+
+    Across the whole chain some row always breaks a rule. Such rows therefore go to a quarantine
+    under ``work`` instead of blocking the load.
+    """
+    extract = materialize(ageing_extract(tables, FactScope(branch_id=None), run_time), "extract")
+    fact = with_suppliers(extract, suppliers(keys_to_look_up(extract), work / "lookup"))
+    checked = with_violations(materialize(fact, "fact"), RULES)
+    quarantine_rows(offending(checked), work / "quarantine")
+    sound = conforming(checked)
+    return JobResult(sound, full_refresh(as_target(target, sound.schema), sound))
 
 
 def stock_status_ageing(
@@ -129,5 +164,15 @@ def fact_supplier_definition(
     return FactRefresh(tables, scope, suppliers, work / "published", work, run_time).run().rows
 
 
+def fact_all_branches(
+    spark: SparkSession, source: Source, run_time: datetime = REPORT_TIME
+) -> DataFrame:
+    """The sound fact rows of every branch, with suppliers from recorded calls."""
+    tables = open_tables(spark, source)
+    work = scratch_folder(spark, "fact_all_branches")
+    suppliers = recorded_answers(tables["landed_object"])
+    return refresh_chain_fact(tables, suppliers, work / "published", work, run_time).rows
+
+
 def _no_facts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FACT_SCHEMA)

@@ -12,14 +12,14 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from depotwise.functions.identifiers import named
 from depotwise.functions.typed_text import parse_as
-from depotwise.jobs.loads import quarantine_rows
+from depotwise.sinks.quarantine import quarantine_rows
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.landed_csv import (
     CSV_FEEDS,
-    bad_records,
     feed_files,
     field_named,
     for_each_feed,
+    refused_files,
     sound_files,
     split_lines,
     split_records,
@@ -112,8 +112,8 @@ def load_inferred_types(spark: SparkSession, source: Source) -> DataFrame:
     """The column types inferred for each landed feed, with row and null counts as stored."""
     work = scratch_folder(spark, "load_inferred_types")
     files = feed_files(open_tables(spark, source)["landed_object"], *CSV_FEEDS)
-    rejects = quarantine_rows(for_each_feed(files, bad_records), work / "quarantine")
-    loaded = load_inferred(sound_files(files, rejects), work / "tables")
+    refused = quarantine_rows(for_each_feed(files, refused_files), work / "quarantine")
+    loaded = load_inferred(sound_files(files, refused), work / "tables")
     if not loaded:
         return spark.createDataFrame([], _SUMMARY)
     return reduce(DataFrame.unionByName, (table.summary() for table in loaded.values()))

@@ -40,7 +40,9 @@ class ItemStatusTable:
         """Build the table from the headers loaded before ``until``, or at an unknown time."""
         known = F.col("loaded_at").isNull() | (F.col("loaded_at") < wall_clock(until))
         visible = ChainMap({name: tables[name].where(known) for name in _LINES_OF}, tables)
-        rows = item_status(visible).withColumns({"change": F.lit("unchanged"), "revision": F.lit(0)})
+        rows = item_status(visible).withColumns(
+            {"change": F.lit("unchanged"), "revision": F.lit(0)}
+        )
         self._table.reset(rows, revision=0, read_until=until.isoformat())
 
     def update(self, tables: Tables) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depotwise.functions.dates import wall_clock
 from depotwise.jobs.loads import accepted_records
-from depotwise.operators.joins import having_key, lacking_key
+from depotwise.operators.joins import lacking_key
 from depotwise.operators.running import count_before, max_before, min_after, with_running
 from depotwise.sinks.keyed import KeyedTable, last_wins
 from depotwise.sinks.table import StoredTable
@@ -72,7 +72,9 @@ class ProductHistory:
         )
         self._sightings.merge(arrived)
         reworked = versions_of(self._sightings.read_for(arrived, "product_id"))
-        self._versions.replace(lacking_key(self.read(), arrived, "product_id").unionByName(reworked))
+        self._versions.replace(
+            lacking_key(self.read(), arrived, "product_id").unionByName(reworked)
+        )
 
 
 def product_history(

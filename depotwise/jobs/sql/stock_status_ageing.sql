@@ -1,20 +1,4 @@
--- uses: depot_stock, latest_step_pairs
-WITH balances AS (
-    SELECT product_id, item_key, w.name AS storehouse, any_value(p.name) AS product,
-        any_value(p.code) AS code, sum(amount) AS amount, max(h.ts) AS received
-    FROM depot_stock
-    LEFT JOIN product p USING (product_id)
-    LEFT JOIN warehouse w USING (warehouse_id)
-    LEFT JOIN receipt_line USING (item_key)
-    LEFT JOIN (FROM receipt_doc WHERE op = 'intake') h USING (doc_id)
-    GROUP BY product_id, item_key, w.name
-    HAVING sum(qty) > 0
-)
-SELECT TIMESTAMP '2023-03-01 00:30:00' AS load_date, product, product_id AS nomenclatureguid,
-    lower(coalesce(a.sn, b.sn)) AS serialnumber, code, a.document AS doc_op, a.ts AS date_doc_op,
-    b.document AS doc_sog, b.ts AS date_doc_sog,
-    (DATE '2023-03-01' - coalesce(b.ts, a.ts, received)::DATE)::INT AS time_since_last_status,
-    amount AS sum_with_out_vat, storehouse, received AS date_osnt
-FROM balances
-LEFT JOIN (FROM latest_step_pairs WHERE op = 'assess') a USING (item_key)
-LEFT JOIN (FROM latest_step_pairs WHERE op = 'approve') b USING (item_key)
+-- uses: defective_stock_ageing
+SELECT * EXCLUDE (branch_id)
+FROM defective_stock_ageing
+WHERE branch_id = 'd6ed4ec9-315a-11ec-9f07-025e7a19c3e8'

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotwise.operators.joins import lookup_join
 from depotwise.plans.items import current_stock
-from depotwise.sinks.commits import commit, latest_commit
+from depotwise.sinks.commits import add_notes, read_notes
 from depotwise.sinks.csv_stage import CsvStage, StagedCsv
 from depotwise.sinks.publish import Target
 from depotwise.sinks.table import StoredTable
@@ -62,7 +62,7 @@ class Transfer:
         return self.loaded()
 
     def loaded(self) -> dict[str, int]:
-        return latest_commit(self.work).notes.get("loaded", {})
+        return read_notes(self.work).get("loaded", {})
 
     def stage(self, period: str) -> StagedCsv:
         stage = CsvStage(self.work / period)
@@ -72,7 +72,7 @@ class Transfer:
         staged = self.stage(period)
         self.target.create_if_absent()
         rows = self.target.replace_where(self.periods[period], staged.read())
-        commit(self.work, latest_commit(self.work), [], loaded={**self.loaded(), period: rows})
+        add_notes(self.work, loaded={**self.loaded(), period: rows})
         CsvStage(self.work / period).clear()
 
 
@@ -81,7 +81,9 @@ def csv_stage_round_trip(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     rows = lookup_join(current_stock(tables), tables["product"].distinct(), "product_id", "left")
     stage = CsvStage(scratch_folder(spark, "csv_stage_round_trip"))
-    return stage.write(rows.select("item_key", "product_id", "name", "code", "amount", "qty")).read()
+    return stage.write(
+        rows.select("item_key", "product_id", "name", "code", "amount", "qty")
+    ).read()
 
 
 def table_transfer(spark: SparkSession, source: Source) -> DataFrame:

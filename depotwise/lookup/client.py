@@ -67,7 +67,9 @@ def request_bodies(keys: DataFrame, batch_size: int = LOOKUP_BATCH_SIZE) -> Data
     )
 
 
-def store_requests(keys: DataFrame, location: Folder, batch_size: int = LOOKUP_BATCH_SIZE) -> Requests:
+def store_requests(
+    keys: DataFrame, location: Folder, batch_size: int = LOOKUP_BATCH_SIZE
+) -> Requests:
     """Write the request bodies for ``keys``, unless an earlier start did, and report them."""
     table = StoredTable(location, _REQUESTS)
     if not table.exists():
@@ -137,7 +139,9 @@ def failed_calls(calls: DataFrame) -> DataFrame:
     return failed.select(*calls.columns, "outcome")
 
 
-def ask_until_answered(clients: Iterable[LookupClient], keys: DataFrame, folder: Folder) -> DataFrame:
+def ask_until_answered(
+    clients: Iterable[LookupClient], keys: DataFrame, folder: Folder
+) -> DataFrame:
     """Ask with one client after another, each time about only the keys still without a supplier.
 
     Returns each key's ``attempts`` and its ``supplier_id``, the smallest if several were named.
@@ -161,7 +165,10 @@ def ask_until_answered(clients: Iterable[LookupClient], keys: DataFrame, folder:
     return (
         asked.unionByName(answers, allowMissingColumns=True)
         .groupBy("product_id", "serial")
-        .agg(F.count("asked").cast("int").alias("attempts"), F.min("supplier_id").alias("supplier_id"))
+        .agg(
+            F.count("asked").cast("int").alias("attempts"),
+            F.min("supplier_id").alias("supplier_id"),
+        )
         .where(F.col("attempts") > 0)
     )
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotwise.plans.branches import is_finite
+from depotwise.functions.numbers import is_finite
 from depotwise.sources.tables import Source, open_tables
 from depotwise.storage import materialize
 

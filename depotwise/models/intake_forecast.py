@@ -33,7 +33,9 @@ def daily_volumes(tables: Tables, first_day: date, end_day: date) -> DataFrame:
     return (
         volumes.groupBy("op")
         .agg(by_day.alias("by_day"))
-        .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit((end_day - first_day).days - 1))))
+        .withColumn(
+            "day_no", F.explode(F.sequence(F.lit(0), F.lit((end_day - first_day).days - 1)))
+        )
         .select("op", day.alias("day"), F.zeroifnull(F.col("by_day")[day]).alias("actual"))
     )
 
@@ -56,7 +58,8 @@ def intake_forecast(
 
     by_op, by_weekday = Window.partitionBy("op"), Window.partitionBy("op", F.dayofweek("day"))
     mean = F.avg(known).over(by_op)
-    trend = F.regr_intercept(recent, ahead).over(by_op) + F.regr_slope(recent, ahead).over(by_op) * ahead
+    level, slope = (fit(recent, ahead).over(by_op) for fit in (F.regr_intercept, F.regr_slope))
+    trend = level + slope * ahead
     forecast = F.coalesce(trend * F.try_divide(F.avg(known).over(by_weekday), mean), mean)
     return (
         volumes.withColumns({"forecast": F.greatest(forecast, F.lit(0.0)), "mean": mean})

@@ -51,7 +51,8 @@ def _sharing_a_half(rows: DataFrame, others: DataFrame) -> DataFrame:
     length = F.length("text")
 
     def halves(*sizes: Column) -> Column:
-        ends = (end("text", F.floor(size / 2).cast("int")) for size in sizes for end in (F.left, F.right))
+        widths = [F.floor(size / 2).cast("int") for size in sizes]
+        ends = (end("text", width) for width in widths for end in (F.left, F.right))
         return F.explode(F.array(*(F.xxhash64("block", text) for text in ends))).alias("_half")
 
     wanted = others.select(halves(length - 1, length + 1))

@@ -80,6 +80,11 @@ def offending(checked: DataFrame) -> DataFrame:
     return checked.where(F.size(VIOLATIONS) > 0)
 
 
+def conforming(checked: DataFrame) -> DataFrame:
+    """The checked rows that break no rule, as they were before the check."""
+    return checked.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
+
+
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The null and repeated values of ``key``, with ``row_count`` and ``distinct_rows``."""
     return (

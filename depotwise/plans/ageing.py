@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import month_of, wall_clock
+from depotwise.functions.numbers import total
 from depotwise.operators.joins import lookup_join
 from depotwise.operators.running import max_before, with_running
 from depotwise.plans.branches import decoded_branches
@@ -18,7 +19,6 @@ from depotwise.plans.items import (
     item_status,
     product_catalog,
     step_events,
-    total,
     void_steps_before_receipt,
 )
 from depotwise.settings import CURRENT_PERIOD, OVERDUE_DAYS, REPORT_DATE
@@ -33,7 +33,9 @@ def aged_holdings(tables: Tables, today: date = REPORT_DATE) -> DataFrame:
     """One row per current holding, with its true balance, its steps and its ``age_days``."""
     rows = lookup_join(holdings(current_stock(tables)), item_status(tables), "item_key", "left")
     age = days_in_status(F.lit(today)).alias("age_days")
-    return rows.select("branch_id", "item_key", "product_id", "serial", "qty", "amount", *_STEPS, age)
+    return rows.select(
+        "branch_id", "item_key", "product_id", "serial", "qty", "amount", *_STEPS, age
+    )
 
 
 def is_overdue() -> Column:
@@ -82,7 +84,9 @@ def past_age_profile(tables: Tables, periods: Column | None = None) -> DataFrame
     )
 
 
-def ageing_by_territory(spark: SparkSession, source: Source, today: date = REPORT_DATE) -> DataFrame:
+def ageing_by_territory(
+    spark: SparkSession, source: Source, today: date = REPORT_DATE
+) -> DataFrame:
     """The value and age of stock on hand per district, per division and in total.
 
     Where a GUID names several branches or a territory several parents, the smallest ids decide, so

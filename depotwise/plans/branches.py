@@ -5,25 +5,21 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import calendar_days, date_from_key, month_of, months_from
 from depotwise.functions.identifiers import guid_text
+from depotwise.functions.numbers import is_finite, total
 from depotwise.operators.joins import lookup_join
 from depotwise.plans.branch_dimension import in_divisions
-from depotwise.plans.items import current_stock, holdings, total
+from depotwise.plans.items import current_stock, holdings
 from depotwise.settings import FIRST_DAY, LAST_DAY, REPORT_DATE, REPORTED_DIVISIONS
 from depotwise.sources.tables import Source, Tables, open_tables
 
 
-def is_finite(value: Column) -> Column:
-    """Neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(value) < float("inf")
-
-
 def decoded_branches(tables: Tables) -> DataFrame:
-    """Branches with their dates, a ``bad_date`` flag and the ``branch_id`` that the register uses."""
+    """Branches with their dates, a ``bad_date`` flag and their ``branch_id`` in the register."""
     opened, closed = date_from_key(F.col("date_open_id")), date_from_key(F.col("date_close_id"))
     bad_open = F.col("date_open_id").isNotNull() & opened.isNull()
     bad_close = F.col("date_close_id").isNotNull() & closed.isNull()
@@ -106,7 +102,9 @@ def dim_branch_dropped(
         .groupBy(F.col("id4").alias("territory_id"))
         .agg(F.count_if(in_divisions(divisions)).alias("reported_rows"))
     )
-    regions = tables["geo_region"].select(F.col("id").alias("region_id"), F.lit(True).alias("found"))
+    regions = tables["geo_region"].select(
+        F.col("id").alias("region_id"), F.lit(True).alias("found")
+    )
     cities = (
         tables["city"]
         .join(regions, "region_id", "left")
@@ -126,7 +124,9 @@ def dim_branch_dropped(
     )
     amounts = current_stock(tables).groupBy("branch_id").agg(total("amount").alias("stock_amount"))
     with_stock = lookup_join(dropped, amounts, "branch_id", "left")
-    return with_stock.select("id_branch", "reason", F.zeroifnull("stock_amount").alias("stock_amount"))
+    return with_stock.select(
+        "id_branch", "reason", F.zeroifnull("stock_amount").alias("stock_amount")
+    )
 
 
 def stock_at_closed_branches(

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import day_first_text, local_time
+from depotwise.functions.numbers import MONEY, QUANTITY
 from depotwise.operators.joins import count_copies, having_key, lookup_join, repeat_rows
 from depotwise.operators.quality import TableRules
 from depotwise.plans.items import (
-    MONEY,
-    QUANTITY,
     at_least_once,
     current_stock,
     days_in_status,
@@ -69,17 +68,16 @@ def document_label(number: Column, time: Column) -> Column:
 
 def stock_in_scope(tables: Tables, scope: FactScope) -> DataFrame:
     """The current register rows of the scope's branch and status."""
-    return current_stock(tables).where(
-        (F.col("branch_id") == scope.branch_id) & (F.col("status_id") == scope.status_id)
-    )
+    stock = current_stock(tables).where(F.col("status_id") == scope.status_id)
+    return stock if scope.branch_id is None else stock.where(F.col("branch_id") == scope.branch_id)
 
 
 def storehouse_balances(stock: DataFrame, tables: Tables) -> DataFrame:
-    """``amount`` and ``qty`` per product, item and storehouse, times the copies in the catalogs."""
+    """The sums per branch, product, item and storehouse, times the copies in the catalogs."""
     copies = at_least_once("product_copies") * at_least_once("warehouse_copies")
     return (
         with_catalogs(stock, tables)
-        .groupBy("product_id", "product", "code", "item_key", "storehouse")
+        .groupBy("branch_id", "product_id", "product", "code", "item_key", "storehouse")
         .agg(
             F.sum(F.col("amount") * copies).cast(MONEY).alias("amount"),
             F.sum(F.col("qty") * copies).cast(QUANTITY).alias("qty"),
@@ -89,7 +87,9 @@ def storehouse_balances(stock: DataFrame, tables: Tables) -> DataFrame:
 
 def step_lines(tables: Tables, operations: Operations = OPERATIONS) -> DataFrame:
     """The item lines of dated assessments and approvals, with their header and its ``copies``."""
-    steps = tables["defect_doc"].where(F.col("op").isin(*operations.steps) & F.col("ts").isNotNull())
+    steps = tables["defect_doc"].where(
+        F.col("op").isin(*operations.steps) & F.col("ts").isNotNull()
+    )
     headers = count_copies(steps.select("doc_id", "number", "op", "ts", "posted"), "copies")
     lines = tables["defect_line"].select("doc_id", "item_key", "sn")
     return lookup_join(lines.where(F.col("item_key").isNotNull()), headers, "doc_id")
@@ -147,7 +147,7 @@ def fact_serial() -> Column:
 def ageing_extract(
     tables: Tables, scope: FactScope, run_time: datetime, receipt_fanout: bool = True
 ) -> DataFrame:
-    """The fact without its supplier.
+    """The fact without its supplier, led by ``branch_id`` if the scope has all branches.
 
     Without ``receipt_fanout`` the rows are the same, but receipt lines do not multiply amounts.
     """
@@ -173,7 +173,9 @@ def ageing_extract(
         "sum_with_out_vat": amount.cast(MONEY),
         "date_osnt": F.col("received"),
     }
-    return rows.withColumns(derived).select(*(c for c in FACT_COLUMNS if c != "supplier_uuid"))
+    leading = ["branch_id"] if scope.branch_id is None else []
+    columns = (name for name in FACT_COLUMNS if name != "supplier_uuid")
+    return rows.withColumns(derived).select(*leading, *columns)
 
 
 def keys_to_look_up(extract: DataFrame) -> DataFrame:
@@ -185,4 +187,5 @@ def with_suppliers(extract: DataFrame, calls: DataFrame) -> DataFrame:
     """The fact: each extract row once per distinct record for its key, or once if there is none."""
     records = supplier_records(calls).toDF(*_LOOKUP_KEY, "supplier_uuid")
     wanted = having_key(records, extract, *_LOOKUP_KEY).distinct()
-    return lookup_join(extract, wanted, _LOOKUP_KEY, "left").select(*FACT_COLUMNS)
+    leading = (name for name in extract.columns if name not in FACT_COLUMNS)
+    return lookup_join(extract, wanted, _LOOKUP_KEY, "left").select(*leading, *FACT_COLUMNS)

@@ -67,7 +67,9 @@ def approx_age_percentiles(
     )
 
 
-def approx_frequent_products(spark: SparkSession, source: Source, share: float = 0.005) -> DataFrame:
+def approx_frequent_products(
+    spark: SparkSession, source: Source, share: float = 0.005
+) -> DataFrame:
     """The products with at least ``share`` of a status's register rows, with estimated counts.
 
     A count is off by less than a tenth of ``share`` of the status's rows. So every product at

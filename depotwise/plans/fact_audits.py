@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotwise.functions.numbers import total
 from depotwise.operators.joins import count_copies, lookup_join
 from depotwise.operators.quality import broken_rules
 from depotwise.plans.defect_fact import RULES
@@ -14,7 +15,6 @@ from depotwise.plans.items import (
     holdings,
     latest_receipts,
     receipt_summary,
-    total,
     with_catalogs,
 )
 from depotwise.settings import OPERATIONS, Operations

@@ -12,18 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import calendar_days, newest_first, wall_clock
+from depotwise.functions.numbers import MONEY, QUANTITY
 from depotwise.operators.joins import count_copies, having_key, lookup_join
 from depotwise.settings import CURRENT_PERIOD, OPERATIONS, UNSET_KEY, Operations
 from depotwise.sources.tables import Tables
 
-MONEY = "decimal(38,2)"
-QUANTITY = "decimal(38,3)"
-
-
-def total(amount: Column | str) -> Column:
-    """A sum of money in which nulls, and nothing at all, count as 0."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
-
 
 def current_stock(tables: Tables) -> DataFrame:
     """The register rows that make up the current balance."""
@@ -52,7 +45,8 @@ def identified_lines(tables: Tables) -> DataFrame:
 def only_items(tables: Tables, items: DataFrame) -> Tables:
     """The same tables, with the document lines narrowed to the item keys in ``items``."""
     narrowed = {
-        name: having_key(tables[name], items, "item_key") for name in ("receipt_line", "defect_line")
+        name: having_key(tables[name], items, "item_key")
+        for name in ("receipt_line", "defect_line")
     }
     return ChainMap(narrowed, tables)
 
@@ -198,7 +192,7 @@ def typed_serials(tables: Tables) -> DataFrame:
 
 
 def lookup_keys(tables: Tables) -> DataFrame:
-    """The distinct (``product_id``, ``serial``) pairs in current stock, as the service wants them."""
+    """The distinct (``product_id``, ``serial``) pairs in current stock, serials in lower case."""
     products = current_stock(tables).select("item_key", "product_id").dropna().distinct()
     pairs = lookup_join(typed_serials(tables), products, "item_key")
     return pairs.select("product_id", F.lower("sn").alias("serial")).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotwise.plans.items import total
+from depotwise.functions.numbers import total
 from depotwise.sources.landed_csv import (
     CSV_FEEDS,
     feed_files,
@@ -47,9 +47,8 @@ def staged_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("header").isNotNull())
     )
     names = F.split("header", ";")
-    expected = F.coalesce(
-        *(F.when(F.col("feed") == feed, F.lit(feed_layout(feed).schema.names)) for feed in CSV_FEEDS)
-    )
+    by_feed = {feed: F.lit(feed_layout(feed).schema.names) for feed in CSV_FEEDS}
+    expected = F.coalesce(*(F.when(F.col("feed") == feed, by_feed[feed]) for feed in CSV_FEEDS))
     extra = F.filter(names, lambda name: ~F.array_contains(expected, name))
     return layouts.withColumns(
         {
@@ -60,7 +59,9 @@ def staged_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def period_reconciliation(spark: SparkSession, source: Source, year: int = RESTATED_YEAR) -> DataFrame:
+def period_reconciliation(
+    spark: SparkSession, source: Source, year: int = RESTATED_YEAR
+) -> DataFrame:
     """Per period and branch, the stored rows that a restatement would keep, remove and add."""
     tables = open_tables(spark, source)
     layout = feed_layout("stock")

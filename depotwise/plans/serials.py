@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from depotwise.functions.identifiers import clean_serial, is_real_serial
 from depotwise.operators.components import group_by_shared_value
-from depotwise.operators.joins import lookup_join
-from depotwise.plans.items import identified_lines, posted_lines, with_headers
+from depotwise.operators.joins import count_copies, lookup_join
+from depotwise.plans.items import identified_lines, lookup_keys, posted_lines, with_headers
 from depotwise.settings import OPERATIONS, Operations
 from depotwise.sources.tables import Source, open_tables
 
@@ -46,6 +46,15 @@ def serial_mismatch_audit(
     )
 
 
+def placeholder_serials(spark: SparkSession, source: Source, min_products: int = 3) -> DataFrame:
+    """Serials typed on so many products in stock that they name no unit.
+
+    Each of these keys takes up a place in a rate-limited request to no purpose.
+    """
+    keys = lookup_keys(open_tables(spark, source))
+    return count_copies(keys.select("serial"), "products").where(F.col("products") >= min_products)
+
+
 def repeat_returns(
     spark: SparkSession, source: Source, operations: Operations = OPERATIONS
 ) -> DataFrame:
@@ -64,7 +73,7 @@ def repeat_returns(
         .agg(F.min("ts").alias("ts"))
         .where(is_real_serial(F.col("serial")))
     )
-    # Counting by day first bounds the window by the calendar, even for a serial typed on everything.
+    # Counting by day first bounds the window by the calendar, however common a serial is.
     unit = ["product_id", "serial"]
     days = (
         lookup_join(returns, products, "item_key")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from depotwise.functions.dates import newest_first
 from depotwise.functions.identifiers import clean_serial, is_real_serial
 from depotwise.functions.messages import decode_answer, is_success
-from depotwise.operators.joins import lacking_key, lookup_join
+from depotwise.functions.numbers import total
+from depotwise.operators.joins import count_copies, lacking_key, lookup_join
 from depotwise.operators.near_match import best_within_one_edit
 from depotwise.operators.propagation import propagate_labels
 from depotwise.plans.ageing import aged_holdings, is_overdue
-from depotwise.plans.items import identified_lines, lookup_keys, total
+from depotwise.plans.items import identified_lines, lookup_keys
 from depotwise.settings import REPORT_DATE
 from depotwise.sources.supplier_calls import (
     named_suppliers,
@@ -47,8 +48,12 @@ def supplier_reply_decode(spark: SparkSession, source: Source) -> DataFrame:
         .select("object_id", "landed_at", "body")
         .dropDuplicates(["object_id"])
     )
-    records = answered.select("*", F.posexplode(decode_answer(F.col("body"))).alias("place", "record"))
-    return records.select("object_id", (F.col("place") + 1).alias("record_no"), "landed_at", "record.*")
+    records = answered.select(
+        "*", F.posexplode(decode_answer(F.col("body"))).alias("place", "record")
+    )
+    return records.select(
+        "object_id", (F.col("place") + 1).alias("record_no"), "landed_at", "record.*"
+    )
 
 
 def supplier_lookup_backlog(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,11 +89,13 @@ def supplier_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def serial_near_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Suppliers for keys whose serial is padded, in another case or one typo from a recorded one."""
+    """Suppliers for keys that miss a recorded serial only by padding, case or a single typo."""
     tables = open_tables(spark, source)
 
     def comparable(rows: DataFrame, serial: str) -> DataFrame:
-        cleaned = rows.withColumns({"block": F.col("product_id"), "text": clean_serial(F.col(serial))})
+        cleaned = rows.withColumns(
+            {"block": F.col("product_id"), "text": clean_serial(F.col(serial))}
+        )
         return cleaned.where(is_real_serial(F.col("text")))
 
     keys = materialize(comparable(unresolved_keys(tables), "serial"), "keys")
@@ -98,20 +105,43 @@ def serial_near_match(spark: SparkSession, source: Source) -> DataFrame:
     return lookup_join(keys, matches, ["block", "text"]).select(*_UNIT, "choice.*", "distance")
 
 
-def supplier_propagation(spark: SparkSession, source: Source) -> DataFrame:
-    """Each item's supplier: by its own serial (``round_no`` 0), else by way of its delivery lots."""
-    tables = open_tables(spark, source)
-    lines = identified_lines(tables).select(
-        F.col("item_key").alias("member"), F.col("lot_id").alias("group"), F.lower("sn").alias("sn")
-    )
+def item_suppliers(tables: Tables) -> DataFrame:
+    """For each item, the smallest ``supplier_id`` recorded for any of its serials, in any case."""
     by_serial = (
         supplier_records(recorded_calls(tables["landed_object"]))
         .dropna(subset=["sn", "supplier_id"])
-        .groupBy(F.lower("sn").alias("sn"))
-        .agg(F.min("supplier_id").alias("label"))
+        .groupBy(F.lower("sn").alias("serial"))
+        .agg(F.min("supplier_id").alias("supplier_id"))
+    )
+    serials = identified_lines(tables).select("item_key", F.lower("sn").alias("serial"))
+    named = lookup_join(serials, by_serial, "serial")
+    return named.groupBy("item_key").agg(F.min("supplier_id").alias("supplier_id"))
+
+
+def supplier_propagation(spark: SparkSession, source: Source) -> DataFrame:
+    """Each item's supplier: by its own serial (``round_no`` 0), else through delivery lots."""
+    tables = open_tables(spark, source)
+    lots = identified_lines(tables).select("item_key", "lot_id").toDF("member", "group")
+    labelled = propagate_labels(lots, item_suppliers(tables).toDF("member", "label"))
+    return labelled.toDF("item_key", "supplier_id", "round_no")
+
+
+def lot_supplier_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each lot's items agree on a supplier, and so how far propagation can trust it."""
+    tables = open_tables(spark, source)
+    lots = identified_lines(tables).select("item_key", "lot_id").dropna().distinct()
+    known = lookup_join(lots, item_suppliers(tables), "item_key").select("lot_id", "supplier_id")
+    items = F.col("items")
+    return (
+        count_copies(known, "items")
+        .groupBy("lot_id")
+        .agg(
+            F.min_by("supplier_id", F.struct(-items, "supplier_id")).alias("supplier_id"),
+            F.count("*").alias("supplier_count"),
+            F.sum(items).alias("known_items"),
+            (F.max(items) / F.sum(items)).alias("agreement"),
+        )
     )
-    seeds = lookup_join(lines, by_serial, "sn").groupBy("member").agg(F.min("label").alias("label"))
-    return propagate_labels(lines, seeds).toDF("item_key", "supplier_id", "round_no")
 
 
 def supplier_defect_exposure(

@@ -55,9 +55,9 @@ OPERATIONS = Operations()
 
 @dataclass(frozen=True)
 class FactScope:
-    """The part of the register that the defective-stock fact covers."""
+    """The part of the register that the defective-stock fact covers; no branch means all."""
 
-    branch_id: str
+    branch_id: str | None
     status_id: str = "defective"
     operations: Operations = OPERATIONS
 

@@ -42,6 +42,16 @@ def commit(location: Folder, base: Commit, folders: list[str], **notes: Any) ->
     (location / _COMMITS).write_json(f"{entry.number:012d}.json", asdict(entry))
 
 
+def read_notes(location: Folder) -> dict[str, Any]:
+    return latest_commit(location).notes
+
+
+def add_notes(location: Folder, **notes: Any) -> None:
+    """Record progress that goes with no change of data."""
+    base = latest_commit(location)
+    commit(location, base, base.folders, **notes)
+
+
 @contextmanager
 def draft_folder(location: Folder) -> Iterator[Folder]:
     """A new data folder, which is removed again if writing it fails."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from depotwise.functions.typed_text import is_malformed, parse_as
-from depotwise.operators.joins import lacking_key
+from depotwise.operators.joins import lacking_key, lookup_join
 from depotwise.sources.tables import SCHEMAS
 
 CSV_FEEDS = ("stock", "defect_doc", "product")
@@ -135,6 +135,18 @@ def bad_records(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def refused_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """Each file that has a bad record, once, with their number and what is wrong with the first."""
+    first = F.min(F.struct("record_no", "reason", "column_name", "bad_value"))
+    findings = (
+        bad_records(files, layout)
+        .groupBy("object_id")
+        .agg(F.count("*").alias("bad_records"), first.alias("first"))
+        .select("object_id", "bad_records", "first.*")
+    )
+    return lookup_join(files, findings, "object_id").distinct()
+
+
 def load_decisions(files: DataFrame, layout: Layout) -> DataFrame:
     """For each distinct file, its record counts and whether to ``load``, ``skip`` or ``refuse``."""
     record_no = F.col("record_no")
@@ -152,20 +164,20 @@ def load_decisions(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def sound_files(files: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Each file that has no record among ``rejects``, once."""
-    return lacking_key(files, rejects, "object_id").dropDuplicates(["object_id"])
+def sound_files(files: DataFrame, refused: DataFrame) -> DataFrame:
+    """Each file whose ``object_id`` is not in ``refused``, once."""
+    return lacking_key(files, refused, "object_id").dropDuplicates(["object_id"])
 
 
-def typed_records(files: DataFrame, layout: Layout, rejects: DataFrame | None = None) -> DataFrame:
+def typed_records(files: DataFrame, layout: Layout, refused: DataFrame | None = None) -> DataFrame:
     """The typed records of the sound files, with ``record_no`` and the files' other columns.
 
-    Pass ``rejects`` if the bad records have been worked out already.
+    Pass ``refused`` if the files with bad records are known already.
     """
-    if rejects is None:
-        rejects = bad_records(files, layout)
+    if refused is None:
+        refused = bad_records(files, layout)
     kept = [name for name in files.columns if name != "body"]
-    return split_records(sound_files(files, rejects)).select(*kept, "record_no", *layout.values())
+    return split_records(sound_files(files, refused)).select(*kept, "record_no", *layout.values())
 
 
 def for_each_feed(landed: DataFrame, check: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:

@@ -39,9 +39,11 @@ class LatestStep(StreamJob):
 
     def changes(self, streams: Tables) -> DataFrame:
         is_step = (in_force() & F.col("op").isin(*self._ops)).eqNullSafe(True)
-        headers = streams["defect_doc"].select("doc_id", "number", "op", "ts", is_step.alias("is_step"))
-        lines = streams["defect_line"].select("doc_id", "item_key", "sn").dropna(subset=["item_key"])
-        return headers.unionByName(lines, allowMissingColumns=True)
+        headers = streams["defect_doc"].select(
+            "doc_id", "number", "op", "ts", is_step.alias("is_step")
+        )
+        lines = streams["defect_line"].select("doc_id", "item_key", "sn")
+        return headers.unionByName(lines.dropna(subset=["item_key"]), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         has_header = F.col("is_step").isNotNull()
@@ -64,5 +66,6 @@ def stream_latest_step(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _latest_steps(lines: DataFrame) -> DataFrame:
-    documents = lines.groupBy("item_key", "op", "doc_id", "number", "ts").agg(F.min("sn").alias("sn"))
+    by_document = lines.groupBy("item_key", "op", "doc_id", "number", "ts")
+    documents = by_document.agg(F.min("sn").alias("sn"))
     return last_wins(["item_key", "op"], ["ts", "doc_id"])(documents)

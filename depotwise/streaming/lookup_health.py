@@ -61,7 +61,9 @@ class LookupHealth(StreamJob):
         merge_once(self._cells, batch, batch_id)
 
     def result(self) -> DataFrame:
-        day, reach = F.col("first_call").cast("date"), F.expr(f"INTERVAL {BURST_GAP_SECONDS} SECONDS")
+        day, reach = F.col("first_call").cast("date"), F.expr(
+            f"INTERVAL {BURST_GAP_SECONDS} SECONDS"
+        )
         cells = self._cells.read().withColumn("too_soon", F.col("calls") - 1)
         # Only a day's first and last burst can run on into another day. Those alone, at most two
         # a day, are brought together in the second pass.

@@ -39,7 +39,9 @@ class OverdueApprovals(StreamJob):
         super().__init__(home)
         self._headers, self._as_of, self._operations = headers, as_of, operations
         self._events = KeyedTable(home / "events", _EVENTS, DataFrame.distinct)
-        self._entries = KeyedTable(home / "entries", _ENTRIES, last_wins(["item_key"], ["batch_id"]))
+        self._entries = KeyedTable(
+            home / "entries", _ENTRIES, last_wins(["item_key"], ["batch_id"])
+        )
 
     def changes(self, streams: Tables) -> DataFrame:
         return streams["defect_line"].select("doc_id", "item_key")

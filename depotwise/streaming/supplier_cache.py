@@ -56,7 +56,9 @@ class SupplierCache(StreamJob):
 
 def stream_supplier_cache(spark: SparkSession, source: Source) -> DataFrame:
     """Each unit's latest known supplier, after streaming the recorded answers through."""
-    return replay(SupplierCache(scratch_folder(spark, "supplier_cache")), open_tables(spark, source))
+    return replay(
+        SupplierCache(scratch_folder(spark, "supplier_cache")), open_tables(spark, source)
+    )
 
 
 def _latest_answers(answers: DataFrame) -> DataFrame:

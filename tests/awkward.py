@@ -44,7 +44,9 @@ PERIODS = [
     at("4000-01-01"),
     *[CURRENT_PERIOD] * 6,
 ]
-TEXTS = ["Мышь K1", "", "NA", "null", "\\N", " a;b ", 'q"x', "a\r\nb\nc\rd", "007", "\t😀 ", "я" * 151]
+TEXTS = [
+    "Мышь K1", "", "NA", "null", "\\N", " a;b ", 'q"x', "a\r\nb\nc\rd", "007", "\t😀 ", "я" * 151
+]
 SERIALS = [
     *("ABC1234567", "abc1234567", " ABC1234567 ", "ABC1234568", "ABC123456", "ABC1234576"),
     *("ЁЖ-00000001", "ЕЖ-00000001", "X" * 70 + "1", "X" * 70 + "2", 'S"N;\\\n1234', "б/н", ""),
@@ -56,7 +58,9 @@ AREAS = [0.0, 41.5, 474.2, 6617.3, -1.0, math.inf, math.nan]
 # The columns of each CSV feed, with well-formed and malformed texts for them.
 FEEDS = {
     "stock": {
-        "period": (["2023-01-01 00:00:00", "2022-12-01 00:00:00"], ["2023-02-30 00:00:00", "2023-01-01"]),
+        "period": (
+            ["2023-01-01 00:00:00", "2022-12-01 00:00:00"], ["2023-02-30 00:00:00", "2023-01-01"]
+        ),
         "branch_id": (BRANCHES[:2], []),
         "status_id": (["defective"], []),
         "product_id": (PRODUCTS[:1], []),
@@ -101,7 +105,9 @@ def _places(draw: Draw) -> dict[str, list[dict]]:
     return {
         "territory": draw.rows(14, id2=[790, 993, 5], id3=[1, 2], id4=list(range(9)), **texts),
         "geo_region": draw.keyed("id", range(4), name=TEXTS),
-        "city": draw.keyed("id", range(8), name=TEXTS, region_id=[0, 1, 2, 9], source_id=binary_ids),
+        "city": draw.keyed(
+            "id", range(8), name=TEXTS, region_id=[0, 1, 2, 9], source_id=binary_ids
+        ),
         "branch": draw.keyed(
             "id",
             [*range(150), 2**40],

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import shlex
+from pathlib import Path
 
 import pytest
 
 from depotwise import cli
+from depotwise.settings import CURRENT_PERIOD
 from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.table import StoredTable
-from tests.builders import at
+from tests.builders import at, table
 from tests.compare import bag
 
 
@@ -48,14 +50,18 @@ def test_the_fact_commands_take_scope_and_run_time(run, folder, small):
 
 def test_exports_reports_and_transfers(run, folder, tmp_path, awkward):
     (tmp_path / "q.sql").write_text("SELECT id, :note AS note FROM {geo_region} WHERE id = 1")
-    assert run(f"export --source {awkward} --query-file @/q.sql --parameter note=a=b --stage @/stage") == 0
+    assert run(
+        f"export --source {awkward} --query-file @/q.sql --parameter note=a=b --stage @/stage"
+    ) == 0
     assert bag(staged(folder)) == bag([(1, "a=b")])
 
     assert run(f"report plans.branches.branch_key_decode --source {awkward} --stage @/stage") == 0
     assert "guid_mixed" in staged(folder).columns
 
     periods = "--period 'low=id < 2' --period 'high=id >= 2'"
-    assert run(f"transfer --source {awkward} --table geo_region {periods} --target @/t --work @/run") == 0
+    assert run(
+        f"transfer --source {awkward} --table geo_region {periods} --target @/t --work @/run"
+    ) == 0
     assert StoredTable(folder / "t").read().count() == 4
 
 
@@ -72,5 +78,22 @@ def test_files_are_loaded_and_ingested(run, folder, inbox):
 def test_files_go_into_a_database_and_come_out_again(run, folder, tmp_path, inbox, database):
     assert run(f"load {inbox} --database {database.url} --target t --work @/run --bulk") == 0
     (tmp_path / "q.sql").write_text("SELECT * FROM t")
-    assert run(f"extract --database {database.url} --query-file @/q.sql --slice-column n --stage @/stage") == 0
+    assert run(
+        f"extract --database {database.url} --query-file @/q.sql --slice-column n --stage @/stage"
+    ) == 0
     assert bag(staged(folder)) == bag([(1, "007"), (2, "б")])
+
+
+def test_a_stream_job_catches_up_and_stages_its_result(spark, run, folder):
+    rows = table(spark, "stock", [{"period": CURRENT_PERIOD, "product_id": "p", "qty": 2}])
+    rows.write.parquet((folder / "inbox" / "stock").uri)
+    assert run("stream stock-balance --inbox @/inbox --home @/job --stage @/stage") == 0
+    assert bag(staged(folder).select("product_id", "qty")) == bag([("p", 2)])
+
+
+def test_superseded_folders_are_listed_and_left(spark, run, folder, capsys):
+    for _ in range(2):
+        StoredTable(folder, "id bigint").replace(spark.range(1))
+    assert run("superseded @") == 0
+    (listed,) = capsys.readouterr().out.split()
+    assert Path(listed).is_dir()

@@ -32,8 +32,9 @@ def test_every_short_text_of_difficult_characters_survives(spark, folder):
 
 def test_typed_values_survive(spark, folder):
     schema = "n bigint, amount decimal(38,3), area double, day date, ts timestamp_ntz, flag boolean"
+    widest = Decimal("9" * 35 + ".001")
     rows = [
-        (-(2**63), Decimal("9" * 35 + ".001"), 0.1 + 0.2, date(2999, 12, 31), at("3999-11-01"), True),
+        (-(2**63), widest, 0.1 + 0.2, date(2999, 12, 31), at("3999-11-01"), True),
         (0, Decimal("0.000"), -math.inf, date(1000, 1, 1), at("2021-03-14 02:30:00.000001"), False),
         (None,) * 6,
     ]

@@ -13,7 +13,9 @@ from depotwise.sinks.table import StoredTable
 from tests.builders import table
 from tests.compare import bag
 
-SOUND = {"id": 1, "territory_id": 10, "city_id": 1, "date_open_id": 2022013199, "source_id": bytes(16)}
+SOUND = {
+    "id": 1, "territory_id": 10, "city_id": 1, "date_open_id": 2022013199, "source_id": bytes(16)
+}
 CLOSING_LATER = {**SOUND, "id": 2, "date_close_id": 29991231}
 UNREPORTED = {**SOUND, "id": 3, "territory_id": 20, "date_open_id": 20220230}
 
@@ -23,7 +25,9 @@ def sources(spark):
     def with_branches(*branches):
         return {
             "branch": table(spark, "branch", list(branches)),
-            "territory": table(spark, "territory", [{"id2": 790, "id4": 10}, {"id2": 5, "id4": 20}]),
+            "territory": table(
+                spark, "territory", [{"id2": 790, "id4": 10}, {"id2": 5, "id4": 20}]
+            ),
             "city": table(spark, "city", [{"id": 1, "region_id": 1}]),
             "geo_region": table(spark, "geo_region", [(1, "Регион")]),
         }
@@ -77,6 +81,8 @@ def test_the_dimension_can_be_published_to_a_database(sources, folder, database)
 
 
 def test_sound_and_unsound_branches_are_stored_apart(sources, folder):
-    refused = split_dimension(sources(SOUND, UNREPORTED), folder / "conformed", folder / "quarantine")
+    refused = split_dimension(
+        sources(SOUND, UNREPORTED), folder / "conformed", folder / "quarantine"
+    )
     assert [row.id_branch for row in StoredTable(folder / "conformed").read().collect()] == [1]
-    assert [(row.id_branch, row.violations[0].rule) for row in refused.collect()] == [(3, "bad_date")]
+    assert refused.select("id_branch", "violations.rule").collect() == [(3, ["bad_date"])]

@@ -17,7 +17,9 @@ def source(request):
 
 
 def test_lookup_volume(spark, source):
-    exact = {scope: rest for scope, *rest in sql_rows(sql_definition("exact_lookup_volume"), source)}
+    exact = {
+        scope: rest for scope, *rest in sql_rows(sql_definition("exact_lookup_volume"), source)
+    }
     rows = estimates.approx_lookup_volume(spark, source).collect()
     assert sorted(row.scope for row in rows) == sorted(exact)
     for row in rows:
@@ -37,7 +39,8 @@ def test_age_percentiles(spark, source):
         assert row.holdings == len(ages)
         assert row.p50 <= row.p90 <= row.p99
         for quantile, age in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            first, last, slack = bisect_left(ages, age) + 1, bisect_right(ages, age), len(ages) / 100 + 1
+            first, last = bisect_left(ages, age) + 1, bisect_right(ages, age)
+            slack = len(ages) / 100 + 1
             assert age in ages
             assert first - slack <= quantile * len(ages) <= last + slack
 
@@ -48,9 +51,11 @@ def test_frequent_products(spark, source):
 
 
 def test_frequent_products_among_more_than_the_sketch_can_track(spark):
-    product = "CASE WHEN id % 200 = 0 THEN 'at the share' WHEN id % 251 = 1 THEN 'below' ELSE hex(id) END"
+    product = "if(id % 200 = 0, 'at the share', if(id % 251 = 1, 'below', hex(id)))"
     stock = spark.range(400_000).selectExpr("'defective' AS status_id", f"{product} AS product_id")
-    exact = [(*row, 400_000) for row in stock.groupBy(stock.columns).count().where("count > 1").collect()]
+    exact = [
+        (*row, 400_000) for row in stock.groupBy(stock.columns).count().where("count > 1").collect()
+    ]
     check_frequent(estimates.approx_frequent_products(spark, {"stock": stock}), exact)
 
 

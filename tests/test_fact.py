@@ -31,9 +31,13 @@ OLD_FACT = {"product": "from the last run"}
 def tables(spark, tmp_path_factory):
     rows = defaultdict(list)
 
-    def item(amount, *steps, receipts=(("in", "02-01 10:00"),), quantities=(1,), period=CURRENT_PERIOD):
+    def item(
+        amount, *steps, receipts=(("in", "02-01 10:00"),), quantities=(1,), period=CURRENT_PERIOD
+    ):
         key = f"item {amount}"
-        rows["stock"] += [(period, "depot", "broken", PRODUCT, key, None, amount, n) for n in quantities]
+        rows["stock"] += [
+            (period, "depot", "broken", PRODUCT, key, None, amount, n) for n in quantities
+        ]
         for op, time in receipts:
             rows["receipt_doc"].append((key + time, op, at(f"2023-{time}"), None))
             rows["receipt_line"].append((key + time, key))
@@ -42,7 +46,8 @@ def tables(spark, tmp_path_factory):
             rows["defect_doc"].append((doc_id, f"0{number}", op, at(f"2023-{time}"), posted, None))
             rows["defect_line"].append((doc_id, key, sn, None))
 
-    item(100, ("op", "02-05", "OLD", 1), ("op", "02-10 14:05:09", "AB-1", 1), ("sog", "02-20", "ZZ", 1))
+    assessed_twice = [("op", "02-05", "OLD", 1), ("op", "02-10 14:05:09", "AB-1", 1)]
+    item(100, *assessed_twice, ("sog", "02-20", "ZZ", 1))
     item(200, ("op", "02-28 23:59", "007", 1))
     item(300, ("op", "02-01 10:00", "AT RECEIPT", 1))
     item(400, ("op", "02-10", "NO RECEIPT", 1), receipts=())
@@ -101,7 +106,9 @@ def test_true_balances_on_request(tables):
 
 
 def test_suppliers_match_exactly_and_multiply_rows(spark, extract):
-    body = answer(*((PRODUCT, "007", name) for name in "aab"), (PRODUCT, "AB-1", "c"), (PRODUCT, None, "d"))
+    body = answer(
+        *((PRODUCT, "007", name) for name in "aab"), (PRODUCT, "AB-1", "c"), (PRODUCT, None, "d")
+    )
     fact = with_suppliers(extract, frame(spark, "status int, body string", [(200, body)]))
     assert fact.count() == extract.count() + 1
     named = fact.select("serialnumber", "supplier_uuid").where("supplier_uuid IS NOT NULL")

@@ -29,7 +29,9 @@ def check(spark):
 
 
 def test_date_keys_use_their_first_eight_digits(check):
-    good = {20230213: date(2023, 2, 13), 2023021399: date(2023, 2, 13), 15821010: date(1582, 10, 10)}
+    good = {
+        20230213: date(2023, 2, 13), 2023021399: date(2023, 2, 13), 15821010: date(1582, 10, 10)
+    }
     bad = dict.fromkeys([None, 0, -1, -20220131, 202201, 2022011, 20220230, 20221301, 15000229])
     check(dates.date_from_key, "int", good | bad)
 
@@ -46,7 +48,9 @@ def test_strict_date_keys_fail_on_a_malformed_one_only(check):
 def test_guids_in_both_byte_orders(check):
     binary = bytes.fromhex("00112233445566778899AABBCCDDEEFF")
     others = dict.fromkeys([None, b"", binary[:15], binary + b"0"])
-    check(identifiers.guid_text, "binary", {binary: "00112233-4455-6677-8899-aabbccddeeff"} | others)
+    check(
+        identifiers.guid_text, "binary", {binary: "00112233-4455-6677-8899-aabbccddeeff"} | others
+    )
     check(
         lambda value: identifiers.guid_text(value, mixed_endian=True),
         "binary",

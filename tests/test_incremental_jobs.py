@@ -19,7 +19,7 @@ from tests.builders import at, csv_files, failing, frame, table
 from tests.compare import bag
 
 
-def test_a_restarted_transfer_loads_what_was_staged_and_skips_what_was_loaded(spark, folder, tmp_path):
+def test_a_restarted_transfer_goes_on_from_its_staged_period(spark, folder, tmp_path):
     schema = "n int, text string"
     source = frame(spark, schema, [(1, "007"), (1, "007"), (2, ""), (None, None)])
     periods = {"one": "n = 1", "two": "n = 2", "rest": "n > 2 OR n IS NULL"}
@@ -44,14 +44,16 @@ def test_the_latest_change_of_a_document_wins_in_any_order_of_merging(spark, fol
         "doc_id;posted\nkept;1\nkept;0.5\n",
     )
     replica = DocumentReplica(folder / "replica")
-    replica.seed(table(spark, "defect_doc", [{"doc_id": d, "op": "seed"} for d in ("kept", "changed")] * 2))
+    replica.seed(
+        table(spark, "defect_doc", [{"doc_id": d, "op": "seed"} for d in ("kept", "changed")] * 2)
+    )
     expected = bag([("kept", "seed", None), ("changed", None, 2), ("new", "inserted", 1)])
     for delivery in (files.where("object_id > 1"), files.where("object_id = 1"), files):
         replica.merge_files(delivery, folder / "quarantine")
     with pytest.raises(Exception, match="made to fail"):
         replica.merge_files(failing(files), folder / "failed")
     assert bag(replica.read().select("doc_id", "op", "object_id")) == expected
-    assert StoredTable(folder / "quarantine" / "bad_records").read().first().bad_value == "0.5"
+    assert StoredTable(folder / "quarantine" / "refused_files").read().first().bad_value == "0.5"
     assert StoredTable(folder / "quarantine" / "without_id").read().first().op == "no id"
 
 
@@ -75,8 +77,12 @@ def test_an_update_reworks_only_the_items_on_new_headers(spark, folder):
     tables = {
         "receipt_doc": table(spark, "receipt_doc", receipts),
         "receipt_line": table(spark, "receipt_line", received),
-        "defect_doc": table(spark, "defect_doc", [("d", "1", "assess", at("2023-01-05"), 1, early)]),
-        "defect_line": table(spark, "defect_line", [("d", item, None, None) for _, item in received]),
+        "defect_doc": table(
+            spark, "defect_doc", [("d", "1", "assess", at("2023-01-05"), 1, early)]
+        ),
+        "defect_line": table(
+            spark, "defect_line", [("d", item, None, None) for _, item in received]
+        ),
     }
     statuses = ItemStatusTable(folder)
     statuses.build(tables, at("2023-02-01"))
@@ -95,7 +101,9 @@ def test_an_update_reworks_only_the_items_on_new_headers(spark, folder):
 def test_no_holdings_keep_the_old_ageing_table(spark, folder, awkward, empty):
     before = bag(refresh_current_ageing(open_tables(spark, awkward), folder, REPORT_DATE).read())
     assert before
-    assert bag(refresh_current_ageing(open_tables(spark, empty), folder, REPORT_DATE).read()) == before
+    assert bag(
+        refresh_current_ageing(open_tables(spark, empty), folder, REPORT_DATE).read()
+    ) == before
 
 
 def test_one_period_of_the_age_history_is_replaced_alone(spark, folder, awkward, empty):
@@ -103,4 +111,5 @@ def test_one_period_of_the_age_history_is_replaced_alone(spark, folder, awkward,
     whole = rebuild_age_history(open_tables(spark, awkward), folder).read()
     emptied = rebuild_age_history(open_tables(spark, empty), folder, period).read()
     assert bag(emptied) == bag(whole.where(F.col("period") != F.lit(str(period)))) != bag(whole)
-    assert bag(rebuild_age_history(open_tables(spark, awkward), folder, period).read()) == bag(whole)
+    restored = rebuild_age_history(open_tables(spark, awkward), folder, period).read()
+    assert bag(restored) == bag(whole)

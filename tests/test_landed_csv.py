@@ -44,7 +44,9 @@ def test_records_are_split_as_a_csv_writer_wrote_them(spark, ending):
 
 
 def test_fields_bind_by_name_or_by_position(spark, layout):
-    files = csv_files(spark, "code;name;n\n007; NA;1.0\n", "name;comment\nb;x\n", "name\n", "", None)
+    files = csv_files(
+        spark, "code;name;n\n007; NA;1.0\n", "name;comment\nb;x\n", "name\n", "", None
+    )
     by_position = Layout(layout.schema, by_position=True)
     assert values(typed_records(files, layout)) == bag([(" NA", "007", 1), ("b", None, None)])
     assert values(typed_records(files, by_position)) == bag([("007", " NA", 1)])
@@ -73,7 +75,7 @@ def test_a_folder_load_removes_loaded_files_and_keeps_refused_ones(spark, folder
     target = StoredTable(folder / "target", layout.schema)
     load = append_folder(landing, layout, target, folder / "quarantine")
     assert bag(target.read()) == bag([("a", None, 1)])
-    assert (load.rows, [row.bad_value for row in load.rejects.collect()]) == (1, ["2.5"])
+    assert (load.rows, [row.bad_value for row in load.refused.collect()]) == (1, ["2.5"])
     assert landing.folder.names() == ["2.csv"]
 
 
@@ -129,5 +131,6 @@ def test_types_are_inferred_from_every_value(spark, folder):
 
 def test_inference_shows_its_damage_to_codes(spark):
     landed = csv_files(spark, "code;product_id\n007;p\n").withColumn("feed", F.lit("product"))
-    assert bag(feed_as_inferred(spark, {"landed_object": landed}, "product")) == bag([("p", None, 7)])
+    products = feed_as_inferred(spark, {"landed_object": landed}, "product")
+    assert bag(products) == bag([("p", None, 7)])
     assert feed_as_inferred(spark, {"landed_object": landed}, "stock").count() == 0

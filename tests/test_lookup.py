@@ -146,7 +146,9 @@ def test_request_bodies_hold_every_key_in_stock_once(spark, request, data):
 
 def test_the_requests_of_failed_calls_are_kept_for_another_try(spark, folder):
     calls = [(1, 200, "a", "[]"), (2, 500, "b", None), (2, 500, "b", None), (3, 200, "c", "{}")]
-    triage_calls(frame(spark, "object_id bigint, status int, request string, body string", calls), folder)
+    triage_calls(
+        frame(spark, "object_id bigint, status int, request string, body string", calls), folder
+    )
     assert bag(StoredTable(folder).read()) == bag([(2, "http_error", "b"), (3, "bad_body", "c")])
 
 

@@ -47,8 +47,12 @@ def test_approval_delays(spark, source):
 def test_the_stored_delay_model_ignores_an_outlier_and_an_unseen_level(spark, folder):
     schema = "overall string, kind string, branch string, price string, actual_days int"
     waits = [("cable", 1)] * 50 + [("mouse", 9)] * 50 + [("fridge", 40)] * 50 + [("fridge", 8000)]
-    fit_delay_model(frame(spark, schema, [("", kind, "", "", days) for kind, days in waits]), folder)
-    items = frame(spark, schema, [("", kind, "new", "new", None) for kind in ("cable", "fridge", "new")])
+    fit_delay_model(
+        frame(spark, schema, [("", kind, "", "", days) for kind, days in waits]), folder
+    )
+    items = frame(
+        spark, schema, [("", kind, "new", "new", None) for kind in ("cable", "fridge", "new")]
+    )
     predicted = {row.kind: row.predicted_days for row in predict_delays(items, folder).collect()}
     assert predicted == pytest.approx({"cable": 1, "fridge": 40, "new": 9}, rel=0.1)
 
@@ -64,14 +68,20 @@ def test_supplier_guesses(spark, source):
         votes = defaultdict(Counter)
         for product, _, supplier in training:
             votes[product][supplier] += 1
-        commonest = {product: min((-n, s) for s, n in seen.items())[1] for product, seen in votes.items()}
+        commonest = {
+            product: min((-n, s) for s, n in seen.items())[1] for product, seen in votes.items()
+        }
         baseline = mean(commonest.get(row.product_id) == row.actual_supplier for row in rows)
-        assert mean(row.predicted_supplier == row.actual_supplier for row in rows) >= baseline + 0.15
+        accuracy = mean(row.predicted_supplier == row.actual_supplier for row in rows)
+        assert accuracy >= baseline + 0.15
 
 
 def test_without_training_no_supplier_is_guessed(spark):
-    landed = table(spark, "landed_object", [(1, "supplier", CUT, 200, None, answer(("p", "S", "x")))])
-    assert bag(supplier_prediction(spark, {"landed_object": landed})) == bag([("p", "s", "x", None)])
+    landed = table(
+        spark, "landed_object", [(1, "supplier", CUT, 200, None, answer(("p", "S", "x")))]
+    )
+    guesses = supplier_prediction(spark, {"landed_object": landed})
+    assert bag(guesses) == bag([("p", "s", "x", None)])
 
 
 def test_intake_forecast(spark, source):
@@ -103,8 +113,11 @@ def test_the_forecast_does_not_see_the_days_it_forecasts(spark, small):
 
 
 def test_branch_segments(spark, source):
-    branches = {key: rest for key, *rest in sql_rows(f"SELECT id, {', '.join(MEASURES)} FROM branch", source)}
-    usable = [key for key, values in branches.items() if all(v and 0 < v < math.inf for v in values)]
+    measured = sql_rows(f"SELECT id, {', '.join(MEASURES)} FROM branch", source)
+    branches = {key: values for key, *values in measured}
+    usable = [
+        key for key, values in branches.items() if all(v and 0 < v < math.inf for v in values)
+    ]
     rows = {row.id: row for row in branch_segments(spark, source).collect()}
     assert rows.keys() == branches.keys()
     assert all(rows[key][1:] == (None, None) for key in branches.keys() - usable)

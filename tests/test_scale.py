@@ -16,15 +16,16 @@ from depotwise.plans import (
     estimates,
     fact_audits,
     landed_audits,
+    lateness,
     serials,
     source_audits,
     sql_datasets,
     suppliers,
     workflow,
 )
-from depotwise.plans.defect_fact import ageing_extract
+from depotwise.plans.defect_fact import step_lines, stock_in_scope, storehouse_balances
 from depotwise.plans.items import item_status
-from depotwise.settings import CENTRAL_DEPOT, REPORT_TIME
+from depotwise.settings import CENTRAL_DEPOT
 from depotwise.sources.tables import open_tables
 from tests.compare import is_report
 
@@ -34,6 +35,7 @@ MODULES = (
     estimates,
     fact_audits,
     landed_audits,
+    lateness,
     serials,
     source_audits,
     sql_datasets,
@@ -69,7 +71,9 @@ def plan_of(configure, capsys):
 def skewed(spark):
     """A third of the rows have key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.sha1(F.hex("id")).alias("text"))
+    return spark.range(60_000, numPartitions=8).select(
+        key.alias("key"), F.sha1(F.hex("id")).alias("text")
+    )
 
 
 @pytest.mark.parametrize("report", REPORTS)
@@ -98,14 +102,15 @@ def test_no_task_of_a_running_aggregate_gets_a_whole_hot_key(configure, skewed):
     assert max(task[1] for task in tasks) < 6_000
 
 
-def test_the_fact_filters_its_scans_and_forces_no_broadcast(spark, small, plan_of):
-    plan = plan_of(ageing_extract(open_tables(spark, small), CENTRAL_DEPOT, REPORT_TIME))
-    assert not re.search("Broadcast|Cartesian|Window|Python", plan)
-    for scan in re.findall(r"FileScan.*stock\.parquet.*", plan):
-        assert f"EqualTo(branch_id,{CENTRAL_DEPOT.branch_id})" in scan
-        assert "EqualTo(period,3999-11-01" in scan
-    assert "lot_id" not in plan
-    assert "loaded_at" not in plan
+def test_the_fact_filters_and_prunes_its_scans_and_forces_no_broadcast(spark, small, plan_of):
+    tables = open_tables(spark, small)
+    balances = plan_of(storehouse_balances(stock_in_scope(tables, CENTRAL_DEPOT), tables))
+    assert f"EqualTo(branch_id,{CENTRAL_DEPOT.branch_id})" in balances
+    assert "EqualTo(period,3999-11-01" in balances
+
+    documents = plan_of(step_lines(tables))
+    assert "In(op, [approve,assess])" in documents
+    assert not re.search("lot_id|loaded_at|Broadcast|Window", balances + documents)
 
 
 def test_serials_are_not_read_where_only_times_are_used(spark, small, plan_of):

@@ -13,7 +13,9 @@ from tests.builders import at, failing, frame
 from tests.compare import bag
 
 SCHEMA = "period timestamp_ntz, n int"
-JANUARY, FEBRUARY, MID_FEBRUARY, MARCH = map(at, ("2023-01-01", "2023-02-01", "2023-02-15", "2023-03-01"))
+JANUARY, FEBRUARY, MID_FEBRUARY, MARCH = map(
+    at, ("2023-01-01", "2023-02-01", "2023-02-15", "2023-03-01")
+)
 ROWS = [(JANUARY, 1), (JANUARY, 1), (FEBRUARY, 2), (MID_FEBRUARY, 3), (MARCH, 4), (None, 5)]
 FROM_MID_FEBRUARY = "period >= TIMESTAMP_NTZ '2023-02-15'"
 
@@ -48,7 +50,9 @@ def test_rows_bind_by_name(spark, stored):
 def test_replacing_a_period_empties_all_of_it_and_rewrites_no_other_month(spark, stored):
     january = [name for name in stored.read().inputFiles() if "=202301/" in name]
     for _ in range(2):
-        assert stored.replace_where(FROM_MID_FEBRUARY, frame(spark, SCHEMA, [(MID_FEBRUARY, 9)])) == 1
+        assert stored.replace_where(
+            FROM_MID_FEBRUARY, frame(spark, SCHEMA, [(MID_FEBRUARY, 9)])
+        ) == 1
         assert bag(stored.read()) == bag([*ROWS[:3], (MID_FEBRUARY, 9), (None, 5)])
     assert january
     assert set(january) <= set(stored.read().inputFiles())

@@ -30,7 +30,8 @@ def deliver(spark, folder):
     def run(job, **rows):
         inboxes = {name: (folder / "inbox" / name).create() for name in job.inputs}
         for name, delivered in rows.items():
-            table(spark, name, delivered).coalesce(1).write.mode("append").parquet(inboxes[name].uri)
+            one_file = table(spark, name, delivered).coalesce(1)
+            one_file.write.mode("append").parquet(inboxes[name].uri)
         job.catch_up({name: follow_table(inbox, name) for name, inbox in inboxes.items()})
         return bag(job.result())
 
@@ -81,7 +82,8 @@ def test_a_document_counts_once_across_a_crash_and_a_second_delivery(folder, del
 def test_a_line_waits_only_until_its_header_comes(folder, deliver):
     time = at("2023-01-01")
     job = LatestStep(folder / "job")
-    lines = [("d1", "k", "one", None), ("d2", "k", None, None), ("d2", "k", "z", None), ("d3", "k", "", None)]
+    serials = [("d1", "one"), ("d2", None), ("d2", "z"), ("d3", "")]
+    lines = [(doc_id, "k", sn, None) for doc_id, sn in serials]
     first = deliver(job, defect_doc=[("d1", "1", "assess", time, 1, None)], defect_line=lines)
     assert first == bag([("k", "assess", "d1", "1", time, "one")])
     assert job.waiting_lines.read().count() == 3
@@ -89,13 +91,17 @@ def test_a_line_waits_only_until_its_header_comes(folder, deliver):
     headers = [("d2", "2", "assess", time, 1, None), ("d3", "3", "assess", time, None, None)]
     with crash_after_next_batch(job):
         deliver(job, defect_doc=headers)
-    assert deliver(job, defect_line=[("d2", "k", "a", None)]) == bag([("k", "assess", "d2", "2", time, "a")])
+    assert deliver(job, defect_line=[("d2", "k", "a", None)]) == bag(
+        [("k", "assess", "d2", "2", time, "a")]
+    )
     assert job.waiting_lines.read().count() == 0
 
 
 def test_late_lines_withdraw_and_restore_an_overdue_entry(spark, folder, deliver):
     times = {"assess": at("2022-06-01"), "approve": at("2022-07-01"), "earlier": at("2022-05-31")}
-    headers = [(d, "1", "approve" if d == "approve" else "assess", ts, 1, None) for d, ts in times.items()]
+    headers = [
+        (d, "1", "approve" if d == "approve" else "assess", ts, 1, None) for d, ts in times.items()
+    ]
     job = OverdueApprovals(folder / "job", table(spark, "defect_doc", headers), REPORT_TIME)
 
     def after_line(doc_id):
@@ -103,7 +109,9 @@ def test_late_lines_withdraw_and_restore_an_overdue_entry(spark, folder, deliver
 
     assert after_line("assess") == bag([("k", times["assess"], times["approve"], None)])
     assert after_line("approve") == bag([])
-    assert after_line("earlier") == bag([("k", times["earlier"], at("2022-06-30"), times["approve"])])
+    assert after_line("earlier") == bag(
+        [("k", times["earlier"], at("2022-06-30"), times["approve"])]
+    )
 
 
 def test_an_older_answer_never_replaces_a_newer_one(folder, deliver):
@@ -118,18 +126,23 @@ def test_an_older_answer_never_replaces_a_newer_one(folder, deliver):
 
 
 def test_a_late_call_joins_two_bursts_across_midnight(folder, deliver):
-    before, between, after = map(at, ("2022-12-31 23:58:30", "2022-12-31 23:59:30", "2023-01-01 00:00:30"))
+    before, between, after = map(
+        at, ("2022-12-31 23:58:30", "2022-12-31 23:59:30", "2023-01-01 00:00:30")
+    )
     job = LookupHealth(folder / "job")
     calls = [call(1, before, 429), call(2, after, None), call(3, after)]
     assert deliver(job, landed_object=calls) == bag(
         [(before, before, 1, 1, 1, 0), (after, after, 2, 1, 0, 1)]
     )
-    assert deliver(job, landed_object=[call(4, between), calls[0]]) == bag([(before, after, 4, 2, 1, 1)])
+    joined = deliver(job, landed_object=[call(4, between), calls[0]])
+    assert joined == bag([(before, after, 4, 2, 1, 1)])
 
 
 def test_one_burst_may_last_for_days(folder, deliver):
     times = [at("2023-01-01 12:00") + timedelta(minutes=n) for n in range(3 * 24 * 60)]
-    result = deliver(LookupHealth(folder / "job"), landed_object=[call(*pair) for pair in enumerate(times)])
+    result = deliver(
+        LookupHealth(folder / "job"), landed_object=[call(*pair) for pair in enumerate(times)]
+    )
     assert result == bag([(times[0], times[-1], len(times), 0, 0, 0)])
 
 

@@ -19,7 +19,9 @@ def test_propagation_equals_brute_force(spark, request, data):
         if None not in (sn, supplier):
             named.setdefault(sn.lower(), []).append(supplier)
 
-    lines = sql_rows(f"SELECT item_key, lot_id, sn FROM defect_line WHERE item_key <> '{UNSET_KEY}'", source)
+    lines = sql_rows(
+        f"SELECT item_key, lot_id, sn FROM defect_line WHERE item_key <> '{UNSET_KEY}'", source
+    )
     offers = {}
     for item, _, sn in lines:
         if sn is not None and sn.lower() in named:
