@@ -32,7 +32,7 @@ from depotwise.settings import CENTRAL_DEPOT, REPORTED_DIVISIONS, FactScope, Ope
 from depotwise.sinks.commits import superseded_folders
 from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.database import DatabaseTable
-from depotwise.sinks.publish import Status, Target
+from depotwise.sinks.publish import Status, Target, full_refresh
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.database import Database
 from depotwise.sources.landed_csv import Layout
@@ -68,7 +68,10 @@ Command = Callable[[SparkSession, Namespace], Status | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "bulk", False) and not args.database:
+        parser.error("--bulk needs --database")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("depotwise").setLevel(logging.INFO)
     spark = build_session(f"depotwise {args.command}")
@@ -89,12 +92,12 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    command = add("dim-branch", _dim_branch, _source_options, _target_options)
+    command = add("dim-branch", _dim_branch, _source_options, _target_options, _work_options)
     command.add_argument("--divisions", type=int, nargs="+", default=REPORTED_DIVISIONS)
 
     add("ageing-extract", _ageing_extract, _source_options, _scope_options, _stage_options)
 
-    command = add("fact", _fact, _source_options, _scope_options, _target_options)
+    command = add("fact", _fact, _source_options, _scope_options, _target_options, _work_options)
     command.add_argument(
         "--service-url", help=f"ask this service, with the token in {TOKEN_VARIABLE}"
     )
@@ -110,13 +113,13 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--query-file", type=Path, required=True)
     command.add_argument("--parameter", type=_pair, action="append", metavar="NAME=VALUE")
 
-    command = add("transfer", _transfer, _source_options, _target_options)
+    command = add("transfer", _transfer, _source_options, _target_options, _work_options)
     command.add_argument("--table", choices=SCHEMAS, required=True)
     command.add_argument("--period", type=_pair, action="append", required=True, metavar="NAME=SQL")
 
-    command = add("load", _load, _file_options, _target_options)
-    command.add_argument("--replace-where", metavar="SQL", help="the period that the files replace")
-    command.add_argument("--bulk", action="store_true", help="use the database's own bulk load")
+    add("load", _load, _file_options, _target_options, _work_options, _load_options)
+    add("load-stage", _load_stage, _stage_options, _target_options, _load_options)
+    add("refresh", _refresh, _stage_options, _target_options)
 
     command = add("ingest", _ingest, _file_options)
     command.add_argument("--home", required=True, help="folder for the table and the progress")
@@ -194,8 +197,6 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     files, layout = LandingFolder(Folder(spark, args.files)).read(), _layout(args)
     target, work = _target(spark, args, layout.schema), Folder(spark, args.work)
     if args.bulk:
-        if not isinstance(target, DatabaseTable):
-            raise SystemExit("--bulk needs --database")
         bulk_load_files(files, layout, target, work, args.replace_where)
     elif args.replace_where:
         replace_period(files, layout, target, args.replace_where, work / "quarantine")
@@ -203,6 +204,33 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         append_files(files, layout, target, work / "quarantine")
 
 
+def _load_stage(spark: SparkSession, args: Namespace) -> Status:
+    """Load a staged extract, appending it or replacing a period, and withdraw it."""
+    stage = _stage(spark, args)
+    if (staged := stage.current()) is None:
+        return "skipped"
+    target = _target(spark, args, staged.schema)
+    target.create_if_absent()
+    if args.bulk:
+        target.bulk_load(staged, args.replace_where)
+    elif args.replace_where:
+        target.replace_where(args.replace_where, staged.read())
+    else:
+        target.append(staged.read())
+    stage.clear()
+    return "published"
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> Status:
+    """Replace a whole table with a staged extract unless that is empty, and withdraw it."""
+    stage = _stage(spark, args)
+    if (staged := stage.current()) is None:
+        return "skipped"
+    report = full_refresh(_target(spark, args, staged.schema), staged.read())
+    stage.clear()
+    return report.status
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV files that have landed since the last start, each exactly once."""
     landing = LandingFolder(Folder(spark, args.files))
@@ -236,12 +264,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _source_options(command: ArgumentParser) -> None:
     command.add_argument(
-        "--source", required=True, help="folder with <table>.parquet for each table"
+        "--source", required=True, help="a folder of <table>.parquet, or catalog:<database>"
     )
 
 
 def _stage_options(command: ArgumentParser) -> None:
-    command.add_argument("--stage", required=True, help="folder whose current extract to replace")
+    command.add_argument("--stage", required=True, help="folder that holds the staged extract")
 
 
 def _stage(spark: SparkSession, args: Namespace) -> CsvStage:
@@ -268,7 +296,7 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
 
 def _target_options(command: ArgumentParser) -> None:
     command.add_argument("--target", required=True, help="a folder, or with --database a table")
-    command.add_argument("--work", required=True, help="this run's own folder; reuse it to resume")
+    command.add_argument("--monthly-by", metavar="COLUMN", help="keep a folder's months apart")
     _database_options(command)
 
 
@@ -277,7 +305,16 @@ def _target(
 ) -> Target:
     if args.database:
         return DatabaseTable.for_schema(_database(spark, args), args.target, schema, rules)
-    return StoredTable(Folder(spark, args.target), schema)
+    return StoredTable(Folder(spark, args.target), schema, args.monthly_by)
+
+
+def _work_options(command: ArgumentParser) -> None:
+    command.add_argument("--work", required=True, help="this run's own folder; reuse it to resume")
+
+
+def _load_options(command: ArgumentParser) -> None:
+    command.add_argument("--replace-where", metavar="SQL", help="the period that the rows replace")
+    command.add_argument("--bulk", action="store_true", help="use the database's own bulk load")
 
 
 def _scope_options(command: ArgumentParser) -> None:

@@ -9,10 +9,10 @@ from depotwise.lookup.client import store_requests
 from depotwise.plans.items import lookup_keys
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.supplier_calls import (
-    FAILED_OUTCOMES,
+    has_failed,
     recorded_calls,
     requested_keys,
-    with_outcome,
+    with_unresolved_keys,
 )
 from depotwise.sources.tables import Source, open_tables
 from depotwise.storage import Folder, materialize, scratch_folder
@@ -20,8 +20,8 @@ from depotwise.storage import Folder, materialize, scratch_folder
 
 def triage_calls(calls: DataFrame, retry: Folder) -> DataFrame:
     """Classify recorded calls, and store the requests of the failed ones at ``retry``."""
-    failed = F.col("outcome").isin(*FAILED_OUTCOMES)
-    summaries = with_outcome(calls).select(
+    failed = has_failed()
+    summaries = with_unresolved_keys(calls).select(
         "object_id",
         "outcome",
         F.size("asked").alias("keys_asked"),

@@ -20,10 +20,10 @@ from depotwise.operators.batching import with_batch_id
 from depotwise.settings import LOOKUP_BATCH_SIZE
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.supplier_calls import (
-    FAILED_OUTCOMES,
+    failed_calls,
     requested_keys,
     supplier_records,
-    with_outcome,
+    with_unresolved_keys,
 )
 from depotwise.storage import Folder
 
@@ -133,12 +133,6 @@ class LookupClient:
         return lanes.mapInArrow(run_lane, from_arrow_schema(_CALLS))
 
 
-def failed_calls(calls: DataFrame) -> DataFrame:
-    """The calls that are worth another try, with their ``outcome``."""
-    failed = with_outcome(calls).where(F.col("outcome").isin(*FAILED_OUTCOMES))
-    return failed.select(*calls.columns, "outcome")
-
-
 def ask_until_answered(
     clients: Iterable[LookupClient], keys: DataFrame, folder: Folder
 ) -> DataFrame:
@@ -152,7 +146,7 @@ def ask_until_answered(
     for attempt, client in enumerate(clients, 1):
         calls = client.ask(keys, folder / f"attempt-{attempt}", last_sent)
         history.append(calls)
-        outcomes = with_outcome(calls)
+        outcomes = with_unresolved_keys(calls)
         keys = outcomes.select(F.inline("unresolved"))
         last_sent, still_open = outcomes.agg(F.max("sent_at"), F.sum(F.size("unresolved"))).first()
         if not still_open:

@@ -48,7 +48,8 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Undo :func:`count_copies`. A huge count is unfolded in runs, never as one array."""
+    """Undo :func:`count_copies`. A huge count is cut into runs that many tasks unfold."""
     runs = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-_LONGEST_RUN)))
     each = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(_LONGEST_RUN))))
-    return rows.withColumn(copies, runs).withColumn(copies, each).drop(copies)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.withColumn(copies, runs).repartition(tasks).withColumn(copies, each).drop(copies)

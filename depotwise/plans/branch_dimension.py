@@ -15,7 +15,7 @@ from depotwise.sources.tables import Tables
 # The values of ``is_open``.
 OPEN, CLOSED = "Действующий", "Закрытый"
 
-# The key and the column widths of the published table.
+# The key, the column widths and the UUID columns of the published table.
 RULES = TableRules(
     primary_key="id_branch",
     max_lengths={
@@ -31,6 +31,7 @@ RULES = TableRules(
         "rrs_lvl_2_code": 7,
         "format": 50,
     },
+    guids=("source_id", "city_source_id"),
 )
 
 # Each decoded column, the rule that a failed decoding breaks, and the column it is decoded from.

@@ -64,6 +64,9 @@ def draft_folder(location: Folder) -> Iterator[Folder]:
 
 
 def superseded_folders(location: Folder) -> list[Folder]:
-    """The data folders that the commit in force does not use, for a retention job to act on."""
+    """The data folders that the commit in force does not use, for a retention job to act on.
+
+    While a job is writing to the location, its unfinished folder is among them.
+    """
     in_force = {path.partition("/")[0] for path in latest_commit(location).folders}
     return [location / name for name in location.names("data-*") if name not in in_force]

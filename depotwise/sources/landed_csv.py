@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from depotwise.functions.typed_text import is_malformed, parse_as
 from depotwise.operators.joins import lacking_key, lookup_join
-from depotwise.sources.tables import SCHEMAS
+from depotwise.sources.tables import table_schema
 
 CSV_FEEDS = ("stock", "defect_doc", "product")
 
@@ -80,7 +80,7 @@ class Layout:
 
 def feed_layout(feed: str, by_position: bool = False) -> Layout:
     """A feed carries the columns of the table of its name, without the arrival time."""
-    columns = StructType.fromDDL(SCHEMAS[feed])
+    columns = table_schema(feed)
     return Layout(StructType([c for c in columns if c.name != "loaded_at"]), by_position)
 
 

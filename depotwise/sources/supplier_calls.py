@@ -5,13 +5,11 @@ A call is a row with ``request``, ``status`` and ``body``, whether recorded or j
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwise.functions.messages import decode_answer, decode_request, is_success
 
-FAILED_OUTCOMES = ("http_error", "bad_body")
-
 
 def recorded_calls(landed: DataFrame) -> DataFrame:
     """The supplier calls among landed objects, second deliveries included."""
@@ -35,28 +33,46 @@ def named_suppliers(calls: DataFrame, *keep: str) -> DataFrame:
 
 
 def with_outcome(calls: DataFrame) -> DataFrame:
-    """Add each call's ``outcome`` and its arrays of keys ``asked`` and left ``unresolved``.
+    """Add each call's array of ``records`` and its ``outcome``.
 
     The outcome is ``http_error``, ``ok`` (some records), ``empty`` (none) or ``bad_body``.
     """
     success, records = is_success(F.col("status")), F.col("records")
-    messages = F.struct(
-        decode_request(F.col("request")).alias("asked"),
-        F.when(success, decode_answer(F.col("body"))).alias("records"),
-    )
     outcome = (
         F.when(~success, "http_error")
         .when(F.array_size(records) > 0, "ok")
         .when(records.isNotNull() | (F.col("status") == 204), "empty")
         .otherwise("bad_body")
     )
+    decoded = _once(F.when(success, decode_answer(F.col("body"))))
+    return calls.withColumn("records", decoded).withColumn("outcome", outcome)
+
+
+def failed_calls(calls: DataFrame) -> DataFrame:
+    """The calls that are worth another try, with their ``outcome``."""
+    return with_outcome(calls).where(has_failed()).drop("records")
+
+
+def has_failed() -> Column:
+    return F.col("outcome").isin("http_error", "bad_body")
+
+
+def with_unresolved_keys(calls: DataFrame) -> DataFrame:
+    """Add each call's ``outcome`` and its arrays of keys ``asked`` and left ``unresolved``."""
     resolved = F.transform(
-        F.filter(records, lambda record: record["supplier_id"].isNotNull()),
+        F.filter("records", lambda record: record["supplier_id"].isNotNull()),
         lambda record: F.struct(
             record["product_id"].alias("product_id"), record["sn"].alias("serial")
         ),
     )
-    unresolved = F.coalesce(F.array_except("asked", resolved), "asked")
-    # Coming out of a generator, each message is parsed once, whatever filters follow.
-    parsed = calls.select("*", F.inline(F.array(messages)))
-    return parsed.withColumns({"outcome": outcome, "unresolved": unresolved}).drop("records")
+    return (
+        with_outcome(calls)
+        .withColumn("asked", _once(decode_request(F.col("request"))))
+        .withColumn("unresolved", F.coalesce(F.array_except("asked", resolved), "asked"))
+        .drop("records")
+    )
+
+
+def _once(value: Column) -> Column:
+    """The value by way of a generator, so that later filters do not each compute it again."""
+    return F.explode(F.array(value))

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "territory": (
@@ -40,19 +41,28 @@ SCHEMAS = {
 
 Tables = Mapping[str, DataFrame]
 
-# A folder holding ``<table>.parquet`` for each table, or the tables themselves by name.
+# A folder holding ``<table>.parquet`` for each table, ``catalog:<database>`` for the tables of a
+# database in Spark's catalog, or the tables themselves by name.
 Source = str | os.PathLike | Tables
 
+_CATALOG = "catalog:"
 
-class ParquetTables(Tables):
-    """The tables of a folder. Each is opened when asked for, under its declared schema."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+class DeclaredTables(Tables):
+    """The tables at a location. Each is opened when asked for, under its declared schema."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._folder = folder.rstrip("/")
+        self._location = location.rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        schema = table_schema(name)
+        if self._location.startswith(_CATALOG):
+            rows = self._spark.table(f"{self._location.removeprefix(_CATALOG)}.{name}")
+        else:
+            rows = self._spark.read.schema(schema).parquet(f"{self._location}/{name}.parquet")
+        # A partitioned table would otherwise have its partition columns last.
+        return rows.to(schema)
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -61,5 +71,9 @@ class ParquetTables(Tables):
         return len(SCHEMAS)
 
 
+def table_schema(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    return source if isinstance(source, Mapping) else ParquetTables(spark, os.fspath(source))
+    return source if isinstance(source, Mapping) else DeclaredTables(spark, os.fspath(source))

@@ -25,7 +25,7 @@ class DailyDocuments(StreamJob):
     """Adds each document, when it is first delivered, to the stored counts of its own day."""
 
     inputs = ("defect_doc",)
-    output_mode = "update"
+    keeps_state = True
 
     def __init__(self, home: Folder) -> None:
         super().__init__(home)

@@ -20,7 +20,8 @@ class StreamJob(ABC):
 
     # The names of the streams that the job reads.
     inputs: tuple[str, ...]
-    output_mode = "append"
+    # Whether :meth:`changes` aggregates, so that a batch holds the groups that it has updated.
+    keeps_state = False
 
     def __init__(self, home: Folder) -> None:
         self.home = home
@@ -41,7 +42,7 @@ class StreamJob(ABC):
         """Start or resume the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         return (
             self.changes(streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.keeps_state else "append")
             .foreachBatch(self.apply)
             .option("checkpointLocation", (self.home / "progress").uri)
             .trigger(**trigger)
@@ -61,7 +62,7 @@ def follow_table(folder: Folder, table: str, bytes_per_batch: int = 64 << 30) ->
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first arrives. Needs the update output mode.
+    """Each distinct row, in the batch in which it first arrives. For jobs that keep state.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines the
     copies before the shuffle. In a stream ``current_timestamp`` is the batch's own saved time, so

@@ -36,7 +36,7 @@ class LookupHealth(StreamJob):
     """
 
     inputs = ("landed_object",)
-    output_mode = "update"
+    keeps_state = True
 
     def __init__(self, home: Folder) -> None:
         super().__init__(home)

@@ -1,31 +1,45 @@
-"""Feeding stored tables to a stream job, to backfill it or to try it out."""
+"""Feeding stored tables to a stream job, to see what it makes of their history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotwise.session import session_settings
 from depotwise.sources.tables import Tables
 from depotwise.storage import scratch_folder
 from depotwise.streaming.job import StreamJob, follow_table
 
+_ROWS_PER_PARTITION = 2_000_000
+
 
 def replay(job: StreamJob, tables: Tables, deliveries: int = 3, seed: int = 0) -> DataFrame:
     """Stream the job's input tables in random ``deliveries`` and return its result.
 
     The job is stopped after each delivery and resumed from its saved progress for the next.
     """
-    work = scratch_folder(job.home.spark, "replay")
+    spark = job.home.spark
+    work = scratch_folder(spark, "replay")
     pending, landed = work / "pending", work / "landed"
     for place, name in enumerate(job.inputs):
         rows = tables[name].withColumn("delivery", F.floor(F.rand(seed + place) * deliveries))
         rows.write.partitionBy("delivery").parquet((pending / name).uri)
     streams = {name: follow_table((landed / name).create(), name) for name in job.inputs}
 
-    for delivery in range(deliveries):
-        for name in job.inputs:
-            for part in (pending / name).names(f"delivery={delivery}"):
-                (pending / name / part).move_to(landed / name / part)
-        job.catch_up(streams)
+    with session_settings(spark, _state_sizing(job, tables)):
+        for delivery in range(deliveries):
+            for name in job.inputs:
+                for part in (pending / name).names(f"delivery={delivery}"):
+                    (pending / name / part).move_to(landed / name / part)
+            job.catch_up(streams)
     work.discard()
     return job.result()
+
+
+def _state_sizing(job: StreamJob, tables: Tables) -> dict[str, str]:
+    """A stream's state keeps the partitions of its first start, so Spark cannot adapt them."""
+    if not job.keeps_state:
+        return {}
+    rows = sum(tables[name].count() for name in job.inputs)
+    cores = job.home.spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(max(cores, rows // _ROWS_PER_PARTITION))}

@@ -23,7 +23,7 @@ class StockBalance(StreamJob):
     """Sums register rows in the stream's state and stores the balances that each batch changes."""
 
     inputs = ("stock",)
-    output_mode = "update"
+    keeps_state = True
 
     def __init__(self, home: Folder) -> None:
         super().__init__(home)
@@ -34,7 +34,9 @@ class StockBalance(StreamJob):
         return current_stock(streams).groupBy(*_KEY).agg(*sums, F.count("*").alias("row_count"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_once(self._balances, batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        # Without rebalancing, every partition of the state would write a file, however small.
+        balances = batch.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", *_KEY)
+        merge_once(self._balances, balances, batch_id)
 
     def result(self) -> DataFrame:
         return self._balances.read().where(F.col("qty") > 0).drop("batch_id")

@@ -11,7 +11,7 @@ from depotwise import cli
 from depotwise.settings import CURRENT_PERIOD
 from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.table import StoredTable
-from tests.builders import at, table
+from tests.builders import at, frame, table
 from tests.compare import bag
 
 
@@ -97,3 +97,22 @@ def test_superseded_folders_are_listed_and_left(spark, run, folder, capsys):
     assert run("superseded @") == 0
     (listed,) = capsys.readouterr().out.split()
     assert Path(listed).is_dir()
+
+
+def test_a_staged_extract_is_loaded_once_in_each_mode(spark, run, folder, database):
+    def load(command, *ids):
+        CsvStage(folder / "stage").write(
+            frame(spark, "id int, text string", [(n, "") for n in ids])
+        )
+        assert [run(f"{command} --stage @/stage") for _ in range(2)] == [0, 3]
+
+    def stored_ids():
+        return sorted(row.id for row in StoredTable(folder / "t").read().collect())
+
+    load("load-stage --target @/t", 1, 2)
+    load("load-stage --target @/t --replace-where 'id > 1'", 3)
+    assert stored_ids() == [1, 3]
+    load("refresh --target @/t", 4)
+    assert stored_ids() == [4]
+    load(f"load-stage --database {database.url} --target t --bulk", 5)
+    assert bag(database.query("SELECT * FROM t")) == bag([(5, "")])

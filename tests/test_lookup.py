@@ -16,11 +16,11 @@ import pytest
 from depotwise.definitions import sql_definition
 from depotwise.drilldown.lookup import batched_keys, requests_as_sent
 from depotwise.jobs.lookups import lookup_request_batches, triage_calls
-from depotwise.lookup.client import LookupClient, ask_until_answered, failed_calls
+from depotwise.lookup.client import LookupClient, ask_until_answered
 from depotwise.lookup.pacing import InstantClock, RateLimit
 from depotwise.lookup.service import HttpService, basic_token
 from depotwise.sinks.table import StoredTable
-from depotwise.sources.supplier_calls import requested_keys, supplier_records
+from depotwise.sources.supplier_calls import failed_calls, requested_keys, supplier_records
 from tests.builders import frame
 from tests.compare import bag, sql_rows
 from tests.services import recording_service, requests_in

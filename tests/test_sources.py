@@ -1,11 +1,13 @@
-"""SQL files and mapped source names."""
+"""Source tables, SQL files and mapped source names."""
 
 from __future__ import annotations
 
 import pytest
 
+from depotwise.plans.items import current_stock
 from depotwise.sources.name_mapping import DEFECT_LINES, MissingColumns, keyed_defect_lines
 from depotwise.sources.sql_file import run_sql_file
+from depotwise.sources.tables import open_tables
 from tests.builders import table
 from tests.compare import bag
 
@@ -13,6 +15,23 @@ LINES = [("d", "k", " sn ", "lot"), ("d", "k", " sn ", "lot"), ("d", None, "sn",
 SOURCE_NAMES = [column.source_name for column in DEFECT_LINES.columns]
 
 
+def test_a_partitioned_register_is_pruned_and_keeps_its_column_order(spark, awkward, tmp_path):
+    whole = open_tables(spark, awkward)
+    whole["stock"].write.partitionBy("period").parquet(str(tmp_path / "stock.parquet"))
+    # Reading any past period would fail on this made-up damage.
+    for file in tmp_path.glob("stock.parquet/period=202*/*.parquet"):
+        file.write_text("not Parquet")
+    assert bag(current_stock(open_tables(spark, tmp_path))) == bag(current_stock(whole))
+
+
+def test_catalog_tables_get_their_declared_columns(spark):
+    spark.sql("SELECT 'x' AS extra, 'Регион' AS name, 1 AS id").createGlobalTempView("geo_region")
+    regions = open_tables(spark, "catalog:global_temp")["geo_region"]
+    spark.catalog.dropGlobalTempView("geo_region")
+    assert regions.dtypes == [("id", "bigint"), ("name", "string")]
+    assert bag(regions) == bag([(1, "Регион")])
+
+
 def test_a_sql_file_is_read_at_run_time_and_its_parameters_are_bound(spark, tmp_path):
     source = {"warehouse": table(spark, "warehouse", [("w1", "it's"), ("w2", "Склад")])}
     file = tmp_path / "dataset.sql"
