@@ -22,8 +22,10 @@ from depotwise.jobs.database import bulk_load_files
 from depotwise.jobs.dimension import refresh_branch_dimension
 from depotwise.jobs.fact import FactRefresh, recorded_answers, stage_ageing_extract
 from depotwise.jobs.loads import append_files, replace_period
+from depotwise.jobs.lookups import resolve_stock
 from depotwise.jobs.transfer import Transfer
 from depotwise.lookup.client import LookupClient
+from depotwise.lookup.pacing import RateLimit
 from depotwise.lookup.service import HttpService
 from depotwise.operators.quality import TableRules
 from depotwise.plans import branch_dimension, defect_fact
@@ -98,10 +100,11 @@ def build_parser() -> ArgumentParser:
     add("ageing-extract", _ageing_extract, _source_options, _scope_options, _stage_options)
 
     command = add("fact", _fact, _source_options, _scope_options, _target_options, _work_options)
-    command.add_argument(
-        "--service-url", help=f"ask this service, with the token in {TOKEN_VARIABLE}"
-    )
-    command.add_argument("--timeout", type=float, default=HttpService.timeout, metavar="SECONDS")
+    _service_options(command)
+
+    command = add("lookup", _lookup, _source_options, _work_options, _stage_options)
+    _service_options(command, required=True)
+    command.add_argument("--attempts", type=int, default=1, help="how often to ask about a key")
 
     command = add("extract", _extract, _stage_options)
     _database_options(command, required=True)
@@ -158,17 +161,19 @@ def _ageing_extract(spark: SparkSession, args: Namespace) -> Status:
 def _fact(spark: SparkSession, args: Namespace) -> Status:
     """Refresh the defective-stock fact, from the live service or else from recorded calls."""
     tables = open_tables(spark, args.source)
-    if args.service_url:
-        service = HttpService(args.service_url, os.environ[TOKEN_VARIABLE], args.timeout)
-        suppliers = LookupClient(service).ask
-    else:
-        suppliers = recorded_answers(tables["landed_object"])
+    suppliers = _client(args).ask if args.service_url else recorded_answers(tables["landed_object"])
     target = _target(spark, args, StructType.fromDDL(defect_fact.FACT_SCHEMA), defect_fact.RULES)
     work = Folder(spark, args.work)
     refresh = FactRefresh(tables, _scope(args), suppliers, target, work, args.run_time)
     return refresh.run().report.status
 
 
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Ask the service about every serial in current stock, and stage each one's supplier."""
+    tables, work = open_tables(spark, args.source), Folder(spark, args.work)
+    _stage(spark, args).write(resolve_stock(tables, [_client(args)] * args.attempts, work))
+
+
 def _extract(spark: SparkSession, args: Namespace) -> Status:
     """Stage the result of a query that a source database runs."""
     database, query = _database(spark, args), args.query_file.read_text(encoding="utf-8-sig")
@@ -335,6 +340,17 @@ def _scope(args: Namespace) -> FactScope:
     return FactScope(args.branch, args.status, operations)
 
 
+def _service_options(command: ArgumentParser, required: bool = False) -> None:
+    command.add_argument("--service-url", required=required, help=f"its token: {TOKEN_VARIABLE}")
+    command.add_argument("--timeout", type=float, default=HttpService.timeout, metavar="SECONDS")
+    command.add_argument("--interval", type=float, default=RateLimit.interval, metavar="SECONDS")
+
+
+def _client(args: Namespace) -> LookupClient:
+    service = HttpService(args.service_url, os.environ[TOKEN_VARIABLE], args.timeout)
+    return LookupClient(service, RateLimit(args.interval))
+
+
 def _file_options(command: ArgumentParser) -> None:
     command.add_argument("--files", required=True, help="folder of semicolon CSV files")
     command.add_argument("--schema", required=True, help="the columns, as in 'id int, name string'")

@@ -68,7 +68,7 @@ class ItemStatusTable:
         revision = notes["revision"] + 1
         change = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
         changes = (
-            item_status(only_items(tables, touched))
+            item_status(_documents_of(tables, touched))
             .join(before.select("item_key", F.struct(*_TIMES).alias("before")), "item_key", "left")
             .where(~F.col("before").eqNullSafe(F.struct(*_TIMES)))
             .select("item_key", *_TIMES, change.alias("change"), F.lit(revision).alias("revision"))
@@ -85,3 +85,12 @@ def item_status_incremental(
     statuses.build(tables, first_build_until)
     statuses.update(tables)
     return statuses.read()
+
+
+def _documents_of(tables: Tables, items: DataFrame) -> Tables:
+    """All lines and headers of ``items``. Few items are picked out by scans alone."""
+    documents, of_items = {}, only_items(tables, items)
+    for headers, lines in _LINES_OF.items():
+        documents[lines] = materialize(of_items[lines], lines)
+        documents[headers] = having_key(tables[headers], documents[lines], "doc_id")
+    return documents

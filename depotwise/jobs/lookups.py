@@ -1,23 +1,36 @@
-"""Preparing requests for the supplier service, and setting failed ones aside."""
+"""Looking up the suppliers of all current stock, and setting failed requests aside."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotwise.lookup.client import store_requests
+from depotwise.lookup.client import LookupClient, ask_until_answered, store_requests
 from depotwise.plans.items import lookup_keys
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.supplier_calls import (
     has_failed,
     recorded_calls,
     requested_keys,
+    supplier_records,
     with_unresolved_keys,
 )
-from depotwise.sources.tables import Source, open_tables
+from depotwise.sources.tables import Source, Tables, open_tables
 from depotwise.storage import Folder, materialize, scratch_folder
 
 
+def look_up_stock(tables: Tables, client: LookupClient, work: Folder) -> DataFrame:
+    """Ask about every key in current stock, and return the records of the stored answers."""
+    return supplier_records(client.ask(lookup_keys(tables), work))
+
+
+def resolve_stock(tables: Tables, attempts: Sequence[LookupClient], work: Folder) -> DataFrame:
+    """Each key in current stock with its supplier, after asking again about unanswered ones."""
+    return ask_until_answered(attempts, lookup_keys(tables), work)
+
+
 def triage_calls(calls: DataFrame, retry: Folder) -> DataFrame:
     """Classify recorded calls, and store the requests of the failed ones at ``retry``."""
     failed = has_failed()

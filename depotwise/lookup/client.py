@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -134,7 +134,7 @@ class LookupClient:
 
 
 def ask_until_answered(
-    clients: Iterable[LookupClient], keys: DataFrame, folder: Folder
+    clients: Sequence[LookupClient], keys: DataFrame, folder: Folder
 ) -> DataFrame:
     """Ask with one client after another, each time about only the keys still without a supplier.
 
@@ -142,6 +142,8 @@ def ask_until_answered(
     Every attempt keeps its calls in ``folder``, so a restart goes on with the next one. The keys
     that the last attempt leaves open are written to the table ``given_up`` there.
     """
+    if not clients:
+        raise ValueError("at least one attempt is needed")
     history, last_sent = [], None
     for attempt, client in enumerate(clients, 1):
         calls = client.ask(keys, folder / f"attempt-{attempt}", last_sent)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shlex
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -13,6 +14,7 @@ from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.table import StoredTable
 from tests.builders import at, frame, table
 from tests.compare import bag
+from tests.services import recording_service, requests_in
 
 
 @pytest.fixture
@@ -116,3 +118,16 @@ def test_a_staged_extract_is_loaded_once_in_each_mode(spark, run, folder, databa
     assert stored_ids() == [4]
     load(f"load-stage --database {database.url} --target t --bulk", 5)
     assert bag(database.query("SELECT * FROM t")) == bag([(5, "")])
+
+
+def test_the_lookup_takes_its_token_from_the_environment(
+    run, folder, tmp_path, awkward, monkeypatch
+):
+    # The address and the token are made up.
+    connect = Mock(return_value=recording_service(tmp_path / "received"), timeout=30.0)
+    monkeypatch.setattr(cli, "HttpService", connect)
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
+    service = "--service-url https://suppliers.invalid/ --timeout 5 --interval 0"
+    assert run(f"lookup --source {awkward} {service} --work @/run --stage @/stage") == 0
+    connect.assert_called_once_with("https://suppliers.invalid/", "made-up", 5)
+    assert staged(folder).dropna().count() == sum(map(len, requests_in(tmp_path / "received"))) > 0
