@@ -53,6 +53,8 @@ class KeyedTable:
         if layers < self.rewrite_every:
             self.stored.append(self.combine(changes), layers=layers + 1, **notes)
         else:
+            # What the previous rewrite superseded has had a whole cycle to be read to its end.
+            self.stored.prune()
             self.reset(self.combine(self.stored.read().unionByName(changes)), **notes)
 
 

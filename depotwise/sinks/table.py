@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotwise.functions.identifiers import named
-from depotwise.sinks.commits import Commit, commit, draft_folder, latest_commit
+from depotwise.sinks.commits import Commit, commit, draft_folder, latest_commit, superseded_folders
 from depotwise.storage import Folder
 
 _MONTH = "stored_month"
@@ -93,6 +93,11 @@ class StoredTable:
         self._commit(base, untouched + survivors + inserted, **notes)
         return written
 
+    def prune(self) -> None:
+        """Remove the earlier versions that this process wrote. Their readers must be done."""
+        for folder in superseded_folders(self.location):
+            folder.discard()
+
     def _base(self) -> Commit:
         base = latest_commit(self.location)
         if base.number:

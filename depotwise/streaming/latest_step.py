@@ -48,6 +48,7 @@ class LatestStep(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         has_header = F.col("is_step").isNotNull()
         self._headers.merge(batch.where(has_header).drop("item_key", "sn"))
+        self.waiting_lines.prune()
         waiting = self.waiting_lines.read()
         lines = waiting.unionByName(batch.where(~has_header).select(*waiting.columns))
         with scratch_table(lines, "lines") as stored:

@@ -57,8 +57,11 @@ def test_exports_reports_and_transfers(run, folder, tmp_path, awkward):
     ) == 0
     assert bag(staged(folder)) == bag([(1, "a=b")])
 
-    assert run(f"report plans.branches.branch_key_decode --source {awkward} --stage @/stage") == 0
-    assert "guid_mixed" in staged(folder).columns
+    report = f"report plans.branches.stock_at_closed_branches --source {awkward} --stage @/stage"
+    assert run(f"{report} --parameter today=2010-01-03") == 0
+    assert {row.days_closed for row in staged(folder).collect()} == {2}
+    with pytest.raises(SystemExit, match="takes \\['today'\\]"):
+        run(f"{report} --parameter tomorrow=2010-01-03")
 
     periods = "--period 'low=id < 2' --period 'high=id >= 2'"
     assert run(
@@ -125,8 +128,8 @@ def test_the_lookup_takes_its_token_from_the_environment(
 ):
     # The address and the token are made up.
     connect = Mock(return_value=recording_service(tmp_path / "received"), timeout=30.0)
-    monkeypatch.setattr(cli, "HttpService", connect)
-    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(cli.options, "HttpService", connect)
+    monkeypatch.setenv(cli.options.TOKEN_VARIABLE, "made-up")
     service = "--service-url https://suppliers.invalid/ --timeout 5 --interval 0"
     assert run(f"lookup --source {awkward} {service} --work @/run --stage @/stage") == 0
     connect.assert_called_once_with("https://suppliers.invalid/", "made-up", 5)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotwise.sinks.commits import commit, latest_commit, superseded_folders
@@ -113,3 +114,11 @@ def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, fo
 
     table.merge(frame(spark, schema, [("a", 2, "late")]))
     assert bag(table.read()) == bag(table.stored.read()) == expected
+
+
+def test_a_keyed_table_keeps_only_one_superseded_version(spark, folder):
+    table = KeyedTable(folder, "id bigint", DataFrame.distinct, rewrite_every=1)
+    for end in range(1, 5):
+        table.merge(spark.range(end))
+    assert table.read().count() == 4
+    assert len(superseded_folders(folder)) == 1
