@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from depotwise.functions.identifiers import named
 from depotwise.functions.typed_text import parse_as
+from depotwise.operators.joins import union_all
 from depotwise.sinks.quarantine import quarantine_rows
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.landed_csv import (
@@ -116,7 +116,7 @@ def load_inferred_types(spark: SparkSession, source: Source) -> DataFrame:
     loaded = load_inferred(sound_files(files, refused), work / "tables")
     if not loaded:
         return spark.createDataFrame([], _SUMMARY)
-    return reduce(DataFrame.unionByName, (table.summary() for table in loaded.values()))
+    return union_all(table.summary() for table in loaded.values())
 
 
 def _storable_names(names: Iterable[str]) -> list[str]:

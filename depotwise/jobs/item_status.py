@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import wall_clock
-from depotwise.operators.joins import having_key
+from depotwise.operators.joins import having_key, union_all
 from depotwise.plans.items import item_status, only_items
 from depotwise.sinks.keyed import KeyedTable, last_wins
 from depotwise.sources.tables import Source, Tables, open_tables
@@ -62,7 +62,7 @@ class ItemStatusTable:
             having_key(tables[lines], headers, "doc_id").select("item_key")
             for lines, headers in zip(_LINES_OF.values(), (receipts, defects), strict=True)
         ]
-        touched = materialize(DataFrame.unionByName(*listed).distinct(), "items")
+        touched = materialize(union_all(listed).distinct(), "items")
 
         before = self._table.read_for(touched, "item_key")
         revision = notes["revision"] + 1

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,6 +16,7 @@ from depotwise.functions.messages import encode_request
 from depotwise.lookup.pacing import Clock, RateLimit
 from depotwise.lookup.service import Service
 from depotwise.operators.batching import with_batch_id
+from depotwise.operators.joins import union_all
 from depotwise.settings import LOOKUP_BATCH_SIZE
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.supplier_calls import (
@@ -102,6 +102,8 @@ class LookupClient:
         Reading them asks nothing again, and neither does a second ``ask`` with the same folder. A
         failed request is a call like any other, with its ``status`` or ``error``.
         """
+        if folder.spark.conf.get("spark.speculation", "false") == "true":
+            log.warning("speculative execution is on and may break the service's rate limit")
         requests = store_requests(keys, folder / "requests", self.batch_size)
         calls = StoredTable(folder / "calls", from_arrow_schema(_CALLS))
         for first in range(calls.notes.get("next_id", 0), requests.id_limit, self.wave):
@@ -155,7 +157,7 @@ def ask_until_answered(
             break
     StoredTable(folder / "given_up", keys.schema).replace(keys)
 
-    calls = reduce(DataFrame.unionByName, history)
+    calls = union_all(history)
     asked = requested_keys(calls).withColumn("asked", F.lit(True))
     answers = supplier_records(calls).withColumnRenamed("sn", "serial")
     return (

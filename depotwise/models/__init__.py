@@ -1 +1 @@
-"""Models for planning, each fitted and applied by Spark and judged on later, held-out rows."""
+"""Models for planning, each fitted and applied by Spark and tried on later, held-out rows."""

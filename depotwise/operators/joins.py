@@ -1,8 +1,9 @@
-"""Joins that adaptive execution can split at a hot key."""
+"""Joins that adaptive execution can split at a hot key, and what stands in for joins."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def lacking_key(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
     return lookup_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same column names."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """One row per distinct row, with how often it occurs.
 

@@ -1,71 +1,81 @@
-"""Matching texts that are at most one edit apart, by equality joins alone."""
+"""Matching texts that are at most one edit apart, by equality joins alone.
+
+One edit falls into one piece of a text and leaves the rest, the piece's *context*, intact. Within
+the piece, a substitution leaves both sides equal without the character at some position, and an
+insertion leaves the longer one without some character equal to the shorter. Joining on context
+and on these variants finds exactly the matches, so no block is compared pair by pair.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotwise.operators.joins import having_key, lookup_join
 from depotwise.storage import materialize
 
-# A longer variant is replaced by its SHA-256 digest, which has 64 characters.
+# A longer context is replaced by its SHA-256 digest, which has 64 characters.
 _LONGEST_LITERAL = 63
 
 
 def best_within_one_edit(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Find each probe's nearest candidate in its block, at edit distance 0 or 1.
 
-    Both sides have ``block`` and ``text``; candidates also have ``choice``, and of equally near
-    ones the smallest wins. Returns ``block``, ``text``, ``distance`` and ``choice`` for each
-    distinct probe that has a match.
-
-    Two texts are one substitution apart if they are equal without the character at some position,
-    and one insertion apart if one of them without some character equals the other. Joining on
-    these variants finds exactly the matches, so a large block is never compared pair by pair.
+    Both sides have ``block`` and ``text``; candidates also have a non-null ``choice``, and of
+    equally near ones the smallest wins. Returns ``block``, ``text``, ``distance`` and ``choice``
+    for each distinct probe that has a match.
     """
-    probes = probes.select("block", "text")
-    candidates = materialize(_sharing_a_half(candidates, probes), "candidates")
-    asked = _variants(_sharing_a_half(probes, candidates))
-    offered = (
-        _variants(candidates)
-        .groupBy("block", "variant", F.col("gap").alias("their_gap"))
-        .agg(F.min("choice").alias("choice"))
-    )
+    key, best = ["block", "text"], F.min("choice").alias("choice")
+    offers = materialize(candidates.groupBy(key).agg(best), "offers")
+    probed = materialize(probes.select(key).distinct().join(offers, key, "left"), "probed")
+    exact = probed.where(F.col("choice").isNotNull())
+
+    # Only the pieces whose context the other side has too are worth their variants.
+    asked = _pieces(probed.where(F.col("choice").isNull()).select(key))
+    offered = materialize(having_key(_pieces(offers), asked, "block", "context"), "pieces")
     gap, their_gap = F.col("gap"), F.col("their_gap")
-    distance = (gap + their_gap > 0).cast("int").alias("distance")
-    return (
-        lookup_join(asked, offered, ["block", "variant"])
+    theirs = (
+        _variants(offered).groupBy("block", "context", "variant", gap.alias("their_gap")).agg(best)
+    )
+    ours = _variants(having_key(asked, offered, "block", "context"))
+    near = (
+        lookup_join(ours, theirs, ["block", "context", "variant"])
         .where((gap == their_gap) | (gap == 0) | (their_gap == 0))
-        .groupBy("block", "text")
-        .agg(F.min(F.struct(distance, "choice")).alias("best"))
-        .select("block", "text", "best.*")
+        .groupBy(key)
+        .agg(F.lit(1).alias("distance"), best)
     )
+    return near.unionByName(exact.withColumn("distance", F.lit(0)))
 
 
-def _sharing_a_half(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The distinct rows that could match one of ``others``, which spares the rest their variants.
+def _pieces(rows: DataFrame) -> DataFrame:
+    """Cut each text as the longer of a pair would be cut: itself, or a text one character longer.
 
-    One edit leaves either the first or the last half of a text intact, and changes its length by
-    at most one.
+    Short texts have two pieces. For long ones the number grows with the root of the length, which
+    keeps both the contexts and the variants far from quadratic.
     """
-    length = F.length("text")
-
-    def halves(*sizes: Column) -> Column:
-        widths = [F.floor(size / 2).cast("int") for size in sizes]
-        ends = (end("text", width) for width in widths for end in (F.left, F.right))
-        return F.explode(F.array(*(F.xxhash64("block", text) for text in ends))).alias("_half")
-
-    wanted = others.select(halves(length - 1, length + 1))
-    return having_key(rows.select("*", halves(length)), wanted, "_half").drop("_half").distinct()
-
-
-def _variants(rows: DataFrame) -> DataFrame:
-    """Each text whole (``gap`` 0) and without its character at each position ``gap``."""
-    text, gap = F.col("text"), F.col("gap")
-    variant = F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    bounded = F.when(F.length("variant") > _LONGEST_LITERAL, F.sha2("variant", 256))
+    text, length, size, number = F.col("text"), F.col("length"), F.col("size"), F.col("number")
+    count = F.least(size, F.greatest(F.lit(2), F.floor(F.sqrt(size) / 2)))
+    before = F.floor((number - 1) * size / count).cast("int")
+    after = (size - F.floor(number * size / count)).cast("int")
+    context = F.concat_ws("|", size, number, F.left(text, before), F.right(text, after))
+    digest = F.when(F.length("context") > _LONGEST_LITERAL, F.sha2("context", 256))
     return (
-        rows.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("variant", variant)
-        .withColumn("variant", F.coalesce(bounded, "variant"))
+        rows.withColumn("length", F.length(text))
+        .withColumn("size", F.explode(F.array_remove(F.array(length, length + 1), 0)))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), count)))
+        .select(
+            *rows.columns,
+            (length < size).alias("is_shorter"),
+            text.substr(before + 1, length - before - after).alias("piece"),
+            context.alias("context"),
+        )
+        .withColumn("context", F.coalesce(digest, "context"))
     )
+
+
+def _variants(pieces: DataFrame) -> DataFrame:
+    """A piece without its character at each position ``gap``; a shorter text's whole, at 0."""
+    piece, gap, is_shorter = F.col("piece"), F.col("gap"), F.col("is_shorter")
+    gaps = F.when(is_shorter, F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.length(piece)))
+    variant = F.when(is_shorter, piece).otherwise(F.overlay(piece, F.lit(""), gap, 1))
+    return pieces.withColumn("gap", F.explode(gaps)).withColumn("variant", variant)

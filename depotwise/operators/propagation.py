@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotwise.operators.joins import lookup_join
+from depotwise.operators.joins import lookup_join, union_all
 from depotwise.storage import materialize_measured
 
 
@@ -41,7 +40,7 @@ def propagate_labels(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
             .groupBy("member")
             .agg(F.min("label").alias("label"))
         )
-    return reduce(DataFrame.unionByName, outcomes).select("member", "label", "step").distinct()
+    return union_all(outcomes).select("member", "label", "step").distinct()
 
 
 def _majority(voters: DataFrame) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import calendar_days, month_of, months_from
-from depotwise.operators.joins import lookup_join
+from depotwise.operators.joins import lookup_join, union_all
 from depotwise.plans.items import holdings, in_force, with_headers
 from depotwise.settings import OPERATIONS, Operations
 from depotwise.sources.tables import Source, open_tables
@@ -30,7 +28,7 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
     # The exact percentile keeps one counter per distinct value, and whole days are few.
     return (
-        reduce(DataFrame.unionByName, headers)
+        union_all(headers)
         .distinct()
         .groupBy("table_name", "op")
         .agg(
@@ -65,7 +63,7 @@ def periods_to_restate(
         return with_headers(tables[f"{kind}_line"], spans).select("item_key", missed.alias("month"))
 
     stale = (
-        reduce(DataFrame.unionByName, map(late_items, counted))
+        union_all(map(late_items, counted))
         .select("item_key", F.col("month").cast("timestamp_ntz").alias("period"))
         .distinct()
     )

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.identifiers import PADDING
-from depotwise.operators.joins import count_copies
+from depotwise.operators.joins import count_copies, union_all
 from depotwise.operators.quality import key_violations
 from depotwise.sources.tables import Source, Tables, open_tables
 
@@ -48,7 +47,7 @@ def check_primary_key(
 ) -> DataFrame:
     """The null and repeated keys that would break a primary key on each table."""
     tables = open_tables(spark, source)
-    return _stacked(
+    return union_all(
         key_violations(tables[table], key).select(
             F.lit(table).alias("table_name"),
             F.col(key).cast("string").alias("key_value"),
@@ -81,7 +80,7 @@ def orphan_reference_audit(
             )
         )
 
-    return _stacked(audit(child, parent) for child, parent in foreign_keys.items())
+    return union_all(audit(child, parent) for child, parent in foreign_keys.items())
 
 
 def source_column_profile(
@@ -100,7 +99,7 @@ def source_column_profile(
         _rows_where(value.rlike(r'[;"\r\n]')).alias("need_quotes"),
         _rows_where(value.rlike(r"^0\d+\z")).alias("leading_zero"),
     ]
-    return _stacked(
+    return union_all(
         _value_counts(tables, column).agg(F.lit(column).alias("source_column"), *figures)
         for column in columns
     )
@@ -113,7 +112,3 @@ def _value_counts(tables: Tables, qualified_column: str) -> DataFrame:
 
 def _rows_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
-
-
-def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

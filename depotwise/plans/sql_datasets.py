@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from importlib.resources import as_file, files
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,5 +30,4 @@ def stock_share_by_status(
 
 
 def _run(spark: SparkSession, file_name: str, source: Source, **parameters: str) -> DataFrame:
-    with as_file(files(__package__) / "datasets" / file_name) as path:
-        return run_sql_file(spark, path, source, parameters)
+    return run_sql_file(spark, files(__package__) / "datasets" / file_name, source, parameters)

@@ -27,7 +27,7 @@ REPORT_DATE = date(2023, 3, 1)
 # An item is overdue once it has stood in its status for longer than this.
 OVERDUE_DAYS = 30
 
-# Models learn from what was known before this day and are judged on what came later.
+# Models learn from what was known before this day and are measured on what came later.
 TRAIN_UNTIL = date(2022, 11, 1)
 
 # The supplier service's limits: keys in one request, and the pause between two requests.

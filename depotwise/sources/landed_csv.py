@@ -13,14 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from depotwise.functions.typed_text import is_malformed, parse_as
-from depotwise.operators.joins import lacking_key, lookup_join
+from depotwise.operators.joins import lacking_key, lookup_join, union_all
 from depotwise.sources.tables import table_schema
 
 CSV_FEEDS = ("stock", "defect_doc", "product")
@@ -186,7 +185,7 @@ def for_each_feed(landed: DataFrame, check: Callable[[DataFrame, Layout], DataFr
         check(feed_files(landed, feed), feed_layout(feed)).withColumn("feed", F.lit(feed))
         for feed in CSV_FEEDS
     )
-    return reduce(DataFrame.unionByName, findings)
+    return union_all(findings)
 
 
 def _header_position(name: str) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Mapping
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
@@ -31,9 +31,10 @@ def run_sql(
 
 def run_sql_file(
     spark: SparkSession,
-    path: str | os.PathLike,
+    file: str | Traversable,
     source: Source,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """:func:`run_sql` for the query in a UTF-8 file, which is read anew on every call."""
-    return run_sql(spark, Path(path).read_text(encoding="utf-8-sig"), source, parameters)
+    query = (Path(file) if isinstance(file, str) else file).read_text(encoding="utf-8-sig")
+    return run_sql(spark, query, source, parameters)

@@ -37,6 +37,7 @@ class FileIngest(StreamJob):
 
     The :attr:`ledger` says in which batch each file was seen and what was decided. It keeps out a
     second delivery even after the stream has forgotten the file's name, which it does in a week.
+    A corrected file therefore needs a new name.
     """
 
     inputs = ("files",)
