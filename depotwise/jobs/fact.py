@@ -133,7 +133,7 @@ def refresh_chain_fact(
     """
     extract = materialize(ageing_extract(tables, FactScope(branch_id=None), run_time), "extract")
     fact = with_suppliers(extract, suppliers(keys_to_look_up(extract), work / "lookup"))
-    checked = with_violations(materialize(fact, "fact"), RULES)
+    checked = materialize(with_violations(fact, RULES), "fact")
     quarantine_rows(offending(checked), work / "quarantine")
     sound = conforming(checked)
     return JobResult(sound, full_refresh(as_target(target, sound.schema), sound))

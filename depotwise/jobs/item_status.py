@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from depotwise.functions.dates import wall_clock
 from depotwise.operators.joins import having_key, union_all
-from depotwise.plans.items import item_status, only_items
+from depotwise.plans.items import headers_of, item_status, only_items
 from depotwise.sinks.keyed import KeyedTable, last_wins
 from depotwise.sources.tables import Source, Tables, open_tables
 from depotwise.storage import Folder, materialize, scratch_folder
@@ -92,5 +92,5 @@ def _documents_of(tables: Tables, items: DataFrame) -> Tables:
     documents, of_items = {}, only_items(tables, items)
     for headers, lines in _LINES_OF.items():
         documents[lines] = materialize(of_items[lines], lines)
-        documents[headers] = having_key(tables[headers], documents[lines], "doc_id")
+        documents[headers] = headers_of(documents[lines], tables[headers])
     return documents

@@ -3,7 +3,8 @@
 Waits differ by factors between kinds of goods and between branches, and mistyped document dates
 add waits of decades. The model is therefore additive in the logarithm of the wait and built from
 medians: each feature in turn explains the median of what the earlier ones left. It is a table of
-(``feature``, ``level``, ``effect``), and a level it has never seen has no effect.
+(``feature``, ``level``, ``effect``), and a level it has never seen has no effect. The median
+of all items, to which the effects are added, is stored in the table's notes.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import calendar_days, wall_clock
@@ -24,7 +25,7 @@ from depotwise.storage import Folder, materialize, scratch_folder
 
 # Each feature, in the order of fitting, with the number of items at which a level gets half of
 # its median as effect. Rare levels thus stay close to what the earlier features predict.
-_PRIOR_ITEMS = {"overall": 0, "kind": 1, "branch": 5, "price": 10}
+_PRIOR_ITEMS = {"kind": 1, "branch": 5, "price": 10}
 
 _MODEL = "feature string, level string, effect double"
 
@@ -47,34 +48,33 @@ def assessed_items(tables: Tables) -> DataFrame:
         "assessed",
         "approved",
         calendar_days(F.col("assessed"), F.col("approved")).alias("actual_days"),
-        F.lit("").alias("overall"),
         F.coalesce(kind, F.lit("")).alias("kind"),
         F.coalesce("branch_id", F.lit("")).alias("branch"),
         F.concat_ws(":", kind, F.floor(F.log("amount"))).alias("price"),
     )
 
 
-def fit_delay_model(training: DataFrame, location: Folder) -> StoredTable:
+def fit_delay_model(training: DataFrame, location: Folder) -> None:
     """Fit the model to items with ``actual_days``, and store it in place of the previous one."""
+    log_days, items = F.log1p("actual_days"), F.count("*")
+    overall = training.agg(F.zeroifnull(_median(log_days))).first()[0]
     draft = StoredTable(scratch_folder(location.spark, "delay_model"), _MODEL)
     fitted: list[str] = []
     for feature, prior in _PRIOR_ITEMS.items():
-        residual = F.log1p("actual_days") - F.col("score")
-        effect = F.percentile_approx(residual, 0.5, 1000) * F.count("*") / (F.count("*") + prior)
+        effect = _median(log_days - F.col("score")) * items / (items + prior)
         draft.append(
-            _with_score(training, draft.read(), fitted)
+            _with_score(training, overall, draft.read(), fitted)
             .groupBy(F.col(feature).alias("level"))
             .agg(F.lit(feature).alias("feature"), effect.alias("effect"))
         )
         fitted.append(feature)
-    model = StoredTable(location, _MODEL)
-    model.replace(draft.read())
-    return model
+    StoredTable(location, _MODEL).replace(draft.read(), overall=overall)
 
 
 def predict_delays(items: DataFrame, location: Folder) -> DataFrame:
     """Add ``predicted_days`` from the model stored at ``location``."""
-    scored = _with_score(items, StoredTable(location).read(), list(_PRIOR_ITEMS))
+    model = StoredTable(location)
+    scored = _with_score(items, model.notes["overall"], model.read(), list(_PRIOR_ITEMS))
     days = F.greatest(F.expm1("score"), F.lit(0.0))
     return scored.select(*items.columns, days.alias("predicted_days"))
 
@@ -91,8 +91,14 @@ def approval_delay_model(
     return recent.select("item_key", "assessed", "actual_days", "predicted_days")
 
 
-def _with_score(items: DataFrame, model: DataFrame, features: Sequence[str]) -> DataFrame:
-    scored = items.withColumn("score", F.lit(0.0))
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, accuracy=1000)
+
+
+def _with_score(
+    items: DataFrame, overall: float, model: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    scored = items.withColumn("score", F.lit(overall))
     for feature in features:
         effects = model.where(F.col("feature") == feature)
         effects = effects.select(F.col("level").alias(feature), "effect")

@@ -51,6 +51,15 @@ def only_items(tables: Tables, items: DataFrame) -> Tables:
     return ChainMap(narrowed, tables)
 
 
+def headers_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The distinct headers that ``lines`` belong to, without their number and arrival time.
+
+    For few lines Spark picks the headers out during the scan and shuffles no others. For many, the
+    copies of a header are combined before the join.
+    """
+    return having_key(headers.drop("number", "loaded_at").distinct(), lines, "doc_id")
+
+
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that name an item, each with its header. Copies of a header count once."""
     return lookup_join(lines.where(F.col("item_key").isNotNull()), headers.distinct(), "doc_id")

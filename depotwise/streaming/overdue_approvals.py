@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import local_time
-from depotwise.operators.joins import having_key
-from depotwise.plans.items import first_approvals, posted_lines
+from depotwise.plans.items import first_approvals, headers_of, posted_lines
 from depotwise.settings import OPERATIONS, OVERDUE_DAYS, REPORT_TIME, Operations
 from depotwise.sinks.keyed import KeyedTable, last_wins
 from depotwise.sources.tables import Source, Tables, open_tables
@@ -48,8 +47,7 @@ class OverdueApprovals(StreamJob):
         return streams["defect_line"].select("doc_id", "item_key")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Picked out first, only the batch's own headers are shuffled.
-        documents = {"defect_doc": having_key(self._headers, batch, "doc_id"), "defect_line": batch}
+        documents = {"defect_doc": headers_of(batch, self._headers), "defect_line": batch}
         lines = posted_lines(documents, *self._operations.steps)
         deadline = F.col("assessed") + F.make_dt_interval(F.lit(OVERDUE_DAYS))
         verdict = {

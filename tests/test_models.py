@@ -45,14 +45,11 @@ def test_approval_delays(spark, source):
 
 
 def test_the_stored_delay_model_ignores_an_outlier_and_an_unseen_level(spark, folder):
-    schema = "overall string, kind string, branch string, price string, actual_days int"
+    schema = "kind string, branch string, price string, actual_days int"
     waits = [("cable", 1)] * 50 + [("mouse", 9)] * 50 + [("fridge", 40)] * 50 + [("fridge", 8000)]
-    fit_delay_model(
-        frame(spark, schema, [("", kind, "", "", days) for kind, days in waits]), folder
-    )
-    items = frame(
-        spark, schema, [("", kind, "new", "new", None) for kind in ("cable", "fridge", "new")]
-    )
+    fit_delay_model(frame(spark, schema, [(kind, "", "", days) for kind, days in waits]), folder)
+    kinds = ("cable", "fridge", "new")
+    items = frame(spark, schema, [(kind, "new", "new", None) for kind in kinds])
     predicted = {row.kind: row.predicted_days for row in predict_delays(items, folder).collect()}
     assert predicted == pytest.approx({"cable": 1, "fridge": 40, "new": 9}, rel=0.1)
 

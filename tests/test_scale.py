@@ -24,7 +24,7 @@ from depotwise.plans import (
     workflow,
 )
 from depotwise.plans.defect_fact import step_lines, stock_in_scope, storehouse_balances
-from depotwise.plans.items import item_status
+from depotwise.plans.items import headers_of, item_status
 from depotwise.settings import CENTRAL_DEPOT
 from depotwise.sources.tables import open_tables
 from tests.compare import is_report
@@ -122,3 +122,10 @@ def test_serials_are_not_read_where_only_times_are_used(spark, small, plan_of):
 def test_the_work_list_is_cut_before_its_shuffle(spark, small, plan_of):
     plan = plan_of(ageing.oldest_items_per_branch(spark, small))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_the_headers_of_few_lines_are_picked_out_before_any_shuffle(spark, small, capsys):
+    tables = open_tables(spark, small)
+    headers_of(tables["defect_line"], tables["defect_doc"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
