@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from depotwise.functions.typed_text import is_malformed, parse_as
 from depotwise.operators.joins import lacking_key, lookup_join, union_all
 from depotwise.sources.tables import table_schema
+from depotwise.storage import materialize
 
 CSV_FEEDS = ("stock", "defect_doc", "product")
 
@@ -143,7 +144,8 @@ def refused_files(files: DataFrame, layout: Layout) -> DataFrame:
         .agg(F.count("*").alias("bad_records"), first.alias("first"))
         .select("object_id", "bad_records", "first.*")
     )
-    return lookup_join(files, findings, "object_id").distinct()
+    # Stored, the findings have a known size; when they are few, no body is shuffled to meet them.
+    return lookup_join(files, materialize(findings, "findings"), "object_id").distinct()
 
 
 def load_decisions(files: DataFrame, layout: Layout) -> DataFrame:
@@ -165,7 +167,7 @@ def load_decisions(files: DataFrame, layout: Layout) -> DataFrame:
 
 def sound_files(files: DataFrame, refused: DataFrame) -> DataFrame:
     """Each file whose ``object_id`` is not in ``refused``, once."""
-    return lacking_key(files, refused, "object_id").dropDuplicates(["object_id"])
+    return lacking_key(files, refused, "object_id").dropDuplicates(_all_but_body(files))
 
 
 def typed_records(files: DataFrame, layout: Layout, refused: DataFrame | None = None) -> DataFrame:
@@ -174,9 +176,9 @@ def typed_records(files: DataFrame, layout: Layout, refused: DataFrame | None =
     Pass ``refused`` if the files with bad records are known already.
     """
     if refused is None:
-        refused = bad_records(files, layout)
-    kept = [name for name in files.columns if name != "body"]
-    return split_records(sound_files(files, refused)).select(*kept, "record_no", *layout.values())
+        refused = materialize(bad_records(files, layout).select("object_id"), "refused")
+    records = split_records(sound_files(files, refused))
+    return records.select(*_all_but_body(files), "record_no", *layout.values())
 
 
 def for_each_feed(landed: DataFrame, check: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
@@ -188,6 +190,10 @@ def for_each_feed(landed: DataFrame, check: Callable[[DataFrame, Layout], DataFr
     return union_all(findings)
 
 
+def _all_but_body(files: DataFrame) -> list[str]:
+    return [name for name in files.columns if name != "body"]
+
+
 def _header_position(name: str) -> Column:
     return F.array_position("header", name).cast("int")
 
