@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from depotwise.functions.dates import wall_clock
 from depotwise.jobs.loads import accepted_records
-from depotwise.operators.joins import lacking_key
 from depotwise.operators.running import count_before, max_before, min_after, with_running
 from depotwise.sinks.keyed import KeyedTable, last_wins
-from depotwise.sinks.table import StoredTable
 from depotwise.sources.landed_csv import feed_files, feed_layout
 from depotwise.sources.tables import Source, open_tables
 from depotwise.storage import Folder, materialize, scratch_folder
@@ -23,7 +21,7 @@ _SIGHTINGS = (
 )
 _VERSIONS = (
     "product_id string, version int, name string, code string, "
-    "valid_from timestamp_ntz, valid_to timestamp_ntz"
+    "valid_from timestamp_ntz, valid_to timestamp_ntz, revision int, stands boolean"
 )
 
 
@@ -59,10 +57,11 @@ class ProductHistory:
     def __init__(self, location: Folder) -> None:
         latest_record = last_wins(["product_id", "landed_at"], ["object_id", "record_no"])
         self._sightings = KeyedTable(location / "sightings", _SIGHTINGS, latest_record)
-        self._versions = StoredTable(location / "versions", _VERSIONS)
+        latest_revision = last_wins(["product_id", "version"], ["revision", "stands"])
+        self._versions = KeyedTable(location / "versions", _VERSIONS, latest_revision)
 
     def read(self) -> DataFrame:
-        return self._versions.read()
+        return self._versions.read().where("stands").drop("revision", "stands")
 
     def merge_files(self, files: DataFrame, quarantine: Folder) -> None:
         """Merge landed files, working out anew only the products that they mention."""
@@ -71,10 +70,15 @@ class ProductHistory:
             records.dropna(subset=["product_id"]).to(self._sightings.stored.schema), "sightings"
         )
         self._sightings.merge(arrived)
+
+        # A late record can also undo a change, so the products' old versions are withdrawn first.
+        withdrawn = self._versions.read_for(arrived, "product_id").drop("revision")
         reworked = versions_of(self._sightings.read_for(arrived, "product_id"))
-        self._versions.replace(
-            lacking_key(self.read(), arrived, "product_id").unionByName(reworked)
+        changes = withdrawn.withColumn("stands", F.lit(False)).unionByName(
+            reworked.withColumn("stands", F.lit(True))
         )
+        revision = self._versions.notes.get("revision", 0) + 1
+        self._versions.merge(changes.withColumn("revision", F.lit(revision)), revision=revision)
 
 
 def product_history(

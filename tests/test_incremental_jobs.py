@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from depotwise.functions.dates import wall_clock
 from depotwise.jobs.ageing import rebuild_age_history, refresh_current_ageing
 from depotwise.jobs.document_replica import DocumentReplica
 from depotwise.jobs.item_status import ItemStatusTable
@@ -70,6 +71,16 @@ def test_a_late_catalog_file_splits_a_version_and_a_repeated_one_changes_nothing
         )
 
 
+def test_a_later_file_of_the_same_moment_can_undo_a_version(spark, folder):
+    files = csv_files(spark, *(f"product_id;name\np;{name}\n" for name in "aba"))
+    history = ProductHistory(folder / "history")
+    history.merge_files(files.where("object_id < 3"), folder / "quarantine")
+    assert history.read().count() == 2
+    correction = files.where("object_id = 3").withColumn("landed_at", wall_clock(at("2023-01-02")))
+    history.merge_files(correction, folder / "quarantine")
+    assert bag(history.read()) == bag([("p", 1, "a", None, at("2023-01-01"), None)])
+
+
 def test_an_update_reworks_only_the_items_on_new_headers(spark, folder):
     early, late = at("2023-01-10"), at("2023-02-10")
     receipts = [("r1", "intake", at("2023-01-01"), None), ("r2", "intake", at("2023-01-06"), late)]
