@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 16 << 20
+
 _ROUTE = "_route"
 _LONGEST_RUN = 100_000
 
@@ -24,11 +26,17 @@ def lookup_join(
     so both hold. Whether ``lookup`` is small enough to broadcast instead is left to Spark.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    types = rows.schema.toNullable()
+    route = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
     routed = rows.withColumn(_ROUTE, route)
     return routed.join(lookup.withColumn(_ROUTE, route), [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured size allows it; otherwise they are shuffled."""
+    return F.broadcast(rows) if size_bytes <= BROADCAST_BYTES else rows
+
+
 def having_key(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``wanted``."""
     return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
@@ -53,9 +61,18 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Undo :func:`count_copies`. A huge count is cut into runs that many tasks unfold."""
-    runs = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-_LONGEST_RUN)))
-    each = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(_LONGEST_RUN))))
+def number_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its positive count says, with that column numbering them from 1.
+
+    A huge count is cut into runs that many tasks unfold.
+    """
+    last = F.col(copies)
+    runs = F.explode(F.sequence(last, F.lit(1), F.lit(-_LONGEST_RUN)))
+    each = F.explode(F.sequence(F.greatest(last - _LONGEST_RUN + 1, F.lit(1)), last))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.withColumn(copies, runs).repartition(tasks).withColumn(copies, each).drop(copies)
+    return rows.withColumn(copies, runs).repartition(tasks).withColumn(copies, each)
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Undo :func:`count_copies`."""
+    return number_copies(rows, copies).drop(copies)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from depotwise.storage import materialize
 
 _SLICE = "_slice"
+_WHOLE = "_whole"
 
 
 @dataclass(frozen=True)
@@ -39,21 +40,30 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
+def sum_before(value: Column) -> Running:
+    """The sum of the earlier values; 0 if there are none."""
+    return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
 def count_before() -> Running:
     """The number of earlier rows."""
-    return Running(F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return sum_before(F.lit(1))
 
 
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates within each non-null key, in ``order``.
+    """Add running aggregates in ``order``, within each non-null key or, without keys, over all.
 
     A window partitioned by the key would sort a hot key in a single task. Here the rows are cut
     into even slices by range of key and order, and each slice runs its own window. The few keys
     that cross a cut then add what their other slices hold. There is at most one such key per cut,
     so both broadcasts are bounded by the number of shuffle partitions.
     """
+    if not keys:
+        whole = rows.withColumn(_WHOLE, F.lit(0))
+        return with_running(whole, [_WHOLE], order, **columns).drop(_WHOLE)
+
     # Range bounds are sampled anew by every job, so the slices must be stored to be read twice.
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = materialize(ranged, "slices")

@@ -9,14 +9,20 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from depotwise.session import session_settings
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once rows are stored, the shuffle files that led to them are of no more use.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 _made_here: set[str] = set()
 _scratch: list[Folder] = []
@@ -151,15 +157,22 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, label: str = "rows") -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the table is removed on leaving the block."""
-    folder = _new_scratch(rows.sparkSession, label)
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables are removed on leaving the block."""
+    folder = _new_scratch(spark, label)
     try:
-        yield _written(rows, folder)
+        yield lambda rows: _written(rows, folder.new_child("rows"))
     finally:
         folder.discard()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, label: str = "rows") -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table is removed on leaving the block."""
+    with scratch_tables(rows.sparkSession, label) as store:
+        yield store(rows)
+
+
 def materialize_measured(rows: DataFrame, measure: Column, label: str) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, also returning an aggregate taken in the same pass."""
     observation = Observation()
@@ -172,5 +185,6 @@ def _new_scratch(spark: SparkSession, label: str) -> Folder:
 
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.uri)
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)

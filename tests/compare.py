@@ -13,15 +13,13 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from depotwise.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
