@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,12 @@ _RECORDS = "array<struct<product_id: string, sn: string, supplier_id: string>>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# For each shape, a value that no message can hold.
+_TOKEN = uuid.uuid4().hex
+_END_MARKS = {
+    _REQUEST: {"requested_products": [{"serialNumber": _TOKEN}]}, _ANSWER: [{"SN": _TOKEN}]
+}
+
 
 def encode_request(keys: Column) -> Column:
     """The request body for an array of (product id, serial) structs."""
@@ -48,11 +57,15 @@ def decode_answer(body: Column) -> Column:
 def _parse_whole(text: Column, shape: str) -> Column:
     """Parse text that holds one JSON value of ``shape`` and nothing else, or give null.
 
-    On its own, ``from_json`` takes a lone object for an array and ignores trailing text. Inside an
-    envelope whose last field has to be reached, it does neither.
+    On its own, ``from_json`` takes a lone object for an array and ignores trailing text. As the
+    first of exactly two elements, the second of which it cannot forge, the text gets away with
+    neither.
     """
-    envelope = F.concat(F.lit('[{"value":'), text, F.lit(',"complete":true}]'))
-    parsed = F.from_json(
-        envelope, f"array<struct<value: {shape}, complete: boolean>>", _STANDARD_JSON
-    )
-    return F.get(F.filter(parsed, lambda wrapped: wrapped["complete"]), 0)["value"]
+    end_mark = F.lit(json.dumps(_END_MARKS[shape]))
+    envelope = F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))
+    parsed = F.array(F.from_json(envelope, f"array<{shape}>", _STANDARD_JSON))
+
+    def is_whole(values: Column) -> Column:
+        return F.get(values, 1) == F.from_json(end_mark, shape)
+
+    return F.get(F.get(F.filter(parsed, is_whole), 0), 0)

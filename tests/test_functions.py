@@ -134,6 +134,7 @@ def test_an_answer_must_be_an_array_of_objects_and_nothing_more(check):
         '[{"sn": "wrong case", "SN": 12, "SupplierID": true}]': [(None, "12", "true")],
     }
     unreadable = [None, "", "null", "{}", "[{}", "[{}] x", "[{}]]", "[{}, 5]", "[null]", "[[{}]]"]
+    unreadable += ['[{}],"x":1', '[{}],"complete":true}] junk', "[{}],[{}]", "[{}],[{}]] junk"]
     check(messages.decode_answer, "string", readable | dict.fromkeys([*unreadable, "[{'SN': 1}]"]))
 
 
