@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -87,7 +87,7 @@ class LookupClient:
 
     Calls are committed after each ``wave`` of requests, by default an hour's worth. A restart or a
     lost executor thus repeats at most part of one wave, which is harmless for a service that only
-    reads. Run it without speculative execution: two attempts of a task would share their slots.
+    reads. Speculative execution is refused: two attempts of a task would share their slots.
     """
 
     service: Service
@@ -103,7 +103,9 @@ class LookupClient:
         failed request is a call like any other, with its ``status`` or ``error``.
         """
         if folder.spark.conf.get("spark.speculation", "false") == "true":
-            log.warning("speculative execution is on and may break the service's rate limit")
+            raise RuntimeError(
+                "turn spark.speculation off: it would break the service's rate limit"
+            )
         requests = store_requests(keys, folder / "requests", self.batch_size)
         calls = StoredTable(folder / "calls", from_arrow_schema(_CALLS))
         for first in range(calls.notes.get("next_id", 0), requests.id_limit, self.wave):
@@ -117,7 +119,11 @@ class LookupClient:
         return stored
 
     def _send(self, requests: DataFrame, last_sent: float | None) -> DataFrame:
-        service, limit, clock = self.service, self.limit, self.clock
+        # A lane that waits for a free core would leave its turns unused.
+        spark = requests.sparkSession
+        tasks = spark.sparkContext.defaultParallelism // int(spark.conf.get("spark.task.cpus", "1"))
+        limit = replace(self.limit, lanes=max(1, min(self.limit.lanes, tasks)))
+        service, clock = self.service, self.clock
 
         def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lane, sent_at = TaskContext.get().partitionId(), last_sent

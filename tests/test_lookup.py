@@ -10,6 +10,7 @@ import urllib.response
 from collections import Counter
 from email.message import Message
 from itertools import chain, pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -62,6 +63,21 @@ def test_lanes_keep_the_limit_on_the_real_clock(spark, folder, log):
     assert smallest_gap(row.sent_at for row in calls.collect()) >= 0.1
 
 
+def test_there_are_no_more_lanes_than_tasks_can_run_at_once(spark, folder, log):
+    client = LookupClient(
+        recording_service(log), RateLimit(lanes=500), InstantClock(), batch_size=1
+    )
+    calls = client.ask(keys_of(spark, map(str, range(400))), folder / "lookup")
+    times = [row.sent_at for row in calls.collect()]
+    assert 6 <= (max(times) - min(times)) / 399 < 6.6
+
+
+def test_speculative_execution_is_refused(log):
+    speculating = Mock(**{"spark.conf.get.return_value": "true"})
+    with pytest.raises(RuntimeError, match="spark.speculation"):
+        LookupClient(recording_service(log)).ask(Mock(), speculating)
+
+
 def test_late_slow_and_oversleeping_lanes_never_crowd_each_other():
     draw, limit, sent = random.Random(4), RateLimit(lanes=5), []
 
