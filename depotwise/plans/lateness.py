@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotwise.functions.dates import calendar_days, month_of, months_from
-from depotwise.operators.joins import lookup_join, union_all
-from depotwise.plans.items import holdings, in_force, with_headers
+from depotwise.functions.dates import calendar_days, month_of
+from depotwise.operators.joins import having_key, union_all
+from depotwise.operators.running import max_before, with_running
+from depotwise.plans.items import (
+    days_in_status,
+    holdings,
+    in_force,
+    time_if,
+    void_steps_before_receipt,
+    with_headers,
+)
 from depotwise.settings import OPERATIONS, Operations
 from depotwise.sources.tables import Source, open_tables
+from depotwise.storage import materialize
 
 
 def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,33 +52,53 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
 def periods_to_restate(
     spark: SparkSession, source: Source, operations: Operations = OPERATIONS
 ) -> DataFrame:
-    """The monthly balances whose ages, had they been worked out on the day, could now differ.
+    """The monthly balances with holdings whose age was changed by documents that arrived later.
 
-    A holding is affected if an intake or a step of its item is dated before the month's first
-    instant and arrived from then on. These are the periods of the age history to rebuild.
+    A holding's age on a month's first instant is worked out twice from the documents dated before
+    then: from all of them, and from those that had arrived. These are the periods of the age
+    history to rebuild. A document without an arrival time counts as punctual.
     """
     tables = open_tables(spark, source)
-    first_missed = F.add_months(month_of(F.col("ts")), 1).alias("first_missed")
-    last_missed = month_of(F.col("loaded_at")).alias("last_missed")
+    ops = {
+        "received": operations.intake, "assessed": operations.assess, "approved": operations.approve
+    }
     counted = {
-        "receipt": F.col("op") == operations.intake,
+        "receipt": (F.col("op") == operations.intake) & F.col("ts").isNotNull(),
         "defect": in_force() & F.col("op").isin(*operations.steps),
     }
 
-    def late_items(kind: str) -> DataFrame:
-        headers = tables[f"{kind}_doc"].where(counted[kind] & (first_missed <= last_missed))
-        spans = headers.select("doc_id", first_missed, last_missed)
-        missed = F.explode(months_from(F.col("first_missed"), F.col("last_missed")))
-        return with_headers(tables[f"{kind}_line"], spans).select("item_key", missed.alias("month"))
+    def events_of(kind: str) -> DataFrame:
+        headers = tables[f"{kind}_doc"].where(counted[kind])
+        times = headers.select("doc_id", "op", "ts", F.greatest("ts", "loaded_at").alias("arrived"))
+        return with_headers(tables[f"{kind}_line"], times).select("item_key", "op", "ts", "arrived")
 
-    stale = (
-        union_all(map(late_items, counted))
-        .select("item_key", F.col("month").cast("timestamp_ntz").alias("period"))
-        .distinct()
+    events = materialize(union_all(map(events_of, counted)).distinct(), "events")
+    late = events.where(month_of(F.col("arrived")) > month_of(F.col("ts")))
+    period = F.col("period")
+    stock = tables["stock"].where(period == month_of(period).cast("timestamp_ntz"))
+    held = holdings(having_key(stock, late, "item_key"), "period")
+
+    # Each event is on the timeline once per clock; a holding sorts before those of its instant.
+    clocks, events = ("ts", "arrived"), having_key(events, late, "item_key")
+    ticks = F.explode(F.create_map(*(part for clock in clocks for part in (F.lit(clock), clock))))
+    timeline = held.select("item_key", period.alias("time"), "branch_id").unionByName(
+        events.select(
+            "item_key", "op", "ts", ticks.alias("clock", "time")
+        ), allowMissingColumns=True
     )
-    affected = lookup_join(tables["stock"], stale, ["item_key", "period"], "left_semi")
+    latest = {
+        f"{step}_by_{clock}": max_before(F.when(F.col("clock") == clock, time_if(op)))
+        for clock in clocks
+        for step, op in ops.items()
+    }
+    aged = with_running(timeline, ["item_key"], ["time", "clock", "branch_id"], **latest)
+    aged = aged.where(F.col("clock").isNull())
+    for clock in clocks:
+        steps = aged.withColumns({step: F.col(f"{step}_by_{clock}") for step in ops})
+        age = days_in_status(F.col("time"))
+        aged = void_steps_before_receipt(steps).withColumn(f"age_by_{clock}", age)
     return (
-        holdings(affected, "period")
-        .groupBy("period")
+        aged.where(~F.col("age_by_ts").eqNullSafe(F.col("age_by_arrived")))
+        .groupBy(F.col("time").alias("period"))
         .agg(F.count("*").alias("holdings"), F.count_distinct("branch_id").alias("branches"))
     )
