@@ -1,4 +1,7 @@
-"""From defect documents to each item's latest assessment and approval."""
+"""From defect documents to each item's latest assessment and approval.
+
+Where a header is repeated, ``copies`` says how many rows a plain join would make of a line.
+"""
 
 from __future__ import annotations
 
@@ -37,7 +40,7 @@ def document_labels(spark: SparkSession, source: Source) -> DataFrame:
 def assessment_and_approval_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The item lines of all dated assessments and approvals, with their header's fields."""
     lines = step_lines(open_tables(spark, source))
-    return lines.select("doc_id", "item_key", "sn", "op", "ts", "posted")
+    return lines.select("doc_id", "item_key", "sn", "op", "ts", "posted", "copies")
 
 
 def steps_after_receipt(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,14 +49,14 @@ def steps_after_receipt(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lookup_join(step_lines(tables), latest_receipts(tables), "item_key")
         .where((F.col("posted") == 1) & (F.col("ts") > F.col("received")))
-        .select("item_key", "received", "doc_id", "op", "ts")
+        .select("item_key", "received", "doc_id", "op", "ts", "copies")
     )
 
 
 def lines_at_latest_step(spark: SparkSession, source: Source) -> DataFrame:
     """The lines at the latest counting time of their item and step, posted or not."""
     lines = _latest_lines(open_tables(spark, source))
-    return lines.select("item_key", "op", "ts", "doc_id", "posted", "sn")
+    return lines.select("item_key", "op", "ts", "doc_id", "posted", "sn", "copies")
 
 
 def latest_step_documents(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT doc_id, item_key, sn, op, ts, posted
-FROM defect_line JOIN (SELECT DISTINCT * FROM defect_doc) USING (doc_id)
+SELECT doc_id, item_key, sn, op, ts, posted, copies
+FROM defect_line JOIN (SELECT *, count(*) AS copies FROM defect_doc GROUP BY ALL) USING (doc_id)
 WHERE op IN ('assess', 'approve') AND ts IS NOT NULL AND item_key IS NOT NULL

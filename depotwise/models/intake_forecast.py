@@ -12,9 +12,6 @@ from depotwise.plans.items import with_headers
 from depotwise.settings import FIRST_DAY
 from depotwise.sources.tables import Source, Tables, open_tables
 
-# The trend is fitted to whole weeks, and to a whole year of them so that no season tilts it.
-_TREND_DAYS = 52 * 7
-
 
 def daily_volumes(tables: Tables, first_day: date, end_day: date) -> DataFrame:
     """The distinct items (``actual``) per ``op`` and ``day`` before ``end_day``, quiet days too."""
@@ -46,15 +43,17 @@ def intake_forecast(
     first_day: date = FIRST_DAY,
     forecast_from: date = date(2023, 2, 1),
     days: int = 28,
+    trend_weeks: int = 52,
 ) -> DataFrame:
     """Actual and forecast volume per operation for ``days`` days, learnt from the days before.
 
-    The forecast is the last year's straight-line trend times the weekday's share of the volume.
+    The forecast is a straight-line trend times the weekday's share of all volume. The trend is that
+    of the last ``trend_weeks``, by default a whole year so that no season tilts it.
     """
     volumes = daily_volumes(open_tables(spark, source), first_day, forecast_from + timedelta(days))
     ahead = F.datediff("day", F.lit(forecast_from))
     known = F.when(ahead < 0, F.col("actual"))
-    recent = F.when(ahead >= -_TREND_DAYS, known)
+    recent = F.when(ahead >= -7 * trend_weeks, known)
 
     by_op, by_weekday = Window.partitionBy("op"), Window.partitionBy("op", F.dayofweek("day"))
     mean = F.avg(known).over(by_op)
