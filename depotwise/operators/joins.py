@@ -8,9 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotwise.storage import materialize
+
 BROADCAST_BYTES = 16 << 20
 
+# The most partners of one row that a single task builds.
+FANOUT = 256
+
 _ROUTE = "_route"
+_SLICE = "_slice"
 _LONGEST_RUN = 100_000
 
 
@@ -32,6 +38,28 @@ def lookup_join(
     return routed.join(lookup.withColumn(_ROUTE, route), [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which one key may have many rows on both sides. ``right`` is read twice.
+
+    Spark splits a join by the size of its input, which is small even where the pairs are not. So a
+    key with more than :data:`FANOUT` rows on the right is cut into slices of about that many, and
+    each slice meets all the key's left rows in a task of its own.
+    """
+    keys, slices = list(keys), F.col(_SLICE)
+    crowded = right.groupBy(keys).agg(F.ceil(F.count("*") / FANOUT).alias(_SLICE)).where(slices > 1)
+    if crowded.isEmpty():
+        return lookup_join(left, right, keys)
+    crowded = materialize(crowded, "crowded")
+    sides = (
+        left.join(crowded, keys).withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1))),
+        right.join(crowded, keys).withColumn(_SLICE, F.pmod(F.xxhash64(*right.columns), slices)),
+    )
+    tasks = left.sparkSession.sparkContext.defaultParallelism
+    ours, theirs = (side.repartition(tasks, *keys, _SLICE) for side in sides)
+    sliced = ours.join(theirs.hint("merge"), [*keys, _SLICE]).drop(_SLICE)
+    return lookup_join(left, right.join(crowded, keys, "left_anti"), keys).unionByName(sliced)
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows it; otherwise they are shuffled."""
     return F.broadcast(rows) if size_bytes <= BROADCAST_BYTES else rows
@@ -47,6 +75,16 @@ def lacking_key(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
     return lookup_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """Drop second deliveries, which are copies with the same ``key``, and shuffle no other row."""
+    counts = count_copies(rows.select(key), "deliveries")
+    # Stored, the repeated keys have a known size, so Spark can tell if it may broadcast them.
+    repeated = materialize(counts.where(F.col("deliveries") > 1).select(key), "repeated")
+    return rows.join(repeated, key, "left_anti").union(
+        rows.join(repeated, key, "left_semi").distinct()
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, parts)

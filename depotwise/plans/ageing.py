@@ -31,7 +31,8 @@ _STEPS = ("received", "assessed", "approved")
 
 def aged_holdings(tables: Tables, today: date = REPORT_DATE) -> DataFrame:
     """One row per current holding, with its true balance, its steps and its ``age_days``."""
-    rows = lookup_join(holdings(current_stock(tables)), item_status(tables), "item_key", "left")
+    # An item has at most one holding per branch, so this join can keep the statuses' partitioning.
+    rows = holdings(current_stock(tables)).join(item_status(tables), "item_key", "left")
     age = days_in_status(F.lit(today)).alias("age_days")
     return rows.select(
         "branch_id", "item_key", "product_id", "serial", "qty", "amount", *_STEPS, age

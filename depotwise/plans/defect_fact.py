@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from depotwise.functions.dates import day_first_text, local_time
 from depotwise.functions.numbers import MONEY, QUANTITY
-from depotwise.operators.joins import count_copies, having_key, lookup_join, repeat_rows
+from depotwise.operators.joins import (
+    FANOUT,
+    count_copies,
+    having_key,
+    lookup_join,
+    many_to_many_join,
+    repeat_rows,
+)
 from depotwise.operators.quality import TableRules
 from depotwise.plans.items import (
     at_least_once,
@@ -116,8 +123,12 @@ def with_step_documents(
     """Add ``doc_*`` and ``sn_*`` from every line at a step's time, posted or not.
 
     Ties multiply rows. A step that has a time has a line, so an inner join serves, which Spark can
-    split on both sides. Copies of headers are counted along and made into rows last.
+    split on both sides. Copies of headers are counted along and made into rows last. Only if some
+    tie is large is its work spread over tasks, which costs further shuffles.
     """
+    ties = lines.groupBy("item_key", "op", "ts").agg(F.sum("copies").alias("rows"))
+    has_large_tie = not ties.where(F.col("rows") > FANOUT).isEmpty()
+    join = many_to_many_join if has_large_tie else lookup_join
     items = items.withColumn("_rows", F.lit(1))
     for suffix, time, op in (
         ("op", "assessed", operations.assess),
@@ -131,12 +142,14 @@ def with_step_documents(
             "copies",
         )
         items = (
-            lookup_join(items, step, ["item_key", time])
+            join(items, step, ["item_key", time])
             .withColumn("_rows", F.col("_rows") * F.col("copies"))
             .drop("copies")
             .unionByName(items.where(F.col(time).isNull()), allowMissingColumns=True)
         )
-    return repeat_rows(items, "_rows")
+    if has_large_tie:
+        return repeat_rows(items, "_rows")
+    return items.withColumn("_rows", F.explode(F.sequence(F.lit(1), "_rows"))).drop("_rows")
 
 
 def fact_serial() -> Column:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from depotwise.functions.dates import calendar_days, newest_first, wall_clock
 from depotwise.functions.numbers import MONEY, QUANTITY
-from depotwise.operators.joins import count_copies, having_key, lookup_join
+from depotwise.operators.joins import count_copies, having_key, lookup_join, many_to_many_join
 from depotwise.settings import CURRENT_PERIOD, OPERATIONS, UNSET_KEY, Operations
 from depotwise.sources.tables import Tables
+from depotwise.storage import materialize
 
 
 def current_stock(tables: Tables) -> DataFrame:
@@ -203,7 +204,7 @@ def typed_serials(tables: Tables) -> DataFrame:
 def lookup_keys(tables: Tables) -> DataFrame:
     """The distinct (``product_id``, ``serial``) pairs in current stock, serials in lower case."""
     products = current_stock(tables).select("item_key", "product_id").dropna().distinct()
-    pairs = lookup_join(typed_serials(tables), products, "item_key")
+    pairs = many_to_many_join(typed_serials(tables), materialize(products), ["item_key"])
     return pairs.select("product_id", F.lower("sn").alias("serial")).distinct()
 
 

@@ -11,7 +11,7 @@ from depotwise.functions.dates import newest_first
 from depotwise.functions.identifiers import clean_serial, is_real_serial
 from depotwise.functions.messages import decode_answer, is_success
 from depotwise.functions.numbers import total
-from depotwise.operators.joins import count_copies, lacking_key, lookup_join
+from depotwise.operators.joins import count_copies, lacking_key, lookup_join, once_each
 from depotwise.operators.near_match import best_within_one_edit
 from depotwise.operators.propagation import propagate_labels
 from depotwise.plans.ageing import aged_holdings, is_overdue
@@ -42,13 +42,9 @@ def unresolved_keys(tables: Tables) -> DataFrame:
 
 def supplier_reply_decode(spark: SparkSession, source: Source) -> DataFrame:
     """Every record of every answered call, numbered from 1 within its call."""
-    answered = (
-        recorded_calls(open_tables(spark, source)["landed_object"])
-        .where(is_success(F.col("status")))
-        .select("object_id", "landed_at", "body")
-        .dropDuplicates(["object_id"])
-    )
-    records = answered.select(
+    calls = recorded_calls(open_tables(spark, source)["landed_object"])
+    answered = calls.where(is_success(F.col("status"))).select("object_id", "landed_at", "body")
+    records = once_each(answered, "object_id").select(
         "*", F.posexplode(decode_answer(F.col("body"))).alias("place", "record")
     )
     return records.select(
