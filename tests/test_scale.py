@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotwise.operators.joins import lookup_join
+from depotwise.operators.joins import lookup_join, many_to_many_join, once_each
 from depotwise.operators.running import count_before, with_running
 from depotwise.plans import (
     ageing,
@@ -20,6 +20,7 @@ from depotwise.plans import (
     serials,
     source_audits,
     sql_datasets,
+    stock_audits,
     suppliers,
     workflow,
 )
@@ -39,6 +40,7 @@ MODULES = (
     serials,
     source_audits,
     sql_datasets,
+    stock_audits,
     suppliers,
     workflow,
 )
@@ -94,6 +96,25 @@ def test_a_hot_join_key_is_split_between_two_aggregations_on_it(plan_of, skewed)
     assert not is_split(skewed.join(firsts, "key"))
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_built_by_many_tasks(spark):
+    key = F.greatest(F.col("id") - 2999, F.lit(0)).alias("key")
+    left, right = (spark.range(3010).select(key, F.col("id").alias(name)) for name in "ab")
+    pairs = many_to_many_join(left, right, ["key"])
+    tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task[1] for task in tasks) == 3000 * 3000 + 10
+    assert max(task[1] for task in tasks) < 3000 * 3000 / 2
+
+
+def test_only_second_deliveries_are_shuffled_to_be_dropped(spark, capsys):
+    bodies = spark.range(1003).select((F.col("id") % 1000).alias("key"))
+    distinct = once_each(bodies.withColumn("body", F.sha1(F.hex("key"))), "key")
+    assert distinct.count() == 1000
+    distinct.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_no_task_of_a_running_aggregate_gets_a_whole_hot_key(configure, skewed):
     configure(AS_IF_HUGE | {"spark.sql.shuffle.partitions": "64"})
     numbered = with_running(skewed, ["key"], ["text"], earlier=count_before())
