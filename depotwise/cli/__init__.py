@@ -13,6 +13,7 @@ from pathlib import Path
 
 from depotwise.cli import commands
 from depotwise.cli.options import (
+    PERIOD_HELP,
     add_database,
     add_file,
     add_load,
@@ -27,23 +28,28 @@ from depotwise.cli.options import (
 )
 from depotwise.session import build_session
 from depotwise.settings import REPORTED_DIVISIONS
-from depotwise.sinks.publish import Status
+from depotwise.sinks.publish import LoadFailed, Status
 from depotwise.sources.tables import SCHEMAS
 from depotwise.storage import discard_scratch
 
 EXIT_STATUS: dict[Status, int] = {"published": 0, "failed": 1, "skipped": 3, "blocked": 4}
 
+_NEEDS = {"bulk": "database", "definition_file": "database", "copy_dsn": "bulk"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
-    if getattr(args, "bulk", False) and not args.database:
-        parser.error("--bulk needs --database")
+    for option, needed in _NEEDS.items():
+        if getattr(args, option, None) and not getattr(args, needed):
+            parser.error(f"--{option} needs --{needed}".replace("_", "-"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("depotwise").setLevel(logging.INFO)
     spark = build_session(f"depotwise {args.command}")
     try:
         return EXIT_STATUS[args.run(spark, args) or "published"]
+    except LoadFailed as failure:
+        return EXIT_STATUS[failure.report.status]
     finally:
         discard_scratch()
 
@@ -83,7 +89,19 @@ def build_parser() -> ArgumentParser:
     command = add("transfer", commands.run_transfer, add_source, add_target, add_work)
     command.add_argument("--table", choices=SCHEMAS, required=True)
     command.add_argument(
-        "--period", type=name_and_value, action="append", required=True, metavar="NAME=SQL"
+        "--period",
+        type=name_and_value,
+        action="append",
+        required=True,
+        metavar="NAME=PERIOD",
+        help=PERIOD_HELP,
+    )
+
+    command = add("replicate", commands.run_replicate, add_source, add_work, add_stage)
+    command.add_argument("--target", required=True, help="folder for a table of each name")
+    command.add_argument("--tables", choices=SCHEMAS, nargs="*", default=list(SCHEMAS))
+    command.add_argument(
+        "--query", type=name_and_value, action="append", default=[], metavar="NAME=SQL_FILE"
     )
 
     add("load", commands.run_load, add_file, add_target, add_work, add_load)

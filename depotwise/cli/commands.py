@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import UTC, datetime
+from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from depotwise.cli import options
-from depotwise.jobs.database import bulk_load_files
+from depotwise.jobs.database import BulkTarget
 from depotwise.jobs.dimension import refresh_branch_dimension
 from depotwise.jobs.fact import FactRefresh, recorded_answers, stage_ageing_extract
-from depotwise.jobs.loads import append_files, replace_period
+from depotwise.jobs.folder_loads import append_folder, replace_from_folder
 from depotwise.jobs.lookups import resolve_stock
+from depotwise.jobs.replication import control_totals, replicate
 from depotwise.jobs.transfer import Transfer
 from depotwise.plans import branch_dimension, defect_fact
 from depotwise.sinks.commits import superseded_folders
+from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.publish import Status, full_refresh
 from depotwise.sources.landing import LandingFolder
 from depotwise.sources.sql_file import run_sql_file
@@ -103,19 +106,29 @@ def run_transfer(spark: SparkSession, args: Namespace) -> None:
     """Copy a source table period by period through staged CSV."""
     rows = open_tables(spark, args.source)[args.table]
     target = options.target_from(spark, args, rows.schema)
-    Transfer(rows, target, dict(args.period), Folder(spark, args.work)).run()
+    periods = {name: options.period_or_sql(text) for name, text in args.period}
+    Transfer(rows, target, periods, Folder(spark, args.work)).run()
+
+
+def run_replicate(spark: SparkSession, args: Namespace) -> None:
+    """Copy source tables and query results through staged CSV, and stage their control totals."""
+    tables = open_tables(spark, args.source)
+    sources = {name: tables[name] for name in args.tables}
+    sources |= {name: run_sql_file(spark, Path(file), tables, {}) for name, file in args.query}
+    copies = replicate(sources, Folder(spark, args.target), Folder(spark, args.work))
+    options.stage_from(spark, args).write(control_totals(copies))
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
-    """Load a folder of CSV files, appending them or replacing a period."""
-    files, layout = LandingFolder(Folder(spark, args.files)).read(), options.layout_from(args)
+    """Load a folder of CSV files of any size, appending each once or replacing a period."""
+    landing, layout = LandingFolder(Folder(spark, args.files)), options.layout_from(args)
     target, work = options.target_from(spark, args, layout.schema), Folder(spark, args.work)
     if args.bulk:
-        bulk_load_files(files, layout, target, work, args.replace_where)
-    elif args.replace_where:
-        replace_period(files, layout, target, args.replace_where, work / "quarantine")
+        target = BulkTarget(target, CsvStage.of_run(work, "bulk"), options.connect_from(args))
+    if args.replace_where:
+        replace_from_folder(landing, layout, target, args.replace_where, work / "quarantine")
     else:
-        append_files(files, layout, target, work / "quarantine")
+        append_folder(landing, layout, target, work / "quarantine")
 
 
 def run_load_stage(spark: SparkSession, args: Namespace) -> Status:
@@ -126,7 +139,7 @@ def run_load_stage(spark: SparkSession, args: Namespace) -> Status:
     target = options.target_from(spark, args, staged.schema)
     target.create_if_absent()
     if args.bulk:
-        target.bulk_load(staged, args.replace_where)
+        target.bulk_load(staged, args.replace_where, connect=options.connect_from(args))
     elif args.replace_where:
         target.replace_where(args.replace_where, staged.read())
     else:
@@ -148,7 +161,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> Status:
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV files that have landed since the last start, each exactly once."""
     landing = LandingFolder(Folder(spark, args.files))
-    FileIngest(Folder(spark, args.home), options.layout_from(args)).drain(landing)
+    FileIngest(Folder(spark, args.home), landing, options.layout_from(args)).drain()
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:

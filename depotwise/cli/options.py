@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -16,7 +18,9 @@ from depotwise.lookup.client import LookupClient
 from depotwise.lookup.pacing import RateLimit
 from depotwise.lookup.service import HttpService
 from depotwise.operators.quality import TableRules
+from depotwise.periods import Period
 from depotwise.settings import CENTRAL_DEPOT, FactScope, Operations
+from depotwise.sinks.client_copy import Connect, psycopg_connect
 from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.database import DatabaseTable
 from depotwise.sinks.publish import Target
@@ -29,6 +33,9 @@ from depotwise.storage import Folder
 PASSWORD_VARIABLE = "DEPOTWISE_DATABASE_PASSWORD"
 TOKEN_VARIABLE = "DEPOTWISE_SERVICE_TOKEN"
 
+PERIOD_HELP = "COLUMN:START..END, with either time left out or '+null' added; or a condition in SQL"
+
+_PERIOD = re.compile(r"(\w+):([\dT:-]*)\.\.([\dT:-]*)(\+null)?")
 _READERS = {
     str: str,
     int: int,
@@ -74,14 +81,24 @@ def add_target(command: ArgumentParser) -> None:
     command.add_argument("--target", required=True, help="a folder, or with --database a table")
     command.add_argument("--monthly-by", metavar="COLUMN", help="keep a folder's months apart")
     add_database(command)
+    command.add_argument(
+        "--definition-file", type=Path, help="your own CREATE TABLE, run if the table is absent"
+    )
+    command.add_argument(
+        "--connections", type=int, default=DatabaseTable.connections, help="that write side by side"
+    )
 
 
 def target_from(
     spark: SparkSession, args: Namespace, schema: StructType, rules: TableRules | None = None
 ) -> Target:
-    if args.database:
-        return DatabaseTable.for_schema(database_from(spark, args), args.target, schema, rules)
-    return StoredTable(Folder(spark, args.target), schema, args.monthly_by)
+    if not args.database:
+        return StoredTable(Folder(spark, args.target), schema, args.monthly_by)
+    definition = args.definition_file and args.definition_file.read_text(encoding="utf-8-sig")
+    settings = {"definition": definition, "connections": args.connections}
+    return DatabaseTable.for_schema(
+        database_from(spark, args), args.target, schema, rules, **settings
+    )
 
 
 def add_work(command: ArgumentParser) -> None:
@@ -89,8 +106,15 @@ def add_work(command: ArgumentParser) -> None:
 
 
 def add_load(command: ArgumentParser) -> None:
-    command.add_argument("--replace-where", metavar="SQL", help="the period that the rows replace")
+    command.add_argument("--replace-where", type=period_or_sql, metavar="PERIOD", help=PERIOD_HELP)
     command.add_argument("--bulk", action="store_true", help="use the database's own bulk load")
+    command.add_argument(
+        "--copy-dsn", help="with --bulk, executors stream to this PostgreSQL; needs psycopg"
+    )
+
+
+def connect_from(args: Namespace) -> Connect | None:
+    return args.copy_dsn and psycopg_connect(args.copy_dsn, os.environ.get(PASSWORD_VARIABLE))
 
 
 def add_scope(command: ArgumentParser) -> None:
@@ -126,10 +150,13 @@ def add_file(command: ArgumentParser) -> None:
     command.add_argument("--files", required=True, help="folder of semicolon CSV files")
     command.add_argument("--schema", required=True, help="the columns, as in 'id int, name string'")
     command.add_argument("--by-position", action="store_true", help="ignore the header's names")
+    command.add_argument(
+        "--lossless", action="store_true", help='keep "" as empty text and fractions of seconds'
+    )
 
 
 def layout_from(args: Namespace) -> Layout:
-    return Layout(StructType.fromDDL(args.schema), args.by_position)
+    return Layout(StructType.fromDDL(args.schema), args.by_position, args.lossless)
 
 
 def add_parameters(command: ArgumentParser) -> None:
@@ -149,3 +176,10 @@ def arguments_for(report: Callable, args: Namespace) -> dict[str, object]:
 def name_and_value(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
+
+
+def period_or_sql(text: str) -> Period | str:
+    if not (match := _PERIOD.fullmatch(text)):
+        return text
+    start, end = (datetime.fromisoformat(time) if time else None for time in match.group(2, 3))
+    return Period(match[1], start, end, bool(match[4]))

@@ -30,21 +30,24 @@ def whole_number(text: Column, data_type: DataType | str = "int") -> Column:
     return F.when(text.rlike(r"^-?\d+(\.0+)?\z"), digits.try_cast(data_type))
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """The value that ``text`` spells, or null if it is malformed or would have to be rounded."""
+def parse_as(text: Column, data_type: DataType, subsecond: bool = False) -> Column:
+    """The value that ``text`` spells, or null if it is malformed or would have to be rounded.
+
+    A time is in whole seconds unless ``subsecond``.
+    """
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, IntegralType):
         return whole_number(text, data_type)
-    return F.when(text.rlike(rf"^{_plain_form(data_type)}\z"), text.try_cast(data_type))
+    return F.when(text.rlike(rf"^{_plain_form(data_type, subsecond)}\z"), text.try_cast(data_type))
 
 
-def is_malformed(text: Column, data_type: DataType) -> Column:
+def is_malformed(text: Column, data_type: DataType, subsecond: bool = False) -> Column:
     """Whether there is text that :func:`parse_as` cannot read."""
-    return text.isNotNull() & parse_as(text, data_type).isNull()
+    return text.isNotNull() & parse_as(text, data_type, subsecond).isNull()
 
 
-def _plain_form(data_type: DataType) -> str:
+def _plain_form(data_type: DataType, subsecond: bool) -> str:
     match data_type:
         case DecimalType(scale=scale):
             return rf"-?\d+(\.(?=\d)\d{{0,{scale}}}0*)?"
@@ -53,5 +56,5 @@ def _plain_form(data_type: DataType) -> str:
         case DateType():
             return _DATE
         case TimestampNTZType():
-            return rf"{_DATE} \d\d:\d\d:\d\d"
+            return rf"{_DATE} \d\d:\d\d:\d\d" + (r"(\.\d{1,6})?" if subsecond else "")
     raise TypeError(f"{data_type.simpleString()} has no text form in staged files")

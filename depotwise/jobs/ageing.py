@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from depotwise.functions.dates import wall_clock
+from depotwise.periods import Period, as_condition
 from depotwise.plans.ageing import aged_holdings, past_age_profile
 from depotwise.settings import REPORT_DATE
 from depotwise.sinks.publish import full_refresh
@@ -28,8 +27,8 @@ def rebuild_age_history(
     tables: Tables, location: Folder, period: datetime | None = None
 ) -> StoredTable:
     """Rebuild the age profile of all past periods, or of one without touching other months."""
-    selected = None if period is None else F.col("period") == wall_clock(period)
-    profile = past_age_profile(tables, selected)
+    selected = period and Period("period", period, period + datetime.resolution)
+    profile = past_age_profile(tables, selected and as_condition(selected))
     table = StoredTable(location, profile.schema, monthly_by="period")
     if selected is None:
         table.replace(profile)

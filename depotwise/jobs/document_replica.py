@@ -27,7 +27,7 @@ class DocumentReplica:
     """
 
     def __init__(self, location: Folder) -> None:
-        self._table = KeyedTable(location, _SCHEMA, last_wins(["doc_id"], _ARRIVAL))
+        self._table = KeyedTable(location, _SCHEMA, ["doc_id"], last_wins(["doc_id"], _ARRIVAL))
 
     def read(self) -> DataFrame:
         """The headers, with the ``object_id`` of the winning change or null if there was none."""
@@ -35,7 +35,7 @@ class DocumentReplica:
 
     def seed(self, headers: DataFrame) -> None:
         """Add a full copy of the headers, which counts as older than any change."""
-        self._table.merge(headers.select(*_HEADER).to(self._table.stored.schema))
+        self._table.merge(headers.select(*_HEADER).to(self._table.schema))
 
     def merge_files(self, files: DataFrame, quarantine: Folder) -> None:
         """Merge landed files. Unsound files and records without an id are kept in quarantine."""

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +91,7 @@ class FactRefresh:
         """Finish the run. An empty extract or a broken rule leaves the target as it was."""
         target = as_target(self.target, FACT_SCHEMA)
         if finished := read_notes(self.work).get("report"):
+            self._extract_stage.clear()
             return JobResult(target.read(), LoadReport(**finished))
         staged = self.prepare()
         if staged is None:
@@ -101,13 +103,13 @@ class FactRefresh:
             self._extract_stage.clear()
         return result
 
-    @property
+    @cached_property
     def _extract_stage(self) -> CsvStage:
-        return CsvStage(self.work / "extract")
+        return CsvStage.of_run(self.work, "extract")
 
-    @property
+    @cached_property
     def _fact_stage(self) -> CsvStage:
-        return CsvStage(self.work / "fact")
+        return CsvStage.of_run(self.work, "fact")
 
     def _extract(self) -> StagedCsv | None:
         staged = self._extract_stage.current()

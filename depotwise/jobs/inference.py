@@ -35,9 +35,6 @@ _TYPES = {
     "string": StringType(),
 }
 
-# Column names come from the data and are collected, so their number has to be bounded.
-_MAX_COLUMNS = 10_000
-
 _SUMMARY = (
     "feed string, column_name string, inferred_type string, loaded_rows bigint, null_values bigint"
 )
@@ -67,7 +64,7 @@ class InferredTable:
         return self.table.read().agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
-def infer_types(files: DataFrame) -> dict[str, dict[str, str]]:
+def infer_types(files: DataFrame, max_columns: int) -> dict[str, dict[str, str]]:
     """For each feed and header name, the first type that fits all of its values in sound files."""
     value = F.col("value")
     fits = {
@@ -85,20 +82,25 @@ def infer_types(files: DataFrame) -> dict[str, dict[str, str]]:
         .groupBy("feed", "name")
         .agg(F.min("position").alias("position"), kind.alias("kind"))
         .orderBy("position", "name")
-        .take(_MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"over {_MAX_COLUMNS} column names: do these files have headers?")
+    if len(columns) > max_columns:
+        raise ValueError(f"over {max_columns} column names: do these files have headers?")
     types: dict[str, dict[str, str]] = {}
     for column in columns:
         types.setdefault(column.feed, {})[column.name] = column.kind
     return types
 
 
-def load_inferred(files: DataFrame, warehouse: Folder) -> dict[str, InferredTable]:
-    """Store sound files as one table per feed under ``warehouse``, with inferred types."""
+def load_inferred(
+    files: DataFrame, warehouse: Folder, max_columns: int = 10_000
+) -> dict[str, InferredTable]:
+    """Store sound files as one table per feed under ``warehouse``, with inferred types.
+
+    Column names come from the data and are collected, so more than ``max_columns`` fail the load.
+    """
     loaded = {}
-    for feed, types in infer_types(files).items():
+    for feed, types in infer_types(files, max_columns).items():
         values = (parse_as(field_named(name), _TYPES[kind]) for name, kind in types.items())
         records = split_records(files.where(F.col("feed") == feed))
         rows = records.select(*values).toDF(*_storable_names(types))

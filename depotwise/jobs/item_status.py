@@ -31,7 +31,8 @@ class ItemStatusTable:
     """
 
     def __init__(self, location: Folder) -> None:
-        self._table = KeyedTable(location, _SCHEMA, last_wins(["item_key"], ["revision"]))
+        item = ["item_key"]
+        self._table = KeyedTable(location, _SCHEMA, item, last_wins(item, ["revision"]))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("revision")
@@ -49,14 +50,16 @@ class ItemStatusTable:
         """Rework the items on headers that have arrived since, and merge those that differ.
 
         The last instant read is read again, since more headers may have come in with that stamp.
+        So are the headers without a stamp, of which one cannot tell when they came.
         """
         notes = self._table.notes
-        is_new = F.col("loaded_at") >= wall_clock(datetime.fromisoformat(notes["read_until"]))
+        read_until = datetime.fromisoformat(notes["read_until"])
+        is_new = F.col("loaded_at").isNull() | (F.col("loaded_at") >= wall_clock(read_until))
         receipts, defects = (
             tables[name].where(is_new).select("doc_id", "loaded_at") for name in _LINES_OF
         )
-        newest = receipts.unionByName(defects).agg(F.max("loaded_at")).first()[0]
-        if newest is None:
+        count, newest = receipts.unionByName(defects).agg(F.count("*"), F.max("loaded_at")).first()
+        if not count:
             return
         listed = [
             having_key(tables[lines], headers, "doc_id").select("item_key")
@@ -64,7 +67,7 @@ class ItemStatusTable:
         ]
         touched = materialize(union_all(listed).distinct(), "items")
 
-        before = self._table.read_for(touched, "item_key")
+        before = self._table.read_for(touched)
         revision = notes["revision"] + 1
         change = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
         changes = (
@@ -73,7 +76,7 @@ class ItemStatusTable:
             .where(~F.col("before").eqNullSafe(F.struct(*_TIMES)))
             .select("item_key", *_TIMES, change.alias("change"), F.lit(revision).alias("revision"))
         )
-        self._table.merge(changes, revision=revision, read_until=newest.isoformat())
+        self._table.merge(changes, revision=revision, read_until=(newest or read_until).isoformat())
 
 
 def item_status_incremental(

@@ -55,10 +55,11 @@ class ProductHistory:
     """
 
     def __init__(self, location: Folder) -> None:
+        product = ["product_id"]
         latest_record = last_wins(["product_id", "landed_at"], ["object_id", "record_no"])
-        self._sightings = KeyedTable(location / "sightings", _SIGHTINGS, latest_record)
+        self._sightings = KeyedTable(location / "sightings", _SIGHTINGS, product, latest_record)
         latest_revision = last_wins(["product_id", "version"], ["revision", "stands"])
-        self._versions = KeyedTable(location / "versions", _VERSIONS, latest_revision)
+        self._versions = KeyedTable(location / "versions", _VERSIONS, product, latest_revision)
 
     def read(self) -> DataFrame:
         return self._versions.read().where("stands").drop("revision", "stands")
@@ -67,13 +68,13 @@ class ProductHistory:
         """Merge landed files, working out anew only the products that they mention."""
         records = accepted_records(files, feed_layout("product"), quarantine)
         arrived = materialize(
-            records.dropna(subset=["product_id"]).to(self._sightings.stored.schema), "sightings"
+            records.dropna(subset=["product_id"]).to(self._sightings.schema), "sightings"
         )
         self._sightings.merge(arrived)
 
         # A late record can also undo a change, so the products' old versions are withdrawn first.
-        withdrawn = self._versions.read_for(arrived, "product_id").drop("revision")
-        reworked = versions_of(self._sightings.read_for(arrived, "product_id"))
+        withdrawn = self._versions.read_for(arrived).drop("revision")
+        reworked = versions_of(self._sightings.read_for(arrived))
         changes = withdrawn.withColumn("stands", F.lit(False)).unionByName(
             reworked.withColumn("stands", F.lit(True))
         )

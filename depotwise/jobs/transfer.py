@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotwise.operators.joins import lookup_join
+from depotwise.periods import Period, as_condition
 from depotwise.plans.items import current_stock
 from depotwise.sinks.commits import add_notes, read_notes
 from depotwise.sinks.csv_stage import CsvStage, StagedCsv
@@ -26,9 +28,9 @@ WHERE posted = 1
 
 # Periods of document time that together cover every row exactly once.
 DOCUMENT_PERIODS = {
-    "before_2022": "ts < TIMESTAMP_NTZ '2022-01-01'",
-    "2022": "ts >= TIMESTAMP_NTZ '2022-01-01' AND ts < TIMESTAMP_NTZ '2023-01-01'",
-    "other": "ts >= TIMESTAMP_NTZ '2023-01-01' OR ts IS NULL",
+    "before_2022": Period("ts", end=datetime(2022, 1, 1)),
+    "2022": Period.year("ts", 2022),
+    "other": Period("ts", start=datetime(2023, 1, 1), or_null=True),
 }
 
 
@@ -44,20 +46,23 @@ def export_query(query: str, source: Source, exports: Folder, name: str) -> Stag
 class Transfer:
     """One run of copying ``source`` to ``target`` period by period.
 
-    ``periods`` maps names to conditions that both sides understand. ``work`` belongs to this run
-    alone: started again with the same folder, it skips the loaded periods and loads a staged one
-    without exporting it anew. Since a load replaces its period, no repetition doubles a row.
+    ``periods`` maps names to periods, or to SQL conditions that both sides understand. ``work``
+    belongs to this run alone: started again with the same folder, it skips the loaded periods and
+    loads a staged one without exporting it anew. Since a load replaces its period, no repetition
+    doubles a row.
     """
 
     source: DataFrame
     target: Target
-    periods: Mapping[str, str]
+    periods: Mapping[str, Period | str]
     work: Folder
 
     def run(self) -> dict[str, int]:
         """Transfer the periods still to do, and return the rows loaded for each period."""
         for period in self.periods:
-            if period not in self.loaded():
+            if period in self.loaded():
+                CsvStage.of_run(self.work, period).clear()
+            else:
                 self.load(period)
         return self.loaded()
 
@@ -65,15 +70,15 @@ class Transfer:
         return read_notes(self.work).get("loaded", {})
 
     def stage(self, period: str) -> StagedCsv:
-        stage = CsvStage(self.work / period)
-        return stage.current() or stage.write(self.source.where(self.periods[period]))
+        stage = CsvStage.of_run(self.work, period)
+        return stage.current() or stage.write(self.source.where(as_condition(self.periods[period])))
 
     def load(self, period: str) -> None:
         staged = self.stage(period)
         self.target.create_if_absent()
         rows = self.target.replace_where(self.periods[period], staged.read())
         add_notes(self.work, loaded={**self.loaded(), period: rows})
-        CsvStage(self.work / period).clear()
+        CsvStage.of_run(self.work, period).clear()
 
 
 def csv_stage_round_trip(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,7 +95,7 @@ def table_transfer(spark: SparkSession, source: Source) -> DataFrame:
     """The document headers after a transfer that is interrupted, restarted and partly repeated."""
     documents = open_tables(spark, source)["defect_doc"]
     work = scratch_folder(spark, "table_transfer")
-    target = StoredTable(work / "defect_doc", SCHEMAS["defect_doc"])
+    target = StoredTable(work / "defect_doc", SCHEMAS["defect_doc"], monthly_by="ts")
 
     interrupted = Transfer(documents, target, DOCUMENT_PERIODS, work / "full")
     interrupted.load("before_2022")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.numbers import total
+from depotwise.periods import Period, as_condition
 from depotwise.sources.landed_csv import (
     CSV_FEEDS,
     feed_files,
@@ -23,11 +24,6 @@ RESTATED_YEAR = 2023
 _LINE = r"(?:[^\r\n]++|\r(?!\n|\z))++"
 
 
-def period_in_year(year: int) -> str:
-    """The SQL condition for the register rows of one year."""
-    return f"period >= TIMESTAMP_NTZ '{year}-01-01' AND period < TIMESTAMP_NTZ '{year + 1}-01-01'"
-
-
 def guard_non_empty(spark: SparkSession, source: Source) -> DataFrame:
     """Whether to load each landed CSV file, skip it as empty or refuse it for a bad record."""
     decisions = for_each_feed(open_tables(spark, source)["landed_object"], load_decisions)
@@ -73,7 +69,7 @@ def period_reconciliation(
     old, new = F.col("old"), F.col("new")
     same = F.least(old, new)
     return (
-        sides.where(period_in_year(year))
+        sides.where(as_condition(Period.year("period", year)))
         .groupBy(*columns)
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
         .groupBy("period", "branch_id")

@@ -1,15 +1,28 @@
-"""Handing rows to the next task or system as semicolon CSV, without changing any value."""
+"""Handing rows to the next task or system as semicolon CSV, without changing any value.
+
+Binary values are written as hex digits. A lone column is followed by an empty one, since its nulls
+would otherwise be empty lines, which readers skip.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from depotwise.sinks.commits import Commit, commit, draft_folder, latest_commit
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+
+from depotwise.functions.identifiers import named
+from depotwise.sinks.commits import (
+    Commit,
+    add_notes,
+    commit,
+    draft_folder,
+    latest_commit,
+    read_notes,
+)
 from depotwise.storage import Folder
 
 # UTF-8 with a header, ';' between fields and doubled quotes. Null is an empty field and empty text
@@ -29,6 +42,12 @@ _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# The types whose values all survive as text.
+_STAGEABLE = set(
+    "string binary boolean byte short integer long decimal float double date timestamp "
+    "timestamp_ntz".split()
+)
+
 # A file with quoted line breaks cannot be split, so each one has to suit a single task.
 _ROWS_PER_FILE = 1_000_000
 
@@ -41,15 +60,23 @@ class StagedCsv:
     schema: StructType
     rows: int
 
+    @property
+    def file_schema(self) -> StructType:
+        """The columns as the files have them."""
+        as_text = {BinaryType(): StringType()}
+        own = (StructField(c.name, as_text.get(c.dataType, c.dataType)) for c in self.schema)
+        return StructType([*own, *(StructField(n, StringType()) for n in _padding(self.schema))])
+
     def read(self) -> DataFrame:
         """The rows, under their declared schema. A wrong header or record fails the job."""
         return (
-            self.folder.spark.read.schema(self.schema)
+            self.folder.spark.read.schema(self.file_schema)
             .options(**_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
             # The reader puts this text for an unquoted empty field and then takes it for null.
             # With text that no value equals, "" stays empty and \N stays \N.
             .option("nullValue", uuid.uuid4().hex)
             .csv(self.folder.uri)
+            .select(*_with_binary_as(F.unhex, self.schema))
         )
 
     def files(self) -> list[str]:
@@ -60,8 +87,15 @@ class StagedCsv:
 class CsvStage:
     """A named place that holds at most one current extract."""
 
-    def __init__(self, location: Folder) -> None:
-        self.location = location
+    def __init__(self, location: Folder, run_id: str | None = None) -> None:
+        self.location, self._run_id = location, run_id
+
+    @classmethod
+    def of_run(cls, work: Folder, name: str) -> CsvStage:
+        """A stage in a run's ``work`` folder, whose files stay the run's own across restarts."""
+        if "run_id" not in read_notes(work):
+            add_notes(work, run_id=uuid.uuid4().hex)
+        return cls(work / name, read_notes(work)["run_id"])
 
     def current(self) -> StagedCsv | None:
         latest = latest_commit(self.location)
@@ -73,13 +107,17 @@ class CsvStage:
     def write(self, rows: DataFrame, allow_empty: bool = True) -> StagedCsv | None:
         """Stage ``rows`` in place of the current extract, which survives if writing fails.
 
-        Unless ``allow_empty``, no rows stage nothing and give ``None``.
+        Unless ``allow_empty``, no rows stage nothing and give ``None``. A column whose type would
+        not survive, such as an array, is refused.
         """
-        if len(rows.columns) < 2:
-            raise ValueError("a lone column cannot be staged: its nulls would be empty lines")
+        unfit = [c.simpleString() for c in rows.schema if c.dataType.typeName() not in _STAGEABLE]
+        if unfit:
+            raise ValueError(f"CSV cannot hold these columns unchanged: {', '.join(unfit)}")
+        padding = (F.lit(None).cast("string").alias(name) for name in _padding(rows.schema))
+        encoded = rows.select(*_with_binary_as(F.hex, rows.schema), *padding)
         base = latest_commit(self.location)
         observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write.mode("append")
+        writer = encoded.observe(observation, F.count("*").alias("rows")).write.mode("append")
         writer = writer.options(**_FORMAT, **_TIME_FORMATS, maxRecordsPerFile=_ROWS_PER_FILE)
         with draft_folder(self.location) as folder:
             writer.csv(folder.uri)
@@ -87,7 +125,8 @@ class CsvStage:
         if not (staged.rows or allow_empty):
             folder.discard()
             return None
-        commit(self.location, base, [folder.name], schema=rows.schema.jsonValue(), rows=staged.rows)
+        notes = {"schema": rows.schema.jsonValue(), "rows": staged.rows, "run_id": self._run_id}
+        commit(self.location, base, [folder.name], **notes)
         self._discard(base)
         return staged
 
@@ -99,5 +138,17 @@ class CsvStage:
             self._discard(base)
 
     def _discard(self, superseded: Commit) -> None:
+        is_ours = self._run_id and superseded.notes.get("run_id") == self._run_id
         for name in superseded.folders:
-            (self.location / name).discard()
+            (self.location.resumed_child(name) if is_ours else self.location / name).discard()
+
+
+def _with_binary_as(convert: Callable[[Column], Column], schema: StructType) -> list[Column]:
+    return [
+        convert(named(c.name)).alias(c.name) if c.dataType == BinaryType() else named(c.name)
+        for c in schema
+    ]
+
+
+def _padding(schema: StructType) -> list[str]:
+    return [f"{schema.names[0]}_padding"] if len(schema) == 1 else []

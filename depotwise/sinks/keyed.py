@@ -2,60 +2,109 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotwise.operators.joins import having_key
+from depotwise.sinks.commits import read_notes
 from depotwise.sinks.table import StoredTable
-from depotwise.storage import Folder
+from depotwise.storage import Folder, scratch_table
 
 Combine = Callable[[DataFrame], DataFrame]
+Buckets = Set[int | None]
+
+
+class BucketedTable(StoredTable):
+    """A stored table whose parts are hash buckets of some columns. A single bucket is not split."""
+
+    def __init__(self, location: Folder, schema: StructType, by: Sequence[str], count: int) -> None:
+        super().__init__(location, schema)
+        self.by, self.count = by, count
+
+    def part(self) -> Column | None:
+        if self.count == 1:
+            return None
+        key = (F.col(name).cast(self.schema[name].dataType) for name in self.by)
+        return F.pmod(F.xxhash64(*key), F.lit(self.count))
 
 
 class KeyedTable:
     """A stored table whose rows of one key are reduced to a single row by ``combine``.
 
-    Changes to random keys touch every file, so rewriting on each merge would cost as much as the
-    table is large. A merge therefore appends its changes, reading combines them with the older
-    rows, and only every ``rewrite_every``-th merge writes the combined table anew. ``combine`` must
-    give the same result however its input is grouped, as sums, minima and maxima do.
+    It lies in hash buckets of the columns ``by``, which are all or part of the key. A merge appends
+    its changes, and reading combines them with the older rows. Only once a bucket has
+    ``rewrite_every`` layers does the next merge that touches it write it anew. The buckets multiply
+    whenever they outgrow ``bucket_rows``, so a small batch costs the same however large the table
+    is.
+
+    ``combine`` must give the same result however its input is grouped, as sums and maxima do.
     """
 
     def __init__(
-        self, location: Folder, schema: StructType | str, combine: Combine, rewrite_every: int = 16
+        self,
+        location: Folder,
+        schema: str,
+        by: Sequence[str],
+        combine: Combine,
+        rewrite_every: int = 16,
+        bucket_rows: int = 4_000_000,
     ) -> None:
-        self.stored = StoredTable(location, schema)
-        self.combine = combine
-        self.rewrite_every = rewrite_every
+        self.location, self.schema, self.by = location, StructType.fromDDL(schema), by
+        self.combine, self.rewrite_every, self.bucket_rows = combine, rewrite_every, bucket_rows
 
     @property
     def notes(self) -> dict[str, Any]:
-        return self.stored.notes
+        return read_notes(self.location)
+
+    @property
+    def stored(self) -> BucketedTable:
+        return BucketedTable(self.location, self.schema, self.by, self.notes.get("buckets", 1))
 
     def read(self) -> DataFrame:
         return self.combine(self.stored.read())
 
-    def read_for(self, wanted: DataFrame, *keys: str) -> DataFrame:
-        """The rows whose ``keys`` occur in ``wanted``; the others are not combined at all."""
-        return self.combine(having_key(self.stored.read(), wanted, *keys))
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``by`` columns occur in ``wanted``. Only their buckets are read."""
+        rows = self.stored.read_parts(self.buckets_of(wanted))
+        return self.combine(having_key(rows, wanted, *self.by))
+
+    def buckets_of(self, rows: DataFrame) -> Buckets:
+        if (bucket := self.stored.part()) is None:
+            return {None}
+        return {row[0] for row in rows.select(bucket).distinct().collect()}
 
     def reset(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the table with ``rows``, which are one per key."""
-        self.stored.replace(rows, layers=1, **notes)
-
-    def merge(self, changes: DataFrame, **notes: Any) -> None:
-        """Merge ``changes`` all at once. A failure leaves the table as it was."""
-        layers = self.notes.get("layers", 0)
-        if layers < self.rewrite_every:
-            self.stored.append(self.combine(changes), layers=layers + 1, **notes)
-        else:
-            # What the previous rewrite superseded has had a whole cycle to be read to its end.
-            self.stored.prune()
-            self.reset(self.combine(self.stored.read().unionByName(changes)), **notes)
+        self._grow_after(self.stored.replace(rows, **notes))
+
+    def merge(self, changes: DataFrame, replacing: Buckets = frozenset(), **notes: Any) -> None:
+        """Empty the buckets ``replacing`` and merge ``changes``, all at once or not at all."""
+        stored = self.stored
+        due = {bucket for bucket, layers in stored.parts().items() if layers >= self.rewrite_every}
+        if due or replacing:
+            # What an earlier merge superseded has had its time to be read to its end.
+            stored.prune()
+        if due <= replacing:
+            self._grow_after(stored.replace_parts(replacing, self.combine(changes), **notes))
+            return
+        with scratch_table(changes, "changes") as arrived:
+            due = (due - replacing) & self.buckets_of(arrived)
+            rows = self.combine(stored.read_parts(due).unionByName(arrived))
+            self._grow_after(stored.replace_parts(due | replacing, rows, **notes))
+
+    def _grow_after(self, written: int) -> None:
+        """After a large write, see if the buckets are too full, and if so make them half full."""
+        if written <= self.bucket_rows:
+            return
+        stored = self.stored
+        count = 2 * stored.read().count() // self.bucket_rows
+        if count >= 2 * stored.count:
+            finer = BucketedTable(self.location, self.schema, self.by, count)
+            finer.replace(self.read(), buckets=count)
 
 
 def last_wins(keys: Sequence[str], order: Sequence[str]) -> Combine:

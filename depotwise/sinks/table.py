@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Collection
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,18 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotwise.functions.identifiers import named
+from depotwise.periods import Period, as_condition
 from depotwise.sinks.commits import Commit, commit, draft_folder, latest_commit, superseded_folders
 from depotwise.storage import Folder
 
-_MONTH = "stored_month"
+_PART = "stored_part"
 
 
 class StoredTable:
     """A table at ``location``. Rows bind to its columns by name and are cast to their types.
 
     Without a ``schema``, the table must exist and has the one it was created with. With
-    ``monthly_by``, a time column, it keeps each month in a folder of its own, so that replacing a
-    period rewrites only the months concerned.
+    ``monthly_by``, a time column, each month is a *part* in folders of its own, so that reading or
+    replacing a :class:`Period` touches only the months concerned. A table stays split as it was
+    created.
 
     The writing methods return the number of rows given. Their keyword arguments are stored as
     :attr:`notes` together with the rows, which lets a job record its progress exactly.
@@ -33,14 +38,15 @@ class StoredTable:
         monthly_by: str | None = None,
     ) -> None:
         self.location = location
-        self.monthly_by = monthly_by
+        notes = self.notes
         if schema is None:
             if not self.exists():
                 raise FileNotFoundError(f"there is no table at {location.uri}")
-            schema = StructType.fromJson(self.notes["schema"])
+            schema = StructType.fromJson(notes["schema"])
         elif isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         self.schema = schema.toNullable()
+        self.monthly_by = notes.get("monthly_by", monthly_by)
 
     @property
     def name(self) -> str:
@@ -60,16 +66,30 @@ class StoredTable:
             self._commit(base, [])
         return not base.number
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the result."""
-        return self._scan(self._base().folders)
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The rows, or those of ``period``, as they are now; later writes do not change them."""
+        folders = self._base().folders
+        if period is None:
+            return self._scan(folders)
+        inside, undecided = self._by_month(folders, period)
+        return self._scan(inside + undecided).where(as_condition(period))
 
-    def append(self, rows: DataFrame, **notes: Any) -> int:
+    def append(self, rows: DataFrame, files: DataFrame | None = None, **notes: Any) -> int:
+        """Add ``rows`` and, in the same step, their ``files`` to :meth:`loaded_files`."""
         base = self._base()
         folders, written = self._write(rows)
+        if files is not None:
+            entry = self.location.new_child("files")
+            files.select("object_id").write.mode("append").parquet(entry.uri)
+            notes["ledger"] = [*base.notes.get("ledger", []), entry.name]
         self._commit(base, base.folders + folders, **notes)
         return written
 
+    def loaded_files(self) -> DataFrame:
+        """The ``object_id`` of every file whose rows were appended."""
+        entries = ((self.location / name).uri for name in self.notes.get("ledger", []))
+        return self.location.spark.read.schema("object_id string").parquet(*entries)
+
     def replace(self, rows: DataFrame, allow_empty: bool = True, **notes: Any) -> int:
         """Replace all rows. Unless ``allow_empty``, no new rows leave the old ones in place."""
         base = self._base()
@@ -78,26 +98,50 @@ class StoredTable:
             self._commit(base, folders, **notes)
         return written
 
-    def replace_where(self, condition: Column | str, rows: DataFrame, **notes: Any) -> int:
+    def replace_where(self, condition: Period | Column | str, rows: DataFrame, **notes: Any) -> int:
         """Remove the rows for which ``condition`` is true and insert ``rows``, in one step.
 
+        The months that a period covers go unread. Any other condition is looked for in all folders.
         A new row outside the condition fails the load, because a rerun would double it.
         """
-        condition = F.expr(condition) if isinstance(condition, str) else condition
-        selected = F.coalesce(condition, F.lit(False))
+        selected = F.coalesce(as_condition(condition), F.lit(False))
         base = self._base()
         inserted, written = self._write(rows, period=selected)
-        touched = self._folders_with(base.folders, condition)
+        covered, undecided = self._by_month(base.folders, condition)
+        touched = self._folders_with(undecided, as_condition(condition))
         survivors = self._write(self._scan(touched).where(~selected))[0] if touched else []
-        untouched = [folder for folder in base.folders if folder not in touched]
+        replaced = {*covered, *touched}
+        untouched = [folder for folder in base.folders if folder not in replaced]
         self._commit(base, untouched + survivors + inserted, **notes)
         return written
 
+    def parts(self) -> Counter[int | None]:
+        """In how many folders each part lies."""
+        return Counter(map(_part_of, self._base().folders))
+
+    def read_parts(self, parts: Collection[int | None]) -> DataFrame:
+        return self._scan([folder for folder in self._base().folders if _part_of(folder) in parts])
+
+    def replace_parts(self, parts: Collection[int | None], rows: DataFrame, **notes: Any) -> int:
+        """Remove ``parts`` and insert ``rows``, which may belong to any part, in one step."""
+        base = self._base()
+        inserted, written = self._write(rows)
+        untouched = [folder for folder in base.folders if _part_of(folder) not in parts]
+        self._commit(base, untouched + inserted, **notes)
+        return written
+
     def prune(self) -> None:
         """Remove the earlier versions that this process wrote. Their readers must be done."""
         for folder in superseded_folders(self.location):
             folder.discard()
 
+    def part(self) -> Column | None:
+        """The number of a row's part, unless the table is not split."""
+        if not self.monthly_by:
+            return None
+        day = named(self.monthly_by).cast("date")
+        return F.year(day) * 100 + F.month(day)
+
     def _base(self) -> Commit:
         base = latest_commit(self.location)
         if base.number:
@@ -107,7 +151,8 @@ class StoredTable:
         return base
 
     def _commit(self, base: Commit, folders: list[str], **notes: Any) -> None:
-        commit(self.location, base, folders, schema=self.schema.jsonValue(), **notes)
+        layout = {"schema": self.schema.jsonValue(), "monthly_by": self.monthly_by}
+        commit(self.location, base, folders, **layout, **notes)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -116,12 +161,10 @@ class StoredTable:
     def _write(self, rows: DataFrame, period: Column | None = None) -> tuple[list[str], int]:
         """Write rows where no reader looks yet; return their folders and their number."""
         rows = rows.select(*(named(c.name).cast(c.dataType).alias(c.name) for c in self.schema))
-        partitions = [_MONTH] if self.monthly_by else []
+        partitions = [] if (part := self.part()) is None else [_PART]
         if partitions:
-            # Rebalancing gives a small month one file and a large month many.
-            day = named(self.monthly_by).cast("date")
-            rows = rows.withColumn(_MONTH, F.year(day) * 100 + F.month(day))
-            rows = rows.hint("rebalance", _MONTH)
+            # Rebalancing gives a small part one file and a large part many.
+            rows = rows.withColumn(_PART, part).hint("rebalance", _PART)
         observation = Observation()
         strays = F.count_if(F.lit(False) if period is None else ~period)
         counted = rows.observe(observation, F.count("*").alias("rows"), strays.alias("strays"))
@@ -134,14 +177,39 @@ class StoredTable:
             folder.discard()
             return [], 0
         if partitions:
-            return [f"{folder.name}/{month}" for month in folder.names(f"{_MONTH}=*")], written
+            return [f"{folder.name}/{name}" for name in folder.names(f"{_PART}=*")], written
         return [folder.name], written
 
+    def _by_month(self, folders: list[str], period: object) -> tuple[list[str], list[str]]:
+        """Going by their names, the folders wholly inside a period and those that may be partly."""
+        if not (isinstance(period, Period) and period.column == self.monthly_by):
+            return [], folders
+
+        def holds(test: Callable[[datetime, datetime], bool], folder: str, in_doubt: bool) -> bool:
+            if _PART not in folder:
+                return in_doubt
+            if (part := _part_of(folder)) is None:
+                return period.or_null
+            year, month = divmod(part, 100)
+            if not datetime.min.year <= year < datetime.max.year:
+                return in_doubt
+            return test(datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1))
+
+        inside = [folder for folder in folders if holds(period.covers, folder, False)]
+        near = [folder for folder in folders if holds(period.overlaps, folder, True)]
+        return inside, sorted(set(near) - set(inside))
+
     def _folders_with(self, folders: list[str], condition: Column) -> list[str]:
         """Those of ``folders`` that hold a matching row. Only folder names are collected."""
         if not folders:
             return []
-        own_folder = rf"/(data-\w+(?:/{_MONTH}=[^/]+)?)/[^/]+$"
+        own_folder = r"/(data-\w+(?:/\w+=[^/]+)?)/[^/]+$"
         matching = self._scan(folders).where(condition)
         found = matching.select(F.regexp_extract("_metadata.file_path", own_folder, 1))
         return [row[0] for row in found.distinct().collect()]
+
+
+def _part_of(folder: str) -> int | None:
+    """The part that a data folder holds; none for a null part or a table that is not split."""
+    value = folder.partition("=")[2]
+    return int(value) if value.removeprefix("-").isdigit() else None

@@ -2,8 +2,8 @@
 
 A *file* here is a row with an ``object_id`` and the file's text as ``body``. The text is a header
 and then records, ended by LF or CRLF, with ``;`` between fields. A field holding ``;``, ``"`` or a
-line break is quoted and its quotes are doubled. An empty field is null, nothing is trimmed and
-empty lines are no records.
+line break is quoted and its quotes are doubled; only at a field's start does a quote open one. An
+empty field is null, nothing is trimmed and empty lines are no records.
 
 Spark's CSV reader cannot serve here: it applies one column order to all files, mends broken
 quoting in silence and does not number records. Files are split with built-in expressions instead.
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from depotwise.functions.typed_text import is_malformed, parse_as
-from depotwise.operators.joins import lacking_key, lookup_join, union_all
+from depotwise.operators.joins import lacking_key, once_each, union_all
 from depotwise.sources.tables import table_schema
 from depotwise.storage import materialize
 
 CSV_FEEDS = ("stock", "defect_doc", "product")
 
 # Possessive quantifiers keep matching linear, and off the stack, on texts of any length.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
+_RECORD = r'(?:(?<![^;\n])"(?:[^"]++|"")*+"?|[^"\r\n]++|"|\r(?!\n|\z))++'
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^;"]*+)'
 
 _FAULT = "struct<position: int, reason: string, column_name: string, bad_value: string>"
@@ -37,11 +37,13 @@ class Layout:
     """The columns that a load wants, found by header name or else ``by_position``.
 
     By name, a missing column is null and an unknown one is ignored. By position, the header is
-    skipped unread.
+    skipped unread. In a ``lossless`` export, a quoted empty field is empty text and a time may have
+    fractions of a second.
     """
 
     schema: StructType
     by_position: bool = False
+    lossless: bool = False
 
     def traced_schema(self, id_type: str = "bigint") -> StructType:
         """The columns after an ``object_id``, for a table that keeps where each row came from."""
@@ -50,7 +52,7 @@ class Layout:
     def values(self) -> list[Column]:
         """The typed columns of a record."""
         return [
-            parse_as(self._text(column.name), column.dataType).alias(column.name)
+            parse_as(self._text(column.name), column.dataType, self.lossless).alias(column.name)
             for column in self.schema
         ]
 
@@ -62,7 +64,7 @@ class Layout:
         typed = {f"_text_{n}": c for n, c in enumerate(self.schema) if c.dataType != StringType()}
         for text, column in typed.items():
             found = F.struct(self._position(column.name), F.lit("value"), F.lit(column.name), text)
-            faults.append(F.when(is_malformed(F.col(text), column.dataType), found))
+            faults.append(F.when(is_malformed(F.col(text), column.dataType, self.lossless), found))
         return (
             records.withColumns({text: self._text(column.name) for text, column in typed.items()})
             .withColumn("fault", F.array_min(F.array(*(fault.cast(_FAULT) for fault in faults))))
@@ -78,6 +80,40 @@ class Layout:
         return F.get("fields", self._position(name) - 1)
 
 
+@dataclass(frozen=True)
+class CheckedRecords:
+    """Records that were parsed once and stored, and the ``findings`` on the files with bad ones.
+
+    A finding has the file's number of bad records and what is wrong with the first.
+    """
+
+    stored: DataFrame
+    findings: DataFrame
+
+    @classmethod
+    def of(cls, records: DataFrame, layout: Layout) -> CheckedRecords:
+        typed = layout.with_fault(records).withColumn("values", F.struct(*layout.values()))
+        stored = materialize(typed.drop("header", "fields"), "records")
+        first = F.min(F.struct("record_no", "fault.reason", "fault.column_name", "fault.bad_value"))
+        findings = (
+            stored.where(F.col("fault").isNotNull())
+            .groupBy("object_id")
+            .agg(F.count("*").alias("bad_records"), first.alias("first"))
+            .select("object_id", "bad_records", "first.*")
+        )
+        # Stored, the findings have a known size; if they are few, no record is shuffled.
+        return cls(stored, materialize(findings, "findings"))
+
+    def refused(self, files: DataFrame) -> DataFrame:
+        return files.join(self.findings, "object_id").distinct()
+
+    def sound_records(self) -> DataFrame:
+        """The typed records of the sound files, with ``record_no`` and the files' own columns."""
+        typed = {"fault", "values", *self.stored.schema["values"].dataType.names}
+        sound = self.stored.join(self.findings, "object_id", "left_anti")
+        return sound.select(*(name for name in sound.columns if name not in typed), "values.*")
+
+
 def feed_layout(feed: str, by_position: bool = False) -> Layout:
     """A feed carries the columns of the table of its name, without the arrival time."""
     columns = table_schema(feed)
@@ -91,7 +127,7 @@ def feed_files(landed: DataFrame, *feeds: str) -> DataFrame:
 
 def header_names() -> Column:
     """The column names of a file; null if it has no header or the header's quoting is broken."""
-    return _fields(F.regexp_substr("body", F.lit(_RECORD)), empty=F.lit(""))
+    return split_fields(F.regexp_substr("body", F.lit(_RECORD)), empty="", quoted_empty="")
 
 
 def field_named(name: str) -> Column:
@@ -105,9 +141,8 @@ def split_lines(files: DataFrame) -> DataFrame:
     Adds ``header``, ``record_no`` (0 for the header; null in the one row of an empty file) and
     ``fields``, which is null where the quoting is broken.
     """
-    lines = F.transform(
-        F.regexp_extract_all("body", F.lit(_RECORD), 0), lambda line: _fields(line, F.lit(None))
-    )
+    texts = F.regexp_extract_all("body", F.lit(_RECORD), 0)
+    lines = F.transform(texts, lambda line: split_fields(line))
     return (
         files.withColumn("header", header_names())
         .select("*", F.posexplode_outer(lines).alias("record_no", "fields"))
@@ -135,24 +170,16 @@ def bad_records(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def refused_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """Each file that has a bad record, once, with their number and what is wrong with the first."""
-    first = F.min(F.struct("record_no", "reason", "column_name", "bad_value"))
-    findings = (
-        bad_records(files, layout)
-        .groupBy("object_id")
-        .agg(F.count("*").alias("bad_records"), first.alias("first"))
-        .select("object_id", "bad_records", "first.*")
-    )
-    # Stored, the findings have a known size; when they are few, no body is shuffled to meet them.
-    return lookup_join(files, materialize(findings, "findings"), "object_id").distinct()
+def load_decision() -> Column:
+    """What to do with a file that has this ``record_count`` and so many ``bad_records``."""
+    is_empty, is_unsound = F.col("record_count") == 0, F.col("bad_records") > 0
+    return F.when(is_empty, "skip").when(is_unsound, "refuse").otherwise("load")
 
 
 def load_decisions(files: DataFrame, layout: Layout) -> DataFrame:
     """For each distinct file, its record counts and whether to ``load``, ``skip`` or ``refuse``."""
     record_no = F.col("record_no")
     bad = (record_no > 0) & F.col("fault").isNotNull()
-    decision = F.when(F.col("record_count") == 0, "skip").when(F.col("bad_records") > 0, "refuse")
     # Neither aggregate changes with second deliveries, so the bodies need no shuffle.
     return (
         layout.with_fault(split_lines(files))
@@ -161,24 +188,27 @@ def load_decisions(files: DataFrame, layout: Layout) -> DataFrame:
             F.zeroifnull(F.max(record_no)).cast("bigint").alias("record_count"),
             F.count_distinct(F.when(bad, record_no)).alias("bad_records"),
         )
-        .withColumn("decision", decision.otherwise("load"))
+        .withColumn("decision", load_decision())
     )
 
 
 def sound_files(files: DataFrame, refused: DataFrame) -> DataFrame:
     """Each file whose ``object_id`` is not in ``refused``, once."""
-    return lacking_key(files, refused, "object_id").dropDuplicates(_all_but_body(files))
+    return lacking_key(once_each(files, "object_id"), refused, "object_id")
 
 
-def typed_records(files: DataFrame, layout: Layout, refused: DataFrame | None = None) -> DataFrame:
-    """The typed records of the sound files, with ``record_no`` and the files' other columns.
+def check_files(files: DataFrame, layout: Layout) -> CheckedRecords:
+    return CheckedRecords.of(split_records(once_each(files, "object_id")), layout)
+
+
+def refused_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """Each file that has a bad record, once, with the findings on it."""
+    return check_files(files, layout).refused(files)
 
-    Pass ``refused`` if the files with bad records are known already.
-    """
-    if refused is None:
-        refused = materialize(bad_records(files, layout).select("object_id"), "refused")
-    records = split_records(sound_files(files, refused))
-    return records.select(*_all_but_body(files), "record_no", *layout.values())
+
+def typed_records(files: DataFrame, layout: Layout) -> DataFrame:
+    """The typed records of the sound files, with ``record_no`` and the files' other columns."""
+    return check_files(files, layout).sound_records()
 
 
 def for_each_feed(landed: DataFrame, check: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
@@ -190,21 +220,20 @@ def for_each_feed(landed: DataFrame, check: Callable[[DataFrame, Layout], DataFr
     return union_all(findings)
 
 
-def _all_but_body(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "body"]
-
-
-def _header_position(name: str) -> Column:
-    return F.array_position("header", name).cast("int")
+def split_fields(line: Column, empty: str | None = None, quoted_empty: str | None = None) -> Column:
+    """A record's texts, with these values for the empty ones; null if its quoting is broken."""
 
-
-def _fields(line: Column, empty: Column) -> Column:
     def unquoted(text: Column) -> Column:
         inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.isin("", '""'), empty).when(text.startswith('"'), inner).otherwise(text)
+        blank = F.when(text == "", empty).when(text == '""', quoted_empty)
+        return blank.when(text.startswith('"'), inner).otherwise(text)
 
     ended = F.concat(line, F.lit(";"))
     texts = F.when(~line.contains('"'), F.split(line, ";")).when(
         ended.rlike(rf"^(?:{_FIELD};)++\z"), F.regexp_extract_all(ended, F.lit(f"({_FIELD});"), 1)
     )
     return F.transform(texts, unquoted)
+
+
+def _header_position(name: str) -> Column:
+    return F.array_position("header", name).cast("int")

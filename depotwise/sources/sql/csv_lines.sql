@@ -2,7 +2,7 @@
 WITH files AS (
     SELECT DISTINCT object_id, feed, landed_at, list_filter(
         list_transform(
-            regexp_extract_all(body, '(?:[^"\n]|"[^"]*(?:"|$))+'),
+            regexp_extract_all(body, replace('F(?:;F)*', 'F', '(?:"(?:[^"]|"")*(?:"|$))?[^;\n]*')),
             lambda line: regexp_replace(line, '\r$', '')
         ),
         lambda line: line <> ''

@@ -1,12 +1,13 @@
 """Folders on the cluster's shared storage, and scratch tables that cut lineage.
 
 The library removes only what it made itself: :meth:`Folder.discard` acts on folders that
-:meth:`Folder.new_child` created in this process and leaves every other path alone.
+:meth:`Folder.new_child` created in this run and leaves every other path alone.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -61,6 +62,14 @@ class Folder:
         _made_here.add(child.uri)
         return child
 
+    def resumed_child(self, name: str) -> Folder:
+        """A subfolder that, by its own record, this run made before it was restarted."""
+        if not re.fullmatch(r"\w+-[0-9a-f]{32}", name):
+            raise ValueError(f"{name!r} is not a name that a run gives its folders")
+        child = self / name
+        _made_here.add(child.uri)
+        return child
+
     def discard(self) -> bool:
         """Remove the folder if this process made it, and say whether it did."""
         if not self.made_here:

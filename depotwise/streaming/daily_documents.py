@@ -29,7 +29,7 @@ class DailyDocuments(StreamJob):
 
     def __init__(self, home: Folder) -> None:
         super().__init__(home)
-        self._counts = KeyedTable(home / "counts", _SCHEMA, _add_up)
+        self._counts = KeyedTable(home / "counts", _SCHEMA, ["day"], _add_up)
 
     def changes(self, streams: Tables) -> DataFrame:
         delay = seconds_between(F.col("ts"), F.col("loaded_at"))

@@ -9,19 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwise.functions.dates import wall_clock
-from depotwise.operators.joins import having_key, lacking_key
+from depotwise.operators.joins import lacking_key
 from depotwise.session import session_settings
 from depotwise.sinks.table import StoredTable
-from depotwise.sources.landed_csv import (
-    Layout,
-    feed_files,
-    feed_layout,
-    load_decisions,
-    split_records,
-)
+from depotwise.sources.landed_csv import Layout, feed_files, feed_layout, load_decision
 from depotwise.sources.landing import LandingFolder
 from depotwise.sources.tables import Source, Tables, open_tables
-from depotwise.storage import Folder, scratch_folder
+from depotwise.storage import Folder, scratch_folder, scratch_table
 from depotwise.streaming.job import StreamJob, append_once
 
 log = logging.getLogger(__name__)
@@ -35,16 +29,16 @@ _LEDGER = (
 class FileIngest(StreamJob):
     """Appends the records of each sound file to a table.
 
-    The :attr:`ledger` says in which batch each file was seen and what was decided. It keeps out a
-    second delivery even after the stream has forgotten the file's name, which it does in a week.
-    A corrected file therefore needs a new name.
+    The stream carries only the files' names, so a file may be of any size. The :attr:`ledger` says
+    in which batch each file was seen and what was decided. It also keeps out a second delivery, so
+    a corrected file needs a new name.
     """
 
     inputs = ("files",)
 
-    def __init__(self, home: Folder, layout: Layout) -> None:
+    def __init__(self, home: Folder, landing: LandingFolder, layout: Layout) -> None:
         super().__init__(home)
-        self._layout = layout
+        self._landing, self._layout = landing, layout
         self._records = StoredTable(home / "records", layout.traced_schema("string"))
         self.ledger = StoredTable(home / "ledger", _LEDGER)
 
@@ -52,24 +46,26 @@ class FileIngest(StreamJob):
         return streams["files"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = lacking_key(batch, self.ledger.read(), "object_id")
-        decisions = load_decisions(unseen, self._layout)
-        append_once(self.ledger, decisions.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        with scratch_table(lacking_key(batch, self.ledger.read(), "object_id"), "unseen") as unseen:
+            checked = self._landing.check(self._layout, unseen)
+            append_once(self._records, checked.sound_records(), batch_id)
 
-        due = (F.col("batch_id") == batch_id) & (F.col("decision") == "load")
-        files = having_key(batch, self.ledger.read().where(due), "object_id")
-        records = split_records(files).select("object_id", *self._layout.values())
-        append_once(self._records, records, batch_id)
+            counts = checked.stored.groupBy("object_id").agg(
+                F.count("*").alias("record_count"), F.count("fault").alias("bad_records")
+            )
+            decided = unseen.join(counts, "object_id", "left").fillna(0)
+            entry = {"decision": load_decision(), "batch_id": F.lit(batch_id)}
+            append_once(self.ledger, decided.withColumns(entry), batch_id)
 
     def result(self) -> DataFrame:
         return self._records.read()
 
-    def drain(self, landing: LandingFolder) -> None:
+    def drain(self) -> None:
         """Load what has landed. If this run made the folder, only refused files then stay in it."""
-        spark = self.home.spark
+        spark, landing = self.home.spark, self._landing
         # Left to itself, Spark would start a task per file just to look each one up.
         with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            self.catch_up({"files": landing.read_stream()})
+            self.catch_up({"files": landing.arrivals()})
         handled, is_refused = self.ledger.read(), F.col("decision") == "refuse"
         landing.remove(handled.where(~is_refused))
         if refused := handled.where(is_refused).count():
@@ -84,9 +80,9 @@ def ingest_staged_once(
     landing = LandingFolder(work / "landing")
     files = feed_files(open_tables(spark, source)["landed_object"], "stock")
     early = F.col("landed_at") < wall_clock(restart_at)
-    job = FileIngest(work / "stock", feed_layout("stock"))
+    job = FileIngest(work / "stock", landing, feed_layout("stock"))
     for delivery in (files.where(early), files.where(~early)):
         landing.put(delivery)
-        job.drain(landing)
-    job.drain(landing)
+        job.drain()
+    job.drain()
     return job.result().withColumn("object_id", F.col("object_id").cast("bigint"))

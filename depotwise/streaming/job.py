@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depotwise.sinks.keyed import KeyedTable
 from depotwise.sinks.table import StoredTable
+from depotwise.sources.landing import FILES_OF_ANY_AGE
 from depotwise.sources.tables import SCHEMAS, Tables
 from depotwise.storage import Folder
 
@@ -58,7 +59,7 @@ def follow_table(folder: Folder, table: str, bytes_per_batch: int = 64 << 30) ->
     """A stream of the Parquet files of a source table that appear anywhere under ``folder``."""
     reader = folder.spark.readStream.schema(SCHEMAS[table])
     reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
-    return reader.parquet(folder.uri)
+    return reader.options(**FILES_OF_ANY_AGE).parquet(folder.uri)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

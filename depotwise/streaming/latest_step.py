@@ -9,7 +9,6 @@ from depotwise.operators.joins import lookup_join
 from depotwise.plans.items import in_force
 from depotwise.settings import OPERATIONS, Operations
 from depotwise.sinks.keyed import KeyedTable, last_wins
-from depotwise.sinks.table import StoredTable
 from depotwise.sources.tables import Source, Tables, open_tables
 from depotwise.storage import Folder, scratch_folder, scratch_table
 from depotwise.streaming.job import StreamJob
@@ -33,9 +32,11 @@ class LatestStep(StreamJob):
     def __init__(self, home: Folder, operations: Operations = OPERATIONS) -> None:
         super().__init__(home)
         self._ops = operations.steps
-        self._headers = KeyedTable(home / "headers", _HEADERS, DataFrame.distinct)
-        self._steps = KeyedTable(home / "steps", _STEPS, _latest_steps)
-        self.waiting_lines = StoredTable(home / "waiting_lines", _LINES)
+        self._headers = KeyedTable(home / "headers", _HEADERS, ["doc_id"], DataFrame.distinct)
+        self._steps = KeyedTable(home / "steps", _STEPS, ["item_key"], _latest_steps)
+        self.waiting_lines = KeyedTable(
+            home / "waiting_lines", _LINES, ["doc_id"], DataFrame.distinct
+        )
 
     def changes(self, streams: Tables) -> DataFrame:
         is_step = (in_force() & F.col("op").isin(*self._ops)).eqNullSafe(True)
@@ -47,15 +48,17 @@ class LatestStep(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         has_header = F.col("is_step").isNotNull()
-        self._headers.merge(batch.where(has_header).drop("item_key", "sn"))
-        self.waiting_lines.prune()
-        waiting = self.waiting_lines.read()
+        headers = batch.where(has_header).drop("item_key", "sn")
+        self._headers.merge(headers)
+        woken = self.waiting_lines.buckets_of(headers)
+        waiting = self.waiting_lines.stored.read_parts(woken)
         lines = waiting.unionByName(batch.where(~has_header).select(*waiting.columns))
         with scratch_table(lines, "lines") as stored:
-            joined = lookup_join(stored, self._headers.read_for(stored, "doc_id"), "doc_id", "left")
+            joined = lookup_join(stored, self._headers.read_for(stored), "doc_id", "left")
             with scratch_table(joined, "matched") as matched:
                 self._steps.merge(matched.where("is_step").drop("is_step"))
-                self.waiting_lines.replace(matched.where(~has_header).distinct())
+                still_waiting = matched.where(~has_header).select(*waiting.columns)
+                self.waiting_lines.merge(still_waiting, replacing=woken)
 
     def result(self) -> DataFrame:
         return self._steps.read()

@@ -41,7 +41,10 @@ class LookupHealth(StreamJob):
     def __init__(self, home: Folder) -> None:
         super().__init__(home)
         self._cells = KeyedTable(
-            home / "cells", _SCHEMA, lambda spans: spans.groupBy("cell").agg(*_span_totals())
+            home / "cells",
+            _SCHEMA,
+            ["cell"],
+            lambda spans: spans.groupBy("cell").agg(*_span_totals()),
         )
 
     def changes(self, streams: Tables) -> DataFrame:

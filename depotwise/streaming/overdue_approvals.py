@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from depotwise.functions.dates import local_time
-from depotwise.plans.items import first_approvals, headers_of, posted_lines
+from depotwise.plans.items import first_approvals, in_force, posted_lines
 from depotwise.settings import OPERATIONS, OVERDUE_DAYS, REPORT_TIME, Operations
 from depotwise.sinks.keyed import KeyedTable, last_wins
 from depotwise.sources.tables import Source, Tables, open_tables
@@ -16,6 +18,7 @@ from depotwise.storage import Folder, scratch_folder, scratch_table
 from depotwise.streaming.job import StreamJob
 from depotwise.streaming.replay import replay
 
+_STEPS = "doc_id string, op string, ts timestamp_ntz, posted int"
 _EVENTS = "item_key string, op string, ts timestamp_ntz"
 _ENTRIES = (
     "item_key string, assessed timestamp_ntz, deadline timestamp_ntz, approved timestamp_ntz, "
@@ -38,16 +41,26 @@ class OverdueApprovals(StreamJob):
     ) -> None:
         super().__init__(home)
         self._headers, self._as_of, self._operations = headers, as_of, operations
-        self._events = KeyedTable(home / "events", _EVENTS, DataFrame.distinct)
-        self._entries = KeyedTable(
-            home / "entries", _ENTRIES, last_wins(["item_key"], ["batch_id"])
-        )
+        item = ["item_key"]
+        self._steps = KeyedTable(home / "steps", _STEPS, ["doc_id"], DataFrame.distinct)
+        self._events = KeyedTable(home / "events", _EVENTS, item, DataFrame.distinct)
+        self._entries = KeyedTable(home / "entries", _ENTRIES, item, last_wins(item, ["batch_id"]))
+
+    def start(self, streams: Tables, **trigger: Any) -> StreamingQuery:
+        """Store by id the headers that are new since the last start, so no batch scans them all."""
+        steps = self._headers.where(in_force() & F.col("op").isin(*self._operations.steps))
+        if read_until := self._steps.notes.get("read_until"):
+            is_old = F.col("loaded_at") < F.lit(read_until).cast("timestamp_ntz")
+            steps = steps.where(~is_old.eqNullSafe(True))
+        newest = steps.agg(F.max("loaded_at").cast("string")).first()[0]
+        self._steps.merge(steps.select(self._steps.schema.names), read_until=newest or read_until)
+        return super().start(streams, **trigger)
 
     def changes(self, streams: Tables) -> DataFrame:
         return streams["defect_line"].select("doc_id", "item_key")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        documents = {"defect_doc": headers_of(batch, self._headers), "defect_line": batch}
+        documents = {"defect_doc": self._steps.read_for(batch), "defect_line": batch}
         lines = posted_lines(documents, *self._operations.steps)
         deadline = F.col("assessed") + F.make_dt_interval(F.lit(OVERDUE_DAYS))
         verdict = {
@@ -57,7 +70,7 @@ class OverdueApprovals(StreamJob):
         }
         with scratch_table(lines.select("item_key", "op", "ts"), "events") as arrived:
             self._events.merge(arrived)
-            items = first_approvals(self._events.read_for(arrived, "item_key"), self._operations)
+            items = first_approvals(self._events.read_for(arrived), self._operations)
             self._entries.merge(items.withColumns(verdict))
 
     def result(self) -> DataFrame:

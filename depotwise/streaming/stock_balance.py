@@ -27,7 +27,7 @@ class StockBalance(StreamJob):
 
     def __init__(self, home: Folder) -> None:
         super().__init__(home)
-        self._balances = KeyedTable(home / "balances", _SCHEMA, last_wins(_KEY, ["batch_id"]))
+        self._balances = KeyedTable(home / "balances", _SCHEMA, _KEY, last_wins(_KEY, ["batch_id"]))
 
     def changes(self, streams: Tables) -> DataFrame:
         sums = (F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))

@@ -31,8 +31,10 @@ class SupplierCache(StreamJob):
 
     def __init__(self, home: Folder) -> None:
         super().__init__(home)
-        self._suppliers = KeyedTable(home / "suppliers", _SUPPLIERS, _latest_answers)
-        self.unreadable = KeyedTable(home / "unreadable", _UNREADABLE, DataFrame.distinct)
+        self._suppliers = KeyedTable(home / "suppliers", _SUPPLIERS, ["serial"], _latest_answers)
+        self.unreadable = KeyedTable(
+            home / "unreadable", _UNREADABLE, ["object_id"], DataFrame.distinct
+        )
 
     def changes(self, streams: Tables) -> DataFrame:
         return recorded_calls(streams["landed_object"]).where(is_success(F.col("status")))

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from depotwise import storage
 from depotwise.session import build_session, session_settings
 from depotwise.sources.database import Database
 from depotwise.sources.embedded import embedded_database
@@ -34,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -74,3 +77,9 @@ def configure(spark: SparkSession) -> Iterator:
     """Change session settings for one test."""
     with ExitStack() as changes:
         yield lambda settings: changes.enter_context(session_settings(spark, settings))
+
+
+@pytest.fixture
+def restart_process(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Forget which folders this process made, as a new process would not know."""
+    return lambda: monkeypatch.setattr(storage, "_made_here", set())

@@ -12,6 +12,7 @@ from depotwise import cli
 from depotwise.settings import CURRENT_PERIOD
 from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.table import StoredTable
+from depotwise.sources.tables import open_tables
 from tests.builders import at, frame, table
 from tests.compare import bag
 from tests.services import recording_service, requests_in
@@ -72,7 +73,8 @@ def test_exports_reports_and_transfers(run, folder, tmp_path, awkward):
 
 def test_files_are_loaded_and_ingested(run, folder, inbox):
     expected = bag([(1, "007"), (2, "б")])
-    assert run(f"load {inbox} --target @/t --work @/run1") == 0
+    for attempt in "ab":
+        assert run(f"load {inbox} --target @/t --work @/run1{attempt}") == 0
     assert run(f"load {inbox} --target @/t --work @/run2 --replace-where 'n = 2'") == 0
     assert bag(StoredTable(folder / "t").read()) == expected
     for _ in range(2):
@@ -81,7 +83,8 @@ def test_files_are_loaded_and_ingested(run, folder, inbox):
 
 
 def test_files_go_into_a_database_and_come_out_again(run, folder, tmp_path, inbox, database):
-    assert run(f"load {inbox} --database {database.url} --target t --work @/run --bulk") == 0
+    for way in ("--bulk", "--connections 2"):
+        assert run(f"load {inbox} --database {database.url} --target t --work @/run {way}") == 0
     (tmp_path / "q.sql").write_text("SELECT * FROM t")
     assert run(
         f"extract --database {database.url} --query-file @/q.sql --slice-column n --stage @/stage"
@@ -89,6 +92,33 @@ def test_files_go_into_a_database_and_come_out_again(run, folder, tmp_path, inbo
     assert bag(staged(folder)) == bag([(1, "007"), (2, "б")])
 
 
+def test_a_refresh_keeps_the_callers_definition(spark, run, folder, tmp_path, database, caplog):
+    (tmp_path / "t.sql").write_text("CREATE TABLE t (id INT PRIMARY KEY, origin INT DEFAULT 7)")
+    target = f"--database {database.url} --target t --definition-file @/t.sql"
+
+    def refresh(*ids):
+        CsvStage(folder / "stage").write(frame(spark, "id int", [(n,) for n in ids]))
+        return run(f"refresh --stage @/stage {target}")
+
+    assert [refresh(1, 2), refresh(2, 3), refresh(4, 4)] == [0, 0, 1]
+    assert bag(database.query("SELECT * FROM t")) == bag([(2, 7), (3, 7)])
+    assert "duplicate key" in caplog.text
+
+
+def test_tables_are_transferred_by_period_and_replicated(spark, run, folder, tmp_path, awkward):
+    periods = "--period old=ts:..2023-01-01 --period rest=ts:2023-01-01..+null"
+    source, target = f"--source {awkward} --work @/run", "--target @/t --monthly-by ts"
+    assert run(f"transfer {source} --table receipt_doc {periods} {target}") == 0
+    assert bag(StoredTable(folder / "t").read()) == bag(open_tables(spark, awkward)["receipt_doc"])
+
+    (tmp_path / "q.sql").write_text("SELECT id FROM {geo_region} WHERE id = 1")
+    wanted = "--tables geo_region --query one=@/q.sql"
+    assert run(f"replicate {source} {wanted} --target @/copies --stage @/stage") == 0
+    assert bag(staged(folder).select("table_name", "row_count")) == bag(
+        [("geo_region", 4), ("geo_region", 4), ("one", 1)]
+    )
+
+
 def test_a_stream_job_catches_up_and_stages_its_result(spark, run, folder):
     rows = table(spark, "stock", [{"period": CURRENT_PERIOD, "product_id": "p", "qty": 2}])
     rows.write.parquet((folder / "inbox" / "stock").uri)

@@ -11,7 +11,6 @@ from pathlib import Path
 
 import pytest
 
-from depotwise import storage
 from depotwise.jobs.transfer import export_query
 from depotwise.sinks.csv_stage import CsvStage
 from tests.builders import at, failing, frame, table
@@ -42,6 +41,25 @@ def test_typed_values_survive(spark, folder):
     assert bag(CsvStage(folder).current().read()) == bag(rows)
 
 
+@pytest.mark.parametrize(
+    ("schema", "values"),
+    [
+        ("`a.b` string", [None, "", None, " ", "\n", ";"]),
+        ("n int", [None, 0]),
+        ("id binary", [None, b"", b"\0", bytes(range(256))]),
+    ],
+)
+def test_a_lone_or_binary_column_survives(spark, folder, schema, values):
+    rows = frame(spark, schema, [(value,) for value in values])
+    staged = CsvStage(folder).write(rows).read()
+    assert (staged.dtypes, bag(staged)) == (rows.dtypes, bag(rows))
+
+
+def test_a_type_that_cannot_survive_is_refused_by_name(spark, folder):
+    with pytest.raises(ValueError, match="tags:array<int>"):
+        CsvStage(folder).write(frame(spark, "n int, tags array<int>", []))
+
+
 def test_the_files_are_ordinary_semicolon_csv(spark, folder):
     rows = frame(spark, PAIR, [(1, 'a;"б"\r\n'), (2, ""), (3, None)]).coalesce(1)
     (file,) = Path(CsvStage(folder).write(rows).folder.uri).glob("*.csv")
@@ -73,9 +91,20 @@ def test_a_storage_error_fails_the_export(spark, folder, tmp_path):
         export_query("SELECT 1 AS a, 2 AS b", {}, folder, "names")
 
 
-def test_another_runs_extract_is_superseded_but_not_removed(spark, folder, monkeypatch):
+def test_another_runs_extract_is_superseded_but_not_removed(spark, folder, restart_process):
     older = CsvStage(folder).write(frame(spark, PAIR, [(1, "old")]))
-    monkeypatch.setattr(storage, "_made_here", set())
+    restart_process()
     CsvStage(folder).write(frame(spark, PAIR, [(2, "new")]))
     assert bag(CsvStage(folder).current().read()) == bag([(2, "new")])
     assert older.files()
+
+
+def test_a_resumed_run_removes_only_the_files_that_it_staged(spark, folder, restart_process):
+    rows = frame(spark, PAIR, [(1, "a")])
+    ours = CsvStage.of_run(folder, "ours").write(rows)
+    theirs = CsvStage(folder / "theirs").write(rows)
+    restart_process()
+    for name in ("ours", "theirs"):
+        CsvStage.of_run(folder, name).clear()
+    assert not ours.files()
+    assert theirs.files()

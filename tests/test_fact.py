@@ -12,6 +12,8 @@ import pytest
 from depotwise.jobs.fact import FactRefresh, stage_ageing_extract
 from depotwise.lookup.client import LookupClient
 from depotwise.lookup.pacing import InstantClock
+from depotwise.operators import joins
+from depotwise.plans import defect_fact
 from depotwise.plans.defect_fact import FACT_SCHEMA, ageing_extract, with_suppliers
 from depotwise.settings import CURRENT_PERIOD, REPORT_TIME, FactScope, Operations
 from depotwise.sinks.csv_stage import CsvStage
@@ -115,8 +117,11 @@ def test_suppliers_match_exactly_and_multiply_rows(spark, extract):
     assert bag(named) == bag([("007", "a"), ("007", "b")])
 
 
-def test_a_stopped_run_resumes_without_extracting_or_asking_again(refresh, log, tmp_path):
+def test_a_stopped_run_resumes_without_extracting_or_asking_again(
+    refresh, log, tmp_path, restart_process
+):
     offered = bag(refresh.prepare().read())
+    restart_process()
     assert has_old_rows(refresh)
 
     result = replace(refresh, tables={}, run_time=REPORT_TIME + timedelta(days=1)).run()
@@ -165,3 +170,9 @@ def test_an_empty_extract_stages_nothing_and_is_reported(tables, folder, caplog)
     assert stage_ageing_extract(tables, FactScope("none"), REPORT_TIME, CsvStage(folder)) is None
     assert folder.names() == []
     assert "nothing staged" in caplog.text
+
+
+def test_large_ties_give_the_same_rows(tables, extract, monkeypatch):
+    for module in (joins, defect_fact):
+        monkeypatch.setattr(module, "FANOUT", 1)
+    assert bag(ageing_extract(tables, SCOPE, REPORT_TIME)) == bag(extract)

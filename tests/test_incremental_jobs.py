@@ -20,7 +20,9 @@ from tests.builders import at, csv_files, failing, frame, table
 from tests.compare import bag
 
 
-def test_a_restarted_transfer_goes_on_from_its_staged_period(spark, folder, tmp_path):
+def test_a_restarted_transfer_goes_on_from_its_staged_period(
+    spark, folder, tmp_path, restart_process
+):
     schema = "n int, text string"
     source = frame(spark, schema, [(1, "007"), (1, "007"), (2, ""), (None, None)])
     periods = {"one": "n = 1", "two": "n = 2", "rest": "n > 2 OR n IS NULL"}
@@ -29,6 +31,7 @@ def test_a_restarted_transfer_goes_on_from_its_staged_period(spark, folder, tmp_
     transfer.stage("two")
     assert list(tmp_path.rglob("*.csv"))
 
+    restart_process()
     restart = replace(transfer, source=source.where("n IS NULL"))
     assert restart.run() == {"one": 2, "two": 1, "rest": 1}
     replace(transfer, work=folder / "rerun").run()
@@ -109,6 +112,15 @@ def test_an_update_reworks_only_the_items_on_new_headers(spark, folder):
         assert StoredTable(folder).read().count() == 4
 
 
+def test_a_later_header_without_an_arrival_time_is_picked_up(spark, folder, empty):
+    statuses, tables = ItemStatusTable(folder), dict(open_tables(spark, empty))
+    statuses.build(tables, at("2023-02-01"))
+    tables["receipt_doc"] = table(spark, "receipt_doc", [("r", "intake", at("2023-01-01"), None)])
+    tables["receipt_line"] = table(spark, "receipt_line", [("r", "item")])
+    statuses.update(tables)
+    assert bag(statuses.read()) == bag([("item", at("2023-01-01"), None, None, "inserted")])
+
+
 def test_no_holdings_keep_the_old_ageing_table(spark, folder, awkward, empty):
     before = bag(refresh_current_ageing(open_tables(spark, awkward), folder, REPORT_DATE).read())
     assert before

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotwise.drilldown.staging import feed_as_inferred
+from depotwise.jobs.folder_loads import append_folder
 from depotwise.jobs.inference import load_inferred
-from depotwise.jobs.loads import append_folder, replace_period
+from depotwise.jobs.loads import replace_period
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.landed_csv import Layout, bad_records, split_records, typed_records
 from depotwise.sources.landing import LandingFolder
@@ -43,6 +44,38 @@ def test_records_are_split_as_a_csv_writer_wrote_them(spark, ending):
     assert [row.fields for row in read] == [[text or None for text in row] for row in records]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_is_split_among_tasks_even_inside_quotes(
+    spark, folder, tmp_path, configure, ending
+):
+    draw = random.Random(3)
+    records = [
+        [
+            "".join(draw.choices('";\n\n\r\\ aё', k=draw.randrange(6))),
+            draw.choice([None, ""]),
+            str(n),
+        ]
+        for n in range(3000)
+    ]
+    records[1500][0] = "a line\n" * 5000
+    with (tmp_path / "large.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, delimiter=";", lineterminator=ending, quoting=csv.QUOTE_NOTNULL)
+        writer.writerows([[], ["header", "fields", "values"], *records])
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+
+    layout = Layout(
+        StructType.fromDDL("header string, fields string, values string"), lossless=True
+    )
+    checked = LandingFolder(folder).check(layout)
+    assert bag(checked.sound_records().select(layout.schema.names)) == bag(records)
+    assert len(checked.stored.inputFiles()) > 5
+
+
+def test_a_stray_quote_spoils_only_its_own_record(spark):
+    records = split_records(csv_files(spark, 'name;n\n24" tv;1\nradio;2\n"a\nb";3\n')).collect()
+    assert [row.fields for row in records] == [None, ["radio", "2"], ["a\nb", "3"]]
+
+
 def test_fields_bind_by_name_or_by_position(spark, layout):
     files = csv_files(
         spark, "code;name;n\n007; NA;1.0\n", "name;comment\nb;x\n", "name\n", "", None
@@ -79,13 +112,21 @@ def test_a_folder_load_removes_loaded_files_and_keeps_refused_ones(spark, folder
     assert landing.folder.names() == ["2.csv"]
 
 
-def test_files_in_someone_elses_folder_stay(spark, folder, tmp_path, layout):
+def test_files_in_someone_elses_folder_stay_and_load_once(spark, folder, tmp_path, layout):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "выгрузка 1.v2.csv").write_text("name\na\n")
     target = StoredTable(folder / "target", layout.schema)
-    append_folder(LandingFolder(folder / "inbox"), layout, target, folder / "quarantine")
-    assert target.read().count() == 1
-    assert (folder / "inbox").names() == ["выгрузка 1.v2.csv"]
+
+    def load(text: str) -> tuple[int, list[str]]:
+        (tmp_path / "inbox" / "second.csv").write_text(text)
+        done = append_folder(LandingFolder(folder / "inbox"), layout, target, folder / "quarantine")
+        return done.rows, [row.object_id for row in done.refused.collect()]
+
+    assert load('name\nb\n"cut o') == (1, ["second"])
+    assert load('name\nb\n"cut off"') == (2, [])
+    assert load('name\nb\n"cut off"') == (0, [])
+    assert target.read().count() == 3
+    assert (folder / "inbox").names() == ["second.csv", "выгрузка 1.v2.csv"]
 
 
 def test_a_failed_load_keeps_its_files(spark, folder, layout):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotwise.periods import Period
 from depotwise.sinks.commits import commit, latest_commit, superseded_folders
 from depotwise.sinks.keyed import KeyedTable, last_wins
 from depotwise.sinks.publish import LoadFailed, full_refresh
@@ -59,6 +62,30 @@ def test_replacing_a_period_empties_all_of_it_and_rewrites_no_other_month(spark,
     assert set(january) <= set(stored.read().inputFiles())
 
 
+@pytest.mark.parametrize(
+    ("period", "numbers", "files"),
+    [
+        (Period("period", FEBRUARY, MARCH), [2, 3], 1),
+        (Period("period", end=MID_FEBRUARY), [1, 1, 2], 2),
+        (Period("period", MARCH, or_null=True), [4, 5], 2),
+    ],
+)
+def test_reading_a_period_opens_only_its_months(stored, period, numbers, files):
+    rows = StoredTable(stored.location).read(period)
+    assert (sorted(row.n for row in rows.collect()), len(rows.inputFiles())) == (numbers, files)
+
+
+def test_replacing_a_period_opens_only_the_month_that_it_cuts(spark, stored):
+    # The other files are made unreadable for the test.
+    for file in Path(stored.location.uri).rglob("*.parquet"):
+        if not file.parent.name.endswith("202302"):
+            file.write_bytes(b"no Parquet")
+    period = Period("period", MID_FEBRUARY)
+    stored.replace_where(period, frame(spark, SCHEMA, [(MARCH, 9)]))
+    assert bag(stored.read(Period("period", FEBRUARY))) == bag([(FEBRUARY, 2), (MARCH, 9)])
+    assert set(stored.parts()) == {202301, 202302, 202303, None}
+
+
 def test_a_new_row_outside_the_replaced_period_fails_the_load(spark, stored):
     with pytest.raises(Exception, match="outside the period"):
         stored.replace_where(FROM_MID_FEBRUARY, frame(spark, SCHEMA, [(MARCH, 9), (None, 9)]))
@@ -105,7 +132,7 @@ def test_of_two_writers_from_the_same_commit_the_second_fails(folder):
 
 def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, folder):
     schema = "key string, version int, value string"
-    table = KeyedTable(folder, schema, last_wins(["key"], ["version"]), rewrite_every=2)
+    table = KeyedTable(folder, schema, ["key"], last_wins(["key"], ["version"]), rewrite_every=2)
     table.merge(frame(spark, schema, [("a", 1, "old"), (None, None, "first")]))
     table.merge(frame(spark, schema, [("a", 3, None), (None, 1, "second")]))
     expected = bag([("a", 3, None), (None, 1, "second")])
@@ -117,8 +144,22 @@ def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, fo
 
 
 def test_a_keyed_table_keeps_only_one_superseded_version(spark, folder):
-    table = KeyedTable(folder, "id bigint", DataFrame.distinct, rewrite_every=1)
+    table = KeyedTable(folder, "id bigint", ["id"], DataFrame.distinct, rewrite_every=1)
     for end in range(1, 5):
         table.merge(spark.range(end))
     assert table.read().count() == 4
     assert len(superseded_folders(folder)) == 1
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, folder):
+    table = KeyedTable(folder, "id bigint", ["id"], DataFrame.distinct, 1, bucket_rows=200)
+    table.merge(spark.range(1000))
+    before = set(table.stored.read().inputFiles())
+    assert len(before) == table.stored.count == 10
+
+    batch = frame(spark, "id int", [(7,), (7,)])
+    found = table.read_for(batch)
+    assert (bag(found), len(found.inputFiles())) == (bag([(7,)]), 1)
+    table.merge(batch)
+    assert before - set(table.stored.read().inputFiles()) == set(found.inputFiles())
+    assert bag(table.stored.read()) == bag(spark.range(1000))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import os
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -150,15 +151,42 @@ def test_each_file_is_ingested_once_and_removed_only_afterwards(spark, folder):
     # The second file is made up to be refused.
     files = csv_files(spark, "n\n1\n1\n", "n\n2\nx\n", "n\n3\n")
     landing = LandingFolder(folder.new_child("landing"))
-    job = FileIngest(folder / "job", Layout(StructType.fromDDL("n int")))
+    job = FileIngest(folder / "job", landing, Layout(StructType.fromDDL("n int")))
     landing.put(files.where("object_id < 3"))
     with crash_after_next_batch(job):
-        job.drain(landing)
+        job.drain()
     assert landing.folder.names() == ["1.csv", "2.csv"]
 
     landing.put(files)
     for _ in range(2):
-        job.drain(landing)
+        job.drain()
         assert bag(job.result().select("n")) == bag([(1,), (1,), (3,)])
         assert landing.folder.names() == ["2.csv"]
     assert job.ledger.read().where("decision = 'refuse'").count() == 1
+
+
+def back_date(*files):
+    long_ago = (datetime.now() - timedelta(days=45)).timestamp()
+    for file in files:
+        os.utime(file, (long_ago, long_ago))
+
+
+def test_a_landed_file_is_ingested_however_old_it_is(folder, tmp_path):
+    landing = LandingFolder((folder / "landing").create())
+    job = FileIngest(folder / "job", landing, Layout(StructType.fromDDL("n int")))
+    (tmp_path / "landing" / "new.csv").write_text("n\n1\n")
+    job.drain()
+    (tmp_path / "landing" / "old.csv").write_text("n\n2\n")
+    back_date(tmp_path / "landing" / "old.csv")
+    for _ in range(2):
+        job.drain()
+        assert bag(job.result()) == bag([("new", 1), ("old", 2)])
+
+
+def test_a_table_file_is_followed_however_old_it_is(spark, folder, tmp_path, deliver):
+    job, rows = StockBalance(folder / "job"), [{"period": CURRENT_PERIOD, "qty": 1}]
+    deliver(job, stock=rows)
+    table(spark, "stock", rows).write.parquet(str(tmp_path / "inbox" / "stock" / "old"))
+    back_date(*(tmp_path / "inbox" / "stock" / "old").iterdir())
+    for _ in range(2):
+        assert deliver(job) == bag([(None, None, None, 2, None, 2)])
