@@ -10,6 +10,9 @@ import pyarrow as pa
 
 T = TypeVar("T")
 
+# Spark's default batch of long texts takes hundreds of megabytes on its way through a Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def in_blocks(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items, gathered until their sizes reach ``limit``."""

@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from depotwise.llm.arrays import as_lists
+from depotwise.llm.arrays import SMALL_BATCHES, as_lists
 from depotwise.llm.columns import text_bytes
 from depotwise.llm.parity_sketch import FOLDED_WORDS, Similarity, folded
-from depotwise.llm.shared_signatures import DIGEST_BYTES, shared_signatures
+from depotwise.llm.shared_signatures import shared_signatures
 from depotwise.operators.components import component_roots
 from depotwise.operators.joins import broadcast_if_small, lookup_join
+from depotwise.session import session_settings
 from depotwise.storage import Store, materialize, scratch_tables
 
 _BAND = pa.struct(dict.fromkeys(("band", "tolerance", "segments"), pa.int32()))
@@ -36,15 +37,15 @@ _SUMMARY = pa.struct({"size": pa.int64(), "folded": pa.list_(pa.int64()), "bands
 
 
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row, ``doc_id``, ``n_shingles`` and ``component_id``.
+    """For each row, its integer ``doc_id``, ``n_shingles`` and ``component_id``.
 
     That is the smallest id reachable through similar texts, the row's own included. Null and empty
     texts have no shingles and stay alone. Rows with the same id are in the same component. A row
     without an id is linked with nothing, and its component is null.
     """
-    digest = F.substring(F.unhex(F.sha2(text_bytes(), 256)), 1, DIGEST_BYTES)
+    spark, digest = docs.sparkSession, F.unhex(F.sha2(text_bytes(), 256))
     texts = docs.select("doc_id", digest.alias("digest"), text_bytes().alias("text"))
-    with scratch_tables(docs.sparkSession, "sketches") as store:
+    with session_settings(spark, SMALL_BATCHES), scratch_tables(spark, "sketches") as store:
         summaries = store(_summaries(texts, similarity))
         linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         roots = _roots(texts.where(F.col("doc_id").isNotNull()), linkable, similarity, store)
@@ -113,7 +114,7 @@ def _open_sketches(summaries: DataFrame, shared: DataFrame) -> DataFrame:
     own = F.col("segments") - F.size("signatures")
     return (
         summaries.select("doc_id", "digest", "size", "folded", F.inline("bands"))
-        .join(shared, ["digest", "band"])
+        .join(shared, ["doc_id", "band"])
         .withColumn("needed", F.col("tolerance") + 1 - own)
         .where(F.col("needed") > 0)
         .withColumn("sketch", F.monotonically_increasing_id())

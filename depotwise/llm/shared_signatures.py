@@ -1,4 +1,4 @@
-"""Finding the sketch signatures that more than one text holds.
+"""Finding the sketch signatures that more than one document holds.
 
 A corpus has nearly as many signatures as words, and almost all occur once. They cross the shuffle
 packed into arrays, at a small part of the cost of a row each, and only the shared ones become rows.
@@ -6,7 +6,9 @@ packed into arrays, at a small part of the cost of a row each, and only the shar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,90 +18,101 @@ from pyspark.sql import functions as F
 from depotwise.llm.arrays import alone, as_lists, changes, in_blocks
 from depotwise.llm.parity_sketch import BAND_BITS, BAND_MASK, Similarity
 
-DIGEST_BYTES = 16
+Batches = Iterator[pa.RecordBatch]
+# Signatures, and the id of the document that holds each.
+Entries = tuple[np.ndarray, np.ndarray]
 
-_DIGEST = np.dtype(f"V{DIGEST_BYTES}")
-# About so many signatures are in memory at a time, on either side of the shuffle.
-_BLOCK = 1 << 20
+_PACKED = "bin bigint, signatures binary, owners binary"
 
 
-def shared_signatures(texts: DataFrame, similarity: Similarity, total: int) -> DataFrame:
-    """Per ``digest`` and ``band``, the ``signatures`` that some other text holds too.
+def shared_signatures(
+    texts: DataFrame, similarity: Similarity, total: int, block: int = 1 << 20, fan_out: int = 4096
+) -> DataFrame:
+    """Per ``doc_id`` and ``band``, the ``signatures`` that some other row holds too.
 
-    ``texts`` has ``digest`` and ``text``, and ``total`` signatures in all.
+    ``texts`` have ``total`` signatures in all, and a task holds about ``block`` of them at a time. A
+    block is dealt to at most ``fan_out`` bins, so that the arrays stay long; if more bins are needed,
+    each is dealt again.
     """
-    bins = max(texts.sparkSession.sparkContext.defaultParallelism, -(-total // _BLOCK))
+    bins = max(texts.sparkSession.sparkContext.defaultParallelism, total / block)
+    passes = max(1, math.ceil(math.log(bins, fan_out)))
+    ways = math.ceil(bins ** (1 / passes))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketches = (
-            ((digest.as_py(), band), signatures)
+    def sketch(batches: Batches) -> Batches:
+        entries = (
+            (view.signatures, np.full(len(view.signatures), doc_id.as_py()))
             for batch in batches
-            for digest, text in zip(batch["digest"], batch["text"], strict=True)
-            for band, _, signatures in similarity.banded(similarity.sketch(text.as_py()))
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
+            for view in similarity.banded(similarity.sketch(text.as_py()))
         )
-        for block in in_blocks(sketches, lambda sketch: len(sketch[1]) + 16, _BLOCK):
-            yield _packed(dict(block), bins)
+        return _dealt(entries, ways, block)
 
+    def deal_again(batches: Batches, bins: int) -> Batches:
+        return _dealt((entries for batch in batches for entries in _unpacked(batch)), bins, block)
+
+    packed = texts.select("doc_id", "text").mapInArrow(sketch, _PACKED)
+    for done in range(1, passes):
+        by_bin = packed.repartition("bin").sortWithinPartitions("bin")
+        packed = by_bin.mapInArrow(partial(deal_again, bins=ways ** (done + 1)), _PACKED)
     return (
-        texts.select("digest", "text")
-        .mapInArrow(pack, "bin bigint, signatures binary, digests binary")
-        .groupBy("bin")
-        .applyInArrow(_shared_in_bin, "digest binary, band int, signatures array<bigint>")
-        .groupBy("digest", "band")
+        packed.groupBy("bin")
+        .applyInArrow(_shared_in_bin, "doc_id bigint, band int, signatures array<bigint>")
+        .repartition("doc_id", "band")
+        .groupBy("doc_id", "band")
         .agg(F.array_distinct(F.flatten(F.collect_list("signatures"))).alias("signatures"))
     )
 
 
-def _packed(sketches: dict[tuple[bytes, int], np.ndarray], bins: int) -> pa.RecordBatch:
+def _dealt(entries: Iterable[Entries], bins: int, block: int) -> Batches:
+    for parts in in_blocks(entries, lambda part: len(part[0]) + 16, block):
+        yield _packed(*_joined(parts), bins)
+
+
+def _packed(signatures: np.ndarray, owners: np.ndarray, bins: int) -> pa.RecordBatch:
     """Deal a block's signatures into bins, by their value.
 
-    A signature's own bin gets it once per block, however many texts hold it. Where several do, it
-    is known to be shared, and all of them go to a bin that varies from block to block.
+    A signature's own bin gets it once per block, however many documents hold it. Where several do,
+    it is known to be shared, and all of them go to a bin that varies from block to block.
     """
-    digests = np.frombuffer(b"".join(digest for digest, _ in sketches), _DIGEST)
-    signatures = np.concatenate(list(sketches.values()))
-    owners = np.repeat(np.arange(len(sketches)), [len(values) for values in sketches.values()])
-
     order = np.argsort(signatures)
     first = changes(signatures[order])
-    witnesses, repeated = np.sort(order[first]), np.sort(order[~alone(first)])
-    entries = np.concatenate([witnesses, repeated])
+    witnesses = np.sort(order[first])
+    entries = np.concatenate([witnesses, np.sort(order[~alone(first)])])
     targets = signatures[entries] >> BAND_BITS
     targets[len(witnesses) :] += signatures.sum() >> BAND_BITS
-    targets %= bins
+    targets = (targets % bins).astype(np.min_scalar_type(bins))
 
-    order = np.argsort(targets.astype(np.min_scalar_type(bins)), kind="stable")
+    order = np.argsort(targets, kind="stable")
     starts = np.flatnonzero(changes(targets[order]))
     parts = np.split(entries[order], starts[1:])
     return pa.record_batch(
         {
-            "bin": targets[order[starts]],
+            "bin": targets[order[starts]].astype(np.int64),
             "signatures": [signatures[part].tobytes() for part in parts],
-            "digests": [digests[owners[part]].tobytes() for part in parts],
+            # Taken byte by byte, the ids of neighbouring documents compress to next to nothing.
+            "owners": [owners[part].view(np.uint8).reshape(-1, 8).T.tobytes() for part in parts],
         }
     )
 
 
+def _unpacked(packed: pa.RecordBatch | pa.Table) -> Iterator[Entries]:
+    for signatures, owners in zip(packed["signatures"], packed["owners"], strict=True):
+        by_byte = np.frombuffer(owners.as_py(), np.uint8).reshape(8, -1)
+        yield np.frombuffer(signatures.as_py(), np.int64), by_byte.T.ravel().view(np.int64)
+
+
+def _joined(parts: Iterable[Entries]) -> Entries:
+    signatures, owners = zip(*parts, strict=True)
+    return np.concatenate(signatures), np.concatenate(owners)
+
+
 def _shared_in_bin(packed: pa.Table) -> pa.Table:
-    signatures = np.frombuffer(b"".join(packed["signatures"].to_pylist()), np.int64)
-    digests = np.frombuffer(b"".join(packed["digests"].to_pylist()), _DIGEST)
-
-    entries = np.argsort(signatures)
-    entries = entries[~alone(changes(signatures[entries]))]
-    first = changes(signatures[entries])
-    groups = np.cumsum(first) - 1
-    # Copies of one text do not make its signatures shared.
-    other_text = changes(digests[entries]) & ~first
-    entries = entries[np.bincount(groups, other_text)[groups] > 0]
-
-    entries.sort()
-    signatures, digests = signatures[entries], digests[entries]
+    signatures, owners = _joined(_unpacked(packed))
+    shared = np.argsort(signatures)
+    shared = shared[~alone(changes(signatures[shared]))]
+    shared = shared[np.lexsort((signatures[shared] & BAND_MASK, owners[shared]))]
+    signatures, owners = signatures[shared], owners[shared]
     bands = (signatures & BAND_MASK).astype(np.int32)
-    starts = np.flatnonzero(changes(digests) | changes(bands))
-    return pa.table(
-        {
-            "digest": pa.array(digests[starts].tolist(), pa.binary()),
-            "band": bands[starts],
-            "signatures": as_lists(signatures, starts),
-        }
-    )
+    starts = np.flatnonzero(changes(owners) | changes(bands))
+    lists = as_lists(signatures, starts)
+    return pa.table({"doc_id": owners[starts], "band": bands[starts], "signatures": lists})

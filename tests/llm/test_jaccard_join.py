@@ -3,14 +3,17 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from depotwise.llm import reports
 from depotwise.llm.jaccard_join import drop_near_duplicates, similarity_components
 from depotwise.llm.parity_sketch import Similarity, folded
+from depotwise.llm.shared_signatures import shared_signatures
 from tests.compare import bag
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -69,6 +72,20 @@ def test_similar_sets_differ_in_no_more_segments_or_bits_than_allowed(percent):
     assert checked > 50
 
 
+@pytest.mark.parametrize("fan_out", [4096, 3])
+def test_shared_signatures_are_found_in_one_pass_or_several(spark, fan_out):
+    similarity, holders = Similarity(), defaultdict(set)
+    texts = [f"{prose(20, 'hot')} {prose(20, n // 2)} {prose(n, -n)}".encode() for n in range(90)]
+    for doc_id, text in enumerate(texts, -3):
+        for view in similarity.banded(similarity.sketch(text)):
+            for signature in view.signatures.tolist():
+                holders[signature].add((doc_id, view.band, signature))
+    rows = spark.createDataFrame(enumerate(texts, -3), "doc_id bigint, text binary")
+    shared = shared_signatures(rows, similarity, len(holders), block=300, fan_out=fan_out)
+    expected = (entry for entries in holders.values() if len(entries) > 1 for entry in entries)
+    assert bag(shared.select("doc_id", "band", F.explode("signatures"))) == bag(expected)
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(words=1, percent=60)])
 def test_chains_boilerplate_and_borderline_pairs_equal_brute_force(spark, similarity):
     chance, texts = random.Random(3), []
