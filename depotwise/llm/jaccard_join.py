@@ -1,20 +1,21 @@
-"""Near duplicates by an exact Jaccard join on parity sketches of word shingles.
+"""An exact Jaccard join on parity sketches of word shingles, and the groups that it forms.
 
 1. Every text is sketched (:mod:`parity_sketch`). Copies count as one text.
 2. By the pigeonhole principle, two similar texts share one of their ``tolerance + 1`` rarest
    signatures in some size band. Most texts have that many of their own, and are done.
-3. The texts that share such a signature form a bucket. Each is tried against the bucket's first,
-   which joins a group of near copies with work in proportion to its size.
-4. What remains are the pairs of a bucket that are not yet connected. All of those are tried, so no
-   link is missed that could change a component.
+3. The texts that share such a signature form a bucket. A pair from a bucket is tried by its sizes,
+   then by the Hamming distance of its folded sketches, and at last on the shingles themselves.
 
-A pair is tried by its sizes, then by the Hamming distance of its folded sketches, and at last on the
-shingles themselves.
+Groups need far fewer trials than the full join. Each text is first tried against its bucket's
+first, which connects a group of near copies with work in proportion to its size. Then all pairs of
+a bucket that are still unconnected are tried, so no link is missed that could change a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -28,12 +29,33 @@ from depotwise.llm.columns import text_bytes
 from depotwise.llm.parity_sketch import FOLDED_WORDS, Similarity, folded
 from depotwise.llm.shared_signatures import shared_signatures
 from depotwise.operators.components import component_roots
-from depotwise.operators.joins import broadcast_if_small, lookup_join
+from depotwise.operators.joins import broadcast_if_small, lookup_join, many_to_many_join
 from depotwise.session import session_settings
 from depotwise.storage import Store, materialize, scratch_tables
 
 _BAND = pa.struct(dict.fromkeys(("band", "tolerance", "segments"), pa.int32()))
 _SUMMARY = pa.struct({"size": pa.int64(), "folded": pa.list_(pa.int64()), "bands": pa.list_(_BAND)})
+_KEY_BYTES = 64
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts, and each row's (``doc_id``, ``original``).
+
+    A text is named by its original, the smallest integer id that has it. A link has ``left`` and
+    ``right``, in that order, and their ``jaccard`` similarity. Rows without an id or without words
+    appear in neither table. A group of n near copies has about n * n / 2 links, so use
+    :func:`similarity_components` where the groups are enough.
+    """
+    with _bucketed(docs, similarity) as corpus:
+        member = F.struct("sketch", "size", "folded")
+        entries = corpus.store(corpus.buckets.join(corpus.sketches.drop("text"), "sketch"))
+        sides = (entries.select("signature", member.alias(side)) for side in "ab")
+        pairs = many_to_many_join(*sides, ["signature"]).where("a.sketch < b.sketch")
+        links = _verified(_plausible_pairs(pairs, similarity), corpus.sketches, similarity)
+        membership = corpus.members.select("doc_id", "original")
+        return materialize(links.distinct(), "links"), materialize(membership, "members")
 
 
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -43,13 +65,18 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     texts have no shingles and stay alone. Rows with the same id are in the same component. A row
     without an id is linked with nothing, and its component is null.
     """
-    spark, digest = docs.sparkSession, F.unhex(F.sha2(text_bytes(), 256))
-    texts = docs.select("doc_id", digest.alias("digest"), text_bytes().alias("text"))
-    with session_settings(spark, SMALL_BATCHES), scratch_tables(spark, "sketches") as store:
-        summaries = store(_summaries(texts, similarity))
-        linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-        roots = _roots(texts.where(F.col("doc_id").isNotNull()), linkable, similarity, store)
-        rooted = lookup_join(summaries, roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    with _bucketed(docs, similarity) as corpus:
+
+        def links(pairs: DataFrame) -> DataFrame:
+            return corpus.store(_verified(pairs, corpus.sketches, similarity).drop("jaccard"))
+
+        copies = corpus.members.select("doc_id", "original")
+        roots = component_roots(links(_leader_pairs(corpus.buckets)).union(copies))
+        more = links(_plausible_pairs(_unconnected_pairs(corpus, roots), similarity))
+        if not more.isEmpty():
+            roots = component_roots(roots.union(more))
+
+        rooted = corpus.summaries.join(roots, F.col("doc_id") == F.col("node"), "left")
         component = F.coalesce("root", "doc_id").alias("component_id")
         sized = rooted.select("doc_id", F.col("size").alias("n_shingles"), component)
         return materialize(sized, "components")
@@ -57,36 +84,50 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component: that with its smallest id. Rows without an id all stay."""
-    components = similarity_components(docs, similarity)
-    dropped = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    by_text = Window.partitionBy("doc_id").orderBy("row.text")
-    kept = (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .where(F.col("doc_id").isNotNull())
-        .withColumn("place", F.row_number().over(by_text))
-        .where(F.col("place") == 1)
-        .join(dropped, "doc_id", "left_anti")
-    )
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
-
-
-def _roots(
-    texts: DataFrame, summaries: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    originals = summaries.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    members = store(lookup_join(summaries, originals, "digest"))
-    distinct = members.where(F.col("doc_id") == F.col("original")).dropDuplicates(["digest"])
-
-    total = summaries.select(F.inline("bands")).agg(F.zeroifnull(F.sum("segments"))).first()[0]
-    sketches = store(_open_sketches(distinct, shared_signatures(texts, similarity, total)))
-    buckets = store(_rarest_signatures(sketches))
-    contenders = store(_with_text(sketches.join(buckets, "sketch", "left_semi"), texts, store))
+    ids = similarity_components(docs, similarity).dropna().groupBy("doc_id", "component_id").count()
+    leads = F.col("doc_id") == F.col("component_id")
+    affected = materialize(ids.where(~leads | (F.col("count") > 1)), "duplicates")
+    affected = broadcast_if_small(affected, _KEY_BYTES * affected.count())
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(affected, "doc_id", "left_anti").select("row.*")
+    if (repeated := affected.where(leads)).isEmpty():
+        return kept
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    firsts = rows.join(repeated, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
+    return kept.union(firsts.select("row.*"))
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    # Per row, its text's digest and what its sketch is like.
+    summaries: DataFrame
+    # The summaries that can be linked, each with its ``original``.
+    members: DataFrame
+    # The ``sketch`` numbers under each ``signature``.
+    buckets: DataFrame
+    # The sketches that are in some bucket, with their text.
+    sketches: DataFrame
+    store: Store
+
+
+@contextmanager
+def _bucketed(docs: DataFrame, similarity: Similarity) -> Iterator[_Corpus]:
+    spark, digest = docs.sparkSession, F.unhex(F.sha2(text_bytes(), 256))
+    texts = docs.select("doc_id", digest.alias("digest"), text_bytes().alias("text"))
+    with session_settings(spark, SMALL_BATCHES), scratch_tables(spark, "sketches") as store:
+        summaries = store(_summaries(texts, similarity))
+        linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+        originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"))
+        members = store(lookup_join(linkable, originals, "digest"))
+        distinct = members.where(F.col("doc_id") == F.col("original")).dropDuplicates(["digest"])
 
-    links = store(_verified(_leader_pairs(buckets), contenders, similarity))
-    roots = component_roots(links.union(members.select("doc_id", "original")))
-    remaining = _unconnected_pairs(buckets, contenders, roots, similarity, store)
-    more = store(_verified(remaining, contenders, similarity))
-    return roots if more.isEmpty() else component_roots(roots.union(more))
+        total = members.select(F.inline("bands")).agg(F.zeroifnull(F.sum("segments"))).first()[0]
+        shared = shared_signatures(texts.dropna(subset="doc_id"), similarity, total)
+        sketches = store(_open_sketches(distinct, shared))
+        buckets = store(_rarest_signatures(sketches))
+        with_text = store(_with_text(sketches.join(buckets, "sketch", "left_semi"), texts, store))
+        yield _Corpus(summaries, members, buckets, with_text, store)
 
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,7 +176,7 @@ def _rarest_signatures(sketches: DataFrame) -> DataFrame:
 
 def _with_text(sketches: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     sketches = store(sketches.select("sketch", "doc_id", "digest", "size", "folded"))
-    wanted = broadcast_if_small(sketches.select("digest"), 64 * sketches.count())
+    wanted = broadcast_if_small(sketches.select("digest"), _KEY_BYTES * sketches.count())
     found = texts.select("digest", "text").join(wanted, "digest", "left_semi")
     return sketches.join(found.distinct(), "digest")
 
@@ -146,42 +187,40 @@ def _leader_pairs(buckets: DataFrame) -> DataFrame:
     return pairs.where(F.col("left") != F.col("right")).select("left", "right").distinct()
 
 
-def _unconnected_pairs(
-    buckets: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """The plausible pairs that share a bucket and lie in different components.
+def _unconnected_pairs(corpus: _Corpus, roots: DataFrame) -> DataFrame:
+    """The sketches ``a`` and ``b`` that share a bucket and lie in different components.
 
     Only members outside a bucket's largest component look for partners, so the pairs within that
     component are never formed.
     """
-    placed = sketches.join(roots, sketches.doc_id == roots.node, "left").select(
+    placed = corpus.sketches.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "sketch", "size", "folded", F.coalesce("root", "doc_id").alias("component")
     )
+    by_size = F.struct("count", "component")
     largest = (
-        buckets.join(placed, "sketch")
+        corpus.buckets.join(placed, "sketch")
         .groupBy("signature", "component")
-        .agg(F.count("*").alias("members"))
+        .count()
         .groupBy("signature")
-        .agg(F.max_by("component", "members").alias("largest"), F.count("*").alias("components"))
+        .agg(F.max(by_size)["component"].alias("largest"), F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
-    mixed = store(lookup_join(buckets, largest, "signature").join(placed, "sketch"))
+    mixed = corpus.store(lookup_join(corpus.buckets, largest, "signature").join(placed, "sketch"))
 
     member = F.struct("sketch", "size", "folded", "component")
     outside = mixed.where(F.col("component") != F.col("largest"))
-    ours, theirs = F.col("a.component"), F.col("b.component")
     return (
         outside.select("signature", member.alias("a"))
         .join(mixed.select("signature", "largest", member.alias("b")), "signature")
-        .where(((ours < theirs) | (theirs == F.col("largest"))) & _plausible(similarity))
-        .select(
-            F.least("a.sketch", "b.sketch").alias("left"),
-            F.greatest("a.sketch", "b.sketch").alias("right"),
-        )
-        .distinct()
+        .where("a.component < b.component OR b.component = largest")
     )
 
 
+def _plausible_pairs(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    ends = F.least("a.sketch", "b.sketch"), F.greatest("a.sketch", "b.sketch")
+    return pairs.where(_plausible(similarity)).select(*ends).toDF("left", "right").distinct()
+
+
 def _plausible(similarity: Similarity) -> Column:
     """Whether the sizes and folded sketches in the structs ``a`` and ``b`` allow similarity."""
     a, b, percent = F.col("a"), F.col("b"), similarity.percent
@@ -193,19 +232,25 @@ def _plausible(similarity: Similarity) -> Column:
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The two ids of each pair whose texts are similar."""
+    """The two ids and the ``jaccard`` similarity of each pair whose texts are similar."""
 
-    @F.arrow_udf("boolean")
-    def similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         shingles = lru_cache(maxsize=2)(similarity.shingles)
         texts = zip(lefts, rights, strict=True)
-        verdicts = [similarity.holds(shingles(a.as_py()), shingles(b.as_py())) for a, b in texts]
-        return pa.array(verdicts, pa.bool_())
+        found = [similarity.of(shingles(a.as_py()), shingles(b.as_py())) for a, b in texts]
+        return pa.array(found, pa.float64())
 
     side = F.struct("doc_id", "size", "folded", "text")
     return (
         pairs.join(sketches.select(F.col("sketch").alias("left"), side.alias("a")), "left")
         .join(sketches.select(F.col("sketch").alias("right"), side.alias("b")), "right")
-        .where(_plausible(similarity) & similar("a.text", "b.text"))
-        .select(F.col("a.doc_id").alias("left"), F.col("b.doc_id").alias("right"))
+        .where(_plausible(similarity))
+        .select(
+            F.least("a.doc_id", "b.doc_id").alias("left"),
+            F.greatest("a.doc_id", "b.doc_id").alias("right"),
+            # Otherwise the optimizer would copy the call into the filter and run it twice.
+            measure.asNondeterministic()("a.text", "b.text").alias("jaccard"),
+        )
+        .where(F.col("jaccard").isNotNull())
     )

@@ -61,9 +61,11 @@ class Similarity:
         words = text.lower().split()
         return set(zip(*(words[i:] for i in range(min(self.words, len(words)))), strict=False))
 
-    def holds(self, left: set, right: set) -> bool:
+    def of(self, left: set, right: set) -> float | None:
+        """The Jaccard similarity of two sets of shingles, if they are similar."""
         common = len(left & right)
-        return common > 0 and 100 * common >= self.percent * (len(left) + len(right) - common)
+        either = len(left) + len(right) - common
+        return common / either if common and 100 * common >= self.percent * either else None
 
     def sketch(self, text: bytes) -> np.ndarray:
         """The numbers of the set bits, in order."""

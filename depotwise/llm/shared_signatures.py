@@ -50,9 +50,11 @@ def shared_signatures(
     def deal_again(batches: Batches, bins: int) -> Batches:
         return _dealt((entries for batch in batches for entries in _unpacked(batch)), bins, block)
 
-    packed = texts.select("doc_id", "text").mapInArrow(sketch, _PACKED)
+    # Rows are sorted in full, so that a task that is run again forms the same blocks.
+    in_order = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    packed = in_order.mapInArrow(sketch, _PACKED)
     for done in range(1, passes):
-        by_bin = packed.repartition("bin").sortWithinPartitions("bin")
+        by_bin = packed.repartition("bin").sortWithinPartitions(packed.columns)
         packed = by_bin.mapInArrow(partial(deal_again, bins=ways ** (done + 1)), _PACKED)
     return (
         packed.groupBy("bin")

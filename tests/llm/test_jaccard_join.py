@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotwise.llm import reports
-from depotwise.llm.jaccard_join import drop_near_duplicates, similarity_components
+from depotwise.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from depotwise.llm.parity_sketch import Similarity, folded
 from depotwise.llm.shared_signatures import shared_signatures
 from tests.compare import bag
@@ -62,7 +62,7 @@ def test_similar_sets_differ_in_no_more_segments_or_bits_than_allowed(percent):
         assert [len(left), len(right)] == [len(sketch) for sketch in sketches]
         distance = np.unpackbits((folded(sketches[0]) ^ folded(sketches[1])).view(np.uint8)).sum()
         assert distance <= len(left ^ right)
-        if similarity.holds(left, right):
+        if similarity.of(left, right):
             ours, theirs = ({view.band: view for view in similarity.banded(s)} for s in sketches)
             band = min(ours.keys() & theirs.keys())
             common = np.intersect1d(ours[band].signatures, theirs[band].signatures)
@@ -124,6 +124,17 @@ def test_the_threshold_is_inclusive_and_odd_texts_have_defined_sets(spark):
     assert [row.component_id for row in rows] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 10, 11, 12, 12]
 
 
+def test_the_full_join_has_every_link_between_different_texts(spark):
+    chance, similarity = random.Random(5), Similarity(words=3)
+    texts = [" ".join(edited(words(62, 0), chance.randint(0, 4), chance)) for _ in range(80)]
+    sets = {texts.index(text): similarity.shingles(text.encode()) for text in texts}
+    scores = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(sets.items(), 2)]
+
+    links, members = similar_pairs(numbered(spark, [*texts, None]), similarity)
+    assert bag(links) == bag(score for score in scores if score[2] >= 0.75)
+    assert bag(members) == bag(enumerate(map(texts.index, texts)))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(80, 1), prose(80, 2)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (7, other), (8, None)]
