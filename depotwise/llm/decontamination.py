@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotwise.llm.columns import ascii_lower, document_key, whole_text, with_results
 from depotwise.llm.postings import PositionalIndex, postings_of, raw_words
-from depotwise.operators.joins import lookup_join
+from depotwise.operators.joins import broadcast_if_small, lookup_join
 from depotwise.storage import materialize, scratch_tables
 
 
@@ -69,4 +69,6 @@ def drop_contaminated(
     """The rows, unchanged, in which no window of the benchmark occurs."""
     matches, _ = benchmark_matches(docs, benchmark, window, slop)
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return lookup_join(keyed, matches.select("key").distinct(), "key", "left_anti").select("row.*")
+    contaminated = materialize(matches.select("key").distinct(), "contaminated")
+    contaminated = broadcast_if_small(contaminated, 96 * contaminated.count())
+    return keyed.join(contaminated, "key", "left_anti").select("row.*")
