@@ -7,14 +7,17 @@ gives an empty output.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from depotwise.llm.decontamination import drop_contaminated
 from depotwise.llm.jaccard_join import drop_near_duplicates
 from depotwise.llm.quality import drop_low_quality
 from depotwise.llm.recipe import corpus_table, quality_classifier, weighted_mix
-from depotwise.llm.sharding import shuffle_into_shards
-from depotwise.storage import materialize
+from depotwise.llm.sharding import shuffle_into_shards, write_shards
+from depotwise.session import build_session
+from depotwise.storage import discard_scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("source", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("target", help="new folder for the shards")
+    args = parser.parse_args()
+    try:
+        write_shards(run(build_session("corpus pipeline"), args.source), args.target)
+    finally:
+        discard_scratch()
+
+
+if __name__ == "__main__":
+    main()
