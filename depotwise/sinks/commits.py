@@ -7,9 +7,11 @@ when a small numbered file under ``_commits`` names it. A location has one write
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from depotwise.storage import Folder
@@ -27,10 +29,18 @@ class Commit:
 
 
 def latest_commit(location: Folder) -> Commit:
-    """The commit in force; its number is 0 if nothing was ever committed."""
+    """The commit in force; its number is 0 if nothing was ever committed.
+
+    The numbers have no gaps, so a few probes find the last without listing a long log.
+    """
     log = location / _COMMITS
-    name = log.last_name("*.json")
-    return Commit(**log.read_json(name)) if name else Commit()
+
+    def is_unused(number: int) -> bool:
+        return not (log / _file_name(number)).exists()
+
+    limit = next(8**power for power in count(1) if is_unused(8**power))
+    latest = bisect_left(range(limit), True, lo=1, key=is_unused) - 1
+    return Commit(**log.read_json(_file_name(latest))) if latest else Commit()
 
 
 def commit(location: Folder, base: Commit, folders: list[str], **notes: Any) -> None:
@@ -39,7 +49,7 @@ def commit(location: Folder, base: Commit, folders: list[str], **notes: Any) ->
     Raises ``FileExistsError`` if another writer has committed since ``base``.
     """
     entry = Commit(base.number + 1, folders, {**base.notes, **notes})
-    (location / _COMMITS).write_json(f"{entry.number:012d}.json", asdict(entry))
+    (location / _COMMITS).write_json(_file_name(entry.number), asdict(entry))
 
 
 def read_notes(location: Folder) -> dict[str, Any]:
@@ -70,3 +80,7 @@ def superseded_folders(location: Folder) -> list[Folder]:
     """
     in_force = {path.partition("/")[0] for path in latest_commit(location).folders}
     return [location / name for name in location.names("data-*") if name not in in_force]
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ from depotwise.session import session_settings
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once rows are stored, the shuffle files that led to them are of no more use.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -52,8 +54,11 @@ class Folder:
         ancestors = ("/".join(parts[:end]) for end in range(1, len(parts) + 1))
         return ".." not in parts and not _made_here.isdisjoint(ancestors)
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
     def create(self) -> Folder:
-        self._file_system().mkdirs(self._path())
+        self._file_system.mkdirs(self._path)
         return self
 
     def new_child(self, label: str) -> Folder:
@@ -74,31 +79,26 @@ class Folder:
         """Remove the folder if this process made it, and say whether it did."""
         if not self.made_here:
             return False
-        self._file_system().delete(self._path(), True)
+        self._file_system.delete(self._path, True)
         _made_here.discard(self.uri)
         return True
 
     def qualified_uri(self) -> str:
         """The URI with the scheme and authority of the file system it resolves to."""
-        return self._file_system().makeQualified(self._path()).toUri().toASCIIString()
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
-
     def move_to(self, target: Folder) -> None:
-        file_system = self._file_system()
-        if file_system.exists(target._path()):
+        if target.exists():
             raise FileExistsError(target.uri)
-        if not file_system.rename(self._path(), target._path()):
+        if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def read_json(self, name: str) -> Any:
-        stream = self._file_system().open((self / name)._path())
+        stream = self._file_system.open((self / name)._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -107,7 +107,7 @@ class Folder:
     def write_json(self, name: str, content: Any) -> None:
         """Write a new small file that readers see whole or not at all."""
         draft = self / f"_{name}.{uuid.uuid4().hex}"
-        stream = self._file_system().create(draft._path(), False)
+        stream = self._file_system.create(draft._path, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
@@ -117,13 +117,15 @@ class Folder:
     def _glob(self, pattern: str):
         # The pattern is the only part of the path in which glob characters are meant as such.
         literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self.uri)
-        return self._file_system().globStatus((Folder(self.spark, literal) / pattern)._path()) or []
+        return self._file_system.globStatus((Folder(self.spark, literal) / pattern)._path) or []
 
+    @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
+    @cached_property
     def _file_system(self):
-        return self._path().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -195,5 +197,5 @@ def _new_scratch(spark: SparkSession, label: str) -> Folder:
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        rows.write.mode("append").parquet(folder.uri)
+        rows.write.mode("append").options(**_NO_SUCCESS_MARK).parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)

@@ -130,6 +130,12 @@ def test_of_two_writers_from_the_same_commit_the_second_fails(folder):
     assert latest_commit(folder).folders == ["first"]
 
 
+def test_the_latest_of_many_commits_is_found(folder):
+    for number in range(70):
+        assert (base := latest_commit(folder)).number == number
+        commit(folder, base, [])
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, folder):
     schema = "key string, version int, value string"
     table = KeyedTable(folder, schema, ["key"], last_wins(["key"], ["version"]), rewrite_every=2)
