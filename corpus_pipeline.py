@@ -21,7 +21,7 @@ from depotwise.storage import discard_scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels`` rejects. A null text is judged as an empty one."""
+    """Drop what a classifier trained on ``labels`` rejects. A null text counts as empty."""
     return drop_low_quality(docs, quality_classifier(docs, corpus_table(spark, sf_dir, "labels")))
 
 
@@ -47,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all rows, repeats too, into eight shards, setting the columns ``shard`` and ``slot``."""
+    """Shuffle all rows, repeats too, into eight shards, setting ``shard`` and ``slot``."""
     return shuffle_into_shards(docs)
 
 
