@@ -45,8 +45,8 @@ class Calibration:
 def threshold_for_recall(scores: np.ndarray, counts: np.ndarray, recall: float) -> float:
     """The highest threshold that a new positive reaches with probability ``recall`` or more.
 
-    ``scores`` are those of held-out positives. If they are too few to promise that recall, it is the
-    lowest of them.
+    ``scores`` are those of held-out positives. If they are too few to promise that recall, it is
+    the lowest of them.
     """
     order = np.argsort(scores)
     may_miss = max(0, math.floor((1 - recall) * (counts.sum() + 1)) - 1)

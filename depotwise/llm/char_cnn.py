@@ -109,8 +109,9 @@ class CharNetwork:
         for tap in range(_KERNEL):
             d_embedded[:, tap : tap + frames.shape[1]] += d_patches[:, :, tap]
         by_dimension = d_embedded.reshape(-1, _EMBEDDING).T
+        by_symbol = [np.bincount(symbols.ravel(), values, _SYMBOLS) for values in by_dimension]
         return {
-            "embedding": np.stack([np.bincount(symbols.ravel(), d, _SYMBOLS) for d in by_dimension], 1),
+            "embedding": np.column_stack(by_symbol),
             "filters": (patches.transpose(0, 2, 1) @ d_maps).sum(axis=0),
             "filter_bias": d_maps.sum(axis=(0, 1)),
             "hidden": pooled.T @ d_hidden,

@@ -42,11 +42,13 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``parts`` with the chat template.
 
     Returns one row per ``conv_id`` and ``segment``. A conversation is one segment, 0, unless it is
-    longer than ``segment_bytes``; then it is cut between turns, and no task sees all of it. A row has
+    longer than ``segment_bytes``; then it is cut between turns, and no task sees all of it. The
+    other columns are
 
     - ``formatted``, the text, with ``n_turns`` and ``n_tokens`` once placeholders are expanded;
     - ``loss_spans``, the ``start`` and ``stop`` in code points of each of the assistant's texts;
-    - ``attachments``: each placeholder's ``number`` from 1, ``kind``, ``uri``, ``tokens``, ``start``.
+    - ``attachments``, each with its placeholder's ``number`` from 1, its ``kind``, ``uri`` and
+      ``tokens``, and the placeholder's ``start``.
 
     Turns without a number come last. Tied and repeated turns all stay, ordered by role and content.
     Null roles, texts and parts are empty, and rows without an id form one conversation.
@@ -60,37 +62,7 @@ def format_conversations(
         parts.otherwise(F.array(flattener.visit(content_part("text")))).alias("parts"),
         _turn_bytes().alias("bytes"),
     )
-    in_segment = Window.partitionBy(*_SEGMENT)
-    so_far = in_segment.orderBy("place", "index").rowsBetween(Window.unboundedPreceding, 0)
-    part, first, last = F.col("part"), F.col("index") == 0, F.col("index") == F.col("last_index")
-    is_attached = part["kind"] != "text"
-    opening = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
-    pieces = (
-        _segmented(rows, segment_bytes)
-        .withColumn("place", F.row_number().over(in_segment.orderBy(*_TURN_ORDER)))
-        .withColumn("last_index", F.size("parts") - 1)
-        .select(*_SEGMENT, "place", "role", "last_index", F.posexplode("parts").alias("index", "part"))
-        .withColumn("number", F.count_if(is_attached).over(so_far))
-        .withColumn("lead", F.when(first, opening).otherwise(PART_SEPARATOR))
-        .withColumn("body", F.coalesce(part["text"], placeholder(part["kind"], F.col("number"))))
-        .withColumn("piece", F.concat("lead", "body", F.when(last, TURN_END).otherwise("")))
-        .withColumn("start", F.sum(F.length("piece")).over(so_far) - F.length("piece") + F.length("lead"))
-    )
-
-    def in_order(condition: Column, *fields: Column | str) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
-
-    is_trained = ~is_attached & (F.col("role") == TRAINED_ROLE) & (F.col("body") != "")
-    stop = (F.col("start") + F.length("body")).alias("stop")
-    segments = pieces.groupBy(*_SEGMENT).agg(
-        F.array_join(in_order(F.lit(True), "start", "piece")["piece"], "").alias("formatted"),
-        F.count_if(first).alias("n_turns"),
-        (F.sum(part["tokens"]) + _TOKENS_PER_TURN * F.count_if(first)).alias("n_tokens"),
-        in_order(is_trained, "start", stop).alias("loss_spans"),
-        in_order(is_attached, "number", "part.kind", "part.uri", "part.tokens", "start").alias(
-            "attachments"
-        ),
-    )
+    segments = _assembled(_pieces(_segmented(rows, segment_bytes)))
     return segments.select("conversation.conv_id", *segments.columns[1:])
 
 
@@ -111,7 +83,7 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     ``turns_sha256`` covers each turn's role and text, each ended by a line break. A digest cannot
     be computed in parts, so this audit, unlike formatting, holds a conversation in one row.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parsed = read_back(segments).withColumn("lines", F.array_join(lines, ""))
 
     def digest(column: str) -> Column:
@@ -143,8 +115,47 @@ def _segmented(turns: DataFrame, limit: int) -> DataFrame:
     if not (count := long.count()):
         return whole
     long = broadcast_if_small(long, 64 * count)
-    # The last order column lets a range boundary fall between repeated turns.
-    cut = turns.join(long, "conversation", "left_semi").withColumn("row", F.monotonically_increasing_id())
-    cut = with_running(cut, ["conversation"], [*_TURN_ORDER, "row"], segment=sum_before(F.col("bytes")))
-    cut = cut.drop("row").withColumn("segment", F.floor(F.col("segment") / limit))
+    # As the last order column, ``row`` lets a range boundary fall between repeated turns.
+    cut = turns.join(long, "conversation", "left_semi")
+    cut = cut.withColumn("row", F.monotonically_increasing_id())
+    before = sum_before(F.col("bytes"))
+    cut = with_running(cut, ["conversation"], [*_TURN_ORDER, "row"], before=before)
+    cut = cut.withColumn("segment", F.floor(F.col("before") / limit)).drop("row", "before")
     return whole.join(long, "conversation", "left_anti").unionByName(cut)
+
+
+def _pieces(turns: DataFrame) -> DataFrame:
+    """Per part, its ``body``, where that will ``start``, and the marked-up ``piece``."""
+    in_segment = Window.partitionBy(*_SEGMENT)
+    placed = turns.withColumn("place", F.row_number().over(in_segment.orderBy(*_TURN_ORDER)))
+    parts = placed.select(
+        *_SEGMENT, "place", "role", F.size("parts").alias("count"), F.posexplode("parts")
+    ).select(*_SEGMENT, "place", "role", "count", "pos", "col.*")
+
+    so_far = in_segment.orderBy("place", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    opening = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
+    closing = F.when(F.col("pos") == F.col("count") - 1, TURN_END).otherwise("")
+    earlier = F.sum(F.length("piece")).over(so_far) - F.length("piece")
+    return (
+        parts.withColumn("number", F.count_if(F.col("kind") != "text").over(so_far))
+        .withColumn("lead", F.when(F.col("pos") == 0, opening).otherwise(PART_SEPARATOR))
+        .withColumn("body", F.coalesce("text", placeholder(F.col("kind"), F.col("number"))))
+        .withColumn("piece", F.concat("lead", "body", closing))
+        .withColumn("start", earlier + F.length("lead"))
+    )
+
+
+def _assembled(pieces: DataFrame) -> DataFrame:
+    def in_order(condition: Column, *fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
+
+    is_text, turns = F.col("kind") == "text", F.count_if(F.col("pos") == 0)
+    is_trained = is_text & (F.col("role") == TRAINED_ROLE) & (F.col("body") != "")
+    stop = (F.col("start") + F.length("body")).alias("stop")
+    return pieces.groupBy(*_SEGMENT).agg(
+        F.array_join(in_order(F.lit(True), "start", "piece")["piece"], "").alias("formatted"),
+        turns.alias("n_turns"),
+        (F.sum("tokens") + _TOKENS_PER_TURN * turns).alias("n_tokens"),
+        in_order(is_trained, "start", stop).alias("loss_spans"),
+        in_order(~is_text, "number", "kind", "uri", "tokens", "start").alias("attachments"),
+    )

@@ -45,7 +45,7 @@ def unescape(text: Column) -> Column:
 
 
 def content_part(kind: str, **fields: Column) -> Column:
-    """A part of the given type, such as ``content_part("image", uri=..., width=..., height=...)``."""
+    """A part of the given type, such as ``content_part("audio", uri=..., seconds=...)``."""
     if unknown := fields.keys() - PART_FIELDS.keys():
         raise ValueError(f"a content part has no field {sorted(unknown)}")
     values = {"type": kind, **fields}
@@ -105,11 +105,13 @@ class Flattener(PartVisitor):
         return _flat("text", F.regexp_count(text, F.lit(_TEXT_TOKEN)), text=escape(text))
 
     def image(self, part: Column) -> Column:
-        rows, columns = (F.ceil(_size(part[side]) / self.patch_pixels) for side in ("height", "width"))
+        rows = F.ceil(_size(part["height"]) / self.patch_pixels)
+        columns = F.ceil(_size(part["width"]) / self.patch_pixels)
         return _flat("image", rows * columns, uri=part["uri"])
 
     def audio(self, part: Column) -> Column:
-        return _flat("audio", F.ceil(_size(part["seconds"]) * self.tokens_per_second), uri=part["uri"])
+        tokens = F.ceil(_size(part["seconds"]) * self.tokens_per_second)
+        return _flat("audio", tokens, uri=part["uri"])
 
     def document(self, part: Column) -> Column:
         return _flat("document", _size(part["pages"]) * self.tokens_per_page, uri=part["uri"])
@@ -123,7 +125,9 @@ def _size(value: Column) -> Column:
     return F.when((value > 0) & (value < 2**31), value).otherwise(1).cast("double")
 
 
-def _flat(kind: str, tokens: Column, text: Column | None = None, uri: Column | None = None) -> Column:
+def _flat(
+    kind: str, tokens: Column, text: Column | None = None, uri: Column | None = None
+) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"),
         F.lit(text).cast("string").alias("text"),

@@ -84,7 +84,7 @@ class Graph:
     def _explore(
         self, layer: np.ndarray, points: np.ndarray, entries: np.ndarray, beam: int
     ) -> Found:
-        """Best-first search: expand the nearest new node until all ``beam`` nearest are expanded."""
+        """Best-first search: expand the nearest new node until the ``beam`` nearest all are."""
         rows = np.arange(len(points))
         nodes = np.full((len(points), beam), NO_NODE, np.int32)
         distances = np.full(nodes.shape, np.inf)
@@ -111,7 +111,7 @@ class Graph:
         return nodes, distances
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, width: int) -> np.ndarray:
-        """Nearest first, keep each candidate that is nearer to its owner than to one already kept."""
+        """Nearest first, keep each candidate that is nearer to its owner than to a kept one."""
         offsets = self.vectors[candidates] - self.vectors[owners, None]
         reach = np.where(candidates == NO_NODE, np.inf, _squared(offsets))
         apart, rows = _pairwise(offsets), np.arange(len(owners))

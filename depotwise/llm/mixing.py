@@ -1,9 +1,10 @@
 """Mixing sources to target weights by weighted fair queueing, with built-in functions only.
 
 Each source is a queue of its documents, shuffled anew for every epoch. A document's virtual finish
-time is the tokens of its queue up to and including it, divided by the source's target. Sorted by that
-time, every prefix of the draws has the sources in proportion, and the mix is the longest prefix
-within the budget. All running sums are taken over range slices, so no task holds a whole source.
+time is the tokens of its queue up to and including it, divided by the source's target. Sorted by
+that time, every prefix of the draws has the sources in proportion, and the mix is the longest
+prefix within the budget. All running sums are taken over range slices, so no task holds a whole
+source.
 """
 
 from __future__ import annotations
@@ -30,9 +31,7 @@ class Mix:
     draws: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``source``, ``size``, ``source_size``, its source's ``target``,
-        its number of ``draws`` and the tokens ``taken`` by them.
-        """
+        """Each input row's ``draws`` and tokens ``taken``, with its source's size and target."""
         drawn = self.draws.groupBy("row").agg(F.count("*").alias("draws"))
         draws = F.zeroifnull("draws")
         return lookup_join(self.sizes.join(drawn, "row", "left"), self.targets, "queue").select(
@@ -46,8 +45,10 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """One row per draw: its ``position`` in the mix, its ``epoch`` and the whole ``document``."""
-        rows = self.docs.select(_queue(), document_key().alias("key"), F.struct("*").alias("document"))
+        """Each draw's ``position`` in the mix, its ``epoch`` and the whole ``document``."""
+        rows = self.docs.select(
+            _queue(), document_key().alias("key"), F.struct("*").alias("document")
+        )
         drawn = self.draws.join(rows.dropDuplicates(["queue", "key"]), ["queue", "key"])
         return drawn.select("position", "epoch", "document")
 
@@ -60,7 +61,7 @@ def mix_sources(
     size: Column | None = None,
     seed: int = 0,
 ) -> Mix:
-    """Draw whole documents so that each ``source`` gets its ``weight``'s share of ``budget`` tokens.
+    """Draw whole documents so that the sources share ``budget`` tokens by their ``weight``.
 
     ``size`` counts a document's tokens, by default its words, and the budget defaults to the size
     of all documents. A source's target stops at ``max_epochs`` times its size, and the excess is
@@ -68,7 +69,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight is not drawn; weights given
     twice add up. Documents without tokens, such as null texts, are never drawn. Repeated rows count
-    each, and rows equal in id, source and text stand for one another. Reruns with one ``seed`` agree.
+    each, and rows equal in id, source and text stand for one another. Reruns with one ``seed``
+    agree.
     """
     if max_epochs < 1:
         raise ValueError("max_epochs must be positive")
@@ -95,12 +97,14 @@ def mix_sources(
     timed = with_running(queued, ["queue"], ["epoch", "lot", "row"], served=served).withColumn(
         "finish", (F.col("served") + F.col("size")) / F.col("target")
     )
-    merged = with_running(timed, [], ["finish", "lot", "row"], spent=served, position=count_before())
+    merged = with_running(
+        timed, [], ["finish", "lot", "row"], spent=served, position=count_before()
+    )
     return Mix(docs, sizes, targets, merged.where(F.col("spent") + F.col("size") <= budget))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Give the sources of ``docs``, by code point and null last, the weights of ``cycle`` in turn."""
+    """Give the sources, by code point and null last, the weights of ``cycle`` in turn."""
     sources = docs.select("source", F.col("source").isNull().alias("unnamed")).distinct()
     placed = with_running(sources, [], ["unnamed", "source"], place=count_before())
     weight = F.lit([float(value) for value in cycle])[(F.col("place") % len(cycle)).cast("int")]

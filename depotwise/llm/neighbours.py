@@ -23,6 +23,8 @@ from depotwise.llm.arrays import as_lists, counting
 from depotwise.llm.hnsw import NO_NODE, Found, Graph
 from depotwise.storage import materialize, scratch_table
 
+Find = Callable[[Graph, np.ndarray], Found]
+
 # The ids of node ``n`` are ``ids[id_starts[n]:id_starts[n + 1]]``, in order: copies share a node.
 _SHARD = pa.schema(
     {
@@ -41,7 +43,7 @@ _MOST_TASKS = 100_000
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``graphs`` has one row of flat arrays per shard and vector length; it can be kept as Parquet."""
+    """``graphs`` has one row of flat arrays per shard and vector length, fit for Parquet."""
 
     graphs: DataFrame
 
@@ -83,8 +85,9 @@ class NeighbourIndex:
     ) -> DataFrame:
         """Each query's ``k`` nearest found, other than its own id; all, if there are fewer.
 
-        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double
-        precision. Ties go to the smaller id. A wider ``beam`` finds more of the true neighbours.
+        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in
+        double precision. Ties go to the smaller id. A wider ``beam`` finds more of the true
+        neighbours.
         """
         return self._merged(queries, k, block_rows, lambda g, points: g.search(points, k + 1, beam))
 
@@ -107,13 +110,12 @@ class NeighbourIndex:
         true = self.search_exactly(queries, k).join(found, ["query_id", "vec_id"], "left")
         return true.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
-    def _merged(
-        self, queries: DataFrame, k: int, block_rows: int, find: Callable[[Graph, np.ndarray], Found]
-    ) -> DataFrame:
+    def _merged(self, queries: DataFrame, k: int, block_rows: int, find: Find) -> DataFrame:
         def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not len(shard) or not len(block):
                 return _ANSWERS.empty_table()
-            ids, id_starts, vectors, *links = (shard[n][0].values.to_numpy() for n in _SHARD.names[2:])
+            arrays = (shard[name][0].values.to_numpy() for name in _SHARD.names[2:])
+            ids, id_starts, vectors, *links = arrays
             points = _matrix(block)
             nodes, squares = find(Graph(vectors.reshape(-1, points.shape[1]), *links), points)
             query, place = np.nonzero(nodes != NO_NODE)
@@ -131,7 +133,8 @@ class NeighbourIndex:
         visit = ("dimension", "shard", "block")
         graphs = self.graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
-        graphs, asked = (_spread(side, (last_shard + 1) * blocks, *visit) for side in (graphs, asked))
+        visits = (last_shard + 1) * blocks
+        graphs, asked = _spread(graphs, visits, *visit), _spread(asked, visits, *visit)
         answers = (
             graphs.groupBy(*visit)
             .cogroup(asked.groupBy(*visit))
@@ -158,7 +161,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _dealt(vectors: DataFrame, column: str, rows_each: int) -> tuple[DataFrame, int]:
-    """Number the vectors' group in ``column``, for groups of about ``rows_each``, and count those."""
+    """Deal vectors to groups of about ``rows_each``, numbered in ``column``, and count those."""
     groups = max(1, -(-vectors.count() // rows_each))
     group = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(groups)).cast("int")
     return vectors.withColumn(column, group), groups

@@ -21,7 +21,7 @@ def train_quality_classifier(
 ) -> RuleEnsemble:
     """Learn the 0 or 1 of ``labels.quality`` from at most ``max_examples`` documents.
 
-    They are chosen by hash, and only their statistics reach the driver. Labels that are null or
+    They are chosen by hash, and only their statistics are collected. Labels that are null or
     have no document are ignored, and equal examples count once. With no labels at all, every score
     is one half.
     """

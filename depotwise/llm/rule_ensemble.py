@@ -60,7 +60,7 @@ class RuleEnsemble:
         sparsity: float = 0.06,
         seed: int = 0,
     ) -> RuleEnsemble:
-        """Fit to labels 0 and 1, with a lasso penalty of ``sparsity`` times the root of their number.
+        """Fit to labels 0 and 1, with a penalty of ``sparsity`` times the root of their number.
 
         Without both labels there are no rules, and the intercept gives their smoothed odds.
         """
@@ -75,13 +75,16 @@ class RuleEnsemble:
             by_split.setdefault(np.packbits(fired ^ fired[0]).tobytes(), rule)
         rules = list(by_split.values())
 
-        design = np.column_stack([np.ones_like(labels, bool), *(fires(r, statistics) for r in rules)])
-        intercept, *weights = _lasso_logistic(design, labels, sparsity * len(labels) ** 0.5).tolist()
+        columns = [np.ones_like(labels, bool), *(fires(rule, statistics) for rule in rules)]
+        penalty = sparsity * len(labels) ** 0.5
+        intercept, *weights = _lasso_logistic(np.column_stack(columns), labels, penalty).tolist()
         return cls(intercept, {rule: w for rule, w in zip(rules, weights, strict=True) if w})
 
     def probability(self, statistics: Column) -> Column:
         """The ensemble as an expression over a struct of statistics."""
-        terms = [F.when(fires(rule, statistics), w).otherwise(0.0) for rule, w in self.weights.items()]
+        terms = [
+            F.when(fires(rule, statistics), w).otherwise(0.0) for rule, w in self.weights.items()
+        ]
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
     def __str__(self) -> str:
@@ -104,28 +107,33 @@ def _boosted_paths(
 ) -> Iterator[Rule]:
     """Grow gradient-boosted trees and yield the path to each of their nodes."""
     orders = {name: np.argsort(values, kind="stable") for name, values in statistics.items()}
+    names_per_tree = math.ceil(_STATISTIC_SHARE * len(orders))
     logits = np.full(len(labels), prior)
     for tree in range(_TREES):
         fitted, in_bag = logistic(logits), random.random(len(labels)) < _ROW_SHARE
         residuals, curvatures = labels - fitted, fitted * (1 - fitted)
-        names = random.permutation(list(orders))[: math.ceil(_STATISTIC_SHARE * len(orders))].tolist()
+        names = random.permutation(list(orders))[:names_per_tree].tolist()
         nodes: list[tuple[Rule, np.ndarray]] = [((), np.ones(len(labels), bool))]
         while nodes:
             path, reached = nodes.pop()
             seen, cuts = reached & in_bag, []
             for name in names if len(path) <= tree % _DEEPEST else ():
                 rows = orders[name][seen[orders[name]]]
-                cuts.append((*_best_cut(statistics[name][rows], residuals[rows], curvatures[rows]), name))
+                cut = _best_cut(statistics[name][rows], residuals[rows], curvatures[rows])
+                cuts.append((*cut, name))
             gain, limit, name = max(cuts, default=(0, 0, ""))
             if gain <= 0:
-                logits[reached] += _LEARNING_RATE * residuals[seen].sum() / (curvatures[seen].sum() + 1)
+                newton_step = residuals[seen].sum() / (curvatures[seen].sum() + 1)
+                logits[reached] += _LEARNING_RATE * newton_step
                 continue
             for bound in (Bound(name, False, limit), Bound(name, True, limit)):
                 yield (*path, bound)
                 nodes.append(((*path, bound), reached & fires((bound,), statistics)))
 
 
-def _best_cut(values: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> tuple[float, float]:
+def _best_cut(
+    values: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray
+) -> tuple[float, float]:
     """The gain in log-likelihood of the best cut between sorted values, and where it lies."""
     middles = (values[:-1] + values[1:]) / 2
     cuts = np.flatnonzero(middles < values[1:])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ class SecretScanner:
             for (seen, span), probability in zip(places, self.calibration(logits), strict=True):
                 if probability >= self.threshold:
                     secrets[seen.row].append((MODEL_KIND, *span, probability))
-        return pa.array([sorted(found, key=lambda secret: secret[1]) for found in secrets], _SECRETS)
+        return pa.array([sorted(found, key=itemgetter(1)) for found in secrets], _SECRETS)
 
 
 def train_secret_scanner(
@@ -63,9 +64,9 @@ def train_secret_scanner(
 ) -> SecretScanner:
     """Learn from findings with the columns ``before``, ``value``, ``after`` and ``is_secret``.
 
-    A quarter of the values is held out. The network is fitted on the driver, to at most
-    ``max_examples`` of the other findings, half for each label. All held-out findings calibrate
-    it. The threshold is even odds, or lower if that is needed to find ``recall`` of the secrets.
+    A quarter of the values is held out. The network is fitted to at most ``max_examples`` of the
+    other findings, half for each label, which are collected. All held-out findings calibrate it.
+    The threshold is even odds, or lower if that is needed to find ``recall`` of the secrets.
     Repeated findings count once, unlabelled ones not at all, and null strings are empty.
     """
     labelled = findings.select(*_STRINGS, "is_secret").dropna(subset="is_secret").fillna("")

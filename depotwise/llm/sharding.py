@@ -46,8 +46,8 @@ def shuffle_into_shards(
         F.unhex(F.sha2("json", 256)).alias("digest"),
         (F.octet_length("json") + _RECORD_OVERHEAD).alias("bytes"),
     )
-    copies = F.count("*").alias("copy")
-    census = materialize(records.groupBy("digest").agg(copies, F.sum("bytes").alias("bytes")), "census")
+    copies, their_bytes = F.count("*").alias("copy"), F.sum("bytes").alias("bytes")
+    census = materialize(records.groupBy("digest").agg(copies, their_bytes), "census")
     totals = (F.sum("copy"), F.count("*"), F.sum("bytes"))
     count, distinct, size = census.agg(*map(F.zeroifnull, totals)).first()
     if count == distinct:
@@ -103,9 +103,9 @@ def fisher_yates(count: Column, draw: Callable[[Column], Column]) -> Column:
         return F.sort_array(F.transform(by_place, link))
 
     def final_places(links: Column) -> Column:
-        rounds = F.sequence(F.lit(0), F.ceil(F.log2(count)))
+        doublings = F.sequence(F.lit(0), F.ceil(F.log2(count)))
         last = F.aggregate(
-            rounds,
+            doublings,
             links["following"].cast("array<int>"),
             lambda ahead, _: F.transform(ahead, lambda move: ahead[move]),
         )

@@ -80,9 +80,10 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each bucket's suffix array to ``depth`` bytes, one after another.
 
-    ``suffixes`` are positions with at least ``depth`` bytes left, and ``buckets`` their small bucket
-    numbers. Also returns whether each sorted suffix differs from its predecessor. The first bytes
-    are sorted as a number; what still ties goes through three-way quicksort, all groups in step.
+    ``suffixes`` are positions with at least ``depth`` bytes left, and ``buckets`` their small
+    bucket numbers. Also returns whether each sorted suffix differs from its predecessor. The first
+    bytes are sorted as a number; what still ties goes through three-way quicksort, all groups in
+    step.
     """
     data = np.frombuffer(text, np.uint8)
     keys = buckets.astype(np.int64)

@@ -20,7 +20,9 @@ _BYTE_CLASSES = {
     "punctuation_share": _PUNCTUATION,
     "symbol_share": "".join(mark for mark in string.punctuation if mark not in _PUNCTUATION),
 }
-_IN_CLASS = np.array([[chr(b) in members for b in range(256)] for members in _BYTE_CLASSES.values()])
+_IN_CLASS = np.array(
+    [[chr(b) in members for b in range(256)] for members in _BYTE_CLASSES.values()]
+)
 _SENTENCE_ENDS = (b".", b"?", b"!", b'"')
 _SHORT_WORD_BYTES = 3
 

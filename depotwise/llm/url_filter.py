@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by host and path rules, with built-in functions only.
 
 Each URL is expanded into the host-suffix and path-prefix expressions that could be a rule. These
-meet the rules in an equi-join on four bytes of their SHA-256, and the whole digest confirms a match.
-The work per URL therefore does not depend on the number of rules.
+meet the rules in an equi-join on four bytes of their SHA-256, and the whole digest confirms a
+match. The work per URL therefore does not depend on the number of rules.
 """
 
 from __future__ import annotations
@@ -62,7 +62,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     if shape.unknown or default not in VERDICTS:
         raise ValueError(f"a verdict must be one of {VERDICTS}")
 
-    precedence = F.struct(F.length(expression), F.length("host"), "verdict", expression.alias("rule"))
+    precedence = F.struct(
+        F.length(expression), F.length("host"), "verdict", expression.alias("rule")
+    )
     hashed = _with_prefix(rules.select(_digest(), precedence.alias("precedence")))
     listed = broadcast_if_small(hashed.withColumnRenamed("digest", "rule_digest"), shape.bytes)
 

@@ -15,8 +15,8 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
-    "key row digest size bucket start stop place position copy record json queue term _route _slice "
-    "added odd.name"
+    "key row digest size bucket start stop place position copy record json queue term _route "
+    "_slice added odd.name"
 ).split()
 
 
@@ -40,7 +40,9 @@ def assert_runs_no_python(rows: DataFrame) -> None:
 
 def words(count: int, seed: object) -> list[str]:
     chance = random.Random(str(seed))
-    return ["".join(chance.choices("abcdefghijklmnopé", k=chance.randint(2, 8))) for _ in range(count)]
+    return [
+        "".join(chance.choices("abcdefghijklmnopé", k=chance.randint(2, 8))) for _ in range(count)
+    ]
 
 
 def prose(count: int, seed: object) -> str:

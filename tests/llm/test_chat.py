@@ -35,11 +35,12 @@ def expected_digests(rows) -> list[tuple]:
 
 
 def digests_of(rows, **settings):
-    return conversation_digests(format_conversations(text_turns(rows), **settings)).drop("formatted_chars")
+    segments = format_conversations(text_turns(rows), **settings)
+    return conversation_digests(segments).drop("formatted_chars")
 
 
 def test_escaping_hides_control_strings_and_is_reversible(spark):
-    pieces = ["<s>", "</s>", "[INST]", "[/INST]", "<|", "<", "[", "\\", "s>", "INST]", "/", "|", "é", "\n"]
+    pieces = ["<s>", "</s>", "[INST]", "[/INST]", "<|", "s>", "INST]", *"<[\\/|é\n"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 8))) for _ in range(3000)]
     plain = r"if a[0] < b: print('<b>\n</b>')"
@@ -63,7 +64,12 @@ def test_typed_parts_become_ordered_placeholders(spark):
         {"text": "here"},
         {"type": "image", "width": -1},
     ]
-    rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None), (1, 3, "user", [None])]
+    rows = [
+        (1, 1, "assistant", answer),
+        (1, 0, "user", question),
+        (1, 2, "user", None),
+        (1, 3, "user", [None]),
+    ]
     (row,) = read_back(format_conversations(spark.createDataFrame(rows, TYPED_TURNS))).collect()
 
     assert row.formatted == (
@@ -77,7 +83,9 @@ def test_typed_parts_become_ordered_placeholders(spark):
         (3, "document", "c.pdf", 2048),
         (4, "image", None, 1),
     ]
-    assert all(row.formatted.startswith(f"<|{a.kind}_{a.number}|>", a.start) for a in row.attachments)
+    assert all(
+        row.formatted.startswith(f"<|{a.kind}_{a.number}|>", a.start) for a in row.attachments
+    )
     assert (row.n_turns, row.n_tokens, row.loss_text) == (4, 2093 + 14 + 4 * 5, "here")
 
 
@@ -94,7 +102,9 @@ def test_odd_rows_survive_the_round_trip(spark):
         (None, 0, "assistant", prose(100_000, 0)),
         (None, 1, "assistant", "😀\n"),
     ]
-    given = with_clashing_columns(spark.createDataFrame(rows, TEXT_TURNS), "parts", "segment", "bytes")
+    given = with_clashing_columns(
+        spark.createDataFrame(rows, TEXT_TURNS), "parts", "segment", "bytes"
+    )
     assert bag(digests_of(given)) == bag(expected_digests(rows))
 
 
@@ -111,6 +121,8 @@ def test_a_huge_conversation_is_cut_into_bounded_segments(spark):
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_the_whole_table_survives_the_round_trip(spark, small, is_empty):
     rows = [] if is_empty else [tuple(row.values()) for row in table_rows(small, "conversations")]
-    digests = digests_of(recipe.corpus_table(spark, small, "conversations").where(F.lit(not is_empty)))
+    digests = digests_of(
+        recipe.corpus_table(spark, small, "conversations").where(F.lit(not is_empty))
+    )
     assert bag(digests) == bag(expected_digests(rows))
     assert_runs_no_python(digests)

@@ -49,7 +49,8 @@ def test_phrase_and_proximity_search_equal_brute_force(spark, monkeypatch, slop,
 
 
 def test_windows_short_items_and_odd_rows(spark):
-    items = [(1, "a b c d"), (2, "B, c; d!"), (2, "b c d"), (3, "É x"), (None, "z"), (4, "--"), (5, None)]
+    items = [(1, "a b c d"), (2, "B, c; d!"), (2, "b c d"), (3, "É x")]
+    items += [(None, "z"), (4, "--"), (5, None)]
     rows = [
         (0, "x A-b\nC_d e"),
         (0, "x A-b\nC_d e"),

@@ -56,7 +56,8 @@ def test_similar_sets_differ_in_no_more_segments_or_bits_than_allowed(percent):
     similarity, chance, checked = Similarity(2, percent), random.Random(percent), 0
     for size in [*range(1, 140), 250, 260, 510, 1030] * 3:
         tokens = words(size, chance.random())
-        texts = [" ".join(t).encode() for t in (tokens, edited(tokens, chance.randint(0, size // 8), chance))]
+        variant = edited(tokens, chance.randint(0, size // 8), chance)
+        texts = [" ".join(version).encode() for version in (tokens, variant)]
         sets, sketches = map(similarity.shingles, texts), [similarity.sketch(t) for t in texts]
         left, right = sets
         assert [len(left), len(right)] == [len(sketch) for sketch in sketches]
@@ -137,7 +138,7 @@ def test_the_full_join_has_every_link_between_different_texts(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(80, 1), prose(80, 2)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (7, other), (8, None)]
+    rows = [(5, text), *[(3, text + " more")] * 2, (None, text), (7, other), (8, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -156,4 +157,5 @@ def test_a_threshold_too_low_for_the_pigeonhole_is_refused():
 
 def test_the_report_equals_brute_force(spark, data_root):
     texts = [doc["text"] for doc in table_rows(data_root / "sf0.001", "documents")]
-    assert bag(reports.near_duplicate_groups(spark, data_root / "sf0.001")) == bag(brute_force(texts))
+    report = reports.near_duplicate_groups(spark, data_root / "sf0.001")
+    assert bag(report) == bag(brute_force(texts))

@@ -18,7 +18,11 @@ def reshared(sizes: dict, weights: dict, budget: float) -> dict:
     while True:
         free = [source for source in sizes if source not in capped]
         level = (budget - sum(capped.values())) / sum(weights[source] for source in free)
-        over = {source: 3 * sizes[source] for source in free if level * weights[source] > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source]
+            for source in free
+            if level * weights[source] > 3 * sizes[source]
+        }
         if not over:
             return capped | {source: level * weights[source] for source in free}
         capped |= over
@@ -99,7 +103,9 @@ def test_the_report_comes_near_its_targets(spark, small):
 
     rows, taken = reports.mix_usage(spark, small).collect(), Counter()
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert row.taken <= 3 * row.size
         taken[row.source] += row.taken
     longest = max(row.size for row in rows)

@@ -42,7 +42,11 @@ def test_shards_and_blocks_are_merged_and_copies_tie_by_id(spark):
     index, queries = NeighbourIndex.build(rows, shard_rows=400), rows.where("vec_id % 50 = 0")
 
     exact = sorted(index.search_exactly(queries, block_rows=8).collect())
-    expected = [(q, rank, n) for q in range(0, 1500, 50) for rank, n in enumerate(brute_force(vectors, q), 1)]
+    expected = [
+        (q, rank, n)
+        for q in range(0, 1500, 50)
+        for rank, n in enumerate(brute_force(vectors, q), 1)
+    ]
     assert [row[:3] for row in exact] == expected
     assert index.graphs.count() == 4
     assert index.recall(queries) > 0.98
@@ -80,5 +84,7 @@ def test_the_report_has_exact_scores_and_high_recall(spark, large):
     rows = reports.nearest_neighbours(spark, large).collect()
     assert len(rows) == 10 * len(range(0, len(vectors), 100))
     for row in rows:
-        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-12)
+        assert row.score == pytest.approx(
+            math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-12
+        )
     assert np.mean([row.vec_id in brute_force(vectors, row.query_id) for row in rows]) > 0.95

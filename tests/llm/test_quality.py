@@ -22,7 +22,8 @@ LABELS = "doc_id bigint, quality int"
 
 
 def test_statistics_by_hand():
-    assert dict(zip(STATISTICS, statistics_of(b"Go go 12.\n\nfive!!!\n#"), strict=True)) == pytest.approx(
+    values = statistics_of(b"Go go 12.\n\nfive!!!\n#")
+    assert dict(zip(STATISTICS, values, strict=True)) == pytest.approx(
         {
             "upper_share": 1 / 20,
             "digit_share": 2 / 20,
@@ -56,7 +57,9 @@ def test_a_noisy_conjunction_is_learnt_with_few_rules_and_compiles(spark):
     assert len(ensemble.weights) < 60
     assert all(f"{name} " in str(ensemble).splitlines()[1] for name in "ab")
 
-    rows = spark.createDataFrame(np.column_stack(list(statistics.values())).tolist(), list(statistics))
+    rows = spark.createDataFrame(
+        np.column_stack(list(statistics.values())).tolist(), list(statistics)
+    )
     compiled = rows.select(ensemble.probability(F.struct(*statistics))).collect()
     assert [row[0] for row in compiled] == pytest.approx(scores)
 
@@ -85,7 +88,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_without_both_labels_every_score_is_the_same(spark, labels, score):
     docs = numbered(spark, ["a", None])
     classifier = train_quality_classifier(docs, spark.createDataFrame(labels, LABELS))
-    assert [row.score for row in score_quality(docs, classifier).collect()] == pytest.approx([score] * 2)
+    scored = score_quality(docs, classifier).collect()
+    assert [row.score for row in scored] == pytest.approx([score] * 2)
     assert score_quality(numbered(spark, []), classifier).collect() == []
 
 

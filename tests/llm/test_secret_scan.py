@@ -31,7 +31,11 @@ _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A
 
 def by_rule(text: str) -> list[tuple[str, int, int]]:
     found = [
-        *(("assign", *m.span(2)) for m in re.finditer(_ASSIGN, text, re.I | re.A) if len(m[2]) >= 6),
+        *(
+            ("assign", *m.span(2))
+            for m in re.finditer(_ASSIGN, text, re.I | re.A)
+            if len(m[2]) >= 6
+        ),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
@@ -45,7 +49,9 @@ def secrets_in(scanner, texts: list[str]) -> list[list[tuple[str, int, int]]]:
 
 @pytest.fixture(scope="module")
 def scanner(spark, small):
-    return train_secret_scanner(weakly_labelled_findings(recipe.corpus_table(spark, small, "documents")))
+    return train_secret_scanner(
+        weakly_labelled_findings(recipe.corpus_table(spark, small, "documents"))
+    )
 
 
 def test_gradients_equal_finite_differences():
@@ -74,12 +80,14 @@ def test_calibration_recovers_true_probabilities():
 
 @pytest.mark.parametrize(("recall", "threshold"), [(0.999, 0.1), (0.95, 0.5), (0.8, 0.9)])
 def test_the_threshold_follows_the_recall(recall, threshold):
-    assert threshold_for_recall(np.array([0.9, 0.1, 0.5]), np.array([90, 2, 8]), recall) == threshold
+    assert threshold_for_recall(
+        np.array([0.9, 0.1, 0.5]), np.array([90, 2, 8]), recall
+    ) == threshold
 
 
 def test_the_rules_hold_on_random_fragments(scanner):
-    pieces = ["token", "API_key", "PassWD", "toKen", "=", ":", " ", '"', "AKIA", "A1B2C3D4", "é😀", "\n"]
-    pieces += ["0123abcd", "abc", "secret="]
+    pieces = ["token", "API_key", "PassWD", "toKen", "=", ":", " ", '"', "é😀", "\n"]
+    pieces += ["AKIA", "A1B2C3D4", "0123abcd", "abc", "secret="]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(3000)]
     found = [[s for s in own if s[0] != "model"] for own in secrets_in(scanner, texts)]
@@ -89,7 +97,8 @@ def test_the_rules_hold_on_random_fragments(scanner):
 
 def test_held_out_recall_and_false_alarms(spark, scanner):
     rows = generated_findings(spark, 2000, seed=1).collect()
-    flagged = scanner.calibration(scanner.network.logits([row[:3] for row in rows])) >= scanner.threshold
+    logits = scanner.network.logits([row[:3] for row in rows])
+    flagged = scanner.calibration(logits) >= scanner.threshold
     labels = np.array([row.is_secret for row in rows])
     assert flagged[labels].mean() >= 0.98
     assert flagged[~labels].mean() <= 0.02
@@ -102,7 +111,9 @@ def test_keys_planted_in_documents_are_found_and_the_rest_left_alone(scanner, la
 
     hits = []
     for text in clean[:300]:
-        key = "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 90)))
+        key = "".join(
+            chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 90))
+        )
         (found,) = secrets_in(scanner, [f"{text[:30]:30} {key} {text[30:]}"])
         hits.append(("model", 31, 31 + len(key)) in found)
     assert np.mean(hits) >= 0.97
@@ -110,7 +121,8 @@ def test_keys_planted_in_documents_are_found_and_the_rest_left_alone(scanner, la
 
 def test_odd_rows_and_clashing_columns(spark, scanner):
     key, long = "0123456789abcdef" * 2, prose(100_000, 0)
-    rows = [(1, f"😀 token={key}")] * 2 + [(None, f"{long} {key}"), (2, None), (3, ""), (4, "x" * 99_999)]
+    rows = [(1, f"😀 token={key}")] * 2
+    rows += [(None, f"{long} {key}"), (2, None), (3, ""), (4, "x" * 99_999)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "secrets")
     scanned = scanner.scan(docs).collect()
     assert_clashing_columns_kept(scanned)
@@ -133,6 +145,8 @@ def test_the_report_equals_the_rules(spark, small):
     for row in rows:
         found = by_rule(texts[row.doc_id])
         names = [":".join(map(str, finding)) for finding in found]
-        assert row[1:4] == tuple(sum(f[0] == kind for f in found) for kind in ("assign", "access", "hex"))
+        assert row[1:4] == tuple(
+            sum(f[0] == kind for f in found) for kind in ("assign", "access", "hex")
+        )
         assert row.base_sha256 == hashlib.sha256(",".join(names).encode()).hexdigest()
         assert set(names) <= set(row.spans.split(","))

@@ -61,7 +61,7 @@ def test_copies_are_scattered_and_odd_values_survive(spark):
     rows += [(None, None, None), (None, "", None), (2, "x" * 2_000_000, None)]
     rows += [(3, "a", time) for time in times]
     given = spark.createDataFrame(rows, "doc_id bigint, text string, seen timestamp_ntz")
-    given = with_clashing_columns(given, "shard").withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
+    given = with_clashing_columns(given, "shard").withColumn("tags", F.expr("map(1, 2)"))
     sharded = shuffle_into_shards(given, 4, bucket_bytes=100_000)
 
     result = sharded.collect()
@@ -74,7 +74,8 @@ def test_copies_are_scattered_and_odd_values_survive(spark):
 
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, count):
-    written = write_shards(shuffle_into_shards(spark.range(count)), str(tmp_path / "shards")).collect()
+    sharded = shuffle_into_shards(spark.range(count))
+    written = write_shards(sharded, str(tmp_path / "shards")).collect()
     assert sorted(row.id for row in written) == list(range(count))
     assert_even_and_gapless(written, 8)
     assert len(list(tmp_path.glob("shards/shard=*"))) == count

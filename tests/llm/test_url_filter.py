@@ -17,7 +17,7 @@ from tests.llm.corpus import (
 )
 
 CASES = [
-    ("https://a.b.Example.NET/en/1?x=/de/#y", "a.b.example.net", "/en/1", "example.net/en/", "allow"),
+    ("s://a.b.Example.NET/en/1?x=/de/#y", "a.b.example.net", "/en/1", "example.net/en/", "allow"),
     ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
     ("https://example.net/en", "example.net", "/en", "net/", "block"),
     ("https://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
