@@ -25,6 +25,8 @@ _IN_CLASS = np.array(
 )
 _SENTENCE_ENDS = (b".", b"?", b"!", b'"')
 _SHORT_WORD_BYTES = 3
+# Distinct words are counted in stretches of this many, as their share of a text falls with length.
+_STRETCH_WORDS = 100
 
 STATISTICS = (
     *_BYTE_CLASSES,
@@ -45,6 +47,7 @@ def statistics_of(text: bytes) -> tuple[float, ...]:
     byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     words = text.lower().split()
     uses = Counter(words)
+    stretches = (words[at : at + _STRETCH_WORDS] for at in range(0, len(words), _STRETCH_WORDS))
     lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
     per_word, per_line = 1 / max(1, len(words)), 1 / max(1, len(lines))
     return (
@@ -52,7 +55,7 @@ def statistics_of(text: bytes) -> tuple[float, ...]:
         len(words),
         per_word * sum(map(len, words)),
         per_word * sum(count for word, count in uses.items() if len(word) <= _SHORT_WORD_BYTES),
-        per_word * len(uses),
+        per_word * sum(len(set(stretch)) for stretch in stretches),
         per_word * max(uses.values(), default=0),
         per_word * sum(map(eq, words, words[1:])),
         per_line * len(words),

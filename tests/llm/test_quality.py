@@ -100,6 +100,14 @@ def test_held_out_labels_and_partitioning_do_not_reach_the_classifier(spark, sma
     assert recipe.quality_classifier(docs, labels) == other
 
 
+def test_good_prose_stays_good_at_any_length(spark, small):
+    good = {row["doc_id"] for row in table_rows(small, "labels") if row["quality"]}
+    texts = [doc["text"] for doc in table_rows(small, "documents") if doc["doc_id"] in good]
+    tables = (recipe.corpus_table(spark, small, name) for name in ("documents", "labels"))
+    books = numbered(spark, ["\n".join(texts[:count]) for count in (1, 20, len(texts))])
+    assert drop_low_quality(books, recipe.quality_classifier(*tables)).count() == 3
+
+
 def test_held_out_accuracy(spark, large):
     labels = {row["doc_id"]: row["quality"] for row in table_rows(large, "labels")}
     rows = reports.quality_scores(spark, large).collect()
