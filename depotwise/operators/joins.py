@@ -99,18 +99,21 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
-def number_copies(rows: DataFrame, copies: str) -> DataFrame:
+def number_copies(rows: DataFrame, copies: str, most: int | None = None) -> DataFrame:
     """Each row as often as its positive count says, with that column numbering them from 1.
 
-    A huge count is cut into runs that many tasks unfold.
+    A huge count is cut into runs that many tasks unfold. That takes a shuffle, unless ``most``, a
+    bound on the counts, shows that there is none.
     """
     last = F.col(copies)
-    runs = F.explode(F.sequence(last, F.lit(1), F.lit(-_LONGEST_RUN)))
-    each = F.explode(F.sequence(F.greatest(last - _LONGEST_RUN + 1, F.lit(1)), last))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.withColumn(copies, runs).repartition(tasks).withColumn(copies, each)
+    if most is None or most > _LONGEST_RUN:
+        runs = F.explode(F.sequence(last, F.lit(1), F.lit(-_LONGEST_RUN)))
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.withColumn(copies, runs).repartition(tasks)
+    first = F.greatest(last - _LONGEST_RUN + 1, F.lit(1))
+    return rows.withColumn(copies, F.explode(F.sequence(first, last)))
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Undo :func:`count_copies`."""
-    return number_copies(rows, copies).drop(copies)
+def repeat_rows(rows: DataFrame, copies: str, most: int | None = None) -> DataFrame:
+    """Undo :func:`count_copies`; ``most`` is as for :func:`number_copies`."""
+    return number_copies(rows, copies, most).drop(copies)

@@ -127,8 +127,8 @@ def with_step_documents(
     tie is large is its work spread over tasks, which costs further shuffles.
     """
     ties = lines.groupBy("item_key", "op", "ts").agg(F.sum("copies").alias("rows"))
-    has_large_tie = not ties.where(F.col("rows") > FANOUT).isEmpty()
-    join = many_to_many_join if has_large_tie else lookup_join
+    largest_tie = ties.agg(F.zeroifnull(F.max("rows"))).first()[0]
+    join = many_to_many_join if largest_tie > FANOUT else lookup_join
     items = items.withColumn("_rows", F.lit(1))
     for suffix, time, op in (
         ("op", "assessed", operations.assess),
@@ -147,9 +147,7 @@ def with_step_documents(
             .drop("copies")
             .unionByName(items.where(F.col(time).isNull()), allowMissingColumns=True)
         )
-    if has_large_tie:
-        return repeat_rows(items, "_rows")
-    return items.withColumn("_rows", F.explode(F.sequence(F.lit(1), "_rows"))).drop("_rows")
+    return repeat_rows(items, "_rows", most=largest_tie**2)
 
 
 def fact_serial() -> Column:

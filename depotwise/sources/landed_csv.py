@@ -38,12 +38,14 @@ class Layout:
 
     By name, a missing column is null and an unknown one is ignored. By position, the header is
     skipped unread. In a ``lossless`` export, a quoted empty field is empty text and a time may have
-    fractions of a second.
+    fractions of a second. In a folder's file, a quote that stays open for ``max_record_lines``
+    counts as broken, so that a stray one cannot gather a huge file in one task.
     """
 
     schema: StructType
     by_position: bool = False
     lossless: bool = False
+    max_record_lines: int = 200_000
 
     def traced_schema(self, id_type: str = "bigint") -> StructType:
         """The columns after an ``object_id``, for a table that keeps where each row came from."""

@@ -17,7 +17,7 @@ from depotwise.jobs.loads import replace_period
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.landed_csv import Layout, bad_records, split_records, typed_records
 from depotwise.sources.landing import LandingFolder
-from tests.builders import csv_files, frame
+from tests.builders import at, csv_files, frame
 from tests.compare import bag
 
 
@@ -71,6 +71,25 @@ def test_a_large_file_is_split_among_tasks_even_inside_quotes(
     assert len(checked.stored.inputFiles()) > 5
 
 
+@pytest.mark.parametrize(
+    ("settings", "reason"),
+    [
+        ({"lossless": True}, None),
+        ({}, "value"),
+        ({"lossless": True, "max_record_lines": 2}, "structure"),
+    ],
+)
+def test_fractions_of_seconds_and_long_records_load_or_are_refused(
+    folder, tmp_path, settings, reason
+):
+    (tmp_path / "f.csv").write_text('ts;note\n2023-01-31 14:05:09.5;"a\n\nb"\n')
+    layout = Layout(StructType.fromDDL("ts timestamp_ntz, note string"), **settings)
+    checked = LandingFolder(folder).check(layout)
+    loaded = [] if reason else [(at("2023-01-31 14:05:09.5"), "a\n\nb")]
+    assert bag(checked.sound_records().select("ts", "note")) == bag(loaded)
+    assert [row.reason for row in checked.findings.collect()] == ([reason] if reason else [])
+
+
 def test_a_stray_quote_spoils_only_its_own_record(spark):
     records = split_records(csv_files(spark, 'name;n\n24" tv;1\nradio;2\n"a\nb";3\n')).collect()
     assert [row.fields for row in records] == [None, ["radio", "2"], ["a\nb", "3"]]

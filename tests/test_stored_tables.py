@@ -112,6 +112,8 @@ def test_a_refresh_reports_how_it_ended(spark, stored):
     report = full_refresh(stored, new)
     assert (report.status, report.rows) == ("published", 1)
     assert bag(stored.read()) == bag(new)
+    assert full_refresh(stored, new.limit(0), allow_empty=True).status == "published"
+    assert stored.read().isEmpty()
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced_from_itself(stored):
