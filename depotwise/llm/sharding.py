@@ -34,7 +34,8 @@ def shuffle_into_shards(
     Row counts are at most one apart. The order depends on the rows' values, ``seed`` and
     ``bucket_bytes``, the mean size of a bucket, and not on how the input is partitioned. Any value
     may be null or long. Repeated rows all stay and are scattered independently; only a table that
-    has some is shuffled a second time, to number them.
+    has some is shuffled a second time, to number them. The rows are read twice and must be the same
+    both times.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
@@ -48,13 +49,13 @@ def shuffle_into_shards(
     )
     copies, their_bytes = F.count("*").alias("copy"), F.sum("bytes").alias("bytes")
     census = materialize(records.groupBy("digest").agg(copies, their_bytes), "census")
-    totals = (F.sum("copy"), F.count("*"), F.sum("bytes"))
-    count, distinct, size = census.agg(*map(F.zeroifnull, totals)).first()
-    if count == distinct:
+    totals = (F.sum("copy"), F.max("copy"), F.sum("bytes"))
+    count, most_copies, size = census.agg(*map(F.zeroifnull, totals)).first()
+    if most_copies <= 1:
         records = records.withColumn("copy", F.lit(1).cast("bigint"))
     else:
         counted = records.groupBy("digest").agg(copies, F.first("record").alias("record"))
-        records, census = number_copies(counted, "copy"), number_copies(census, "copy")
+        records, census = (number_copies(each, "copy", most_copies) for each in (counted, census))
 
     buckets = max(1, -(-size // bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), F.lit(buckets)).alias("bucket")
