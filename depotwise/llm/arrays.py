@@ -10,6 +10,7 @@ import pyarrow as pa
 
 T = TypeVar("T")
 
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Spark's default batch of long texts takes hundreds of megabytes on its way through a Python worker.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
@@ -49,5 +50,12 @@ def as_lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A quick one-to-one scrambling of unsigned 64-bit integers."""
+    values = values * ODD_MULTIPLIER
+    values ^= values >> np.uint64(29)
+    return values
+
+
 def logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -19,14 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from depotwise.llm.arrays import changes
+from depotwise.llm.arrays import ODD_MULTIPLIER, changes
 
 FOLDED_WORDS = 16
 # The lowest bits of a signature hold its size band.
 BAND_BITS = 6
 BAND_MASK = (1 << BAND_BITS) - 1
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Sets of up to 2**6 shingles share a band, with segments so many that hardly two shingles meet.
 _FIRST_BAND = 6
 _FIRST_BAND_SEGMENT_BITS = 32
@@ -74,7 +73,7 @@ class Similarity:
         count = max(1, len(words) - self.words + 1)
         bits = hashes[:count]
         for offset in range(1, min(self.words, len(words))):
-            bits = bits * _ODD_MULTIPLIER + hashes[offset : offset + count]
+            bits = bits * ODD_MULTIPLIER + hashes[offset : offset + count]
         bits.sort()
         return bits[changes(bits)]
 

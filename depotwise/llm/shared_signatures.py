@@ -1,7 +1,7 @@
 """Finding the sketch signatures that more than one document holds.
 
 A corpus has nearly as many signatures as words, and almost all occur once. They cross the shuffle
-packed into arrays, at a small part of the cost of a row each, and only the shared ones become rows.
+packed into arrays, at a small part of the cost of a row each, and only the shared ones travel back.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from depotwise.llm.arrays import alone, as_lists, changes, in_blocks
+from depotwise.llm.arrays import alone, as_lists, changes, in_blocks, mixed
 from depotwise.llm.parity_sketch import BAND_BITS, BAND_MASK, Similarity
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 Entries = tuple[np.ndarray, np.ndarray]
 
 _PACKED = "bin bigint, signatures binary, owners binary"
+_LISTED = "doc_id bigint, band int, signatures array<bigint>"
 
 
 def shared_signatures(
@@ -56,21 +56,16 @@ def shared_signatures(
     for done in range(1, passes):
         by_bin = packed.repartition("bin").sortWithinPartitions(packed.columns)
         packed = by_bin.mapInArrow(partial(deal_again, bins=ways ** (done + 1)), _PACKED)
-    return (
-        packed.groupBy("bin")
-        .applyInArrow(_shared_in_bin, "doc_id bigint, band int, signatures array<bigint>")
-        .repartition("doc_id", "band")
-        .groupBy("doc_id", "band")
-        .agg(F.array_distinct(F.flatten(F.collect_list("signatures"))).alias("signatures"))
-    )
+    by_owner = packed.groupBy("bin").applyInArrow(lambda rows: _shared(rows, ways**passes), _PACKED)
+    return by_owner.groupBy("bin").applyInArrow(_listed, _LISTED)
 
 
 def _dealt(entries: Iterable[Entries], bins: int, block: int) -> Batches:
     for parts in in_blocks(entries, lambda part: len(part[0]) + 16, block):
-        yield _packed(*_joined(parts), bins)
+        yield _by_signature(*_joined(parts), bins)
 
 
-def _packed(signatures: np.ndarray, owners: np.ndarray, bins: int) -> pa.RecordBatch:
+def _by_signature(signatures: np.ndarray, owners: np.ndarray, bins: int) -> pa.RecordBatch:
     """Deal a block's signatures into bins, by their value.
 
     A signature's own bin gets it once per block, however many documents hold it. Where several do,
@@ -82,17 +77,43 @@ def _packed(signatures: np.ndarray, owners: np.ndarray, bins: int) -> pa.RecordB
     entries = np.concatenate([witnesses, np.sort(order[~alone(first)])])
     targets = signatures[entries] >> BAND_BITS
     targets[len(witnesses) :] += signatures.sum() >> BAND_BITS
-    targets = (targets % bins).astype(np.min_scalar_type(bins))
+    return _packed(signatures[entries], owners[entries], targets, bins)
+
+
+def _shared(packed: pa.Table, bins: int) -> pa.Table:
+    """The entries of a bin whose signature repeats, dealt anew by their document."""
+    signatures, owners = _joined(_unpacked(packed))
+    shared = np.argsort(signatures)
+    shared = np.sort(shared[~alone(changes(signatures[shared]))])
+    targets = mixed(owners[shared].view(np.uint64))
+    return pa.table(_packed(signatures[shared], owners[shared], targets, bins))
 
+
+def _listed(packed: pa.Table) -> pa.Table:
+    signatures, owners = _joined(_unpacked(packed))
+    order = np.lexsort((signatures, signatures & BAND_MASK, owners))
+    order = order[changes(signatures[order]) | changes(owners[order])]
+    signatures, owners = signatures[order], owners[order]
+    bands = (signatures & BAND_MASK).astype(np.int32)
+    starts = np.flatnonzero(changes(owners) | changes(bands))
+    lists = as_lists(signatures, starts)
+    return pa.table({"doc_id": owners[starts], "band": bands[starts], "signatures": lists})
+
+
+def _packed(
+    signatures: np.ndarray, owners: np.ndarray, targets: np.ndarray, bins: int
+) -> pa.RecordBatch:
+    targets = (targets % bins).astype(np.min_scalar_type(bins))
     order = np.argsort(targets, kind="stable")
     starts = np.flatnonzero(changes(targets[order]))
-    parts = np.split(entries[order], starts[1:])
+    parts = np.split(order, starts)[1:]
+    # Taken byte by byte, the ids of neighbouring documents compress to next to nothing.
+    by_byte = (owners[part].view(np.uint8).reshape(-1, 8).T for part in parts)
     return pa.record_batch(
         {
             "bin": targets[order[starts]].astype(np.int64),
-            "signatures": [signatures[part].tobytes() for part in parts],
-            # Taken byte by byte, the ids of neighbouring documents compress to next to nothing.
-            "owners": [owners[part].view(np.uint8).reshape(-1, 8).T.tobytes() for part in parts],
+            "signatures": pa.array([signatures[part].tobytes() for part in parts], pa.binary()),
+            "owners": pa.array([ids.tobytes() for ids in by_byte], pa.binary()),
         }
     )
 
@@ -106,15 +127,3 @@ def _unpacked(packed: pa.RecordBatch | pa.Table) -> Iterator[Entries]:
 def _joined(parts: Iterable[Entries]) -> Entries:
     signatures, owners = zip(*parts, strict=True)
     return np.concatenate(signatures), np.concatenate(owners)
-
-
-def _shared_in_bin(packed: pa.Table) -> pa.Table:
-    signatures, owners = _joined(_unpacked(packed))
-    shared = np.argsort(signatures)
-    shared = shared[~alone(changes(signatures[shared]))]
-    shared = shared[np.lexsort((signatures[shared] & BAND_MASK, owners[shared]))]
-    signatures, owners = signatures[shared], owners[shared]
-    bands = (signatures & BAND_MASK).astype(np.int32)
-    starts = np.flatnonzero(changes(owners) | changes(bands))
-    lists = as_lists(signatures, starts)
-    return pa.table({"doc_id": owners[starts], "band": bands[starts], "signatures": lists})

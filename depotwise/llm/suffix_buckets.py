@@ -13,11 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from depotwise.llm.arrays import changes, counting, in_blocks
+from depotwise.llm.arrays import changes, counting, in_blocks, mixed
 
 # Text is fingerprinted in blocks that fit the processor's cache.
 _BLOCK_BYTES = 1 << 16
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Passage(NamedTuple):
@@ -90,15 +89,9 @@ def _fingerprints(text: bytes, width: int) -> np.ndarray:
     hashes = words.astype(np.uint64)
     while covered < width:
         step = min(covered, width - covered)
-        hashes = _mixed(hashes[:-step]) + hashes[step:]
+        hashes = mixed(hashes[:-step]) + hashes[step:]
         covered += step
-    return _mixed(hashes)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = values * _ODD_MULTIPLIER
-    values ^= values >> np.uint64(29)
-    return values
+    return mixed(hashes)
 
 
 def _sliding_argmin(values: np.ndarray, window: int) -> np.ndarray:
