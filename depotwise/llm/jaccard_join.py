@@ -7,7 +7,7 @@
    then by the Hamming distance of its folded sketches, and at last on the shingles themselves.
 
 Groups need far fewer trials than the full join. Each text is first tried against its bucket's
-first, which connects a group of near copies with work in proportion to its size. Then all pairs of
+most typical member, which connects a group of near copies with work in proportion to its size. Then all pairs of
 a bucket that are still unconnected are tried, so no link is missed that could change a group.
 """
 
@@ -18,23 +18,27 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from depotwise.llm.arrays import SMALL_BATCHES, as_lists
+from depotwise.llm.arrays import SMALL_BATCHES
 from depotwise.llm.columns import text_bytes
 from depotwise.llm.parity_sketch import FOLDED_WORDS, Similarity, folded
 from depotwise.llm.shared_signatures import shared_signatures
 from depotwise.operators.components import component_roots
-from depotwise.operators.joins import broadcast_if_small, lookup_join, many_to_many_join
+from depotwise.operators.joins import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    lookup_join,
+    many_to_many_join,
+)
 from depotwise.session import session_settings
 from depotwise.storage import Store, materialize, scratch_tables
 
 _BAND = pa.struct(dict.fromkeys(("band", "tolerance", "segments"), pa.int32()))
-_SUMMARY = pa.struct({"size": pa.int64(), "folded": pa.list_(pa.int64()), "bands": pa.list_(_BAND)})
+_SUMMARY = pa.struct({"size": pa.int64(), "bands": pa.list_(_BAND)})
 _KEY_BYTES = 64
 
 
@@ -106,7 +110,7 @@ class _Corpus:
     members: DataFrame
     # The ``sketch`` numbers under each ``signature``.
     buckets: DataFrame
-    # The sketches that are in some bucket, with their text.
+    # The sketches that can have a partner, ``folded`` and with their text.
     sketches: DataFrame
     store: Store
 
@@ -120,42 +124,43 @@ def _bucketed(docs: DataFrame, similarity: Similarity) -> Iterator[_Corpus]:
         linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"))
         members = store(lookup_join(linkable, originals, "digest"))
-        distinct = members.where(F.col("doc_id") == F.col("original")).dropDuplicates(["digest"])
-
-        total = members.select(F.inline("bands")).agg(F.zeroifnull(F.sum("segments"))).first()[0]
-        shared = shared_signatures(texts.dropna(subset="doc_id"), similarity, total)
-        sketches = store(_open_sketches(distinct, shared))
+        sketches = store(_open_sketches(members, texts.dropna(subset="doc_id"), similarity))
         buckets = store(_rarest_signatures(sketches))
-        with_text = store(_with_text(sketches.join(buckets, "sketch", "left_semi"), texts, store))
+        with_text = store(_with_text(sketches, texts, similarity))
         yield _Corpus(summaries, members, buckets, with_text, store)
 
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_SUMMARY))
     def summarize(values: pa.Array) -> pa.Array:
-        sizes, bands = np.empty(len(values), np.int64), []
-        folds = np.empty((len(values), FOLDED_WORDS), np.int64)
-        for row, text in enumerate(values):
-            sketch = similarity.sketch(text.as_py())
-            sizes[row], folds[row] = len(sketch), folded(sketch)
-            bands.append([(*view[:2], len(view.signatures)) for view in similarity.banded(sketch)])
-        words = as_lists(folds.ravel(), np.arange(len(values)) * FOLDED_WORDS)
-        fields = [sizes, words, pa.array(bands, pa.list_(_BAND))]
-        return pa.StructArray.from_arrays(fields, fields=list(_SUMMARY))
+        sketches = (similarity.sketch(text.as_py()) for text in values)
+        summaries = [
+            (len(sketch), [(*view[:2], len(view.signatures)) for view in similarity.banded(sketch)])
+            for sketch in sketches
+        ]
+        return pa.array(summaries, _SUMMARY)
 
-    summarized = texts.withColumn("summary", summarize("text"))
-    return summarized.select("doc_id", "digest", "summary.*")
+    return texts.withColumn("summary", summarize("text")).select("doc_id", "digest", "summary.*")
 
 
-def _open_sketches(summaries: DataFrame, shared: DataFrame) -> DataFrame:
+def _open_sketches(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Number each text's ``sketch`` in each band where it can have a partner.
 
     Signatures of its own are the rarest of all; ``needed`` is how many more make ``tolerance + 1``.
     """
+    is_copy = F.col("doc_id") != F.col("original")
+    segments = F.aggregate("bands.segments", F.lit(0), lambda total, more: total + more)
+    total, copies = members.agg(F.zeroifnull(F.sum(segments)), F.count_if(is_copy)).first()
+    # Copies do no harm here, so they are left out only if that takes no shuffle of the texts.
+    if 2 * _KEY_BYTES * copies <= BROADCAST_BYTES:
+        texts = texts.join(F.broadcast(members.where(is_copy)), ["doc_id", "digest"], "left_anti")
+
     own = F.col("segments") - F.size("signatures")
     return (
-        summaries.select("doc_id", "digest", "size", "folded", F.inline("bands"))
-        .join(shared, ["doc_id", "band"])
+        members.where(~is_copy)
+        .select("doc_id", "digest", "size", F.inline("bands"))
+        .distinct()
+        .join(shared_signatures(texts, similarity, total), ["doc_id", "band"])
         .withColumn("needed", F.col("tolerance") + 1 - own)
         .where(F.col("needed") > 0)
         .withColumn("sketch", F.monotonically_increasing_id())
@@ -163,26 +168,35 @@ def _open_sketches(summaries: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _rarest_signatures(sketches: DataFrame) -> DataFrame:
-    entries = sketches.select("sketch", "needed", F.explode("signatures").alias("signature"))
+    """The buckets of each sketch, and how ``typical`` it is: how much of its rarest part is shared."""
+    entries = sketches.select("sketch", F.explode("signatures").alias("signature"))
     holders = entries.groupBy("signature").agg(F.count("*").alias("holders"))
-    by_rarity = Window.partitionBy("sketch").orderBy("holders", "signature")
+    own = Window.partitionBy("sketch")
+    tie_break = F.pmod(F.xxhash64("sketch"), F.lit(1 << 30)) / (1 << 30)
+    typical = (F.count("*").over(own) + tie_break) / (F.col("tolerance") + 1)
     return (
         lookup_join(entries, holders, "signature")
-        .withColumn("place", F.row_number().over(by_rarity))
+        .join(sketches.select("sketch", "needed", "tolerance"), "sketch")
+        .withColumn("place", F.row_number().over(own.orderBy("holders", "signature")))
         .where((F.col("place") <= F.col("needed")) & (F.col("holders") > 1))
-        .select("signature", "sketch")
+        .select("signature", "sketch", typical.alias("typical"))
     )
 
 
-def _with_text(sketches: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    sketches = store(sketches.select("sketch", "doc_id", "digest", "size", "folded"))
+def _with_text(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def fold(values: pa.Array) -> pa.Array:
+        folds = [folded(similarity.sketch(text.as_py())) for text in values]
+        return pa.array(folds, pa.list_(pa.int64()))
+
     wanted = broadcast_if_small(sketches.select("digest"), _KEY_BYTES * sketches.count())
     found = texts.select("digest", "text").join(wanted, "digest", "left_semi")
-    return sketches.join(found.distinct(), "digest")
+    with_text = sketches.join(found.distinct(), "digest")
+    return with_text.select("sketch", "doc_id", "size", fold("text").alias("folded"), "text")
 
 
 def _leader_pairs(buckets: DataFrame) -> DataFrame:
-    leaders = buckets.groupBy("signature").agg(F.min("sketch").alias("left"))
+    leaders = buckets.groupBy("signature").agg(F.max_by("sketch", "typical").alias("left"))
     pairs = lookup_join(buckets, leaders, "signature").withColumnRenamed("sketch", "right")
     return pairs.where(F.col("left") != F.col("right")).select("left", "right").distinct()
 
