@@ -31,7 +31,8 @@ def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     # ``translate`` is several times slower than ``lower``, which is only right for ASCII text.
     by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_letter)
+    if_ascii = F.when(F.length(text) == F.octet_length(text), F.lower(text))
+    return if_ascii.when(text.rlike("[A-Z]"), by_letter).otherwise(text)
 
 
 def word_count(text: Column) -> Column:

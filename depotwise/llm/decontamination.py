@@ -8,34 +8,28 @@ from pyspark.sql import functions as F
 from depotwise.llm.columns import ascii_lower, document_key, whole_text, with_results
 from depotwise.llm.postings import PositionalIndex, postings_of, raw_words
 from depotwise.operators.joins import broadcast_if_small, lookup_join
-from depotwise.storage import materialize, scratch_tables
+from depotwise.storage import Store, materialize, scratch_tables
 
+_KEY_BYTES = 96
 
-def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """The occurrences of all benchmark windows, and each window's (``phrase``, ``item_id``).
+
+def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each ``item_id`` with the ``terms`` of its windows, and an id ``phrase`` that equal ones share.
 
     A window is ``window`` consecutive words of an item's ``text``. A shorter item is one window, and
-    an item without words has none. A window that several items have is searched for once. The
-    occurrences, and ``slop``, are those of :meth:`PositionalIndex.search`.
+    an item without words has none.
     """
     if window < 1:
         raise ValueError("window must be positive")
+    words = F.transform(raw_words(whole_text()), ascii_lower)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     cut = F.transform(starts, lambda start: F.slice("words", start, window))
-    windows = materialize(
-        benchmark.select("item_id", F.transform(raw_words(whole_text()), ascii_lower).alias("words"))
+    return (
+        benchmark.select("item_id", words.alias("words"))
         .where(F.size("words") > 0)
         .select("item_id", F.explode(cut).alias("terms"))
-        .withColumn("phrase", F.unhex(F.md5(F.array_join("terms", " ")))),
-        "windows",
+        .withColumn("phrase", F.unhex(F.md5(F.array_join("terms", " "))))
     )
-    with scratch_tables(docs.sparkSession, "postings") as store:
-        phrases = store(windows.select("phrase", "terms").distinct())
-        postings = store(postings_of(docs, phrases.select(F.explode("terms").alias("term"))))
-        matches = materialize(PositionalIndex(postings, store).search(phrases, slop), "matches")
-    return matches, windows.select("phrase", "item_id").distinct()
 
 
 def mark_contamination(
@@ -43,32 +37,47 @@ def mark_contamination(
 ) -> DataFrame:
     """Add ``n_words``, the ``hit_words`` inside any occurrence of a window and those ``items``.
 
-    Both are sorted arrays, of word positions from 0 and of item ids. Null and empty texts have no
-    words and are clean. Every row is marked, whether its id is null or it is repeated. An item
+    Both are sorted arrays, of word positions from 0 and of item ids. With ``slop``, an occurrence
+    may have that many words inserted; see :meth:`PositionalIndex.search`. Null and empty texts have
+    no words and are clean. Every row is marked, whether its id is null or it is repeated. An item
     without an id hits words but is not listed.
     """
-    matches, windows = benchmark_matches(docs, benchmark, window, slop)
-    hits = (
-        matches.select("key", F.explode(F.sequence("start", F.col("stop") - 1)).alias("position"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("position")).alias("hit_words"))
-    )
-    items = (
-        lookup_join(matches.select("key", "phrase").distinct(), windows, "phrase")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    )
-    counted = docs.withColumn("n_words", F.size(raw_words(whole_text())).cast("bigint"))
-    marked = with_results(counted, document_key(), hits.join(items, "key"))
-    return marked.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "items")})
+    with scratch_tables(docs.sparkSession, "postings") as store:
+        windows = store(benchmark_windows(benchmark, window))
+        index, matches = _searched(docs, windows, slop, store)
+        positions = F.explode(F.sequence("start", F.col("stop") - 1)).alias("position")
+        hits = (
+            matches.select("key", positions)
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_set("position")).alias("hit_words"))
+        )
+        sources = windows.select("phrase", "item_id").distinct()
+        items = (
+            lookup_join(matches.select("key", "phrase").distinct(), sources, "phrase")
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        )
+        marks = materialize(index.lengths().join(hits.join(items, "key"), "key", "left"), "marks")
+    if_clean = {name: F.coalesce(name, F.array()) for name in ("hit_words", "items")}
+    return with_results(docs, document_key(), marks).withColumns(if_clean)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
 ) -> DataFrame:
-    """The rows, unchanged, in which no window of the benchmark occurs."""
-    matches, _ = benchmark_matches(docs, benchmark, window, slop)
+    """The rows, unchanged, in which :func:`mark_contamination` would find no hit."""
+    with scratch_tables(docs.sparkSession, "postings") as store:
+        _, matches = _searched(docs, benchmark_windows(benchmark, window), slop, store)
+        contaminated = materialize(matches.select("key").distinct(), "contaminated")
+    contaminated = broadcast_if_small(contaminated, _KEY_BYTES * contaminated.count())
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    contaminated = materialize(matches.select("key").distinct(), "contaminated")
-    contaminated = broadcast_if_small(contaminated, 96 * contaminated.count())
     return keyed.join(contaminated, "key", "left_anti").select("row.*")
+
+
+def _searched(
+    docs: DataFrame, windows: DataFrame, slop: int, store: Store
+) -> tuple[PositionalIndex, DataFrame]:
+    phrases = store(windows.select("phrase", "terms").distinct())
+    terms = phrases.select(F.explode("terms").alias("term"))
+    index = PositionalIndex(store(postings_of(docs, terms)), store)
+    return index, store(index.search(phrases, slop))

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotwise.llm.columns import DOCUMENT, ascii_lower, document_key, whole_text
-from depotwise.operators.joins import broadcast_if_small
+from depotwise.operators.joins import broadcast_if_small, lookup_join
 from depotwise.storage import Store, materialize
 
-# A word is a run of anything but ASCII controls, spaces and punctuation.
-WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# A word is a run of anything but ASCII controls, spaces and punctuation. Java looks characters up
+# in a table if they are listed one by one, which is faster than trying ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
+# The term that follows each document's last word.
+END = ""
 
 # So many of a phrase's rarest terms are intersected before the lists of the others are touched.
 _LEADING_TERMS = 2
@@ -25,17 +28,20 @@ def raw_words(text: Column) -> Column:
 
 
 def postings_of(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """One row per word: ``term``, the fields of the document's key and ``position``, from 0.
+    """One row per word and :data:`END`: ``term``, the document's key fields and ``position``.
 
-    With ``terms``, only their postings, which is all that a search for them needs.
+    Positions count from 0. With ``terms``, all other words are left out, as a search for these does
+    not need them.
     """
+    ended = F.array_append(raw_words(F.col("text")), END)
     words = docs.select(document_key().alias("key"), whole_text().alias("text")).select(
-        "key.*", F.posexplode(raw_words(F.col("text"))).alias("position", "word")
+        "key.*", F.posexplode(ended).alias("position", "word")
     )
     postings = words.select(ascii_lower(F.col("word")).alias("term"), *DOCUMENT, "position")
     if terms is None:
         return postings
-    return postings.join(_sized(terms.select("term").distinct()), "term", "left_semi")
+    wanted = terms.select("term").union(docs.sparkSession.range(1).select(F.lit(END)))
+    return postings.join(_sized(wanted.distinct()), "term")
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,12 @@ class PositionalIndex:
     postings: DataFrame
     store: Store = materialize
 
+    def lengths(self) -> DataFrame:
+        """Each document's ``key`` and ``n_words``."""
+        ends = self.postings.where(F.col("term") == END)
+        n_words = F.max("position").cast("bigint").alias("n_words")
+        return ends.groupBy(F.struct(*DOCUMENT).alias("key")).agg(n_words)
+
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of the ``phrases``, which have an id ``phrase`` and an array of ``terms``.
 
@@ -88,7 +100,7 @@ class PositionalIndex:
         frequencies = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
         by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("frequency"), "offset")
         return (
-            slots.join(frequencies, "term", "left")
+            lookup_join(slots, frequencies, "term", "left")
             .withColumn("rarity", F.row_number().over(by_rarity))
             .withColumn("least", F.first("frequency").over(by_rarity))
             .where((F.col("rarity") <= _LEADING_TERMS) & F.col("least").isNotNull())
