@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,27 +31,31 @@ def shared_signatures(
 ) -> DataFrame:
     """Per ``doc_id`` and ``band``, the ``signatures`` that some other row holds too.
 
-    ``texts`` have ``total`` signatures in all, and a task holds about ``block`` of them at a time. A
-    block is dealt to at most ``fan_out`` bins, so that the arrays stay long; if more bins are needed,
-    each is dealt again.
+    ``texts`` have ``total`` signatures in all, and a task holds about ``block`` of them at a time.
+    A block is dealt to at most ``fan_out`` bins, so that the arrays stay long; if more bins are
+    needed, each is dealt again.
     """
     bins = max(texts.sparkSession.sparkContext.defaultParallelism, total / block)
     passes = max(1, math.ceil(math.log(bins, fan_out)))
     ways = math.ceil(bins ** (1 / passes))
 
     def sketch(batches: Batches) -> Batches:
-        entries = (
-            (view.signatures, np.full(len(view.signatures), doc_id.as_py()))
+        rows = (
+            (doc_id.as_py(), text.as_py())
             for batch in batches
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-            for view in similarity.banded(similarity.sketch(text.as_py()))
+            for doc_id, text in zip(*batch.columns, strict=True)
+        )
+        entries = (
+            (view.signatures, np.full(len(view.signatures), doc_id))
+            for (doc_id, text), _ in groupby(rows)
+            for view in similarity.banded(similarity.sketch(text))
         )
         return _dealt(entries, ways, block)
 
     def deal_again(batches: Batches, bins: int) -> Batches:
         return _dealt((entries for batch in batches for entries in _unpacked(batch)), bins, block)
 
-    # Rows are sorted in full, so that a task that is run again forms the same blocks.
+    # Sorted in full, repeated rows are sketched once and a task run again forms the same blocks.
     in_order = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     packed = in_order.mapInArrow(sketch, _PACKED)
     for done in range(1, passes):
