@@ -11,7 +11,7 @@ import pyarrow as pa
 T = TypeVar("T")
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Spark's default batch of long texts takes hundreds of megabytes on its way through a Python worker.
+# Spark's default batch of long texts takes hundreds of megabytes in a Python worker.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 

@@ -62,7 +62,8 @@ def with_results(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     keyed = rows.withColumn(f"{name}key", key)
     packed = results.select(F.struct("*").alias(name))
     joined = keyed.join(packed, F.col(f"{name}key") == F.col(name)["key"], "left")
-    return _unpacked(joined.withColumn(name, F.col(name).dropFields("key")), name).drop(f"{name}key")
+    values = F.col(name).dropFields("key")
+    return _unpacked(joined.withColumn(name, values).drop(f"{name}key"), name)
 
 
 def hash_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:

@@ -14,10 +14,10 @@ _KEY_BYTES = 96
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each ``item_id`` with the ``terms`` of its windows, and an id ``phrase`` that equal ones share.
+    """Each ``item_id`` with the ``terms`` of its windows, and their digest as ``phrase``.
 
-    A window is ``window`` consecutive words of an item's ``text``. A shorter item is one window, and
-    an item without words has none.
+    A window is ``window`` consecutive words of an item's ``text``. A shorter item is one window,
+    and an item without words has none.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -6,9 +6,10 @@
 3. The texts that share such a signature form a bucket. A pair from a bucket is tried by its sizes,
    then by the Hamming distance of its folded sketches, and at last on the shingles themselves.
 
-Groups need far fewer trials than the full join. Each text is first tried against its bucket's
-most typical member, which connects a group of near copies with work in proportion to its size. Then all pairs of
-a bucket that are still unconnected are tried, so no link is missed that could change a group.
+Groups need far fewer trials than the full join. Each text is first tried against its bucket's most
+typical member, which connects a group of near copies with work in proportion to its size. Then all
+pairs of a bucket that are still unconnected are tried, so no link is missed that could change a
+group.
 """
 
 from __future__ import annotations
@@ -98,8 +99,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     if (repeated := affected.where(leads)).isEmpty():
         return kept
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    firsts = rows.join(repeated, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
-    return kept.union(firsts.select("row.*"))
+    placed = rows.join(repeated, "doc_id", "left_semi").withColumn("place", place)
+    return kept.union(placed.where(F.col("place") == 1).select("row.*"))
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,7 @@ def _open_sketches(members: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _rarest_signatures(sketches: DataFrame) -> DataFrame:
-    """The buckets of each sketch, and how ``typical`` it is: how much of its rarest part is shared."""
+    """Each sketch's buckets, and how ``typical`` it is: how much of its rarest part is shared."""
     entries = sketches.select("sketch", F.explode("signatures").alias("signature"))
     holders = entries.groupBy("signature").agg(F.count("*").alias("holders"))
     own = Window.partitionBy("sketch")

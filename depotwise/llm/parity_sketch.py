@@ -86,7 +86,8 @@ class Similarity:
             both = size + min(largest, 1 << band)
             tolerance = both * (100 - self.percent) // (100 + self.percent)
             segments = sketch >> np.uint64(64 - self._segment_bits(band))
-            signatures = np.bitwise_xor.reduceat(sketch.view(np.int64), changes(segments).nonzero()[0])
+            starts = np.flatnonzero(changes(segments))
+            signatures = np.bitwise_xor.reduceat(sketch.view(np.int64), starts)
             # Empty segments would match everywhere and are left out. Two similar sets that agree
             # on nothing else both have this few segments, and meet under one further signature.
             if len(signatures) <= tolerance:

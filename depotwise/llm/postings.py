@@ -58,7 +58,7 @@ class PositionalIndex:
         return ends.groupBy(F.struct(*DOCUMENT).alias("key")).agg(n_words)
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Every occurrence of the ``phrases``, which have an id ``phrase`` and an array of ``terms``.
+        """Every occurrence of ``phrases``, which have an id ``phrase`` and their ``terms``.
 
         A phrase occurs at ``start`` if its first term is there and each other term is at its place
         or up to ``slop`` words later; one word may then stand for two equal terms. Returns
