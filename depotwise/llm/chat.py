@@ -17,6 +17,7 @@ from depotwise.llm.chat_template import (
     placeholder,
     unescape,
 )
+from depotwise.llm.columns import with_fields
 from depotwise.operators.joins import broadcast_if_small
 from depotwise.operators.running import sum_before, with_running
 from depotwise.storage import materialize
@@ -53,16 +54,16 @@ def format_conversations(
     Turns without a number come last. Tied and repeated turns all stay, ordered by role and content.
     Null roles, texts and parts are empty, and rows without an id form one conversation.
     """
-    parts = F.when(F.size("parts") > 0, F.transform("parts", flattener.visit))
+    parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(F.lit(None)))
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        parts.otherwise(F.array(flattener.visit(content_part("text")))).alias("parts"),
+        parts.alias("parts"),
         _turn_bytes().alias("bytes"),
     )
-    segments = _assembled(_pieces(_segmented(rows, segment_bytes)))
+    segments = _assembled(_pieces(_segmented(rows, segment_bytes), flattener))
     return segments.select("conversation.conv_id", *segments.columns[1:])
 
 
@@ -124,13 +125,12 @@ def _segmented(turns: DataFrame, limit: int) -> DataFrame:
     return whole.join(long, "conversation", "left_anti").unionByName(cut)
 
 
-def _pieces(turns: DataFrame) -> DataFrame:
+def _pieces(turns: DataFrame, flattener: Flattener) -> DataFrame:
     """Per part, its ``body``, where that will ``start``, and the marked-up ``piece``."""
     in_segment = Window.partitionBy(*_SEGMENT)
     placed = turns.withColumn("place", F.row_number().over(in_segment.orderBy(*_TURN_ORDER)))
-    parts = placed.select(
-        *_SEGMENT, "place", "role", F.size("parts").alias("count"), F.posexplode("parts")
-    ).select(*_SEGMENT, "place", "role", "count", "pos", "col.*")
+    exploded = placed.select("*", F.size("parts").alias("count"), F.posexplode("parts"))
+    parts = with_fields(exploded, flattener.visit(F.col("col")))
 
     so_far = in_segment.orderBy("place", "pos").rowsBetween(Window.unboundedPreceding, 0)
     opening = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))

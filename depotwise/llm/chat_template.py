@@ -30,18 +30,18 @@ PART_FIELDS = {
     "pages": "int",
 }
 
-# The places after the first character of a control string, where ``{0}`` must also match.
-_ESCAPE_POINT = r"(?<=<){0}(?=\\*+(?:/?s>|\|))|(?<=\[){0}(?=\\*+/?INST\])"
+# The first character of a control string, then ``{0}``, then any backslashes and the string's rest.
+_ESCAPE_POINT = r"([<\[])(?:(?<=<){0}(?=\\*+(?:/?s>|\|))|(?<=\[){0}(?=\\*+/?INST\]))"
 # What is taken for one token of text: a few letters, a few digits, or one other visible character.
 _TEXT_TOKEN = r"\p{L}{1,6}|\p{N}{1,3}|[^\s\p{L}\p{N}]"
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, _ESCAPE_POINT.format(""), r"\\")
+    return F.regexp_replace(text, _ESCAPE_POINT.format(""), r"$1\\")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, _ESCAPE_POINT.format(r"\\"), "")
+    return F.regexp_replace(text, _ESCAPE_POINT.format(r"\\"), "$1")
 
 
 def content_part(kind: str, **fields: Column) -> Column:
