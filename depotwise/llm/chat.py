@@ -25,7 +25,7 @@ from depotwise.storage import materialize
 TRAINED_ROLE = "assistant"
 
 _TURN_ORDER = ("unnumbered", "turn", "role", "parts")
-_SEGMENT = ("conversation", "segment")
+_SEGMENT = ("conversation", "segment", "is_cut")
 # The four markers and the role.
 _TOKENS_PER_TURN = 5
 # About what a turn's markers or a placeholder take.
@@ -43,7 +43,7 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``parts`` with the chat template.
 
     Returns one row per ``conv_id`` and ``segment``. A conversation is one segment, 0, unless it is
-    longer than ``segment_bytes``; then it is cut between turns, and no task sees all of it. The
+    longer than ``segment_bytes``; then it ``is_cut`` between turns, and no task sees all of it. The
     other columns are
 
     - ``formatted``, the text, with ``n_turns`` and ``n_tokens`` once placeholders are expanded;
@@ -82,14 +82,15 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what was formatted, to audit it against its source.
 
     ``turns_sha256`` covers each turn's role and text, each ended by a line break. A digest cannot
-    be computed in parts, so this audit, unlike formatting, holds a conversation in one row.
+    be computed in parts, so this audit brings the segments of a cut conversation together again.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parsed = read_back(segments).withColumn("lines", F.array_join(lines, ""))
 
     def digest(column: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct("segment", column)))
-        return F.sha2(F.array_join(parts[column], ""), 256)
+        sent = F.when(F.col("is_cut"), F.col(column)).otherwise(F.sha2(column, 256)).alias("sent")
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("segment", sent)))["sent"], "")
+        return F.when(F.bool_or("is_cut"), F.sha2(whole, 256)).otherwise(whole)
 
     return parsed.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
@@ -112,7 +113,7 @@ def _segmented(turns: DataFrame, limit: int) -> DataFrame:
     """Add ``segment``: how many times ``limit`` bytes of its conversation come before a turn."""
     sizes = turns.groupBy("conversation").agg(F.sum("bytes").alias("bytes"))
     long = materialize(sizes.where(F.col("bytes") > limit).select("conversation"), "long")
-    whole = turns.withColumn("segment", F.lit(0).cast("bigint"))
+    whole = turns.withColumns({"segment": F.lit(0).cast("bigint"), "is_cut": F.lit(False)})
     if not (count := long.count()):
         return whole
     long = broadcast_if_small(long, 64 * count)
@@ -121,8 +122,8 @@ def _segmented(turns: DataFrame, limit: int) -> DataFrame:
     cut = cut.withColumn("row", F.monotonically_increasing_id())
     before = sum_before(F.col("bytes"))
     cut = with_running(cut, ["conversation"], [*_TURN_ORDER, "row"], before=before)
-    cut = cut.withColumn("segment", F.floor(F.col("before") / limit)).drop("row", "before")
-    return whole.join(long, "conversation", "left_anti").unionByName(cut)
+    cut = cut.withColumns({"segment": F.floor(F.col("before") / limit), "is_cut": F.lit(True)})
+    return whole.join(long, "conversation", "left_anti").unionByName(cut.drop("row", "before"))
 
 
 def _pieces(turns: DataFrame, flattener: Flattener) -> DataFrame:
