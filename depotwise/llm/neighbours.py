@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from depotwise.llm.arrays import as_lists, counting
 from depotwise.llm.hnsw import NO_NODE, Found, Graph
@@ -25,18 +25,14 @@ from depotwise.storage import materialize, scratch_table
 
 Find = Callable[[Graph, np.ndarray], Found]
 
-# The ids of node ``n`` are ``ids[id_starts[n]:id_starts[n + 1]]``, in order: copies share a node.
-_SHARD = pa.schema(
-    {
-        "dimension": pa.int32(),
-        "shard": pa.int32(),
-        "ids": pa.list_(pa.int64()),
-        "id_starts": pa.list_(pa.int32()),
-        "vectors": pa.list_(pa.float64()),
-        "layer_sizes": pa.list_(pa.int32()),
-        "neighbours": pa.list_(pa.int32()),
-    }
-)
+# The flat arrays of a shard, which its ``vectors`` follow in the input's own type. Copies share
+# a node: the ids of node ``n`` are ``ids[id_starts[n]:id_starts[n + 1]]``, in order.
+_ARRAYS = {
+    "ids": pa.list_(pa.int64()),
+    "id_starts": pa.list_(pa.int32()),
+    "layer_sizes": pa.list_(pa.int32()),
+    "neighbours": pa.list_(pa.int32()),
+}
 _ANSWERS = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
 _MOST_TASKS = 100_000
 
@@ -58,11 +54,15 @@ class NeighbourIndex:
     ) -> NeighbourIndex:
         """Index every usable row, in shards of about ``shard_rows``.
 
-        Larger shards make searching cheaper and take more memory: 8 bytes per component.
+        Larger shards make searching cheaper and take more memory.
         """
         if degree < 2 or min(shard_rows, beam) < 1:
             raise ValueError("degree must be at least 2, shard_rows and beam positive")
 
+        vector_type = to_arrow_type(embeddings.schema["embedding"].dataType)
+        keys = {"dimension": pa.int32(), "shard": pa.int32()}
+        schema = pa.schema({**keys, **_ARRAYS, "vectors": vector_type})
+
         def link(key: tuple, rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
             distinct, copy_of = np.unique(_matrix(rows), axis=0, return_inverse=True)
@@ -71,14 +71,14 @@ class NeighbourIndex:
             graph = Graph.build(distinct[shuffled], degree, beam, seed)
             ids = rows["vec_id"].to_numpy()[np.argsort(nodes, kind="stable")]
             id_starts = np.append(0, np.cumsum(np.bincount(nodes)))
-            arrays = (ids, id_starts, graph.vectors.ravel(), graph.layer_sizes, graph.neighbours)
+            arrays = (ids, id_starts, graph.layer_sizes, graph.neighbours, graph.vectors.ravel())
             columns = [*([part.as_py()] for part in key), *(as_lists(a, [0]) for a in arrays)]
-            return pa.table(columns, schema=_SHARD)
+            return pa.table(columns, schema=schema)
 
         with scratch_table(_usable(embeddings), "vectors") as vectors:
             dealt, count = _dealt(vectors, "shard", shard_rows)
-            shards = _spread(dealt, count, "dimension", "shard").groupBy("dimension", "shard")
-            return cls(materialize(shards.applyInArrow(link, from_arrow_schema(_SHARD)), "graphs"))
+            shards = _spread(dealt, count, *keys).groupBy(*keys)
+            return cls(materialize(shards.applyInArrow(link, from_arrow_schema(schema)), "graphs"))
 
     def search(
         self, queries: DataFrame, k: int = 10, beam: int = 96, block_rows: int = 8192
@@ -114,10 +114,11 @@ class NeighbourIndex:
         def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not len(shard) or not len(block):
                 return _ANSWERS.empty_table()
-            arrays = (shard[name][0].values.to_numpy() for name in _SHARD.names[2:])
-            ids, id_starts, vectors, *links = arrays
+            arrays = (shard[name][0].values.to_numpy() for name in (*_ARRAYS, "vectors"))
+            ids, id_starts, *links, vectors = arrays
             points = _matrix(block)
-            nodes, squares = find(Graph(vectors.reshape(-1, points.shape[1]), *links), points)
+            graph = Graph(vectors.astype(np.float64).reshape(-1, points.shape[1]), *links)
+            nodes, squares = find(graph, points)
             query, place = np.nonzero(nodes != NO_NODE)
             # Beyond a node's first k + 1 ids, none can be among the nearest.
             copies = np.minimum(np.diff(id_starts)[nodes[query, place]], k + 1)
