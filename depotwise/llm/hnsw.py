@@ -1,7 +1,8 @@
 """A hierarchical navigable small-world graph in flat arrays.
 
 The method is from Malkov and Yashunin (2016). Many searches advance in step, so that each step is a
-few array operations, and nodes are inserted in batches that also see one another.
+few array operations, and nodes are inserted in batches that also see one another. The graph is
+walked in single precision; what a search finds is then measured on the vectors as given.
 """
 
 from __future__ import annotations
@@ -17,6 +18,15 @@ from depotwise.llm.arrays import changes, counting
 NO_NODE = -1
 
 _BATCH = 256
+# So many components stay in a core's cache from one array operation to the next.
+_CACHED = 1 << 15
+# Components up to this size leave room for sums of squares in single precision.
+_LARGEST = 1e15
+
+# A beam's entry is one integer, so that a plain sort ranks it. From the highest bits down, it has
+# the squared distance, the node, and a bit that is set once the node has been expanded.
+_EXPANDED = 1
+_VACANT = np.iinfo(np.int64).max
 
 # For each of some points, nodes and their squared distances, nearest first and padded at the end.
 Found = tuple[np.ndarray, np.ndarray]
@@ -58,68 +68,104 @@ class Graph:
         """The ``count`` nearest nodes found for each point, keeping ``beam`` on the way."""
         parts = []
         for batch in np.array_split(points, -(-len(points) // _BATCH)):
-            entries = np.zeros(len(batch), np.int32)
+            compact, entries = self._compacted(batch), np.zeros(len(batch), np.int32)
             for layer in self.layers[:0:-1]:
-                entries = self._explore(layer, batch, entries, 1)[0][:, 0]
-            found = self._explore(self.layers[0], batch, entries, max(beam, count))
-            parts.append([values[:, :count].copy() for values in found])
+                entries = _nodes(self._explore(layer, compact, entries, 1))[:, 0]
+            nodes = _nodes(self._explore(self.layers[0], compact, entries, max(beam, count)))
+            exact = np.column_stack([_squared(self.vectors[each] - batch) for each in nodes.T])
+            exact[nodes == NO_NODE] = np.inf
+            order = np.argsort(exact, axis=1, kind="stable")[:, :count]
+            parts.append([np.take_along_axis(values, order, 1) for values in (nodes, exact)])
         return tuple(np.vstack(values) for values in zip(*parts, strict=True))
 
+    @cached_property
+    def _frame(self) -> tuple[np.ndarray, float]:
+        """The vectors' centre and typical spread, which a few outliers do not move."""
+        centre = np.median(self.vectors, axis=0)
+        return centre, np.median(np.abs(self.vectors - centre).max(axis=1)) or 1.0
+
+    def _compacted(self, points: np.ndarray) -> np.ndarray:
+        """Points in single precision, moved and scaled so that it suffices at any magnitude."""
+        centre, spread = self._frame
+        return np.clip((points - centre) / spread, -_LARGEST, _LARGEST).astype(np.float32)
+
+    @cached_property
+    def _compact(self) -> np.ndarray:
+        return self._compacted(self.vectors)
+
     def _insert(self, batch: np.ndarray, beam: int) -> None:
-        entries = np.zeros(len(batch), np.int32)
+        points, entries = self._compact[batch], np.zeros(len(batch), np.int32)
         for layer in reversed(self.layers):
             joins = batch < len(layer)
-            passing = self._explore(layer, self.vectors[batch[~joins]], entries[~joins], 1)
-            entries[~joins] = passing[0][:, 0]
+            passing = self._explore(layer, points[~joins], entries[~joins], 1)
+            entries[~joins] = _nodes(passing[:, 0])
             if not len(nodes := batch[joins]):
                 continue
-            older = self._explore(layer, self.vectors[nodes], entries[joins], beam)
-            entries[joins] = older[0][:, 0]
-            apart = _pairwise(self.vectors[None, nodes] - self.vectors[nodes[0]])[0]
-            np.fill_diagonal(apart, np.inf)
-            peers = np.where(np.isfinite(apart), nodes, NO_NODE), apart
-            layer[nodes] = self._diverse(nodes, _nearest(older, peers, beam)[0], layer.shape[1])
+            older = self._explore(layer, points[joins], entries[joins], beam)
+            entries[joins] = _nodes(older[:, 0])
+            apart = _pairwise(points[None, joins].astype(np.float64))[0]
+            peers = _ranked(nodes, np.abs(apart).astype(np.float32))
+            np.fill_diagonal(peers, _VACANT)
+            nearest = _merged(older, np.sort(peers, axis=1)[:, :beam])
+            layer[nodes] = self._diverse(nodes, _nodes(nearest), layer.shape[1])
             self._link_back(layer, nodes)
 
     def _explore(
         self, layer: np.ndarray, points: np.ndarray, entries: np.ndarray, beam: int
-    ) -> Found:
+    ) -> np.ndarray:
         """Best-first search: expand the nearest new node until the ``beam`` nearest all are."""
         rows = np.arange(len(points))
-        nodes = np.full((len(points), beam), NO_NODE, np.int32)
-        distances = np.full(nodes.shape, np.inf)
-        nodes[:, 0], distances[:, 0] = entries, _squared(self.vectors[entries] - points)
-        waiting = nodes != NO_NODE
-        # The extra last column is where NO_NODE points.
-        unseen = np.ones((len(points), len(layer) + 1), bool)
-        unseen[:, NO_NODE] = unseen[rows, entries] = False
-
-        while len(rows := rows[waiting[rows].any(axis=1)]):
-            place = waiting[rows].argmax(axis=1)
-            waiting[rows, place] = False
-            reached = layer[nodes[rows, place]]
-            row, column = np.nonzero(unseen[rows[:, None], reached])
-            unseen[rows[row], reached[row, column]] = False
-            measured = np.full(reached.shape, np.inf)
-            measured[row, column] = _squared(self.vectors[reached[row, column]] - points[rows[row]])
-
-            improves = measured.min(axis=1) < distances[rows, -1]
-            at, offered = rows[improves], (reached[improves], measured[improves])
-            nodes[at], distances[at], waiting[at] = _nearest(
-                (nodes[at], distances[at], waiting[at]), (*offered, offered[1] < np.inf), beam
-            )
-        return nodes, distances
+        beams = np.full((len(points), beam), _VACANT)
+        beams[:, 0] = _ranked(entries, _squared(self._compact[entries] - points))
+        # Each point has a place per node, after one for NO_NODE.
+        starts = rows * (len(layer) + 1) + 1
+        unseen = np.ones(len(points) * (len(layer) + 1), bool)
+        unseen[starts + NO_NODE] = unseen[starts + entries] = False
+
+        while True:
+            place = (beams[rows] & _EXPANDED).argmin(axis=1)
+            waiting = beams[rows, place] & _EXPANDED == 0
+            rows, place = rows[waiting], place[waiting]
+            if not len(rows):
+                return beams
+            beams[rows, place] |= _EXPANDED
+            reached = layer[_nodes(beams[rows, place])]
+            places = starts[rows, None] + reached
+            new = np.flatnonzero(unseen.take(places))
+            unseen[places.take(new)] = False
+
+            nodes, row = reached.take(new), new // layer.shape[1]
+            found = _ranked(nodes, self._distances(nodes, points, rows.take(row)))
+            nearer = np.flatnonzero(found < beams[rows, -1].take(row))
+            offered = np.full(reached.shape, _VACANT)
+            offered.put(new[nearer], found[nearer])
+            improved = np.flatnonzero(np.bincount(row[nearer]))
+            beams[rows[improved]] = _merged(beams[rows[improved]], offered[improved])
+
+    def _distances(self, nodes: np.ndarray, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each node's squared distance from its row of ``points``, a cacheful at a time."""
+        squares, step = np.empty(len(nodes), np.float32), -(-_CACHED // points.shape[1])
+        for start in range(0, len(nodes), step):
+            part = slice(start, start + step)
+            offsets = self._compact.take(nodes[part], axis=0)
+            offsets -= points.take(rows[part], axis=0)
+            squares[part] = _squared(offsets)
+        return squares
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, width: int) -> np.ndarray:
         """Nearest first, keep each candidate that is nearer to its owner than to a kept one."""
-        offsets = self.vectors[candidates] - self.vectors[owners, None]
-        reach = np.where(candidates == NO_NODE, np.inf, _squared(offsets))
-        apart, rows = _pairwise(offsets), np.arange(len(owners))
+        offsets = self._compact.take(candidates, axis=0)
+        offsets -= self._compact[owners, None]
+        reach, rows = _squared(offsets), np.arange(len(owners))
+        # Seen from the owner, b is no nearer to a than to the owner if 2 a.b <= a.a.
+        spares = offsets @ offsets.transpose(0, 2, 1).copy() <= reach[:, :, None] / 2
+        eligible, filled = candidates != NO_NODE, np.zeros(len(owners), int)
         kept = np.full((len(owners), width), NO_NODE, np.int32)
-        for place in range(width):
-            pick = reach.argmin(axis=1)
-            kept[:, place] = np.where(reach[rows, pick] < np.inf, candidates[rows, pick], NO_NODE)
-            reach[(apart[rows, pick] < reach) | (candidates == kept[:, place, None])] = np.inf
+        for pick in np.argsort(reach, axis=1).T:
+            at = np.flatnonzero(eligible[rows, pick] & (filled < width))
+            kept[at, filled[at]] = candidates[at, pick[at]]
+            filled[at] += 1
+            eligible[at] &= spares[at, pick[at]]
         return kept
 
     def _link_back(self, layer: np.ndarray, nodes: np.ndarray) -> None:
@@ -155,9 +201,18 @@ def _pairwise(groups: np.ndarray) -> np.ndarray:
     return lengths[:, :, None] + lengths[:, None, :] - 2 * (groups @ groups.transpose(0, 2, 1))
 
 
-def _nearest(first: tuple, second: tuple, count: int) -> tuple:
-    """Merge two sets of parallel arrays by their second, the distances. Ties go to ``first``."""
-    merged = [np.hstack(pair) for pair in zip(first, second, strict=True)]
-    order = np.argsort(merged[1], axis=1, kind="stable")[:, :count]
-    order += np.arange(len(order))[:, None] * merged[1].shape[1]
-    return tuple(values.ravel()[order] for values in merged)
+def _ranked(nodes: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Beam entries. The bits of a float that is not negative sort as its value does."""
+    return squares.view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    """The nodes of beam entries, and :data:`NO_NODE` for the vacant ones."""
+    return entries.astype(np.int32) >> 1
+
+
+def _merged(beams: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """The nearest entries of both, as many as fit in the beams."""
+    merged = np.hstack([beams, offered])
+    merged.sort(axis=1, kind="stable")
+    return merged[:, : beams.shape[1]]

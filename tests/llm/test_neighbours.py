@@ -35,6 +35,23 @@ def test_the_graph_is_well_formed_and_finds_the_nearest(clusters):
     assert np.mean([n in found[q] for q in range(300) for n in brute_force(vectors, q)]) > 0.97
 
 
+@pytest.mark.parametrize(("offset", "scale"), [(0, 1e-30), (0, 1e30), (1e9, 1)])
+def test_magnitudes_beyond_single_precision_cost_no_recall(offset, scale):
+    vectors = offset + scale * np.random.default_rng(0).normal(size=(1000, 12))
+    vectors[-1] *= 1e25
+    nodes, squares = Graph.build(vectors, degree=12, beam=48, seed=0).search(vectors[:100], 11, 64)
+    assert np.mean([n in nodes[q] for q in range(100) for n in brute_force(vectors, q)]) > 0.99
+    exact = np.square(vectors[nodes] - vectors[:100, None]).sum(axis=2)
+    np.testing.assert_allclose(squares, exact, rtol=1e-12)
+
+
+def test_a_third_of_the_vectors_may_be_near_copies():
+    vectors = np.random.default_rng(0).normal(size=(3000, 16))
+    vectors[::3] = vectors[0] + 1e-4 * vectors[::3]
+    nodes, _ = Graph.build(vectors, degree=16, beam=64, seed=0).search(vectors[:300], 11, 96)
+    assert np.mean([n in nodes[q] for q in range(300) for n in brute_force(vectors, q)]) > 0.97
+
+
 def test_shards_and_blocks_are_merged_and_copies_tie_by_id(spark):
     vectors = np.random.default_rng(0).normal(size=(1500, 16)).astype(np.float32).astype(float)
     vectors[::3] = vectors[0]
