@@ -9,7 +9,8 @@
 Groups need far fewer trials than the full join. Each text is first tried against its bucket's most
 typical member, which connects a group of near copies with work in proportion to its size. Then all
 pairs of a bucket that are still unconnected are tried, so no link is missed that could change a
-group.
+group. A passage that many dissimilar texts share would leave a bucket crowded with such pairs, so
+its members are first bucketed anew by segments of a single bit, whose bound is much tighter.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from depotwise.llm.shared_signatures import shared_signatures
 from depotwise.operators.components import component_roots
 from depotwise.operators.joins import (
     BROADCAST_BYTES,
+    FANOUT,
     broadcast_if_small,
     lookup_join,
     many_to_many_join,
@@ -75,11 +78,21 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         def links(pairs: DataFrame) -> DataFrame:
             return corpus.store(_verified(pairs, corpus.sketches, similarity).drop("jaccard"))
 
+        def extended(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+            more = links(pairs)
+            return roots if more.isEmpty() else component_roots(roots.union(more))
+
         copies = corpus.members.select("doc_id", "original")
-        roots = component_roots(links(_leader_pairs(corpus.buckets)).union(copies))
-        more = links(_plausible_pairs(_unconnected_pairs(corpus, roots), similarity))
-        if not more.isEmpty():
-            roots = component_roots(roots.union(more))
+        roots = component_roots(links(_leader_pairs(corpus.buckets, "typical")).union(copies))
+        unbounded = corpus.buckets.withColumn("slack", F.lit(None).cast("bigint"))
+        mixed = _mixed_buckets(corpus, unbounded, roots)
+        is_crowded = F.col("outsiders") > FANOUT
+        if not mixed.where(is_crowded).isEmpty():
+            finer = _finer_buckets(corpus, mixed.where(is_crowded), similarity)
+            roots = extended(roots, _leader_pairs(finer, "slack"))
+            remaining = finer.union(mixed.where(~is_crowded).select(finer.columns))
+            mixed = _mixed_buckets(corpus, remaining, roots)
+        roots = extended(roots, _plausible_pairs(_unconnected_pairs(mixed), similarity))
 
         rooted = corpus.summaries.join(roots, F.col("doc_id") == F.col("node"), "left")
         component = F.coalesce("root", "doc_id").alias("component_id")
@@ -193,42 +206,95 @@ def _with_text(sketches: DataFrame, texts: DataFrame, similarity: Similarity) ->
     wanted = broadcast_if_small(sketches.select("digest"), _KEY_BYTES * sketches.count())
     found = texts.select("digest", "text").join(wanted, "digest", "left_semi")
     with_text = sketches.join(found.distinct(), "digest")
-    return with_text.select("sketch", "doc_id", "size", fold("text").alias("folded"), "text")
+    kept = with_text.select("sketch", "doc_id", "digest", "size", "text")
+    return kept.withColumn("folded", fold("text"))
 
 
-def _leader_pairs(buckets: DataFrame) -> DataFrame:
-    leaders = buckets.groupBy("signature").agg(F.max_by("sketch", "typical").alias("left"))
+def _leader_pairs(buckets: DataFrame, merit: str) -> DataFrame:
+    """Each member of a bucket with the one whose column ``merit`` is highest."""
+    leaders = buckets.groupBy("signature").agg(
+        F.max(F.struct(merit, "sketch"))["sketch"].alias("left")
+    )
     pairs = lookup_join(buckets, leaders, "signature").withColumnRenamed("sketch", "right")
     return pairs.where(F.col("left") != F.col("right")).select("left", "right").distinct()
 
 
-def _unconnected_pairs(corpus: _Corpus, roots: DataFrame) -> DataFrame:
-    """The sketches ``a`` and ``b`` that share a bucket and lie in different components.
+def _mixed_buckets(corpus: _Corpus, buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components.
 
-    Only members outside a bucket's largest component look for partners, so the pairs within that
-    component are never formed.
+    Each has its ``component``, its bucket's ``largest`` and the number of ``outsiders`` to that.
     """
+    buckets = buckets.select("signature", "sketch", "slack")
     placed = corpus.sketches.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "sketch", "size", "folded", F.coalesce("root", "doc_id").alias("component")
     )
-    by_size = F.struct("count", "component")
     largest = (
-        corpus.buckets.join(placed, "sketch")
+        buckets.join(placed, "sketch")
         .groupBy("signature", "component")
         .count()
         .groupBy("signature")
-        .agg(F.max(by_size)["component"].alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
+        .where(F.col("outsiders") > 0)
+    )
+    return corpus.store(lookup_join(buckets, largest, "signature").join(placed, "sketch"))
+
+
+def _finer_buckets(corpus: _Corpus, mixed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets of one bit each, in which all similar members of different components still meet.
+
+    They meet under their rarest common bit, so every rarer bit of either is in their difference.
+    A member's ``slack`` is what those leave of its share of the difference allowed, and the slacks
+    of two similar texts add up to zero or more.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def set_bits(values: pa.Array) -> pa.Array:
+        bits = [similarity.sketch(text.as_py()).view(np.int64) for text in values]
+        return pa.array(bits, pa.list_(pa.int64()))
+
+    members = mixed.select("sketch", "component").distinct().join(corpus.sketches, "sketch")
+    one_per_text = members.groupBy("digest", "component").agg(F.min("sketch").alias("sketch"))
+    bits = one_per_text.join(corpus.sketches, "sketch").select(
+        "sketch", "component", "size", F.explode(set_bits("text")).alias("signature")
+    )
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    counted = bits.groupBy("signature").agg(F.count("*").alias("holders"), is_shared)
+    shared = corpus.store(counted.where("is_shared"))
+    shared = broadcast_if_small(shared, _KEY_BYTES * shared.count())
+
+    commonest_first = Window.partitionBy("sketch").orderBy(F.desc("holders"), "signature")
+    size, overlap, percent = F.col("size"), F.col("overlap"), similarity.percent
+    slack = (100 - percent) * size - (100 + percent) * (size - overlap)
+    buckets = corpus.store(
+        lookup_join(bits, shared, "signature")
+        .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
+        .where(100 * overlap >= percent * size)
+        .select("signature", "sketch", slack.alias("slack"))
     )
-    mixed = corpus.store(lookup_join(corpus.buckets, largest, "signature").join(placed, "sketch"))
+    most = buckets.groupBy("signature").agg(F.max("slack").alias("most"))
+    hopeful = lookup_join(buckets, most, "signature").where("slack + most >= 0")
+    return corpus.store(hopeful.drop("most"))
+
+
+def _unconnected_pairs(mixed: DataFrame) -> DataFrame:
+    """The sketches ``a`` and ``b`` that share a bucket and lie in different components.
 
+    Only members outside a bucket's largest component look for partners, so the pairs within that
+    component are never formed. Nor are those of two members whose slack is known to be negative.
+    A large bucket is spread over many tasks.
+    """
     member = F.struct("sketch", "size", "folded", "component")
+    lacks_slack = F.coalesce(F.col("slack") < 0, F.lit(False))
+    suits = F.when(F.col("slack") >= 0, F.lit([False, True])).otherwise(F.lit([False]))
     outside = mixed.where(F.col("component") != F.col("largest"))
-    return (
-        outside.select("signature", member.alias("a"))
-        .join(mixed.select("signature", "largest", member.alias("b")), "signature")
-        .where("a.component < b.component OR b.component = largest")
-    )
+    return many_to_many_join(
+        outside.select("signature", lacks_slack.alias("tight"), member.alias("a")),
+        mixed.select("signature", F.explode(suits).alias("tight"), "largest", member.alias("b")),
+        ["signature", "tight"],
+    ).where("a.component < b.component OR b.component = largest")
 
 
 def _plausible_pairs(pairs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from depotwise.llm import reports
+from depotwise.llm import jaccard_join, reports
 from depotwise.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from depotwise.llm.parity_sketch import Similarity, folded
 from depotwise.llm.shared_signatures import shared_signatures
@@ -102,6 +102,25 @@ def test_chains_boilerplate_and_borderline_pairs_equal_brute_force(spark, simila
     assert bag(similarity_components(numbered(spark, texts), similarity)) == bag(expected)
 
 
+def test_a_passage_that_many_dissimilar_texts_share_does_not_pair_them_all(spark, monkeypatch):
+    chance, passage = random.Random(7), prose(124, "passage")
+    texts = [f"{passage} {prose(chance.randint(12, 38), n)}" for n in range(1200)]
+    # These are too far from the bare passage, and similar only to the text that they extend.
+    texts += [f"{text} {prose(9, text)}" for text in sorted(texts, key=len)[-30:]]
+    formed, unconnected_pairs = [], jaccard_join._unconnected_pairs
+
+    def counted(*args):
+        pairs = unconnected_pairs(*args)
+        formed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_unconnected_pairs", counted)
+    expected = brute_force(texts)
+    assert len({component for *_, component in expected}) > 300
+    assert bag(similarity_components(numbered(spark, texts))) == bag(expected)
+    assert sum(formed) < 10 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_odd_texts_have_defined_sets(spark):
     long = words(60_000, "long")
     texts = [
