@@ -86,11 +86,10 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         roots = component_roots(links(_leader_pairs(corpus.buckets, "typical")).union(copies))
         unbounded = corpus.buckets.withColumn("slack", F.lit(None).cast("bigint"))
         mixed = _mixed_buckets(corpus, unbounded, roots)
-        is_crowded = F.col("outsiders") > FANOUT
-        if not mixed.where(is_crowded).isEmpty():
-            finer = _finer_buckets(corpus, mixed.where(is_crowded), similarity)
+        if not (crowded := mixed.where(_is_crowded())).isEmpty():
+            finer = _finer_buckets(corpus, crowded, similarity)
             roots = extended(roots, _leader_pairs(finer, "slack"))
-            remaining = finer.union(mixed.where(~is_crowded).select(finer.columns))
+            remaining = finer.union(mixed.where(~_is_crowded()).select(finer.columns))
             mixed = _mixed_buckets(corpus, remaining, roots)
         roots = extended(roots, _plausible_pairs(_unconnected_pairs(mixed), similarity))
 
@@ -242,6 +241,10 @@ def _mixed_buckets(corpus: _Corpus, buckets: DataFrame, roots: DataFrame) -> Dat
     return corpus.store(lookup_join(buckets, largest, "signature").join(placed, "sketch"))
 
 
+def _is_crowded() -> Column:
+    return F.col("outsiders") > FANOUT
+
+
 def _finer_buckets(corpus: _Corpus, mixed: DataFrame, similarity: Similarity) -> DataFrame:
     """Buckets of one bit each, in which all similar members of different components still meet.
 
@@ -287,13 +290,17 @@ def _unconnected_pairs(mixed: DataFrame) -> DataFrame:
     A large bucket is spread over many tasks.
     """
     member = F.struct("sketch", "size", "folded", "component")
-    lacks_slack = F.coalesce(F.col("slack") < 0, F.lit(False))
-    suits = F.when(F.col("slack") >= 0, F.lit([False, True])).otherwise(F.lit([False]))
+    # Those without slack look under the inverted signature, where only those with some are listed.
+    # A second key column would do the same, but takes far more memory in a hash join.
+    plain, inverted = F.col("signature"), F.bitwise_not("signature")
+    sought = F.when(F.col("slack") < 0, inverted).otherwise(plain)
+    listed = F.when(F.col("slack") >= 0, F.array(plain, inverted)).otherwise(F.array(plain))
     outside = mixed.where(F.col("component") != F.col("largest"))
-    return many_to_many_join(
-        outside.select("signature", lacks_slack.alias("tight"), member.alias("a")),
-        mixed.select("signature", F.explode(suits).alias("tight"), "largest", member.alias("b")),
-        ["signature", "tight"],
+    join = lookup_join if mixed.where(_is_crowded()).isEmpty() else many_to_many_join
+    return join(
+        outside.select(sought.alias("key"), member.alias("a")),
+        mixed.select(F.explode(listed).alias("key"), "largest", member.alias("b")),
+        ["key"],
     ).where("a.component < b.component OR b.component = largest")
 
 
