@@ -90,6 +90,15 @@ def test_fractions_of_seconds_and_long_records_load_or_are_refused(
     assert [row.reason for row in checked.findings.collect()] == ([reason] if reason else [])
 
 
+def test_a_header_may_follow_empty_lines_and_span_several(folder, tmp_path, layout, configure):
+    (tmp_path / "a.csv").write_bytes(b'\n\r\n"a\n\nnote";name;n\r\nx;"b\nc";1\r\n\ny;d;2\r\n')
+    (tmp_path / "b.csv").write_bytes(b"n;name\n3;e\n")
+    (tmp_path / "c.csv").write_bytes(b"\n\r\n")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = LandingFolder(folder).check(layout).sound_records()
+    assert values(records) == bag([("b\nc", None, 1), ("d", None, 2), ("e", None, 3)])
+
+
 def test_a_stray_quote_spoils_only_its_own_record(spark):
     records = split_records(csv_files(spark, 'name;n\n24" tv;1\nradio;2\n"a\nb";3\n')).collect()
     assert [row.fields for row in records] == [None, ["radio", "2"], ["a\nb", "3"]]
