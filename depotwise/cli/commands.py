@@ -115,7 +115,8 @@ def run_replicate(spark: SparkSession, args: Namespace) -> None:
     tables = open_tables(spark, args.source)
     sources = {name: tables[name] for name in args.tables}
     sources |= {name: run_sql_file(spark, Path(file), tables, {}) for name, file in args.query}
-    copies = replicate(sources, Folder(spark, args.target), Folder(spark, args.work))
+    targets, work = Folder(spark, args.target), Folder(spark, args.work)
+    copies = replicate(sources, targets, work, compressed=True)
     options.stage_from(spark, args).write(control_totals(copies))
 
 

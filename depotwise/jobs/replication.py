@@ -21,15 +21,20 @@ from depotwise.storage import Folder, scratch_folder
 
 
 def replicate(
-    sources: Mapping[str, DataFrame], targets: Folder, work: Folder, side_by_side: int = 4
+    sources: Mapping[str, DataFrame],
+    targets: Folder,
+    work: Folder,
+    side_by_side: int = 4,
+    compressed: bool = False,
 ) -> dict[str, StoredTable]:
     """Create or replace the table of each name under ``targets`` with its source's rows.
 
-    A table whose load fails keeps its old rows, and its staged files stay under ``work``.
+    A table whose load fails keeps its old rows, and its staged files stay under ``work``. Plain CSV
+    takes many times the room of the stored table, so stage large sources ``compressed``.
     """
 
     def copy(name: str) -> StoredTable:
-        stage = CsvStage(work / name)
+        stage = CsvStage(work / name, compressed=compressed)
         staged = stage.write(sources[name])
         table = StoredTable(targets / name, staged.schema)
         table.create_if_absent()
@@ -61,7 +66,7 @@ def source_replication(spark: SparkSession, source: Source) -> DataFrame:
     tables, work = open_tables(spark, source), scratch_folder(spark, "source_replication")
     sources = {**tables, "serials": tables["defect_line"].select("sn")}
     for _ in range(2):
-        copies = replicate(sources, work / "tables", work / "stages")
+        copies = replicate(sources, work / "tables", work / "stages", compressed=True)
     return control_totals(copies)
 
 

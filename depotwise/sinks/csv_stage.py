@@ -41,6 +41,8 @@ _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+# Gzip needs no native library, and readers know it by the name ``.csv.gz``.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # The types whose values all survive as text.
 _STAGEABLE = set(
@@ -85,10 +87,15 @@ class StagedCsv:
 
 
 class CsvStage:
-    """A named place that holds at most one current extract."""
+    """A named place that holds at most one current extract.
 
-    def __init__(self, location: Folder, run_id: str | None = None) -> None:
-        self.location, self._run_id = location, run_id
+    A ``compressed`` stage gzips its files. Not every database's bulk loader can read those.
+    """
+
+    def __init__(
+        self, location: Folder, run_id: str | None = None, compressed: bool = False
+    ) -> None:
+        self.location, self._run_id, self._compressed = location, run_id, compressed
 
     @classmethod
     def of_run(cls, work: Folder, name: str) -> CsvStage:
@@ -119,6 +126,8 @@ class CsvStage:
         observation = Observation()
         writer = encoded.observe(observation, F.count("*").alias("rows")).write.mode("append")
         writer = writer.options(**_FORMAT, **_TIME_FORMATS, maxRecordsPerFile=_ROWS_PER_FILE)
+        if self._compressed:
+            writer = writer.options(**_COMPRESSED)
         with draft_folder(self.location) as folder:
             writer.csv(folder.uri)
         staged = StagedCsv(folder, rows.schema, observation.get["rows"])

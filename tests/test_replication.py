@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from depotwise import storage
 from depotwise.jobs.replication import replicate, source_replication
+from depotwise.sinks.csv_stage import CsvStage
 from depotwise.sinks.table import StoredTable
 from depotwise.sources.tables import SCHEMAS, open_tables
 
@@ -34,6 +38,27 @@ def test_a_failed_load_keeps_the_old_rows_and_the_staged_files(
     assert list(tmp_path.rglob("*.csv"))
 
 
+def test_the_sources_are_staged_as_gzipped_csv_that_is_removed_once_loaded(
+    spark, awkward, folder, monkeypatch
+):
+    staged, clear = {}, CsvStage.clear
+
+    def read_and_clear(stage: CsvStage) -> None:
+        files = Path(stage.current().folder.uri).glob("part-*")
+        staged.update({file: file.read_bytes() for file in files})
+        clear(stage)
+
+    monkeypatch.setattr(CsvStage, "clear", read_and_clear)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: folder)
+    source_replication(spark, awkward)
+    texts = {file: gzip.decompress(content) for file, content in staged.items()}
+    headers = {file.parts[-3]: text.decode().partition("\n")[0] for file, text in texts.items()}
+    assert headers.keys() == {*SCHEMAS, "serials"}
+    assert headers["product"] == "product_id;name;code"
+    assert sum(map(len, staged.values())) < sum(map(len, texts.values())) / 2
+    assert not any(file.exists() for file in staged)
+
+
 def test_control_totals_equal_those_of_the_sources_in_any_zone(spark, awkward, configure):
     def checksum(value) -> int:
         if isinstance(value, datetime):
