@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence, Set
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -107,12 +107,22 @@ class KeyedTable:
             finer.replace(self.read(), buckets=count)
 
 
-def last_wins(keys: Sequence[str], order: Sequence[str]) -> Combine:
-    """Keep, for each key, the row that comes last in ``order``. Nulls come first."""
+def last_wins(keys: Sequence[str], order: Sequence[str], then_least: str | None = None) -> Combine:
+    """Keep, for each key, the row that comes last in ``order``. Nulls come first.
+
+    With ``then_least``, a tie goes to that column's smallest value, and to a null last of all.
+    """
 
     def combine(rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*keys, *order)]
         last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_last"))
         return last.select(*keys, "_last.*").select(*rows.columns)
 
-    return combine
+    def rank(rows: DataFrame) -> DataFrame:
+        # One maximum cannot order text in both directions. A hot key is as safe here, since Spark
+        # keeps only each task's first row of a key before the shuffle.
+        ranking = [*map(F.desc_nulls_last, order), F.asc_nulls_last(then_least)]
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
+        return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+    return rank if then_least else combine

@@ -70,6 +70,4 @@ def stream_latest_step(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _latest_steps(lines: DataFrame) -> DataFrame:
-    by_document = lines.groupBy("item_key", "op", "doc_id", "number", "ts")
-    documents = by_document.agg(F.min("sn").alias("sn"))
-    return last_wins(["item_key", "op"], ["ts", "doc_id"])(documents)
+    return last_wins(["item_key", "op"], ["ts", "doc_id", "number"], then_least="sn")(lines)

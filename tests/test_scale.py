@@ -28,6 +28,7 @@ from depotwise.plans.defect_fact import step_lines, stock_in_scope, storehouse_b
 from depotwise.plans.items import headers_of, item_status
 from depotwise.settings import CENTRAL_DEPOT
 from depotwise.sources.tables import open_tables
+from depotwise.streaming.latest_step import LatestStep
 from tests.compare import is_report
 
 MODULES = (
@@ -145,6 +146,12 @@ def test_the_work_list_is_cut_before_its_shuffle(spark, small, plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_the_latest_steps_are_cut_before_their_only_shuffle(folder, plan_of):
+    plan = plan_of(LatestStep(folder).result())
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
 def test_the_headers_of_few_lines_are_picked_out_before_any_shuffle(spark, small, capsys):
     tables = open_tables(spark, small)
     headers_of(tables["defect_line"], tables["defect_doc"]).explain()

@@ -171,3 +171,10 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, folder):
     table.merge(batch)
     assert before - set(table.stored.read().inputFiles()) == set(found.inputFiles())
     assert bag(table.stored.read()) == bag(spark.range(1000))
+
+
+def test_a_tie_goes_to_the_smallest_value_and_to_null_last(spark):
+    winners = [("a", 2, "b"), ("b", 2, None), (None, None, "")]
+    losers = [("a", 2, None), ("a", 2, "я"), ("a", 1, "a"), ("b", None, "a"), (None, None, "a")]
+    rows = frame(spark, "key string, version int, value string", 2 * (losers + winners))
+    assert bag(last_wins(["key"], ["version"], then_least="value")(rows)) == bag(winners)
