Join only the lines of shared serials in repeat_returns

Symptom: repeat_returns shuffled 139 MB for 0.07 GB of input to return 7,117 rows.
Evidence: Lines and products went through both joins, two groupings and a window before the last filter dropped the units seen once, although only 11% of those lines have a serial that is on two items.
Fix: Find the serials on more than one item first, and join only their lines and their items' products. No broadcast is forced.
Effect: at 1 GB of input CPU 358 -> 326 s, shuffle 1.62 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1268 -> 1113 s, shuffle 9.92 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 3.84 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 432 -> 409 s, shuffle 1.55 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.67 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 306 -> 302 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from depotwise.operators.joins import count_copies, lookup_join
 from depotwise.plans.items import identified_lines, lookup_keys, posted_lines, with_headers
 from depotwise.settings import OPERATIONS, Operations
 from depotwise.sources.tables import Source, open_tables
+from depotwise.storage import materialize
 
 
 def serial_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,18 +63,24 @@ def repeat_returns(
 ) -> DataFrame:
     """Units, by product and serial, that came back defective as more than one item."""
     tables = open_tables(spark, source)
+    # A serial on a single item cannot have come back, so its lines are left out of all the joins.
+    shared = ChainMap({"defect_line": _with_shared_serial(tables["defect_line"])}, tables)
+    returns = materialize(
+        posted_lines(shared, operations.assess)
+        .groupBy("item_key", "serial")
+        .agg(F.min("ts").alias("ts")),
+        "returns",
+    )
+    # A row without a product marks each returned item, so that no other item is shuffled again.
+    is_returned = F.bool_or(F.col("product_id").isNull())
     products = (
         tables["stock"]
         .select("item_key", "product_id")
         .dropna()
+        .unionByName(returns.select("item_key"), allowMissingColumns=True)
         .groupBy("item_key")
-        .agg(F.min("product_id").alias("product_id"))
-    )
-    returns = (
-        posted_lines(tables, operations.assess)
-        .groupBy("item_key", clean_serial(F.col("sn")).alias("serial"))
-        .agg(F.min("ts").alias("ts"))
-        .where(is_real_serial(F.col("serial")))
+        .agg(is_returned.alias("is_returned"), F.min("product_id").alias("product_id"))
+        .where(F.col("is_returned") & F.col("product_id").isNotNull())
     )
     # Counting by day first bounds the window by the calendar, however common a serial is.
     unit = ["product_id", "serial"]
@@ -92,3 +101,13 @@ def repeat_returns(
         )
         .where(F.col("return_count") > 1)
     )
+
+
+def _with_shared_serial(lines: DataFrame) -> DataFrame:
+    """The lines, with their cleaned ``serial``, whose real serial is on more than one item."""
+    serial = clean_serial(F.col("sn"))
+    lines = lines.withColumn("serial", serial).where(is_real_serial(F.col("serial")))
+    is_shared = F.min("item_key") != F.max("item_key")
+    shared = lines.groupBy("serial").agg(is_shared.alias("is_shared")).where("is_shared")
+    # Stored, the serials reach the join unaggregated, which lets Spark split it at a hot serial.
+    return lines.join(materialize(shared.select("serial"), "shared"), "serial", "left_semi")
